@@ -11,6 +11,7 @@ from dealcast.features.base import FeatureSet
 from dealcast.features.listings import LABEL_COLUMNS
 from dealcast.features.tabular import LabelFeatures
 from dealcast.learning.pca import Components, fit_components
+from dealcast.learning.persistence import load_model, save_model
 from dealcast.learning.training import FEATURES, FeatureLayout, training_rows
 from dealcast.learning.trees import Forest, fit_multi_output
 from dealcast.operators.columns import drop_matching
@@ -75,12 +76,12 @@ class HistoryImputer:
     def save(self, path: str) -> None:
         create_json(SparkSession.active(), f"{path}/components.json", asdict(self.components))
         self.labels.save(f"{path}/labels")
-        self.forests.save(f"{path}/forests")
+        save_model(self.forests, f"{path}/forests")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         components = Components(**read_json(spark, f"{path}/components.json"))
-        return cls(components, LabelFeatures.load(spark, f"{path}/labels"), PipelineModel.load(f"{path}/forests"))
+        return cls(components, LabelFeatures.load(spark, f"{path}/labels"), load_model(spark, f"{path}/forests"))
 
 
 @dataclass(frozen=True)

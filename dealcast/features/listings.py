@@ -5,13 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.functions.numeric import log_transform
+from dealcast.features.prices import log_price_statistics, with_log_price
 from dealcast.operators.dedup import first_per_key, union_by_priority
 from dealcast.operators.joins import measured
 from dealcast.operators.missing import fill_missing, medians
-from dealcast.operators.scaling import group_mean_std, group_zscore
 from dealcast.sources import schemas
-from dealcast.sources.scratch import materialize
 
 AdTables = Mapping[str, DataFrame]
 
@@ -51,24 +49,23 @@ def earliest_per_seller(ads: DataFrame) -> DataFrame:
     return first_per_key(dated(ads).where(F.col("user_id").isNotNull()), "user_id", ["activation_date", "item_id"])
 
 
-def _with_price_norm(ads: DataFrame) -> DataFrame:
+def _with_price_norm(ads: DataFrame, fit_on: DataFrame) -> DataFrame:
     """Replace the price by its log's z-score within the category; 0, the average, where that is undefined."""
-    log_price = log_transform(F.col("price"))
-    scored = group_zscore(ads, log_price, group_mean_std(ads, "category_name", log_price), "price_norm")
-    return scored.select(*ads.drop("price").columns, F.coalesce("price_norm", F.lit(0.0)).alias("price_norm"))
+    scored = with_log_price(ads, log_price_statistics(fit_on))
+    return scored.select(*ads.drop("price").columns, F.coalesce("norm_price_log", F.lit(0.0)).alias("price_norm"))
 
 
 def clean_ads(ad_tables: AdTables) -> DataFrame:
     """One complete row per ad with a category and a date. Undated ads still count towards the statistics."""
-    # Stored once, so that the two statistics and the result do not each de-duplicate the tables again.
-    ads = materialize(categorised_ads(ad_tables, schemas.AD.names[1:]))
+    # The statistics come from a narrow pass of their own, so that the free text is shuffled and written only once.
+    numbers = measured(categorised_ads(ad_tables, ["category_name", "price", "item_seq_number"]))
     fills = {"user_type": DEFAULT_USER_TYPE, **dict.fromkeys(_TEXT_COLUMNS, MISSING_TEXT)}
-    fills |= medians(ads, ["item_seq_number"])
-    priced = _with_price_norm(ads).withColumn("item_seq_number", F.col("item_seq_number").cast("double"))
-    return fill_missing(dated(priced), fills)
+    fills |= medians(numbers, ["item_seq_number"])
+    ads = _with_price_norm(dated(categorised_ads(ad_tables, schemas.AD.names[1:])), fit_on=numbers)
+    return fill_missing(ads.withColumn("item_seq_number", F.col("item_seq_number").cast("double")), fills)
 
 
 def ad_profiles(ad_tables: AdTables) -> DataFrame:
     """The ids, date, labels and ``price_norm`` of :func:`clean_ads`, without reading or moving any free text."""
     ads = measured(categorised_ads(ad_tables, ["user_id", "activation_date", *LABEL_COLUMNS, "price"]))
-    return fill_missing(dated(_with_price_norm(ads)), {"user_type": DEFAULT_USER_TYPE})
+    return fill_missing(_with_price_norm(dated(ads), fit_on=ads), {"user_type": DEFAULT_USER_TYPE})

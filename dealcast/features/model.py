@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.features.base import FeatureSet
@@ -13,6 +13,7 @@ from dealcast.features.history_scores import HistoryFeatures
 from dealcast.features.prices import PriceFeatures
 from dealcast.features.tabular import LabelFeatures, MissingFlags, NumericFeatures, PlainNumbers
 from dealcast.features.text import TextFeatures
+from dealcast.learning.persistence import load_model, save_model
 from dealcast.learning.training import FeatureLayout
 from dealcast.sources.filesystem import create_json, read_json
 
@@ -74,8 +75,8 @@ class DealModel:
 
     def save(self, path: str) -> None:
         self.featurizer.save(f"{path}/features")
-        PipelineModel([self.regressor]).save(f"{path}/regressor")
+        save_model(self.regressor, f"{path}/regressor")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(Featurizer.load(spark, f"{path}/features"), PipelineModel.load(f"{path}/regressor").stages[0])
+        return cls(Featurizer.load(spark, f"{path}/features"), load_model(spark, f"{path}/regressor"))

@@ -1,5 +1,6 @@
 """Calendar expressions."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -26,6 +27,7 @@ HOLIDAYS = (
     "2017-11-26",
 )
 
+_EPOCH = datetime.date(1970, 1, 1)
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -36,9 +38,8 @@ def parse_date(text: Column) -> Column:
 
 def is_holiday(date: Column, holidays: Sequence[str] = HOLIDAYS) -> Column:
     """1 on one of ``holidays``, 0 on any other day and for a null date."""
-    days = ", ".join(f"DATE'{day}'" for day in holidays)
-    listed = F.array_contains(F.expr(f"CAST(array({days}) AS ARRAY<DATE>)"), date)
-    return F.when(listed, 1).otherwise(0)
+    days = [(datetime.date.fromisoformat(day) - _EPOCH).days for day in holidays]
+    return F.when(F.unix_date(date).isin(days), 1).otherwise(0)
 
 
 def calendar_names(prefix: str) -> list[str]:

@@ -63,10 +63,6 @@ class LinearModel:
     intercept: float
     coefficients: Sequence[float]
 
-    def predict(self, features: Sequence[str]) -> Column:
-        terms = (F.col(name) * weight for name, weight in zip(features, self.coefficients, strict=True))
-        return sum(terms, F.lit(self.intercept))
-
     def mse(self, rows: Moments) -> float:
         error = np.array([*self.coefficients, -1.0])
         return float(max(error @ rows.covariance @ error, 0.0) + (error @ rows.mean + self.intercept) ** 2)

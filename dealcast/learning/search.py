@@ -97,16 +97,16 @@ def search(validation: Validation, settings: Sequence[Setting]) -> SearchResult:
     return SearchResult(trials, trials[0].setting.fit(validation.rows, validation.label))
 
 
-def screened_search(validation: Validation, settings: Sequence[Boosting], screening: Sequence[int]) -> SearchResult:
-    """Choose among boosting settings by successive halving (Jamieson and Talwalkar, 2016), and refit the winner.
+def screen(validation: Validation, settings: Sequence[Boosting], factors: Sequence[int]) -> list[Trial]:
+    """Rank boosting settings by successive halving (Jamieson and Talwalkar, 2016), best first.
 
     Boosting reads its rows once per tree level, so a full search takes tens of thousands of passes. Instead, each
-    stage cross-validates the remaining settings shortened by its factor in ``screening``, and passes on the best
-    quarter. That can miss a setting that only pays off late; ``screening=[1]`` validates every setting in full.
+    stage cross-validates the remaining settings shortened by its factor, and passes on the best quarter. That can
+    miss a setting that only pays off late; ``factors=[1]`` validates every setting in full.
     """
     trials = [Trial(setting, []) for setting in settings]
     remaining = len(trials)
-    for factor in screening:
+    for factor in factors:
         contenders = [trial.setting for trial in trials[:remaining]]
         short_runs = validation.cross_validate([setting.shortened(factor) for setting in contenders])
         scored = [Trial(setting, run.fold_scores) for setting, run in zip(contenders, short_runs, strict=True)]
@@ -114,4 +114,4 @@ def screened_search(validation: Validation, settings: Sequence[Boosting], screen
         remaining = math.ceil(remaining / SCREENING_RATIO)
         if remaining == 1:
             break
-    return SearchResult(trials, trials[0].setting.fit(validation.rows, validation.label))
+    return trials

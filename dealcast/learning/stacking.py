@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.concurrency import run_concurrently
-from dealcast.learning.search import Setting
 from dealcast.learning.training import PREDICTION
+from dealcast.learning.trees import Boosting, Forest
 
 
-def fit_fold_models(setting: Setting, rows: DataFrame, label: str, splits: Sequence[tuple[Sequence[int], int]]) -> PipelineModel:
+def fit_fold_models(setting: Forest | Boosting, rows: DataFrame, label: str, splits: Sequence[tuple[Sequence[int], int]]) -> PipelineModel:
     """One model per block of ``rows``, trained without that block. Blocks are numbered from 0."""
 
     def fit(split: tuple[Sequence[int], int]) -> Model:
         fitted, left_out = split
-        return setting.fit(rows.where(F.col("block").isin(*fitted)), label).setPredictionCol(f"without_{left_out}")
+        return setting.fit(rows.where(F.col("block").isin(*fitted)), label, f"without_{left_out}")
 
     return PipelineModel(run_concurrently(rows.sparkSession, fit, splits))
 

@@ -3,19 +3,24 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorSlicer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.concurrency import run_concurrently
-from dealcast.learning.training import PREDICTION
+from dealcast.learning.training import FEATURES, PREDICTION
 
 # Boosting runs a Spark job per tree level, so small tasks cost it more than they gain.
 BOOSTING_ROWS_PER_TASK = 5000
 # A shortened boosting run takes larger steps to cover the same ground, but none so large that it starts to overshoot.
 MAX_SCREENING_RATE = 0.3
+# Growing fewer trees than this at once does not repay setting up a forest.
+MIN_BATCH = 5
 
 _SHARES = tuple(step / 20 for step in range(1, 21))
 
@@ -62,10 +67,28 @@ class Forest:
             seed=self.seed,
         )
 
-    def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> RandomForestRegressionModel:
+    def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> Model:
         return self.estimator(label).setPredictionCol(output).fit(rows)
 
 
+@dataclass(frozen=True)
+class SparseForest(Forest):
+    """A forest without bootstrap for wide, sparse vectors such as one-hot cities.
+
+    A feature that is non-zero in fewer rows than a leaf needs can never split a node. Those are sliced off first,
+    or MLlib would keep statistics on them for every row, tree and level.
+    """
+
+    bootstrap: bool = False
+
+    def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> PipelineModel:
+        non_zeros = rows.select(Summarizer.numNonZeros(F.col(FEATURES))).first()[0].toArray()
+        usable = [index for index, count in enumerate(non_zeros) if count >= self.min_leaf] or [0]
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol=f"_{output}_features", indices=usable)
+        forest = self.estimator(label).setParams(featuresCol=slicer.getOutputCol(), predictionCol=output)
+        return PipelineModel([slicer, forest.fit(slicer.transform(rows))])
+
+
 @dataclass(frozen=True)
 class PooledForest(Forest):
     """A forest over pools of rows with equal features; ``weight`` says how many rows a pool stands for."""
@@ -90,20 +113,40 @@ class Boosting:
     loss: str = "squared"
     seed: int = 0
 
+    def _tree_parameters(self) -> dict[str, Any]:
+        return {
+            "maxDepth": self.depth,
+            "minInstancesPerNode": self.min_leaf,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": _subset_strategy(self.feature_share),
+        }
+
     def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> GBTRegressionModel:
-        return GBTRegressor(
-            labelCol=label,
-            predictionCol=output,
-            maxIter=self.iterations,
-            # Under squared loss MLlib fits each tree to twice the residual.
-            stepSize=self.rate / 2 if self.loss == "squared" else self.rate,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=_subset_strategy(self.feature_share),
-            lossType=self.loss,
-            seed=self.seed,
-        ).fit(rows)
+        # Under squared loss MLlib fits each tree to twice the residual.
+        step = self.rate / 2 if self.loss == "squared" else self.rate
+        booster = GBTRegressor(maxIter=self.iterations, stepSize=step, lossType=self.loss, **self._tree_parameters())
+        return booster.setParams(labelCol=label, predictionCol=output, seed=self.seed).fit(rows)
+
+    def fit_in_batches(self, rows: DataFrame, label: str, max_step: float) -> Model:
+        """Close to :meth:`fit`, in far fewer passes when the rate is low.
+
+        Residuals barely move from one such tree to the next. So as many trees as together take a step of at most
+        ``max_step`` are grown at once, as a forest on the same residuals, each from its own sample.
+        """
+        size = int(max_step / self.rate)
+        if size < MIN_BATCH or self.loss != "squared":
+            return self.fit(rows, label)
+        batches = [1, *(min(size, self.iterations - done) for done in range(1, self.iterations, size))]
+        residuals, forests, terms = rows.select(FEATURES, F.col(label).alias("residual")), [], []
+        for index, trees in enumerate(batches):
+            output, weight = f"_batch_{index}", 1 - (1 - self.rate) ** trees if index else 1.0
+            forest = RandomForestRegressor(numTrees=trees, bootstrap=False, **self._tree_parameters())
+            forests.append(forest.setParams(labelCol="residual", predictionCol=output, seed=self.seed + index).fit(residuals))
+            terms.append(f"{weight!r}D * {output}")
+            if index + 1 < len(batches):
+                left = (F.col("residual") - weight * F.col(output)).alias("residual")
+                residuals = forests[-1].transform(residuals).select(FEATURES, left).checkpoint()
+        return PipelineModel([*forests, SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {PREDICTION} FROM __THIS__")])
 
     def shortened(self, factor: int) -> "Boosting":
         """A cheap stand-in for screening: ``factor`` times fewer trees, with the rate raised to make up for them."""

@@ -35,12 +35,21 @@ def top_terms(counts: DataFrame, k: int, stop_words: Collection[str] = ()) -> Da
     return head_rows(counts.where(~is_one_of(F.col("term"), stop_words)), k, [F.desc("term_count"), "term"])
 
 
+def _terms_per_document(documents: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """``term`` and ``term_count`` per document, as the runs in its own sorted terms. This takes no aggregation."""
+    terms = documents.select(*keys, F.sort_array(tokenize(F.col(column), TERM)).alias("_terms"))
+    run_ends = F.transform("_terms", lambda term, i: F.when(~term.eqNullSafe(F.get("_terms", i + 1)), i + 1))
+    runs = terms.withColumn("_ends", F.array_compact(run_ends)).select("*", F.posexplode_outer("_ends").alias("_run", "_end"))
+    length = F.col("_end") - F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(0))
+    found = runs.where(F.isnotnull("_end"))
+    return found.select(*keys, F.get("_terms", F.col("_end") - 1).alias("term"), length.cast("long").alias("term_count"))
+
+
 def tfidf_weights(documents: DataFrame, keys: Sequence[str], column: str, vocabulary: DataFrame) -> DataFrame:
     """A sparse term matrix: ``term_count`` and ``weight`` per document and vocabulary term, at unit length."""
-    # Moving each text once by its key serves both the count per term and the sum per document.
+    # The sum per document needs its terms together, and a text is cheaper to move than its exploded terms.
     texts = documents.select(*keys, column).repartition(*keys)
-    terms = texts.select(*keys, F.explode(tokenize(F.col(column), TERM)).alias("term"))
-    counts = terms.groupBy(*keys, "term").agg(F.count("*").alias("term_count"))
+    counts = _terms_per_document(texts, keys, column)
     product = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*keys)))
     known = lookup_join(counts, vocabulary.select("term", "idf"), "term", "inner")

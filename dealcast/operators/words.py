@@ -1,6 +1,6 @@
 """Working on the words of whole texts: token tables, counts and word-by-word rewriting."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,19 +51,18 @@ def rewrite_words(
     dictionary: DataFrame,
     pattern: str = TOKEN,
     separator: str = " ",
-    fallback: Callable[[Column], Column] = lambda token: token,
 ) -> DataFrame:
     """Replace the tokens of each text column through a dictionary of (word, replacement) rows, and rejoin them.
 
     ``keys`` identify a row, so what is gathered per group is one row's own text. The dictionary is joined, and may
-    be of any size. A token without an entry goes through ``fallback``. Null text stays null.
+    be of any size. A token without an entry stays as it is, and null text stays null.
     """
     split = df.select(*keys, *(tokenize(F.col(column), pattern).alias(column) for column in outputs))
     sizes = [F.array_size(column).alias(f"_{column}") for column in outputs]
     all_tokens = F.concat(*(F.coalesce(column, F.array()) for column in outputs))
     tokens = split.select(*keys, *sizes, F.posexplode_outer(all_tokens).alias("_position", "_token"))
 
-    word = F.struct("_position", F.coalesce("_entry", fallback(F.col("_token"))).alias("word"))
+    word = F.struct("_position", F.coalesce("_entry", "_token").alias("word"))
     gathered = (
         map_labels(tokens, "_token", dictionary, "_entry")
         .select(*keys, *(f"_{column}" for column in outputs), word.alias("_word"))
@@ -98,4 +97,5 @@ def translate_words(
     direct = glossary.toDF("form", "translation")
     by_lemma = lookup_join(likeliest_lemmas(word_forms), glossary.toDF("lemma", "translation"), "lemma", "inner")
     dictionary = union_by_priority({"direct": direct, "lemma": by_lemma.select(direct.columns)}, "form", [])
-    return rewrite_words(df, keys, outputs, dictionary.select(direct.columns), _TOKEN_OR_GAP, "", transliterate)
+    glossed = rewrite_words(df, keys, outputs, dictionary.select(direct.columns), _TOKEN_OR_GAP, separator="")
+    return glossed.withColumns({output: transliterate(F.col(output)) for output in outputs.values()})

@@ -12,8 +12,8 @@ from dealcast.features.prices import PriceFeatures, market_prices, price_statist
 from dealcast.features.tabular import LabelFeatures, MissingFlags
 from dealcast.features.text import LENGTHS, TextFeatures
 from dealcast.learning.scoring import REGRESSION_SCORERS
-from dealcast.learning.search import SearchResult, Validation, draw_settings, screened_search
-from dealcast.learning.training import FEATURES
+from dealcast.learning.search import SearchResult, Validation, draw_settings, screen, search
+from dealcast.learning.training import FEATURES, training_rows
 from dealcast.learning.trees import BOOSTING_ROWS_PER_TASK, BOOSTING_SPACE, Boosting, fit_early_stopped, staged_mse
 from dealcast.operators.splits import HOLDOUT, random_folds, with_role
 from dealcast.plans import predictions
@@ -25,7 +25,8 @@ BASE_BOOSTING = Boosting(iterations=500, rate=0.01, depth=4, seed=27)
 TEXT_BOOSTING = Boosting(iterations=1000, rate=0.3, depth=3, min_leaf=20, row_share=0.9, feature_share=0.5, seed=99)
 PATIENCE = 25
 SEARCH_FOLDS = 2
-SCREENING = (20, 5)
+SCREENING_FACTORS = (40, 10)
+MAX_BATCH_STEP = 0.25
 
 _ONE_HOT = ("category_name", "user_type", "region")
 
@@ -39,12 +40,17 @@ def _price_and_place(tables: Tables) -> Featurizer:
     return Featurizer([_price_features(tables, ["price", "norm_price"]), labels])
 
 
-def _tune(assembled: DataFrame, n_settings: int, seed: int, screening: Sequence[int]) -> SearchResult:
+def _tune(assembled: DataFrame, n_settings: int, seed: int, exhaustive: bool) -> SearchResult:
+    """Choose among random settings by cross-validated R-squared on the ads with role 'fit', and refit on them."""
     # The holdout is drawn with the same hash, so the folds need a seed of their own.
     folds = random_folds("item_id", SEARCH_FOLDS, seed + 1)
     rows = predictions.rows_to_fit(assembled, folds.block.alias("block"), min_rows_per_task=BOOSTING_ROWS_PER_TASK)
+    validation = Validation(rows, LABEL, folds.splits, REGRESSION_SCORERS["r2"])
     settings = [Boosting(seed=seed, **drawn) for drawn in draw_settings(BOOSTING_SPACE, n_settings, seed)]
-    return screened_search(Validation(rows, LABEL, folds.splits, REGRESSION_SCORERS["r2"]), settings, screening)
+    if exhaustive:
+        return search(validation, settings)
+    trials = screen(validation, settings, SCREENING_FACTORS)
+    return SearchResult(trials, trials[0].setting.fit_in_batches(training_rows(rows, "item_id"), LABEL, MAX_BATCH_STEP))
 
 
 def tabular_boosted_model(
@@ -54,15 +60,16 @@ def tabular_boosted_model(
     *,
     n_settings: int = 5,
     seed: int = 27,
-    screening: Sequence[int] = SCREENING,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Tune boosting on price, category, seller type and place, and score the ads that have a normalised price.
 
-    A random quarter of the labelled ads is held out. See :func:`screened_search` for ``screening``.
+    A random quarter of the labelled ads is held out. Settings are screened in short runs and the winner is grown in
+    batches, unless ``exhaustive`` asks for every fit in full and tree by tree, which takes many times longer.
     """
     tables = Tables(spark, data_dir)
     assembled = _price_and_place(tables).assemble(predictions.with_random_roles(tables.ads(), 0.25, seed))
-    result = _tune(assembled, n_settings, seed, screening)
+    result = _tune(assembled, n_settings, seed, exhaustive)
     return predictions.publish_predictions(
         Workspace(spark, output_dir),
         "tabular_boosted_model",
@@ -79,20 +86,20 @@ def tabular_calendar_boosted_model(
     *,
     n_settings: int = 20,
     seed: int = 27,
-    screening: Sequence[int] = SCREENING,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Tune and save boosting on tabular and calendar features, and score the ads that have a normalised price.
 
-    The latest fifth of the labelled ads is held out. See :func:`screened_search` for ``screening``.
+    The latest fifth of the labelled ads is held out. ``exhaustive`` is as in :func:`tabular_boosted_model`.
     """
     tables, workspace, name = Tables(spark, data_dir), Workspace(spark, output_dir), "tabular_calendar_boosted_model"
     price, labels = _price_features(tables, ["norm_price"]), LabelFeatures.fit(tables.read("ads_train"), _ONE_HOT)
     featurizer = Featurizer([price, MissingFlags(), CalendarFeatures(), labels])
     role = predictions.time_role(price.transform(tables.ads()), usable=F.isnotnull("norm_price"))
-    result = _tune(featurizer.assemble(tables.ads()).withColumn("role", role), n_settings, seed, screening)
+    result = _tune(featurizer.assemble(tables.ads()).withColumn("role", role), n_settings, seed, exhaustive)
     model = predictions.save_and_reload(workspace, name, DealModel(featurizer, result.model))
-    predicted = model.predict(tables.ads()).withColumn("role", role)
-    return predictions.publish_predictions(workspace, name, predicted, clipped=False, setting=asdict(result.trials[0].setting))
+    predicted, chosen = model.predict(tables.ads()).withColumn("role", role), asdict(result.trials[0].setting)
+    return predictions.publish_predictions(workspace, name, predicted, clipped=False, setting=chosen)
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str, *, boosting: Boosting = BASE_BOOSTING) -> DataFrame:

@@ -15,7 +15,7 @@ from dealcast.features.text import TextFeatures, text_measures
 from dealcast.functions.numeric import finite
 from dealcast.operators.columns import named
 from dealcast.operators.dedup import union_all
-from dealcast.operators.encoding import fit_levels, label_encode, sparse_cells
+from dealcast.operators.encoding import fit_levels, label_encode, one_hot, sparse_cells
 from dealcast.operators.joins import lookup_join
 from dealcast.plans.history import read_seller_history
 from dealcast.sources.scratch import materialize
@@ -35,13 +35,18 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return CalendarFeatures().transform(Tables(spark, data_dir).ads()).select(*AD_KEY, *CALENDAR_FEATURES)
 
 
+def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and standard deviation of the price in each category, over the labelled and active training ads."""
+    return prices.price_statistics(prices.market_prices(Tables(spark, data_dir)))
+
+
 def normalize_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each ad's price as a z-score within its category, under statistics from the labelled and active training ads.
 
     Stores the statistics as ``category_prices`` and the results as ``normalized_prices_<source>``.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    statistics = workspace.table("category_prices").replace(prices.price_statistics(prices.market_prices(tables)))
+    statistics = workspace.table("category_prices").replace(category_prices(spark, data_dir))
     scored = prices.PriceFeatures(statistics).transform(tables.ads())
     scored = scored.select(*AD_KEY, "category_name", "price", LABEL, "cat_price", "cat_std", "norm_price")
 
@@ -93,6 +98,12 @@ def label_encode_listings(spark: SparkSession, data_dir: str, output_dir: str |
     return encoded.select(*AD_KEY, seller_code, *(F.col(code).cast("int") for code in small_codes))
 
 
+def one_hot_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller type and parent category as flat 0/1 columns, for tools that take no vectors. The labelled ads fix them."""
+    tables, columns = Tables(spark, data_dir), ["user_type", "parent_category_name"]
+    return one_hot(tables.ads().select(*AD_KEY, *columns), columns, fit_levels(tables.read("ads_train"), columns))
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, one-hot category and one-hot seller type as a sparse matrix with named columns: a row per non-zero cell."""
     ads = with_basic_features(Tables(spark, data_dir).ads())

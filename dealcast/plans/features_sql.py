@@ -18,13 +18,15 @@ CALENDAR_FEATURES = f"""
 SELECT source, item_id, {calendar_values("activation_date", "item_activation_date")} FROM {TRAIN_AND_TEST_ADS}
 """
 
+CATEGORY_PRICES = f"""
+SELECT category_name, avg(price) AS cat_price, {sample_std("price")} AS cat_std
+FROM {MARKET_PRICES} WHERE isfinite(price) AND category_name IS NOT NULL GROUP BY category_name
+"""
+
 NORMALIZE_PRICES = f"""
 SELECT source, item_id, category_name, x AS price, deal_probability, cat_price, cat_std,
     (x - cat_price) / nullif(cat_std, 0) AS norm_price
-FROM (SELECT *, {FINITE_PRICE} AS x FROM {TRAIN_AND_TEST_ADS}) LEFT JOIN (
-    SELECT category_name, avg(price) AS cat_price, {sample_std("price")} AS cat_std
-    FROM {MARKET_PRICES} WHERE isfinite(price) GROUP BY category_name
-) USING (category_name)
+FROM (SELECT *, {FINITE_PRICE} AS x FROM {TRAIN_AND_TEST_ADS}) LEFT JOIN ({CATEGORY_PRICES}) USING (category_name)
 """
 
 LOG_PRICE_ZSCORES = f"""

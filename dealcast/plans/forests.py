@@ -16,7 +16,7 @@ from dealcast.features.prices import market_prices
 from dealcast.features.tabular import LabelFeatures, PlainNumbers, fit_tabular
 from dealcast.features.text import TextFeatures
 from dealcast.learning.training import FEATURES, PREDICTION, FeatureLayout, training_rows
-from dealcast.learning.trees import Forest, fit_multi_output, ranked_importances
+from dealcast.learning.trees import Forest, SparseForest, fit_multi_output, ranked_importances
 from dealcast.operators.joins import join_blocks, lookup_join
 from dealcast.operators.splits import FIT, HOLDOUT, random_role, tail_role, with_role
 from dealcast.plans import predictions
@@ -24,11 +24,11 @@ from dealcast.plans.features import fit_history_scores
 from dealcast.plans.history import read_seller_history
 from dealcast.plans.searches import search_calendar_forest
 from dealcast.sources.scratch import materialize, small_table
-from dealcast.sources.tables import AD_KEY, AD_TABLES, LABEL, TIME_ORDER, Tables, of_source
+from dealcast.sources.tables import AD_KEY, AD_SORT_KEY, AD_TABLES, LABEL, TIME_ORDER, Tables, of_source
 from dealcast.sources.workspace import Workspace
 
 HISTORY_FOREST = Forest(trees=30, depth=6, min_leaf=5, seed=13)
-TABULAR_FOREST = Forest(trees=200, depth=12, min_leaf=20, feature_share=0.2, bootstrap=False, seed=27)
+TABULAR_FOREST = SparseForest(trees=200, depth=12, min_leaf=20, feature_share=0.2, seed=27)
 DURATION_FOREST = Forest(trees=20, depth=10, min_leaf=20, feature_share=0.5, seed=13)
 
 
@@ -69,7 +69,7 @@ def history_model(
     first_ads = earliest_per_seller(of_source(ads, "train")).join(seller_history.select("user_id"), "user_id")
     roles = first_ads.select(*AD_KEY, tail_role(first_ads, TIME_ORDER).alias("role"))
     role = predictions.role_or_test(F.coalesce("role", F.lit(predictions.UNUSED)))
-    assembled = featurizer.layout.assemble(join_blocks([scored, roles], AD_KEY).withColumn("role", role))
+    assembled = featurizer.layout.assemble(join_blocks([scored, roles], AD_SORT_KEY).withColumn("role", role))
     regressor = forest.fit(predictions.rows_to_fit(assembled), LABEL)
     workspace.model("history_model").publish(DealModel(featurizer, regressor).save)
     return predictions.publish_predictions(

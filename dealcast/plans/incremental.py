@@ -39,14 +39,15 @@ def apply_periods(workspace: Workspace, periods: DataFrame, owners: DataFrame, t
         log.append(owned.withColumn("delivery", F.lit(len(log.latest().tags))), tag)
     if not sellers.has(tag):
         logged, delivery = log.read(), log.latest().tags.index(tag)
-        touched = logged.groupBy("user_id").agg(
-            F.min("delivery").alias("first_delivery"),
-            F.max("delivery").alias("last_delivery"),
-            F.bool_or(F.col("delivery") == delivery).alias("touched"),
-        )
-        touched = measured(touched.where("touched").drop("touched"))
-        items = history.item_history(lookup_join(logged, touched, "user_id", "left_semi"), ["item_id", "user_id"])
-        sellers.upsert(history.average_per_seller(items).join(touched, "user_id"), tag)
+        if delivery > 0:
+            touched = logged.where(F.col("delivery") == delivery).select("user_id").distinct()
+            logged = lookup_join(logged, touched, "user_id", "left_semi")
+        changes = history.average_per_seller(history.item_history(logged, ["item_id", "user_id"]))
+        first_delivery = F.lit(delivery)
+        if sellers.exists():
+            changes = changes.join(sellers.read().select("user_id", "first_delivery"), "user_id", "left")
+            first_delivery = F.coalesce("first_delivery", first_delivery)
+        sellers.upsert(changes.withColumns({"first_delivery": first_delivery, "last_delivery": F.lit(delivery)}), tag)
     return sellers.read()
 
 

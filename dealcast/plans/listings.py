@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from dealcast.features import listings
 from dealcast.operators.dedup import duplicate_rows, union_named
+from dealcast.operators.encoding import top_groups
 from dealcast.operators.joins import map_labels
 from dealcast.operators.missing import fill_missing, means, medians, modes, null_profile
-from dealcast.sources.tables import AD_TABLES, Tables
+from dealcast.sources.tables import AD_TABLES, LABEL, Tables
 from dealcast.sources.workspace import Workspace
 
 TRANSLATED_COLUMNS = ("region", "parent_category_name", "category_name")
@@ -46,6 +47,12 @@ def earliest_listing_per_seller(spark: SparkSession, data_dir: str) -> DataFrame
     return fill_missing(earliest, {"user_type": listings.DEFAULT_USER_TYPE})
 
 
+def top_category_listings(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+    """The labelled ads of the ``k`` largest categories, which have enough rows for models of their own."""
+    ads = Tables(spark, data_dir).read("ads_train").select("item_id", "category_name", "price", LABEL)
+    return top_groups(ads, "category_name", k)
+
+
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active training ads with gaps filled: mean price, median sequence number, commonest seller type, 'na' text."""
     ads = Tables(spark, data_dir).read("ads_train_active")

@@ -31,6 +31,13 @@ FROM {FIRST_AD_ROWS} WHERE category_name IS NOT NULL AND activation_date IS NOT
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY activation_date, item_id) = 1
 """
 
+TOP_CATEGORY_LISTINGS = """
+SELECT item_id, category_name, price, deal_probability FROM ads_train WHERE category_name IN (
+    SELECT category_name FROM ads_train WHERE category_name IS NOT NULL
+    GROUP BY category_name ORDER BY count(*) DESC, category_name LIMIT 3
+)
+"""
+
 IMPUTE_MISSING_VALUES = f"""
 SELECT line_no, item_id,
     coalesce({FINITE_PRICE}, (SELECT avg({FINITE_PRICE}) FROM ads_train_active)) AS price,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dealcast.features.listings import LABEL_COLUMNS
 from dealcast.functions.numeric import finite
 from dealcast.operators import missing, overlap
+from dealcast.operators.columns import stack_rows
 from dealcast.operators.dedup import union_all, union_named
 from dealcast.operators.encoding import value_counts
 from dealcast.sources.tables import AD_TABLES, LABEL, RAW_TABLES, Tables
@@ -17,11 +18,12 @@ KEY_LINKS = (
     ("periods_train", "ads_train_active", "item_id"),
     ("ads_train", "ads_train_active", "user_id"),
 )
+NUMERIC_COLUMNS = ("price", "item_seq_number", "image_top_1", LABEL)
 # An approximate quantile is off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 1000
 
 
-def _table_summary(df: DataFrame) -> DataFrame:
+def _source_row(df: DataFrame) -> DataFrame:
     label = F.col(LABEL) if LABEL in df.columns else F.lit(None).cast("double")
     sellers = df.agg(F.count_distinct("user_id")).scalar() if "user_id" in df.columns else F.lit(None).cast("long")
     items = df.groupBy("item_id").agg(
@@ -46,7 +48,24 @@ def _table_summary(df: DataFrame) -> DataFrame:
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: rows, distinct ads and sellers, whether item_id is unique, the date range and the mean label."""
     tables = Tables(spark, data_dir).read_all(RAW_TABLES)
-    return union_all(_table_summary(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items())
+    return union_all(_source_row(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items())
+
+
+def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, minimum and maximum of the finite values in each numeric column of the labelled ads."""
+    ads = Tables(spark, data_dir).read("ads_train")
+    cells = stack_rows(ads, [{"column_name": F.lit(c), "x": finite(F.col(c).cast("double"))} for c in NUMERIC_COLUMNS])
+    return cells.groupBy("column_name").agg(
+        F.count("x").alias("n_values"), F.avg("x").alias("mean"), F.min("x").alias("min"), F.max("x").alias("max")
+    )
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of values of each categorical column of the labelled ads: how wide encoding it would be."""
+    ads = Tables(spark, data_dir).read("ads_train")
+    columns = ("user_id", *LABEL_COLUMNS, "param_1", "param_2", "param_3")
+    values = stack_rows(ads, [{"column_name": F.lit(column), "x": F.col(column)} for column in columns]).distinct()
+    return values.groupBy("column_name").agg(F.count("x").alias("n_values"), F.bool_or(F.isnull("x")).alias("has_null"))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,22 @@ SOURCE_SUMMARY = _UNION.join(
     for table in RAW_TABLES
 )
 
+TABLE_SUMMARY = _UNION.join(
+    f"""
+    SELECT '{column}' AS column_name, count(*) AS n_values, avg(x) AS mean, min(x) AS min, max(x) AS max
+    FROM (SELECT {column}::DOUBLE AS x FROM ads_train) WHERE isfinite(x)
+    """
+    for column in ("price", "item_seq_number", "image_top_1", "deal_probability")
+)
+
+DISTINCT_COUNTS = _UNION.join(
+    f"""
+    SELECT '{column}' AS column_name, count(DISTINCT {column}) AS n_values, count({column}) < count(*) AS has_null
+    FROM ads_train HAVING count(*) > 0
+    """
+    for column in (*schemas.AD.names[1:9], "user_type")
+)
+
 NULL_PROFILE = _UNION.join(
     f"""
     SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS n_rows,

@@ -24,9 +24,9 @@ from dealcast.sources.tables import LABEL, TIME_ORDER, Tables
 from dealcast.sources.workspace import Workspace
 
 CALENDAR_FOLDS = 4
-CALENDAR_DEPTH = 6
+CALENDAR_DEPTH = 5
 # Each day's ads are dealt at random into this many pools, which bootstrap samples then draw from.
-POOLS_PER_DAY = 32
+POOLS_PER_DAY = 8
 LOW_PRICE_LIMIT = 10_000
 
 

@@ -8,7 +8,6 @@ run computes exactly what an unbroken one does.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,23 +22,23 @@ from dealcast.features.tabular import PlainNumbers, fit_tabular
 from dealcast.features.text import LENGTHS, TextFeatures
 from dealcast.functions.aggregates import mean_squared_error
 from dealcast.functions.numeric import clip
-from dealcast.learning.search import Setting
+from dealcast.learning.persistence import load_model, save_model
 from dealcast.learning.stacking import fit_fold_models, out_of_fold_predictions
 from dealcast.learning.training import FEATURES, PREDICTION
-from dealcast.learning.trees import Boosting, Forest
+from dealcast.learning.trees import Boosting, Forest, SparseForest
 from dealcast.operators.joins import join_blocks
 from dealcast.operators.splits import FIT, HOLDOUT, random_folds, with_role
 from dealcast.operators.validation import check_rows, require_unique
 from dealcast.plans import predictions
 from dealcast.plans.features import fit_history_scores
 from dealcast.plans.history import read_seller_history
-from dealcast.sources.tables import AD_KEY, LABEL, RAW_TABLES, SOURCES, Tables, of_source
+from dealcast.sources.tables import AD_KEY, AD_SORT_KEY, LABEL, RAW_TABLES, SOURCES, Tables, of_source
 from dealcast.sources.workspace import Workspace
 
 BASE_MODELS = {
     "calendar": Forest(trees=20, depth=4, min_leaf=20, seed=13),
     "history": Forest(trees=30, depth=6, min_leaf=20, seed=13),
-    "tabular": Forest(trees=50, depth=12, min_leaf=20, feature_share=0.2, bootstrap=False, seed=27),
+    "tabular": SparseForest(trees=50, depth=12, min_leaf=20, feature_share=0.2, seed=27),
     "text": Boosting(iterations=30, rate=0.3, depth=3, min_leaf=20, row_share=0.9, feature_share=0.5, seed=99),
 }
 STACK = Forest(trees=20, depth=5, min_leaf=20, seed=45)
@@ -57,10 +56,10 @@ class _Run:
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return self.workspace.table(name).ensure(self.tag, build)
 
-    def saved(self, name: str, build: Callable[[], Featurizer | PipelineModel | DealModel]) -> str:
-        """The folder of a saved model, which is built first unless this run has done so before."""
+    def saved(self, name: str, fit_and_save: Callable[[str], None]) -> str:
+        """The folder of a saved model, which is fitted first unless this run has done so before."""
         folder = self.workspace.model(name)
-        return folder.location() if folder.has(self.tag) else folder.publish(build().save, self.tag)
+        return folder.location() if folder.has(self.tag) else folder.publish(fit_and_save, self.tag)
 
     def validate(self) -> DataFrame:
         """Stop on a wrong schema or a repeated ad. Disordered periods are counted and set aside."""
@@ -84,26 +83,29 @@ class _Run:
                 return [replace(TextFeatures.fit(train, self.tables.stop_words()), inputs=LENGTHS)]
         raise ValueError(f"unknown feature family {family!r}")
 
-    def base_predictions(self, family: str, setting: Setting, ads: DataFrame) -> DataFrame:
+    def base_predictions(self, family: str, setting: Forest | Boosting, ads: DataFrame) -> DataFrame:
         """One family's prediction for every ad, in a column of the family's name, by models that never saw the ad."""
-        spark = self.tables.spark
-        featurizer = Featurizer.load(spark, self.saved(f"{family}_state", lambda: Featurizer(self.fit_features(family))))
-        features = self.table(f"{family}_features", lambda: featurizer.assemble(ads).select(*AD_KEY, "role", LABEL, FEATURES))
-        folds = random_folds("item_id", STACKING_FOLDS, STACK.seed)
-        blocked = features.withColumn("block", F.when(F.col("role") == FIT, folds.block))
+        spark, folds = self.tables.spark, random_folds("item_id", STACKING_FOLDS, STACK.seed)
+        state = self.saved(f"{family}_state", lambda path: Featurizer(self.fit_features(family)).save(path))
 
-        def fit() -> PipelineModel:
-            return fit_fold_models(setting, predictions.rows_to_fit(blocked, F.col("block")), LABEL, folds.splits)
+        def featurize() -> DataFrame:
+            block = F.when(F.col("role") == FIT, folds.block).alias("block")
+            return Featurizer.load(spark, state).assemble(ads).select(*AD_KEY, "role", block, LABEL, FEATURES)
+
+        features = self.table(f"{family}_features", featurize)
+
+        def fit(path: str) -> None:
+            save_model(fit_fold_models(setting, predictions.rows_to_fit(features, features.block), LABEL, folds.splits), path)
 
         def predict() -> DataFrame:
-            models = PipelineModel.load(self.saved(f"{family}_folds", fit))
-            return out_of_fold_predictions(models, blocked).select(*AD_KEY, F.col(PREDICTION).alias(family))
+            models = load_model(spark, self.saved(f"{family}_folds", fit))
+            return out_of_fold_predictions(models, features).select(*AD_KEY, F.col(PREDICTION).alias(family))
 
         return self.table(f"{family}_predictions", predict)
 
 
 def raw_to_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, base_models: Mapping[str, Setting] = BASE_MODELS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, base_models: Mapping[str, Forest | Boosting] = BASE_MODELS
 ) -> DataFrame:
     """Validate the raw tables, train calendar, history, tabular and text models, stack them, and export ``submission``.
 
@@ -116,11 +118,11 @@ def raw_to_submission(
 
     ads = tables.ads().withColumn("role", predictions.time_role(tables.ads(), usable=F.lit(True)))
     base = run_concurrently(spark, lambda entry: run.base_predictions(*entry, ads), base_models.items())
-    inputs = run.table("stack_features", lambda: join_blocks([ads.select(*AD_KEY, "role", LABEL), *base], AD_KEY))
+    inputs = run.table("stack_features", lambda: join_blocks([ads.select(*AD_KEY, "role", LABEL), *base], AD_SORT_KEY))
 
-    def fit_stack() -> DealModel:
+    def fit_stack(path: str) -> None:
         featurizer = Featurizer([PlainNumbers(list(base_models))])
-        return DealModel(featurizer, STACK.fit(predictions.rows_to_fit(featurizer.assemble(inputs)), LABEL))
+        DealModel(featurizer, STACK.fit(predictions.rows_to_fit(featurizer.assemble(inputs)), LABEL)).save(path)
 
     def predict() -> DataFrame:
         predicted = DealModel.load(spark, run.saved("stack", fit_stack)).predict(inputs.where(F.col("role") != FIT))

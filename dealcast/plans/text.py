@@ -6,22 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.features.text import CONDITION_KEYWORDS
-from dealcast.functions.text import KEYWORD_CANDIDATE, contains_pattern
+from dealcast.functions.text import KEYWORD_CANDIDATE, contains_pattern, remove_stop_words, tokenize
 from dealcast.operators import syntax, terms, words
 from dealcast.operators.encoding import long_labels
 from dealcast.operators.joins import map_labels
 from dealcast.operators.ordering import with_ordinal
-from dealcast.sources.tables import AD_KEY, Tables
+from dealcast.sources.tables import AD_KEY, AD_SORT_KEY, Tables
 
 TEXT_COLUMNS = ("title", "description")
 
 
+def _source_first(df: DataFrame) -> DataFrame:
+    return df.select(*AD_KEY, *df.drop(*AD_KEY).columns)
+
+
 def tokenize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled ad's description as numbered lower-case tokens, with the stop words marked."""
     tables = Tables(spark, data_dir)
     return words.token_table(tables.read("ads_train"), ["item_id"], "description", tables.stop_words())
 
 
+def descriptions_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled ad's description as its lower-case tokens but for the stop words, joined by single spaces."""
+    tables = Tables(spark, data_dir)
+    kept = remove_stop_words(tokenize(F.col("description")), tables.stop_words())
+    return tables.read("ads_train").select("item_id", F.array_join(kept, " ").alias("description"))
+
+
 def text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of characters, words, numbers, stop words and special characters in each labelled ad's two texts."""
     tables = Tables(spark, data_dir)
@@ -39,7 +50,7 @@ def keyword_flags(spark: SparkSession, data_dir: str, *, patterns: Sequence[str]
 def lemmatize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles and descriptions with every word that the lexicon knows in its normal form."""
     tables, outputs = Tables(spark, data_dir), {"title": "title_norm", "description": "desc_norm"}
-    return words.lemmatize(tables.ads(), AD_KEY, outputs, tables.read("word_forms"))
+    return _source_first(words.lemmatize(tables.ads(), AD_SORT_KEY, outputs, tables.read("word_forms")))
 
 
 def translate_listing_text(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
@@ -48,7 +59,8 @@ def translate_listing_text(spark: SparkSession, data_dir: str, *, columns: Seque
     It lets someone without Russian skim the ads. It is not fluent translation, and calls no outside service.
     """
     tables, outputs = Tables(spark, data_dir), {column: f"{column}_en" for column in columns}
-    return words.translate_words(tables.ads(), AD_KEY, outputs, tables.dictionary("term"), tables.read("word_forms"))
+    glossary, word_forms = tables.dictionary("term"), tables.read("word_forms")
+    return _source_first(words.translate_words(tables.ads(), AD_SORT_KEY, outputs, glossary, word_forms))
 
 
 def annotate_description_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +93,4 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse TF-IDF matrix of train and test descriptions, over the whole vocabulary of the labelled ads."""
     tables = Tables(spark, data_dir)
     vocabulary = terms.fit_vocabulary(tables.read("ads_train"), "description")
-    return terms.tfidf_weights(tables.ads(), AD_KEY, "description", vocabulary)
+    return _source_first(terms.tfidf_weights(tables.ads(), AD_SORT_KEY, "description", vocabulary))

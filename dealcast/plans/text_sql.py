@@ -17,6 +17,14 @@ SELECT *, CASE WHEN NOT is_stop THEN row_number() OVER (PARTITION BY item_id, is
 FROM (SELECT *, token IN (SELECT word FROM stop_words) AS is_stop FROM tokens)
 """
 
+DESCRIPTIONS_WITHOUT_STOP_WORDS = f"""
+SELECT item_id, CASE WHEN a.description IS NOT NULL THEN coalesce(body, '') END AS description
+FROM ads_train a LEFT JOIN (
+    SELECT item_id, string_agg(token, ' ' ORDER BY kept_no) AS body FROM ({TOKENIZE_DESCRIPTIONS})
+    WHERE NOT is_stop GROUP BY item_id
+) USING (item_id)
+"""
+
 TEXT_STATS = f"""
 WITH texts AS (
     SELECT item_id, 'title' AS text_column, coalesce(title, '') AS body FROM ads_train

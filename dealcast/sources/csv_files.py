@@ -54,3 +54,8 @@ def read_csv(
         mode="FAILFAST",
     )
     return df.select(*columns) if columns else df
+
+
+def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
+    """The column names in the first line."""
+    return spark.read.options(**_DIALECT).csv(path, sep=sep).columns

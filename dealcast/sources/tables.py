@@ -16,6 +16,8 @@ RAW_TABLES = AD_TABLES + PERIOD_TABLES
 SOURCES = ("train", "test")
 # The same item_id may be in both sources, so rows that mix them are identified by both columns.
 AD_KEY = ("source", "item_id")
+# The same key for joins and windows. Spark sorts by a prefix of the first column, so the selective one must lead.
+AD_SORT_KEY = ("item_id", "source")
 TIME_ORDER = ("activation_date", "item_id")
 
 MAX_STOP_WORDS = 20_000

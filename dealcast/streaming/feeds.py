@@ -16,6 +16,9 @@ BACKLOG_BATCHES = 3
 # Bounds the size of a batch, and with it the work that a hot key can bring to one task.
 MAX_FILES_PER_BATCH = 2000
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int = BACKLOG_BATCHES) -> DataFrame:
     """A table as a stream with its declared schema. What it holds now arrives in about ``batches`` batches.
@@ -40,7 +43,8 @@ def drain(stream: DataFrame, workspace: Workspace, name: str, store: Callable[[D
     """Pass each batch of new or changed rows to ``store`` until the input is used up.
 
     Progress and state are checkpointed under ``name``. After a stop Spark repeats the unfinished batch with the same
-    tag, so a ``store`` that commits once per tag sees every row exactly once.
+    tag, so a ``store`` that commits once per tag sees every row exactly once. State grows with the data, so it is kept
+    in RocksDB rather than on the heap, unless the session has chosen a store.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -49,6 +53,8 @@ def drain(stream: DataFrame, workspace: Workspace, name: str, store: Callable[[D
             batch.count()
             store(batch, f"batch {number}")
 
+    if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
+        stream.sparkSession.conf.set(_STATE_STORE, _ROCKSDB)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
     query = writer.option("checkpointLocation", workspace.stream_folder(name)).start()
     try:

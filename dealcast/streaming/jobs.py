@@ -14,13 +14,13 @@ from dealcast.features.tabular import fit_tabular
 from dealcast.functions.aggregates import sample_std
 from dealcast.functions.numeric import clip, finite
 from dealcast.learning.training import FEATURES, PREDICTION, training_rows
-from dealcast.learning.trees import Forest
+from dealcast.learning.trees import Forest, SparseForest
 from dealcast.operators.columns import named
 from dealcast.sources.tables import LABEL, Tables
 from dealcast.sources.workspace import Workspace
 from dealcast.streaming.feeds import drain, read_stream
 
-SCORING_FOREST = Forest(trees=40, depth=10, min_leaf=20, feature_share=0.2, bootstrap=False, seed=27)
+SCORING_FOREST = SparseForest(trees=40, depth=10, min_leaf=20, feature_share=0.2, seed=27)
 
 
 def stream_item_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Comparing results as unordered tables."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 
@@ -57,3 +59,9 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
         result = connection.sql(sql)
         assert df.dtypes == [(name, _SPARK_TYPES.get(str(kind))) for name, kind in zip(result.columns, result.types, strict=True)]
         assert_rows(df, result.fetchall())
+
+
+def physical_plan(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
