@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from dealcast import plans, streaming
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the batch and streaming packages that takes ``(spark, data_dir)``."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(entry.name), _is_job))
     return found

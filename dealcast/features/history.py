@@ -80,7 +80,9 @@ def item_totals() -> dict[str, Column]:
     }
 
 
-def item_history(periods: DataFrame, keys: Sequence[str] = ("item_id",), holidays: Sequence[str] = HOLIDAYS) -> DataFrame:
+def item_history(
+    periods: DataFrame, keys: Sequence[str] = ("item_id",), holidays: Sequence[str] = HOLIDAYS
+) -> DataFrame:
     """Per ad, from its valid periods: the ``PERIOD_FEATURES`` of the first one, and ``ITEM_FEATURES`` of them all.
 
     This is one aggregation with bounded state, since even the medians range over at most 366 values. An ad that

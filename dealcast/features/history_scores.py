@@ -26,7 +26,7 @@ _GRID_STEPS = 4096
 
 
 def _steadied(score: Column) -> Column:
-    """A score cut to a fine grid. Its last bits vary with the order of summation, and could tip a tie between splits."""
+    """A score cut to a fine grid. Its last bits vary with the order of summation, and could tip a tied split."""
     return (score * _GRID_STEPS).cast("long") / _GRID_STEPS
 
 

@@ -63,7 +63,9 @@ class TextFeatures(FeatureSet):
             if idf := self.idf[column]:
                 stages = [
                     CountVectorizerModel.from_vocabulary(list(idf), inputCol="_terms", outputCol="_counts"),
-                    ElementwiseProduct(scalingVec=Vectors.dense(list(idf.values())), inputCol="_counts", outputCol="_raw"),
+                    ElementwiseProduct(
+                        scalingVec=Vectors.dense(list(idf.values())), inputCol="_counts", outputCol="_raw"
+                    ),
                     Normalizer(p=2, inputCol="_raw", outputCol=output),
                 ]
                 with_terms = ads.withColumn("_terms", tokenize(_filled(column), TERM))

@@ -12,7 +12,12 @@ def _keep_trees_lazy() -> None:
     Listing a model's parameters evaluates each attribute that is not a plain ``property``. Since ``trees`` became a
     ``cached_property``, that wraps all trees in Python objects. As a plain property it returns the same, on demand.
     """
-    for model in (GBTClassificationModel, GBTRegressionModel, RandomForestClassificationModel, RandomForestRegressionModel):
+    for model in (
+        GBTClassificationModel,
+        GBTRegressionModel,
+        RandomForestClassificationModel,
+        RandomForestRegressionModel,
+    ):
         if isinstance(model.trees, cached_property):
             model.trees = property(model.trees.func)
 

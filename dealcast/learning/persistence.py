@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 from dealcast.concurrency import run_concurrently
 from dealcast.sources.filesystem import create_json, read_json
 
-_STAGE_TYPES = {name: getattr(module, name) for module in (classification, feature, regression) for name in module.__all__}
+_STAGE_TYPES = {
+    name: getattr(module, name) for module in (classification, feature, regression) for name in module.__all__
+}
 
 
 def _stages(model: Transformer) -> list[Transformer]:

@@ -11,7 +11,9 @@ from dealcast.learning.training import PREDICTION
 from dealcast.learning.trees import Boosting, Forest
 
 
-def fit_fold_models(setting: Forest | Boosting, rows: DataFrame, label: str, splits: Sequence[tuple[Sequence[int], int]]) -> PipelineModel:
+def fit_fold_models(
+    setting: Forest | Boosting, rows: DataFrame, label: str, splits: Sequence[tuple[Sequence[int], int]]
+) -> PipelineModel:
     """One model per block of ``rows``, trained without that block. Blocks are numbered from 0."""
 
     def fit(split: tuple[Sequence[int], int]) -> Model:
@@ -21,8 +23,8 @@ def fit_fold_models(setting: Forest | Boosting, rows: DataFrame, label: str, spl
     return PipelineModel(run_concurrently(rows.sparkSession, fit, splits))
 
 
-def out_of_fold_predictions(models: PipelineModel, df: DataFrame) -> DataFrame:
+def out_of_fold_predictions(models: PipelineModel, df: DataFrame, n_blocks: int) -> DataFrame:
     """Add ``prediction``: that of the model which left the row's ``block`` out, or the mean of all for a null block."""
-    outputs = [F.col(f"without_{block}") for block in range(len(models.stages))]
+    outputs = [F.col(f"without_{block}") for block in range(n_blocks)]
     unseen = F.coalesce(F.get(F.array(*outputs), "block"), sum(outputs) / len(outputs))
     return models.transform(df).select(*df.columns, unseen.alias(PREDICTION))

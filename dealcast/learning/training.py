@@ -39,10 +39,15 @@ class FeatureLayout:
         described = df.select(
             "*",
             *(
-                F.coalesce(name, F.lit(width)).alias(alias, metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}})
+                F.coalesce(name, F.lit(width)).alias(
+                    alias, metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}}
+                )
                 for alias, (name, width) in slots.items()
             ),
-            *(F.col(name).alias(alias, metadata={"ml_attr": {"num_attrs": width}}) for alias, (name, width) in vectors.items()),
+            *(
+                F.col(name).alias(alias, metadata={"ml_attr": {"num_attrs": width}})
+                for alias, (name, width) in vectors.items()
+            ),
         )
         encoded = [f"{alias}_encoded" for alias in slots]
         if slots:

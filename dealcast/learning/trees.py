@@ -141,12 +141,16 @@ class Boosting:
         for index, trees in enumerate(batches):
             output, weight = f"_batch_{index}", 1 - (1 - self.rate) ** trees if index else 1.0
             forest = RandomForestRegressor(numTrees=trees, bootstrap=False, **self._tree_parameters())
-            forests.append(forest.setParams(labelCol="residual", predictionCol=output, seed=self.seed + index).fit(residuals))
+            forests.append(
+                forest.setParams(labelCol="residual", predictionCol=output, seed=self.seed + index).fit(residuals)
+            )
             terms.append(f"{weight!r}D * {output}")
             if index + 1 < len(batches):
                 left = (F.col("residual") - weight * F.col(output)).alias("residual")
                 residuals = forests[-1].transform(residuals).select(FEATURES, left).checkpoint()
-        return PipelineModel([*forests, SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {PREDICTION} FROM __THIS__")])
+        return PipelineModel(
+            [*forests, SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {PREDICTION} FROM __THIS__")]
+        )
 
     def shortened(self, factor: int) -> "Boosting":
         """A cheap stand-in for screening: ``factor`` times fewer trees, with the rate raised to make up for them."""

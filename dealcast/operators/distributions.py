@@ -108,7 +108,7 @@ def group_density(df: DataFrame, groups: Sequence[str], column: str, points: int
 
 
 def scatter_grid(df: DataFrame, groups: Sequence[str], axes: Mapping[str, str], bins: int) -> DataFrame:
-    """``n_rows`` per group and occupied cell of a grid that all groups share. ``axes`` maps a column to its bin's name."""
+    """``n_rows`` per group and occupied cell of one shared grid. ``axes`` maps a column to its bin's name."""
     bounds = {f"_low_{c}": F.min(c) for c in axes} | {f"_high_{c}": F.max(c) for c in axes}
     cell = {name: equal_width_bin(F.col(c), F.col(f"_low_{c}"), F.col(f"_high_{c}"), bins) for c, name in axes.items()}
     points = with_overall(_present(df.select(*groups, *axes), *groups, *axes), bounds)
@@ -128,7 +128,7 @@ def trend_line(x: Column, y: Column) -> dict[str, Column]:
 
 
 def binned_target_mean(df: DataFrame, groups: Sequence[str], column: str, target: str, bins: int = 100) -> DataFrame:
-    """Per group and occupied equal-frequency bin of ``column``: its edges, ``n_rows``, ``mean_value``, ``mean_target``."""
+    """Per group and occupied equal-frequency bin: its edges, ``n_rows``, ``mean_value``, ``mean_target``."""
     ranked = ranked_values(_present(df, *groups, column, target), groups, column, F.sum(target).alias("_target"))
     means = ranked.groupBy(*groups, quantile_bin(bins).alias("bin")).agg(
         F.sum("n").alias("n_rows"),

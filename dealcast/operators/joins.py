@@ -19,15 +19,22 @@ def as_names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def _plan(df: DataFrame):
+    return df._jdf.queryExecution().optimizedPlan()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size for ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether all the stored data behind ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    File sizes are facts, unlike the planner's guesses at what is left after an aggregation or a filter.
+    """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    inputs = _plan(df).collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())) <= limit
 
 
 def _is_scan(df: DataFrame) -> bool:
-    """Whether ``df`` only reads stored columns, so that its size is already a measured one."""
-    plan = df._jdf.queryExecution().optimizedPlan()
+    plan = _plan(df)
     return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
 
 

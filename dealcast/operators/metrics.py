@@ -85,7 +85,9 @@ def ranking_metrics(df: DataFrame, groups: Sequence[str], score: Column, actual:
 
     Neither bins nor pairs are formed: running totals over the distinct scores say how many rows each one outranks.
     """
-    tied = df.groupBy(*groups, score.alias("_score")).agg(F.count_if(actual).alias("pos"), F.count_if(~actual).alias("neg"))
+    tied = df.groupBy(*groups, score.alias("_score")).agg(
+        F.count_if(actual).alias("pos"), F.count_if(~actual).alias("neg")
+    )
     pos, neg = F.col("pos"), F.col("neg")
     ranked = running_totals(tied, groups, ["_score"], {"pos": pos, "neg": neg})
     pos_at_least, neg_at_least = F.col("pos_total") - F.col("pos_before"), F.col("neg_total") - F.col("neg_before")
@@ -94,5 +96,7 @@ def ranking_metrics(df: DataFrame, groups: Sequence[str], score: Column, actual:
         F.sum(pos).alias("n_positive"),
         F.sum(neg).alias("n_negative"),
         F.try_divide(pairs_won, F.sum(pos).cast("double") * F.sum(neg)).alias("roc_auc"),
-        F.try_divide(F.sum(pos * (pos_at_least / (pos_at_least + neg_at_least))), F.sum(pos)).alias("average_precision"),
+        F.try_divide(
+            F.sum(pos * (pos_at_least / (pos_at_least + neg_at_least))), F.sum(pos)
+        ).alias("average_precision"),
     )

@@ -75,7 +75,9 @@ def running_totals(df: DataFrame, groups: Sequence[str], order_by: Order, amount
         before = F.sum(value).over(so_far) - value + F.coalesce(f"_earlier_{name}", F.lit(0))
         total = F.coalesce(f"_total_{name}", F.sum(value).over(whole))
         totals += [before.alias(f"{name}_before"), total.alias(f"{name}_total")]
-    corrected = ranges.withColumn("_piece", F.struct("_range", *groups)).join(F.broadcast(corrections), "_piece", "left")
+    corrected = ranges.withColumn("_piece", F.struct("_range", *groups)).join(
+        F.broadcast(corrections), "_piece", "left"
+    )
     return corrected.select(*df.columns, *totals)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dealcast.operators.columns import stack_rows
@@ -11,6 +11,8 @@ from dealcast.operators.dedup import union_named
 
 # Sketches of 2**16 entries have a relative standard error of about 0.4%.
 SKETCH_BITS = 16
+# The sketches of all input tasks are first merged in this many groups, so that no single task receives them all.
+MERGE_GROUPS = 256
 
 
 def _region_sizes(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -34,23 +36,40 @@ def overlap_regions(tables: Mapping[str, DataFrame], key: str, name: str = "n_ke
     return stack_rows(_region_sizes(tables, key), rows)
 
 
+def _by_merge_group(df: DataFrame) -> GroupedData:
+    return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+
+
 def distinct_sketches(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Per table, ``n_rows`` and a HyperLogLog sketch of each column. The rows can be stored and merged later."""
-    summary = [F.count("*").alias("n_rows"), *(F.hll_sketch_agg(c, SKETCH_BITS).alias(c) for c in columns)]
-    return union_named({name: df.agg(*summary) for name, df in tables.items()}).drop("table_no")
+
+    def summary(df: DataFrame) -> DataFrame:
+        sketches = [F.hll_sketch_agg(column, SKETCH_BITS).alias(column) for column in columns]
+        parts = _by_merge_group(df.select(*columns)).agg(F.count("*").alias("n_rows"), *sketches)
+        merged = [F.hll_union_agg(column).alias(column) for column in columns]
+        return parts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *merged)
+
+    return union_named({name: summary(df) for name, df in tables.items()}).drop("table_no")
 
 
 def estimate_distinct(sketches: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Merge :func:`distinct_sketches` per table and over 'all' tables. ``names`` maps each column to its estimate."""
     scoped = sketches.withColumn("table_name", F.explode(F.array("table_name", F.lit("all"))))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(column)).alias(name) for column, name in names.items()]
+    # The sketch of an empty table has the default size, so sizes may differ.
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(column, True)).alias(name) for column, name in names.items()]
     return scoped.groupBy("table_name").agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
 def estimate_overlaps(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """For each pair of tables, the estimated numbers of keys in either and in both, from one Theta sketch each."""
-    sketches = union_named({name: df.agg(F.theta_sketch_agg(key, SKETCH_BITS).alias("s")) for name, df in tables.items()})
-    side_by_side = sketches.agg(*(F.max(F.when(F.col("table_name") == name, F.col("s"))).alias(name) for name in tables))
+
+    def partial_sketches(df: DataFrame) -> DataFrame:
+        return _by_merge_group(df.select(key)).agg(F.theta_sketch_agg(key, SKETCH_BITS).alias("sketch"))
+
+    def sketch_of(name: str) -> Column:
+        return F.theta_union_agg(F.when(F.col("table_name") == name, F.col("sketch")), SKETCH_BITS).alias(name)
+
+    side_by_side = union_named({name: partial_sketches(df) for name, df in tables.items()}).agg(*map(sketch_of, tables))
     pairs = [
         {
             "left_table": F.lit(left),

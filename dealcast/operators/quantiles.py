@@ -33,7 +33,7 @@ def _edges_before(position: Column, parts: int) -> Column:
 
 
 def quantile_edges(ranked: DataFrame, groups: Sequence[str], parts: int) -> DataFrame:
-    """Per group of :func:`ranked_values`: ``n_total``, and ``edges``, the ``parts + 1`` edges from least to greatest."""
+    """Per group of :func:`ranked_values`: ``n_total``, and the ``parts + 1`` ``edges`` from least to greatest."""
     # An edge needs the values on either side of it, so a few values per edge are all that is collected.
     first, end = F.col("n_before"), F.col("n_before") + F.col("n")
     near_edge = _edges_before(end, parts) > _edges_before(F.greatest(first - 1, F.lit(0)), parts)

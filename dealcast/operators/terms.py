@@ -25,7 +25,9 @@ def fit_vocabulary(documents: DataFrame, column: str, pattern: str = TERM) -> Da
     split = documents.select(tokenize(F.col(column), pattern).alias("all")).withColumn("once", F.array_distinct("all"))
     terms = split.select(F.size("once").alias("n_once"), F.posexplode(F.concat("once", "all")).alias("place", "term"))
     is_first = F.col("place") < F.col("n_once")
-    counts = terms.groupBy("term").agg(F.count_if(~is_first).alias("term_count"), F.count_if(is_first).alias("doc_count"))
+    counts = terms.groupBy("term").agg(
+        F.count_if(~is_first).alias("term_count"), F.count_if(is_first).alias("doc_count")
+    )
     n_documents = documents.agg(F.count("*")).scalar()
     return counts.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("doc_count"))) + 1)
 
@@ -39,10 +41,14 @@ def _terms_per_document(documents: DataFrame, keys: Sequence[str], column: str)
     """``term`` and ``term_count`` per document, as the runs in its own sorted terms. This takes no aggregation."""
     terms = documents.select(*keys, F.sort_array(tokenize(F.col(column), TERM)).alias("_terms"))
     run_ends = F.transform("_terms", lambda term, i: F.when(~term.eqNullSafe(F.get("_terms", i + 1)), i + 1))
-    runs = terms.withColumn("_ends", F.array_compact(run_ends)).select("*", F.posexplode_outer("_ends").alias("_run", "_end"))
+    runs = terms.withColumn("_ends", F.array_compact(run_ends)).select(
+        "*", F.posexplode_outer("_ends").alias("_run", "_end")
+    )
     length = F.col("_end") - F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(0))
     found = runs.where(F.isnotnull("_end"))
-    return found.select(*keys, F.get("_terms", F.col("_end") - 1).alias("term"), length.cast("long").alias("term_count"))
+    return found.select(
+        *keys, F.get("_terms", F.col("_end") - 1).alias("term"), length.cast("long").alias("term_count")
+    )
 
 
 def tfidf_weights(documents: DataFrame, keys: Sequence[str], column: str, vocabulary: DataFrame) -> DataFrame:

@@ -95,7 +95,9 @@ def cross_validate_linear(spark: SparkSession, data_dir: str, output_dir: str |
     """
     ads, n = with_ordinal(_baseline_ads(spark, data_dir), TIME_ORDER)
     schemes = {"kfold": consecutive_folds(n, 5), "time": time_folds(n, 4)}
-    stretches = block_moments(ads, F.struct(*(folds.block.alias(name) for name, folds in schemes.items())), _NUMBERS, LABEL)
+    stretches = block_moments(
+        ads, F.struct(*(folds.block.alias(name) for name, folds in schemes.items())), _NUMBERS, LABEL
+    )
 
     def pooled(scheme: str, blocks: list[int]) -> Moments:
         return reduce(operator.add, (stretches[key] for key in sorted(stretches) if key[scheme] in blocks))

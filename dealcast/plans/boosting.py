@@ -1,6 +1,6 @@
 """Jobs that train gradient-boosted trees."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +40,15 @@ def _price_and_place(tables: Tables) -> Featurizer:
     return Featurizer([_price_features(tables, ["price", "norm_price"]), labels])
 
 
-def _tune(assembled: DataFrame, n_settings: int, seed: int, exhaustive: bool) -> SearchResult:
+def _tune(
+    assembled: DataFrame, space: Mapping[str, Sequence], n_settings: int, seed: int, exhaustive: bool
+) -> SearchResult:
     """Choose among random settings by cross-validated R-squared on the ads with role 'fit', and refit on them."""
     # The holdout is drawn with the same hash, so the folds need a seed of their own.
     folds = random_folds("item_id", SEARCH_FOLDS, seed + 1)
     rows = predictions.rows_to_fit(assembled, folds.block.alias("block"), min_rows_per_task=BOOSTING_ROWS_PER_TASK)
     validation = Validation(rows, LABEL, folds.splits, REGRESSION_SCORERS["r2"])
-    settings = [Boosting(seed=seed, **drawn) for drawn in draw_settings(BOOSTING_SPACE, n_settings, seed)]
+    settings = [Boosting(seed=seed, **drawn) for drawn in draw_settings(space, n_settings, seed)]
     if exhaustive:
         return search(validation, settings)
     trials = screen(validation, settings, SCREENING_FACTORS)
@@ -58,6 +60,7 @@ def tabular_boosted_model(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    space: Mapping[str, Sequence] = BOOSTING_SPACE,
     n_settings: int = 5,
     seed: int = 27,
     exhaustive: bool = False,
@@ -69,7 +72,7 @@ def tabular_boosted_model(
     """
     tables = Tables(spark, data_dir)
     assembled = _price_and_place(tables).assemble(predictions.with_random_roles(tables.ads(), 0.25, seed))
-    result = _tune(assembled, n_settings, seed, exhaustive)
+    result = _tune(assembled, space, n_settings, seed, exhaustive)
     return predictions.publish_predictions(
         Workspace(spark, output_dir),
         "tabular_boosted_model",
@@ -84,6 +87,7 @@ def tabular_calendar_boosted_model(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    space: Mapping[str, Sequence] = BOOSTING_SPACE,
     n_settings: int = 20,
     seed: int = 27,
     exhaustive: bool = False,
@@ -96,14 +100,14 @@ def tabular_calendar_boosted_model(
     price, labels = _price_features(tables, ["norm_price"]), LabelFeatures.fit(tables.read("ads_train"), _ONE_HOT)
     featurizer = Featurizer([price, MissingFlags(), CalendarFeatures(), labels])
     role = predictions.time_role(price.transform(tables.ads()), usable=F.isnotnull("norm_price"))
-    result = _tune(featurizer.assemble(tables.ads()).withColumn("role", role), n_settings, seed, exhaustive)
+    result = _tune(featurizer.assemble(tables.ads()).withColumn("role", role), space, n_settings, seed, exhaustive)
     model = predictions.save_and_reload(workspace, name, DealModel(featurizer, result.model))
     predicted, chosen = model.predict(tables.ads()).withColumn("role", role), asdict(result.trials[0].setting)
     return predictions.publish_predictions(workspace, name, predicted, clipped=False, setting=chosen)
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str, *, boosting: Boosting = BASE_BOOSTING) -> DataFrame:
-    """The error on the fitted and on held-out ads after each tree of the base model, to show where overfitting starts."""
+    """The base model's error on fitted and on held-out ads after each tree, to show where overfitting starts."""
     tables = Tables(spark, data_dir)
     assembled = _price_and_place(tables).assemble(predictions.with_random_roles(tables.ads(), 0.25, boosting.seed))
     rows = predictions.rows_to_fit(assembled, min_rows_per_task=BOOSTING_ROWS_PER_TASK)
@@ -111,13 +115,15 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str, *, boosting: Boostin
     model, sizes = boosting.fit(rows, LABEL), (rows.count(), holdout.count())
     losses = zip(staged_mse(model, rows), staged_mse(model, holdout), strict=True)
     curve = [(iteration, *sizes, *pair) for iteration, pair in enumerate(losses, start=1)]
-    return small_table(spark, curve, "iteration int, n_fit bigint, n_holdout bigint, fit_mse double, holdout_mse double")
+    return small_table(
+        spark, curve, "iteration int, n_fit bigint, n_holdout bigint, fit_mse double, holdout_mse double"
+    )
 
 
 def text_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, boosting: Boosting = TEXT_BOOSTING
 ) -> DataFrame:
-    """Predict the chance of a deal from title and description. A random fifth of the ads decides when boosting stops."""
+    """Predict the chance of a deal from title and description. A random fifth of the ads decides when to stop."""
     tables = Tables(spark, data_dir)
     text = replace(TextFeatures.fit(tables.read("ads_train"), tables.stop_words()), inputs=LENGTHS)
     assembled = Featurizer([text]).assemble(predictions.with_random_roles(tables.ads(), 0.2, boosting.seed))

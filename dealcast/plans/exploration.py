@@ -58,14 +58,20 @@ def listing_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     ads = Tables(spark, data_dir).read("ads_train")
     everyday = F.when(finite(F.col("price")) < EVERYDAY_PRICE_LIMIT, F.col("price"))
     measures = prices.with_log_price(ads, prices.log_price_statistics(ads)).withColumn("price", everyday)
-    rows = [{"measure": F.lit(name), "bins": F.lit(bins), "value": F.col(name)} for name, bins in HISTOGRAM_BINS.items()]
-    return distributions.histogram(stack_rows(measures, rows), ["measure"], "value", F.col("bins"), {"n_ads": F.lit(True)})
+    rows = [
+        {"measure": F.lit(name), "bins": F.lit(bins), "value": F.col(name)} for name, bins in HISTOGRAM_BINS.items()
+    ]
+    return distributions.histogram(
+        stack_rows(measures, rows), ["measure"], "value", F.col("bins"), {"n_ads": F.lit(True)}
+    )
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of log price by parent category, and of the label by parent category, seller type and weekday."""
     plots = [("parent_category_name", "price_log"), *product(("parent_category_name", "user_type", "weekday"), [LABEL])]
-    return distributions.box_stats(_grouped_measures(_labelled_ads(spark, data_dir), plots), _PLOT_KEY, "value", "n_ads")
+    return distributions.box_stats(
+        _grouped_measures(_labelled_ads(spark, data_dir), plots), _PLOT_KEY, "value", "n_ads"
+    )
 
 
 def group_density(spark: SparkSession, data_dir: str) -> DataFrame:

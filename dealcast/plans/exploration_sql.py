@@ -41,7 +41,8 @@ def _densities(values: str, key: str) -> str:
         SELECT {key}, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) - 2 * h AS lo, max(v) + 2 * h AS hi
         FROM vals GROUP BY {key} HAVING count(DISTINCT v) > 1
     ),
-    grid AS (SELECT *, lo + grid_point * (hi - lo) / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS grid_point FROM spans))
+    points AS (SELECT *, unnest(range(100))::INT AS grid_point FROM spans),
+    grid AS (SELECT *, lo + grid_point * (hi - lo) / 99 AS x FROM points)
     SELECT {key}, grid_point, x, avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
     FROM grid JOIN vals USING ({key}) GROUP BY ALL
     """
@@ -114,10 +115,12 @@ ranked AS (SELECT price, row_number() OVER (ORDER BY price) - 1 AS place FROM ad
 sorted AS (SELECT price, place, lead(price, 1, price) OVER (ORDER BY place) AS above FROM ranked),
 edges AS (
     SELECT list(price + (above - price) * (scaled % 100 / 100) ORDER BY k) AS edge
-    FROM (SELECT k, k * (SELECT count(*) - 1 FROM ads) AS scaled FROM range(101) r(k)) JOIN sorted ON place = scaled // 100
+    FROM (SELECT k, k * (SELECT count(*) - 1 FROM ads) AS scaled FROM range(101) r(k))
+    JOIN sorted ON place = scaled // 100
 ),
 binned AS (
-    SELECT *, len([e FOR e IN edge[2:100] IF e < price])::INT AS bin FROM (SELECT *, (SELECT edge FROM edges) AS edge FROM ads)
+    SELECT *, len([e FOR e IN edge[2:100] IF e < price])::INT AS bin
+    FROM (SELECT *, (SELECT edge FROM edges) AS edge FROM ads)
 )
 SELECT bin, edge[bin + 1] AS bin_low, edge[bin + 2] AS bin_high, count(*) AS n_ads,
     avg(price) AS mean_price, avg(deal_probability) AS mean_target
@@ -133,7 +136,8 @@ FROM {_LABELS_WITH_HISTORY} GROUP BY ALL
 """
 
 TARGET_BOXES_BY_HISTORY_WEEKDAY = _boxes(
-    f"SELECT round_even(activation_date_wday, 0)::INT AS history_weekday, deal_probability AS v FROM {_LABELS_WITH_HISTORY}",
+    f"""SELECT round_even(activation_date_wday, 0)::INT AS history_weekday, deal_probability AS v
+    FROM {_LABELS_WITH_HISTORY}""",
     "history_weekday",
 )
 

@@ -92,20 +92,22 @@ def label_encode_listings(spark: SparkSession, data_dir: str, output_dir: str |
     """
     tables = Tables(spark, data_dir)
     codes = {column: f"{column}_code" for column in ("user_id", "region", "city", "category_name", "user_type")}
-    levels = Workspace(spark, output_dir).table("label_levels").replace(fit_levels(tables.read("ads_train"), list(codes)))
+    levels = Workspace(spark, output_dir).table("label_levels").replace(
+        fit_levels(tables.read("ads_train"), list(codes))
+    )
     seller_code, *small_codes = codes.values()
     encoded = label_encode(tables.ads().select(*AD_KEY, *codes), levels, codes)
     return encoded.select(*AD_KEY, seller_code, *(F.col(code).cast("int") for code in small_codes))
 
 
 def one_hot_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seller type and parent category as flat 0/1 columns, for tools that take no vectors. The labelled ads fix them."""
+    """Seller type and parent category as flat 0/1 columns, one per training label, for tools without vectors."""
     tables, columns = Tables(spark, data_dir), ["user_type", "parent_category_name"]
     return one_hot(tables.ads().select(*AD_KEY, *columns), columns, fit_levels(tables.read("ads_train"), columns))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price, one-hot category and one-hot seller type as a sparse matrix with named columns: a row per non-zero cell."""
+    """Price and one-hot category and seller type as a sparse matrix with named columns: a row per non-zero cell."""
     ads = with_basic_features(Tables(spark, data_dir).ads())
     levels = materialize(fit_levels(of_source(ads, "train"), BASIC_LABELS))
     cells = sparse_cells(ads, [*AD_KEY, LABEL], ["price"], BASIC_LABELS, levels)
@@ -136,6 +138,6 @@ def fit_history_scores(tables: Tables, workspace: Workspace, history: DataFrame)
 
 
 def impute_history_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Four history scores for every train and test seller: their own, or as forests predict them from their first ad."""
+    """Four history scores for every train and test seller: their own, or predicted from their first ad."""
     tables = Tables(spark, data_dir)
     return fit_history_scores(tables, Workspace(spark, output_dir), materialize(read_seller_history(tables)))

@@ -1,7 +1,14 @@
 """The results of the feature jobs in DuckDB SQL."""
 
 from dealcast.plans.history_sql import USER_PERIOD_FEATURES
-from dealcast.plans.shared_sql import FINITE_PRICE, LOG_PRICE, MARKET_PRICES, TRAIN_AND_TEST_ADS, calendar_values, sample_std
+from dealcast.plans.shared_sql import (
+    FINITE_PRICE,
+    LOG_PRICE,
+    MARKET_PRICES,
+    TRAIN_AND_TEST_ADS,
+    calendar_values,
+    sample_std,
+)
 
 
 def _level(column: str) -> str:

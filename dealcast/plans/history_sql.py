@@ -1,6 +1,14 @@
 """The results of the period and seller-history jobs in DuckDB SQL."""
 
-from dealcast.plans.shared_sql import ALL_PERIODS, FIRST_AD_ROWS, OWNERS, REPAIRED_PERIODS, TRAIN_AND_TEST_ADS, VALID_PERIODS, calendar_values
+from dealcast.plans.shared_sql import (
+    ALL_PERIODS,
+    FIRST_AD_ROWS,
+    OWNERS,
+    REPAIRED_PERIODS,
+    TRAIN_AND_TEST_ADS,
+    VALID_PERIODS,
+    calendar_values,
+)
 
 PERIOD_FEATURES = f"""
 SELECT *, {calendar_values("activation_date", "activation_date")},

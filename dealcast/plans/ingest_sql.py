@@ -41,8 +41,8 @@ WITH judged AS (
     SELECT record_no, item_id, coalesce(activation_date, date_from) AS ordered_on, date_from, date_to,
         CASE
             WHEN csv_text = '' OR [item_id, activation_date, date_from, date_to] = {schemas.PERIOD.names} THEN 'skipped'
-            WHEN NOT (well_formed AND {_is_date("activation_date")} AND {_is_date("date_from")} AND {_is_date("date_to")})
-                THEN 'malformed'
+            WHEN NOT (well_formed AND {_is_date("activation_date")}
+                AND {_is_date("date_from")} AND {_is_date("date_to")}) THEN 'malformed'
             WHEN item_id IS NULL OR date_from IS NULL OR date_to IS NULL THEN 'incomplete'
             WHEN date_from BETWEEN ordered_on AND date_to THEN 'ok'
             ELSE 'out_of_order'

@@ -54,7 +54,7 @@ def top_category_listings(spark: SparkSession, data_dir: str, *, k: int = 3) ->
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active training ads with gaps filled: mean price, median sequence number, commonest seller type, 'na' text."""
+    """The active training ads with gaps filled by mean price, median sequence number, commonest type and 'na'."""
     ads = Tables(spark, data_dir).read("ads_train_active")
     ads = ads.withColumn("item_seq_number", F.col("item_seq_number").cast("double"))
     fills = means(ads, ["price"]) | medians(ads, ["item_seq_number"]) | modes(ads, ["user_type"])

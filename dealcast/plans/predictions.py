@@ -69,7 +69,9 @@ def publish_predictions(
     stored = workspace.table(name).replace(predicted.select(*AD_KEY, "role", LABEL, value.alias(PREDICTION)))
     result = stored.drop(LABEL).withColumnRenamed(PREDICTION, LABEL)
     run_concurrently(
-        workspace.spark, lambda source: write_predictions(workspace, f"{name}_{source}", of_source(result, source)), SOURCES
+        workspace.spark, lambda source: write_predictions(
+            workspace, f"{name}_{source}", of_source(result, source)
+        ), SOURCES
     )
     workspace.report(name, **errors_by_role(stored), **figures)
     return result

@@ -1,11 +1,18 @@
 """The results of the exact profiling jobs in DuckDB SQL."""
 
+from pyspark.sql.types import DoubleType, StructField
+
 from dealcast.plans.shared_sql import ALL_AD_ROWS
 from dealcast.sources import schemas
 from dealcast.sources.tables import AD_TABLES, RAW_TABLES
 
 _UNION = "\nUNION ALL\n"
 
+
+def _missing(field: StructField) -> str:
+    return f"{field.name} IS NULL" + (f" OR isnan({field.name})" if field.dataType == DoubleType() else "")
+
+
 SOURCE_SUMMARY = _UNION.join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS n_rows, count(DISTINCT item_id) AS n_items,
@@ -38,8 +45,7 @@ DISTINCT_COUNTS = _UNION.join(
 NULL_PROFILE = _UNION.join(
     f"""
     SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS n_rows,
-        count(*) FILTER ({field.name} IS NULL OR {f"isnan({field.name})" if field.dataType.typeName() == "double" else "false"})
-            AS n_missing,
+        count(*) FILTER ({_missing(field)}) AS n_missing,
         100 * n_missing / nullif(n_rows, 0) AS percent_missing
     FROM {table}
     """

@@ -66,14 +66,18 @@ def compare_score_distributions(spark: SparkSession, data_dir: str) -> DataFrame
     """Per model, histograms of its scores and of the true labels on shared bins, with both means."""
     pairs = measured(_scored_labels(spark, data_dir))
     counts = {"n_predicted": F.col("series") == "score", "n_true": F.col("series") == LABEL}
-    bins = histogram(pairs.unpivot("model", ["score", LABEL], "series", "value"), ["model"], "value", COMPARISON_BINS, counts)
+    bins = histogram(
+        pairs.unpivot("model", ["score", LABEL], "series", "value"), ["model"], "value", COMPARISON_BINS, counts
+    )
     means = pairs.groupBy("model").agg(F.avg("score").alias("mean_predicted"), F.avg(LABEL).alias("mean_true"))
     return bins.drop("bin_high").join(means, "model")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's squared and absolute errors, and R-squared, on the labelled ads that it scored."""
-    errors = metrics.regression_metrics(measured(_scored_labels(spark, data_dir)), ["model"], F.col("score"), F.col(LABEL))
+    errors = metrics.regression_metrics(
+        measured(_scored_labels(spark, data_dir)), ["model"], F.col("score"), F.col(LABEL)
+    )
     return errors.withColumnRenamed("n_rows", "n_ads")
 
 
@@ -86,7 +90,9 @@ def classification_metrics(spark: SparkSession, data_dir: str, *, threshold: flo
 
 def ranking_metrics(spark: SparkSession, data_dir: str, *, threshold: float = LIKELY_DEAL) -> DataFrame:
     """How well each model ranks likely deals first: exact ROC AUC and average precision."""
-    return metrics.ranking_metrics(_scored_labels(spark, data_dir), ["model"], F.col("score"), F.col(LABEL) >= threshold)
+    return metrics.ranking_metrics(
+        _scored_labels(spark, data_dir), ["model"], F.col("score"), F.col(LABEL) >= threshold
+    )
 
 
 def blend_predictions(

@@ -63,13 +63,15 @@ FROM {_PAIRS} GROUP BY model
 
 CLASSIFICATION_METRICS = f"""
 WITH counts AS (
-    SELECT model, count(*) FILTER (score >= 0.5 AND label >= 0.5) AS tp, count(*) FILTER (score >= 0.5 AND label < 0.5) AS fp,
+    SELECT model, count(*) FILTER (score >= 0.5 AND label >= 0.5) AS tp,
+        count(*) FILTER (score >= 0.5 AND label < 0.5) AS fp,
         count(*) FILTER (score < 0.5 AND label >= 0.5) AS fn, count(*) FILTER (score < 0.5 AND label < 0.5) AS tn,
         count(*) AS n
     FROM {_PAIRS} GROUP BY model
 ),
 parts AS (
-    SELECT *, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_yes, coalesce(2 * tn / nullif(2 * tn + fp + fn, 0), 0) AS f1_no,
+    SELECT *, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_yes,
+        coalesce(2 * tn / nullif(2 * tn + fp + fn, 0), 0) AS f1_no,
         list_sum([c * (c - 1) / 2 FOR c IN [tp, fp, fn, tn]]) AS cell_pairs,
         list_sum([c * (c - 1) / 2 FOR c IN [tp + fn, fp + tn]]) AS true_pairs,
         list_sum([c * (c - 1) / 2 FOR c IN [tp + fp, fn + tn]]) AS predicted_pairs,
@@ -78,7 +80,8 @@ parts AS (
 )
 SELECT model, tp, fp, fn, tn, (tp + tn) / n AS accuracy,
     coalesce(tp / nullif(tp + fp, 0), 0) AS precision_positive, coalesce(tp / nullif(tp + fn, 0), 0) AS recall_positive,
-    f1_yes AS f1_positive, (f1_yes + f1_no) / 2 AS f1_macro, (f1_yes * (tp + fn) + f1_no * (tn + fp)) / n AS f1_weighted,
+    f1_yes AS f1_positive, (f1_yes + f1_no) / 2 AS f1_macro,
+    (f1_yes * (tp + fn) + f1_no * (tn + fp)) / n AS f1_weighted,
     list_avg([tp / nullif(tp + fn, 0), tn / nullif(tn + fp, 0)]) AS balanced_accuracy,
     coalesce((cell_pairs - by_chance) / nullif((true_pairs + predicted_pairs) / 2 - by_chance, 0), 1) AS adjusted_rand
 FROM parts
@@ -92,7 +95,8 @@ WITH ranked AS (
     FROM {_PAIRS} WINDOW rising AS (PARTITION BY model ORDER BY score)
 )
 SELECT model, count(*) FILTER (positive) AS n_positive, count(*) FILTER (NOT positive) AS n_negative,
-    (sum(mean_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS roc_auc,
+    (sum(mean_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2)
+        / nullif(n_positive * n_negative, 0) AS roc_auc,
     avg(share_positive) FILTER (positive) AS average_precision
 FROM ranked GROUP BY model
 """

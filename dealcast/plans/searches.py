@@ -32,7 +32,7 @@ LOW_PRICE_LIMIT = 10_000
 
 @dataclass(frozen=True)
 class CalendarSearch:
-    """The labelled ads in time order, of which the first ``n_fit`` were searched; the trials, best first; the winner."""
+    """The labelled ads in time order, the first ``n_fit`` of them searched; the trials, best first; the winner."""
 
     numbered: DataFrame
     n_fit: int
@@ -51,11 +51,18 @@ def search_calendar_forest(train: DataFrame, n_settings: int, seed: int) -> Cale
     folds, featurizer = time_folds(n_fit, CALENDAR_FOLDS), Featurizer([CalendarFeatures()])
     pools = (
         numbered.where(F.col("ordinal") < n_fit)
-        .groupBy("activation_date", folds.block.alias("block"), random_folds("item_id", POOLS_PER_DAY, seed).block.alias("pool"))
+        .groupBy(
+            "activation_date",
+            folds.block.alias("block"),
+            random_folds("item_id", POOLS_PER_DAY, seed).block.alias("pool"),
+        )
         .agg(F.count("*").alias("weight"), exact_mean(F.col(LABEL)).alias("mean"), F.var_pop(LABEL).alias("variance"))
     )
     rows = training_rows(featurizer.assemble(pools), ["activation_date", "block", "pool"])
-    settings = [PooledForest(depth=CALENDAR_DEPTH, seed=seed, **drawn) for drawn in draw_settings(FOREST_SPACE, n_settings, seed)]
+    settings = [
+        PooledForest(depth=CALENDAR_DEPTH, seed=seed, **drawn)
+        for drawn in draw_settings(FOREST_SPACE, n_settings, seed)
+    ]
     result = search(Validation(rows, "mean", folds.splits, POOLED_R2), settings)
     return CalendarSearch(numbered, n_fit, result.trials, DealModel(featurizer, result.model))
 
@@ -103,7 +110,9 @@ def search_model_families(
     kind = automl.mode_named(mode)
     classify = kind is automl.CLASSIFICATION
     target = (F.col(LABEL) > 0).cast("double") if classify else F.col(LABEL)
-    numbered, n = with_ordinal(featurizer.assemble(ads).select(*TIME_ORDER, FEATURES, target.alias("target")), TIME_ORDER)
+    numbered, n = with_ordinal(
+        featurizer.assemble(ads).select(*TIME_ORDER, FEATURES, target.alias("target")), TIME_ORDER
+    )
     n_fit = fit_count(n)
     folds = consecutive_folds(n_fit, 5) if classify else time_folds(n_fit, 3)
     earlier = numbered.where(F.col("ordinal") < n_fit).withColumn("block", folds.block)
@@ -120,7 +129,9 @@ def search_model_families(
     holdout_score = kind.scorer(metric)(result.model.transform(numbered.where(F.col("ordinal") >= n_fit)), "target")
 
     trials = [(trial.setting.family, trial.setting.describe(), trial.score) for trial in result.trials]
-    workspace.table(f"{name}_trials").replace(small_table(workspace.spark, trials, "family string, settings string, cv_score double"))
+    workspace.table(f"{name}_trials").replace(
+        small_table(workspace.spark, trials, "family string, settings string, cv_score double")
+    )
     workspace.model(name).publish(DealModel(featurizer, result.model).save)
 
     by_family = {}
@@ -130,11 +141,16 @@ def search_model_families(
         (rank, family, outcomes[0][0], len(outcomes), n_fit, outcomes[0][1], holdout_score if rank == 1 else None)
         for rank, (family, outcomes) in enumerate(by_family.items(), start=1)
     ]
-    columns = "rank int, family string, settings string, n_trials int, n_fit bigint, cv_score double, holdout_score double"
-    return small_table(workspace.spark, rows, columns)
+    return small_table(
+        workspace.spark,
+        rows,
+        "rank int, family string, settings string, n_trials int, n_fit bigint, cv_score double, holdout_score double",
+    )
 
 
-def _search_basic_features(spark: SparkSession, data_dir: str, output_dir: str | None, name: str, **options) -> DataFrame:
+def _search_basic_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, **options
+) -> DataFrame:
     ads = with_basic_features(Tables(spark, data_dir).read("ads_train"))
     featurizer = Featurizer([PlainNumbers(["price"]), LabelFeatures.fit(ads, one_hot=BASIC_LABELS)])
     return search_model_families(Workspace(spark, output_dir), name, ads, featurizer, **options)
@@ -158,7 +174,9 @@ def auto_classifier_search(spark: SparkSession, data_dir: str, output_dir: str |
     return _search_basic_features(spark, data_dir, output_dir, "auto_classifier", **options)
 
 
-def low_price_regressor_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def low_price_regressor_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """The family search for goods priced below 10,000, by R-squared, on price, sequence number and coded labels.
 
     ``options`` go to :func:`search_model_families`.

@@ -11,7 +11,8 @@ best AS (
     SELECT *, count(*) OVER (PARTITION BY search_id, scoring, family) AS n_trials FROM trials
     QUALIFY row_number() OVER (PARTITION BY search_id, scoring, family ORDER BY loss, candidate) = 1
 )
-SELECT search_id, scoring, family, row_number() OVER (PARTITION BY search_id, scoring ORDER BY loss, family)::INT AS rank,
+SELECT search_id, scoring, family,
+    row_number() OVER (PARTITION BY search_id, scoring ORDER BY loss, family)::INT AS rank,
     n_trials, candidate, cv_score
 FROM best
 """

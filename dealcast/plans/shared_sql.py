@@ -14,7 +14,8 @@ def sample_std(value: str) -> str:
 
 
 def bin_of(value: str, low: str, high: str, bins: int | str) -> str:
-    return f"CASE WHEN {low} = {high} THEN 0 ELSE least(floor(({value} - {low}) * {bins} / ({high} - {low})), {bins} - 1) END::INT"
+    position = f"floor(({value} - {low}) * {bins} / ({high} - {low}))"
+    return f"CASE WHEN {low} = {high} THEN 0 ELSE least({position}, {bins} - 1) END::INT"
 
 
 FINITE_PRICE = "CASE WHEN isfinite(price) THEN price END"
@@ -48,4 +49,6 @@ VALID_PERIODS = f"""(
     FROM {REPAIRED_PERIODS} WHERE date_to >= date_from
 )"""
 
-MARKET_PRICES = "(SELECT category_name, price FROM ads_train UNION ALL SELECT category_name, price FROM ads_train_active)"
+MARKET_PRICES = """(
+    SELECT category_name, price FROM ads_train UNION ALL SELECT category_name, price FROM ads_train_active
+)"""

@@ -12,7 +12,7 @@ from dealcast.sources.workspace import Workspace
 
 
 def time_series_folds(spark: SparkSession, data_dir: str, *, folds: int = 4) -> DataFrame:
-    """The labelled ads numbered in time order, with the expanding-window fold that tests each and how many train on it."""
+    """The labelled ads numbered in time order, with the expanding fold that tests each and how many train on it."""
     ads = Tables(spark, data_dir).read("ads_train").select("item_id", "activation_date")
     numbered, n = with_ordinal(ads, TIME_ORDER)
     block = time_folds(n, folds).block
@@ -43,7 +43,12 @@ def sample_linked_tables(
 
 
 def slice_periods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, start: int | None = None, stop: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: int | None = None,
+    stop: int | None = None,
 ) -> DataFrame:
     """The training periods from position ``start`` up to ``stop`` in date order, exported as ``period_slice``.
 

@@ -95,22 +95,27 @@ class _Run:
         features = self.table(f"{family}_features", featurize)
 
         def fit(path: str) -> None:
-            save_model(fit_fold_models(setting, predictions.rows_to_fit(features, features.block), LABEL, folds.splits), path)
+            save_model(
+                fit_fold_models(setting, predictions.rows_to_fit(features, features.block), LABEL, folds.splits), path
+            )
 
         def predict() -> DataFrame:
             models = load_model(spark, self.saved(f"{family}_folds", fit))
-            return out_of_fold_predictions(models, features).select(*AD_KEY, F.col(PREDICTION).alias(family))
+            predicted = out_of_fold_predictions(models, features, STACKING_FOLDS)
+            return predicted.select(*AD_KEY, F.col(PREDICTION).alias(family))
 
         return self.table(f"{family}_predictions", predict)
 
 
 def raw_to_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, base_models: Mapping[str, Forest | Boosting] = BASE_MODELS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, base_models: Mapping[
+        str, Forest | Boosting
+    ] = BASE_MODELS
 ) -> DataFrame:
     """Validate the raw tables, train calendar, history, tabular and text models, stack them, and export ``submission``.
 
     The latest fifth of the labelled ads is held out from all training, and serves to report each model's RMSE.
-    Returns the stacked prediction for those ads and for the test ads. Run it again on the same ``output_dir`` to resume.
+    Returns the stacked prediction for those and the test ads. To resume, run it again on the same ``output_dir``.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     run = _Run(tables, workspace, f"{tables.fingerprint(*_INPUTS)} {dict(base_models)} {STACK} {STACKING_FOLDS}")

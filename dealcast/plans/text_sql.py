@@ -13,7 +13,8 @@ WITH tokens AS (
     SELECT item_id, (generate_subscripts(found, 1) - 1)::INT AS token_no, unnest(found) AS token
     FROM (SELECT item_id, regexp_extract_all(lower(description), {_TOKEN}) AS found FROM ads_train)
 )
-SELECT *, CASE WHEN NOT is_stop THEN row_number() OVER (PARTITION BY item_id, is_stop ORDER BY token_no) - 1 END::INT AS kept_no
+SELECT *, CASE WHEN NOT is_stop
+    THEN row_number() OVER (PARTITION BY item_id, is_stop ORDER BY token_no) - 1 END::INT AS kept_no
 FROM (SELECT *, token IN (SELECT word FROM stop_words) AS is_stop FROM tokens)
 """
 
@@ -86,7 +87,8 @@ FROM (SELECT item_id, unnest(regexp_extract_all(lower(description), {_TERM})) AS
 TFIDF_WEIGHTS = f"""
 WITH counts AS (
     SELECT *, count(*) AS term_count FROM (
-        SELECT source, item_id, unnest(regexp_extract_all(lower(description), {_TERM})) AS term FROM {TRAIN_AND_TEST_ADS}
+        SELECT source, item_id, unnest(regexp_extract_all(lower(description), {_TERM})) AS term
+        FROM {TRAIN_AND_TEST_ADS}
     ) GROUP BY ALL
 )
 SELECT counts.*, term_count * idf / sqrt(sum(pow(term_count * idf, 2)) OVER (PARTITION BY source, item_id)) AS weight

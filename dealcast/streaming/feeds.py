@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealcast.sources import schemas
 from dealcast.sources.filesystem import count_files, is_folder
@@ -28,10 +29,14 @@ def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int =
     """
     spark, path = tables.spark, tables.path(name)
     if not is_folder(spark, path):
-        landing, fingerprint = VersionedFolder(spark, workspace.stream_folder(f"{name}_landing")), tables.fingerprint(name)
+        landing, fingerprint = VersionedFolder(
+            spark, workspace.stream_folder(f"{name}_landing")
+        ), tables.fingerprint(name)
         if not landing.exists():
             rows = tables.read(name)
-            landing.publish(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet, fingerprint)
+            landing.publish(
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet, fingerprint
+            )
         elif not landing.has(fingerprint):
             raise ValueError(f"{path} has changed since it was streamed into {workspace.folder}")
         path = landing.location()
@@ -61,3 +66,14 @@ def drain(stream: DataFrame, workspace: Workspace, name: str, store: Callable[[D
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def drain_distinct(stream: DataFrame, workspace: Workspace, name: str, store: Callable[[DataFrame, str], None]) -> None:
+    """Like :func:`drain`, but ``store`` gets each distinct row only once, in the batch that first brings it.
+
+    ``dropDuplicates`` on a stream would shuffle all copies of a row to one task. An aggregation reduces them before
+    the shuffle; a row is new if the first and the last batch to bring it, known by their timestamps, are the same.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    sightings = stamped.groupBy(stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+    drain(sightings, workspace, name, lambda batch, tag: store(batch.where("_new").drop("_new"), tag))

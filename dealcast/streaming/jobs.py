@@ -11,14 +11,14 @@ from dealcast.features import history
 from dealcast.features.model import DealModel, Featurizer
 from dealcast.features.prices import market_prices
 from dealcast.features.tabular import fit_tabular
-from dealcast.functions.aggregates import sample_std
 from dealcast.functions.numeric import clip, finite
 from dealcast.learning.training import FEATURES, PREDICTION, training_rows
 from dealcast.learning.trees import Forest, SparseForest
 from dealcast.operators.columns import named
+from dealcast.operators.summaries import merge_summaries, summarize
 from dealcast.sources.tables import LABEL, Tables
 from dealcast.sources.workspace import Workspace
-from dealcast.streaming.feeds import drain, read_stream
+from dealcast.streaming.feeds import drain, drain_distinct, read_stream
 
 SCORING_FOREST = SparseForest(trees=40, depth=10, min_leaf=20, feature_share=0.2, seed=27)
 
@@ -47,16 +47,16 @@ def stream_category_prices(spark: SparkSession, data_dir: str, output_dir: str |
     """
     workspace, key = Workspace(spark, output_dir), ["activation_date", "category_name"]
     ads = read_stream(Tables(spark, data_dir), "ads_train_active", workspace).dropna(subset=key)
-    lines = ads.select("line_no", *key, finite(F.col("price")).alias("price")).dropDuplicates(["line_no"])
-    statistics = lines.groupBy(key).agg(
-        F.count("*").alias("n_ads"),
-        F.count("price").alias("n_prices"),
-        F.avg("price").alias("price_mean"),
-        sample_std(F.col("price")).alias("price_std"),
-    )
     stored = workspace.keyed_table("daily_category_prices", key)
-    drain(statistics, workspace, "daily_category_prices", stored.upsert)
-    return stored.read()
+
+    def add(lines: DataFrame, tag: str) -> None:
+        summaries = summarize(lines, key, "price")
+        stored.upsert(merge_summaries(summaries, stored.read(), key) if stored.exists() else summaries, tag)
+
+    lines = ads.select("line_no", *key, finite(F.col("price")).alias("price"))
+    drain_distinct(lines, workspace, "daily_category_prices", add)
+    names = {"n_rows": "n_ads", "n": "n_prices", "mean": "price_mean", "std": "price_std"}
+    return stored.read().select(*key, *names).withColumnsRenamed(names)
 
 
 def stream_score_listings(

@@ -4,7 +4,8 @@ from dealcast.plans.shared_sql import FINITE_PRICE, VALID_PERIODS, sample_std
 
 STREAM_ITEM_PERIODS = f"""
 SELECT item_id, count(*) AS nlisted, sum(days_online)::BIGINT AS sum_days_online,
-    sum(days_to_publish)::BIGINT AS sum_days_to_publish, last(days_online ORDER BY date_from, date_to) AS last_days_online,
+    sum(days_to_publish)::BIGINT AS sum_days_to_publish,
+    last(days_online ORDER BY date_from, date_to) AS last_days_online,
     min(date_from) AS start_date, max(date_to) AS end_date
 FROM {VALID_PERIODS} WHERE source = 'train' GROUP BY item_id
 """

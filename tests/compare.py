@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 
 from dealcast.sources import schemas
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date", "BOOLEAN": "boolean"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+}
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -41,7 +48,9 @@ def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (
+            math.isnan(actual) and math.isnan(expected)
+        )
     return actual == expected
 
 
@@ -50,14 +59,17 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     got, wanted = (_in_order(side.collect() if isinstance(side, DataFrame) else side) for side in (actual, expected))
     assert len(got) == len(wanted)
     for row, expected_row in zip(got, wanted, strict=True):
-        assert all(_same(*pair) for pair in zip(row, expected_row, strict=True)), f"{row!r:.600} != {expected_row!r:.600}"
+        same = all(_same(*pair) for pair in zip(row, expected_row, strict=True))
+        assert same, f"{row!r:.600} != {expected_row!r:.600}"
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     """The DataFrame has the names, types and rows of the SQL query's result."""
     with database(data_dir) as connection:
         result = connection.sql(sql)
-        assert df.dtypes == [(name, _SPARK_TYPES.get(str(kind))) for name, kind in zip(result.columns, result.types, strict=True)]
+        assert df.dtypes == [
+            (name, _SPARK_TYPES.get(str(kind))) for name, kind in zip(result.columns, result.types, strict=True)
+        ]
         assert_rows(df, result.fetchall())
 
 

@@ -45,9 +45,18 @@ BROKEN_RECORDS = {
         'a,"open' + "," * 13,
         "a,line\nbreak" + "," * 13,
         "a" + "," * 14 + "\n",
-        *("007" + "," * 11 + f"{price},1,2017-03-01,Shop" for price in ("1e5", "1.", ".5", " 1", "+1", "NaN", "-0.50", "١")),
-        *("a" + "," * 11 + f"1,{number},2017-03-01," for number in ("2147483648", "-2147483648", "2.5", "007", '"1\n"')),
-        *("a" + "," * 11 + f"1,1,{day}," for day in ("2017-02-30", "2017-3-1", "2017-03-01 ", "0000-01-01", "2016-02-29")),
+        *(
+            "007" + "," * 11 + f"{price},1,2017-03-01,Shop"
+            for price in ("1e5", "1.", ".5", " 1", "+1", "NaN", "-0.50", "١")
+        ),
+        *(
+            "a" + "," * 11 + f"1,{number},2017-03-01,"
+            for number in ("2147483648", "-2147483648", "2.5", "007", '"1\n"')
+        ),
+        *(
+            "a" + "," * 11 + f"1,1,{day},"
+            for day in ("2017-02-30", "2017-3-1", "2017-03-01 ", "0000-01-01", "2016-02-29")
+        ),
     ),
     "periods": (
         "",
@@ -152,16 +161,33 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         {"item_id": f"{item:03d}", "model": model, "deal_probability": score}
         for item in range(200)
         for model in ("periods", "activation_date", "tabular", "nlp", "NLP")
-        if (score := rng.choice(("absent", None, nan, inf, -0.2, 1.3, 0.5, 0.5, rng.random(), rng.random()))) != "absent"
+        if (
+            score := rng.choice(("absent", None, nan, inf, -0.2, 1.3, 0.5, 0.5, rng.random(), rng.random()))
+        ) != "absent"
     ]
     scores += [{"item_id": train[0]["item_id"], "model": "one hit", "deal_probability": train[0]["deal_probability"]}]
     trials = [
-        {"search_id": search, "scoring": scoring, "candidate": name, "cv_score": rng.choice((None, nan, -inf, 0.0, 0.1, 0.1, 0.3))}
+        {
+            "search_id": search,
+            "scoring": scoring,
+            "candidate": name,
+            "cv_score": rng.choice((None, nan, -inf, 0.0, 0.1, 0.1, 0.3)),
+        }
         for search, scoring in enumerate(("r2", "mean_squared_error", "neg_mean_absolute_error", "house_gain"))
         for name in ("A(x)", "A(y(1))", "a(x)", "B", "B()", " B(z)", "(x)", "C(1)", "C(2)")
     ]
-    forms = [("диваны", "диван", 0.5)] * 2 + [("диваны", "дива", 0.6), ("дива", "див", 1.0), ("стол", "я", 0.5), ("стол", "а", 0.5)]
-    phrases = [("Север", "region", "North"), ("Дом", "term", "house"), ("Диваны", "category_name", "Sofas"), ("стол", "term", "table")]
+    forms = [("диваны", "диван", 0.5)] * 2 + [
+        ("диваны", "дива", 0.6),
+        ("дива", "див", 1.0),
+        ("стол", "я", 0.5),
+        ("стол", "а", 0.5),
+    ]
+    phrases = [
+        ("Север", "region", "North"),
+        ("Дом", "term", "house"),
+        ("Диваны", "category_name", "Sofas"),
+        ("стол", "term", "table"),
+    ]
     return {
         "ads_train": train,
         "ads_test": test,

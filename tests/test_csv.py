@@ -42,16 +42,27 @@ def test_a_header_that_contradicts_the_schema_stops_the_read(spark, tmp_path):
 
 
 def test_quoted_records_parse_back_to_their_text(spark):
-    records = spark.createDataFrame([(text, '"{}",7'.format(text.replace('"', '""'))) for text in AWKWARD], "text string, line string")
+    records = spark.createDataFrame(
+        [(text, '"{}",7'.format(text.replace('"', '""'))) for text in AWKWARD], "text string, line string"
+    )
     parsed = parse_records(records, "line", StructType.fromDDL("field string, n int"))
     assert_rows(parsed.select("text", "field", "n", "problem"), [(text, text, 7, None) for text in AWKWARD])
 
 
 def test_each_problem_is_named(spark):
     # Corrupted on purpose for the test.
-    problems = {"": "empty", "field,n": "header", 'a"b,1': "bad quoting", "a": "wrong number of fields", "a,x": "bad n", "NA,": None}
+    problems = {
+        "": "empty",
+        "field,n": "header",
+        'a"b,1': "bad quoting",
+        "a": "wrong number of fields",
+        "a,x": "bad n",
+        "NA,": None,
+    }
     records = spark.createDataFrame([(line,) for line in problems], "line string")
-    assert dict(parse_records(records, "line", StructType.fromDDL("field string, n int")).select("line", "problem").collect()) == problems
+    assert dict(
+        parse_records(records, "line", StructType.fromDDL("field string, n int")).select("line", "problem").collect()
+    ) == problems
 
 
 @pytest.mark.parametrize(("job", "feed"), [(ingest.ingest_listing_csv, "ads"), (ingest.ingest_period_csv, "periods")])
@@ -77,8 +88,16 @@ def test_the_named_table_is_loaded_only_when_the_input_changes(spark, tmp_path):
 def test_imported_files_are_matched_by_header_and_numbered_in_order(spark, tmp_path):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv/1.csv").write_bytes(b'note,activation_date,item_id,title\r\nx,2017-03-01,007,"two\nlines"\r\n')
-    (tmp_path / "csv/2.csv").write_bytes(b"note,activation_date,item_id,title\r\ny,,b,a longer file\r\nz,,a,with two ads\r\n")
+    (tmp_path / "csv/2.csv").write_bytes(
+        b"note,activation_date,item_id,title\r\ny,,b,a longer file\r\nz,,a,with two ads\r\n"
+    )
     cli.main(["import-csv", "ads_test_active", str(tmp_path / "csv"), "--data", str(tmp_path)])
-    ads = Tables(spark, str(tmp_path)).read("ads_test_active").select("line_no", "item_id", "activation_date", "title", "price")
-    expected = [(0, "007", date(2017, 3, 1), "two\nlines"), (1, "b", None, "a longer file"), (2, "a", None, "with two ads")]
+    ads = Tables(spark, str(tmp_path)).read("ads_test_active").select(
+        "line_no", "item_id", "activation_date", "title", "price"
+    )
+    expected = [
+        (0, "007", date(2017, 3, 1), "two\nlines"),
+        (1, "b", None, "a longer file"),
+        (2, "a", None, "with two ads"),
+    ]
     assert_rows(ads, [(*row, None) for row in expected])

@@ -24,11 +24,21 @@ from tests.compare import assert_rows
         (lambda x: numeric.log_transform(x, plus_one=False), "double", [1.0, 0.0], [0.0, None]),
         (numeric.clip, "double", [-0.2, 0.4, 1.3, None], [0.0, 0.4, 1.0, None]),
         (numeric.round_to_int, "double", [0.5, 1.5, 2.5], [0, 2, 2]),
-        (dates.parse_date, "string", ["2016-02-29", "2017-02-29", "2017-3-1", "2017-03-01\n"], [date(2016, 2, 29), None, None, None]),
+        (
+            dates.parse_date,
+            "string",
+            ["2016-02-29", "2017-02-29", "2017-3-1", "2017-03-01\n"],
+            [date(2016, 2, 29), None, None, None],
+        ),
         (dates.is_holiday, "date", [date(2017, 3, 8), date(2018, 3, 8), None], [1, 0, 0]),
         (lambda x: dates.is_holiday(x, ["2018-03-08"]), "date", [date(2017, 3, 8), date(2018, 3, 8)], [0, 1]),
         (lambda x: F.array(*dates.calendar_columns(x, "d").values()), "date", [date(2017, 3, 8)], [[1, 2, 67]]),
-        (lambda x: text.tokenize(x, text.TERM), "string", ["Новый диван, 2 шт.", None], [["новый", "диван", "шт"], None]),
+        (
+            lambda x: text.tokenize(x, text.TERM),
+            "string",
+            ["Новый диван, 2 шт.", None],
+            [["новый", "диван", "шт"], None],
+        ),
         (lambda x: text.contains_pattern(x, "new"), "string", ["renewed", "New", None], [1, 0, 0]),
         (lambda x: text.remove_stop_words(x, ["и"]), "array<string>", [["да", "и", "да"]], [["да", "да"]]),
         (text.transliterate, "string", ["щётка, объём 5l"], ["shchyotka, obyom 5l"]),
@@ -40,7 +50,11 @@ def test_column_function(spark, function, kind, inputs, expected):
 
 
 def test_interval_keys_sort_like_their_dates(spark):
-    intervals = [(date(1, 1, 1), date(9999, 12, 31)), (date(2016, 12, 30), date(2016, 12, 30)), (date(2016, 12, 30), date(2017, 1, 2))]
+    intervals = [
+        (date(1, 1, 1), date(9999, 12, 31)),
+        (date(2016, 12, 30), date(2016, 12, 30)),
+        (date(2016, 12, 30), date(2017, 1, 2)),
+    ]
     key = dates.interval_key(F.col("a"), F.col("b"))
     lengths = spark.createDataFrame(intervals[::-1], "a date, b date").orderBy(key).select(dates.interval_days(key))
     assert [row[0] for row in lengths.collect()] == [(end - start).days for start, end in intervals]
@@ -59,7 +73,13 @@ def test_equal_values_have_no_spread_however_they_are_partitioned(spark):
 
 
 def test_zscores_are_null_for_lone_and_constant_groups(spark):
-    rows = [("a", 10.0, -1.0), ("a", 20.0, 0.0), ("a", 30.0, 1.0), ("a", None, None), ("b", 5.0, None)] + [("c", 7.0, None)] * 2
+    rows = [
+        ("a", 10.0, -1.0),
+        ("a", 20.0, 0.0),
+        ("a", 30.0, 1.0),
+        ("a", None, None),
+        ("b", 5.0, None),
+    ] + [("c", 7.0, None)] * 2
     df = spark.createDataFrame([row[:2] for row in rows], "g string, x double")
     assert_rows(group_zscore(df, F.col("x"), group_mean_std(df, "g", F.col("x")), "z").select("g", "x", "z"), rows)
 

@@ -24,7 +24,9 @@ def test_worked_example(spark):
         ("c", date(2017, 3, 15), date(2017, 3, 15), date(2017, 3, 15)),
         ("z", date(2017, 3, 1), date(2017, 3, 2), date(2017, 3, 3)),
     ]
-    owners = spark.createDataFrame([("a", "u1"), ("b", "u1"), ("c", "u2"), ("d", "u3")], "item_id string, user_id string")
+    owners = spark.createDataFrame(
+        [("a", "u1"), ("b", "u1"), ("c", "u2"), ("d", "u3")], "item_id string, user_id string"
+    )
     sellers = frame(seller_history(spark.createDataFrame(periods, schemas.PERIOD), owners)).sort_values("user_id")
     expected = {
         "user_id": ["u1", "u2"],
@@ -60,7 +62,9 @@ def test_a_rerun_replaces_the_seller_table_and_bad_periods_are_kept(spark, messy
 
 def test_item_features_are_reused_until_refreshed_or_outdated(spark, tmp_path):
     tables, output = market.messy_tables(), str(tmp_path / "out")
-    data, stored = market.write_tables(tmp_path / "in", tables), Workspace(spark, output).table("item_period_features_train")
+    data, stored = market.write_tables(tmp_path / "in", tables), Workspace(spark, output).table(
+        "item_period_features_train"
+    )
 
     def version_after(**options) -> int:
         history.item_period_features(spark, data, output, **options)
@@ -113,7 +117,7 @@ def test_no_history_gives_no_scores(spark, empty_data):
 
 
 def test_score_percentiles_match_brute_force(spark, messy_data):
-    first_ads = "SELECT user_id, first(deal_probability ORDER BY activation_date, item_id) AS y FROM ads_train GROUP BY 1"
+    first_ads = "SELECT user_id, arg_min(deal_probability, (activation_date, item_id)) AS y FROM ads_train GROUP BY 1"
     sellers = frame(features.history_pca_scores(spark, messy_data)).merge(sql_frame(messy_data, first_ads))
     expected = []
     for component, name in enumerate(SCORES, start=1):

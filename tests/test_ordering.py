@@ -16,7 +16,12 @@ def skewed(spark):
     """Rows of (id, group, value, amount); the null group holds half of them, and 0.0 a third of the values."""
     rng = random.Random(3)
     rows = [
-        (index, rng.choice((None, None, "b", f"g{index % 40}")), rng.choice((0.0, rng.gauss(0, 5), rng.random())), index % 5)
+        (
+            index,
+            rng.choice((None, None, "b", f"g{index % 40}")),
+            rng.choice((0.0, rng.gauss(0, 5), rng.random())),
+            index % 5,
+        )
         for index in range(600)
     ]
     return spark.createDataFrame(rows, "id int, group string, value double, amount int").repartition(5)
@@ -65,7 +70,10 @@ def test_quantile_edges_match_numpy(skewed, parts):
 def test_quantile_bins_match_qcut(spark):
     values = random.Random(1).sample(range(10_000), 233)
     ranked = quantiles.ranked_values(spark.createDataFrame([(v,) for v in values], "x int"), [], "x")
-    assert_rows(ranked.select("value", quantiles.quantile_bin(10)), zip(map(float, values), pd.qcut(values, 10, labels=False).tolist()))
+    assert_rows(
+        ranked.select("value", quantiles.quantile_bin(10)),
+        zip(map(float, values), pd.qcut(values, 10, labels=False).tolist()),
+    )
 
 
 @pytest.mark.parametrize(

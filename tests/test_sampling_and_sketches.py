@@ -63,7 +63,9 @@ def test_distinct_count_estimates(spark, data_dir):
 
 
 def test_seller_overlap_estimates(spark, data_dir):
-    sellers = {name: _distinct(rows, "user_id") for name, rows in market.read_tables(data_dir).items() if name in AD_TABLES}
+    sellers = {
+        name: _distinct(rows, "user_id") for name, rows in market.read_tables(data_dir).items() if name in AD_TABLES
+    }
     estimates = profiling.approx_seller_overlap(spark, data_dir).collect()
     assert len({row[:2] for row in estimates}) == 6
     for left, right, union, shared in estimates:
@@ -73,7 +75,9 @@ def test_seller_overlap_estimates(spark, data_dir):
 
 def test_overlap_estimates_hold_beyond_the_sketch_size(spark):
     sets = {"a": spark.range(600_000), "b": spark.range(400_000, 1_000_000)}
-    estimate = overlap.estimate_overlaps({name: df.select(F.hex("id").alias("k")) for name, df in sets.items()}, "k").first()
+    estimate = overlap.estimate_overlaps(
+        {name: df.select(F.hex("id").alias("k")) for name, df in sets.items()}, "k"
+    ).first()
     assert (estimate.approx_union, estimate.approx_shared) == pytest.approx((1_000_000, 200_000), abs=20_000)
 
 

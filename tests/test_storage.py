@@ -17,7 +17,9 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(2))
     with pytest.raises(PySparkException, match="lost"):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        table.replace(
+            spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+        )
     assert_rows(table.read(), [(0,), (1,)])
     assert_rows(table.replace(spark.range(5, 6)), [(5,)])
 

@@ -15,11 +15,16 @@ from tests.faults import stop_at_call
 @pytest.mark.parametrize("after_commit", [False, True])
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(jobs.stream_item_periods, jobs_sql.STREAM_ITEM_PERIODS), (jobs.stream_category_prices, jobs_sql.STREAM_CATEGORY_PRICES)],
+    [
+        (jobs.stream_item_periods, jobs_sql.STREAM_ITEM_PERIODS),
+        (jobs.stream_category_prices, jobs_sql.STREAM_CATEGORY_PRICES),
+    ],
     ids=["periods", "prices"],
 )
 def test_a_stopped_stream_neither_loses_nor_repeats_rows(spark, messy_data, tmp_path, job, sql, after_commit):
-    with stop_at_call(KeyedTable, "upsert", 2, after=after_commit), pytest.raises(StreamingQueryException, match="stopped for"):
+    with stop_at_call(KeyedTable, "upsert", 2, after=after_commit), pytest.raises(
+        StreamingQueryException, match="stopped for"
+    ):
         job(spark, messy_data, str(tmp_path))
     assert_matches_sql(job(spark, messy_data, str(tmp_path)), messy_data, sql)
 
@@ -37,11 +42,16 @@ def test_files_added_to_a_folder_are_picked_up_by_the_next_run(spark, messy_data
 
 def test_streamed_scores_equal_batch_scores_after_a_stop(spark, messy_data, tmp_path):
     forest = SparseForest(trees=5, depth=4, min_leaf=5)
-    with stop_at_call(StoredTable, "append", 2, after=True), pytest.raises(StreamingQueryException, match="stopped for"):
+    with stop_at_call(StoredTable, "append", 2, after=True), pytest.raises(
+        StreamingQueryException, match="stopped for"
+    ):
         jobs.stream_score_listings(spark, messy_data, str(tmp_path), forest=forest)
     scored = jobs.stream_score_listings(spark, messy_data, str(tmp_path), forest=forest)
 
     model = DealModel.load(spark, Workspace(spark, str(tmp_path)).model("stream_scorer").location())
-    assert_rows(scored, model.predict(Tables(spark, messy_data).read("ads_test")).select("item_id", "norm_price_log", "prediction"))
+    assert_rows(
+        scored,
+        model.predict(Tables(spark, messy_data).read("ads_test")).select("item_id", "norm_price_log", "prediction"),
+    )
     prices = f"SELECT item_id, norm_price_log FROM ({features_sql.TABULAR_FEATURES}) WHERE source = 'test'"
     assert_matches_sql(scored.drop("deal_probability"), messy_data, prices)

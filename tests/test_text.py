@@ -13,7 +13,9 @@ def test_tfidf_worked_example(spark):
     idf = dict(vocabulary.select("term", "idf").collect())
     assert idf == pytest.approx({"red": 1.287682, "car": 1.693147, "bike": 1.693147}, abs=1e-6)
     weights = terms.tfidf_weights(documents, ["id"], "body", vocabulary).where("id = 1")
-    assert dict(weights.select("term", "weight").collect()) == pytest.approx({"red": 0.835592, "car": 0.549351}, abs=1e-6)
+    assert dict(weights.select("term", "weight").collect()) == pytest.approx(
+        {"red": 0.835592, "car": 0.549351}, abs=1e-6
+    )
 
 
 def test_saved_vocabularies_weight_new_ads_without_a_shuffle(spark, tmp_path):
@@ -36,7 +38,10 @@ def test_translation_tries_the_word_then_its_lemma_then_transliterates(spark, tm
     tables = {
         "ads_train": [{"item_id": "1", "title": "Столы, стулья — 2 шт!\nIKEA", "description": None}],
         "ads_test": [{"item_id": "1", "title": "", "description": " стол  Москва "}],
-        "word_forms": [{"form": "столы", "lemma": "стол", "score": 1.0}, {"form": "стулья", "lemma": "стул", "score": 1.0}],
+        "word_forms": [
+            {"form": "столы", "lemma": "стол", "score": 1.0},
+            {"form": "стулья", "lemma": "стул", "score": 1.0},
+        ],
         "translations": [{"phrase": word, "kind": "term", "english": english} for word, english in glossary.items()],
     }
     data = market.write_tables(tmp_path, tables)
@@ -52,7 +57,9 @@ def test_translation_covers_every_ad_and_leaves_no_cyrillic(spark, small_data):
 
 
 def test_syntax_of_a_hand_annotated_text(spark):
-    ads = spark.createDataFrame([(1, "Продам новый красный диван XW46 за 3.5 руб.\n\nКазань! 2 шт"), (2, None)], "id int, body string")
+    ads = spark.createDataFrame(
+        [(1, "Продам новый красный диван XW46 за 3.5 руб.\n\nКазань! 2 шт"), (2, None)], "id int, body string"
+    )
     lemmas, places = spark.createDataFrame([("продам", "продать")]), spark.createDataFrame([("Казань",), ("Казань",)])
     assert_rows(
         syntax.annotate(ads, ["id"], "body", lemmas, places).drop("id", "lemma"),
@@ -77,4 +84,6 @@ def test_syntax_of_a_hand_annotated_text(spark):
 def test_syntax_tokens_spell_out_every_whole_description(spark, messy_data):
     tokens = frame(text.annotate_description_syntax(spark, messy_data)).sort_values(["sentence_no", "token_no"])
     visible = {ad["item_id"]: "".join((ad["description"] or "").split()) for ad in market.messy_tables()["ads_train"]}
-    assert tokens.groupby("item_id").token.agg("".join).to_dict() == {item: body for item, body in visible.items() if body}
+    assert tokens.groupby("item_id").token.agg("".join).to_dict() == {
+        item: body for item, body in visible.items() if body
+    }
