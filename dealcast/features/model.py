@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from dealcast.concurrency import run_concurrently
 from dealcast.features.base import FeatureSet
 from dealcast.features.calendar import CalendarFeatures
 from dealcast.features.history_scores import HistoryFeatures
@@ -52,9 +53,9 @@ class Featurizer:
         return self.layout.assemble(self.transform(ads).dropna(subset=list(self.layout.numbers)))
 
     def save(self, path: str) -> None:
-        for index, features in enumerate(self.sets):
-            features.save(f"{path}/{index}")
-        create_json(SparkSession.active(), f"{path}/sets.json", [type(features).__name__ for features in self.sets])
+        spark = SparkSession.active()
+        run_concurrently(spark, lambda index: self.sets[index].save(f"{path}/{index}"), range(len(self.sets)))
+        create_json(spark, f"{path}/sets.json", [type(features).__name__ for features in self.sets])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.concurrency import together
 from dealcast.features.base import FeatureSet
 from dealcast.features.prices import log_price_statistics, with_log_price
 from dealcast.learning.training import FeatureLayout
@@ -97,4 +98,9 @@ class LabelFeatures(FeatureSet):
 
 def fit_tabular(train: DataFrame, market: DataFrame) -> list[FeatureSet]:
     """The standard tabular features, with price statistics from ``market`` and all else from ``train``."""
-    return [NumericFeatures.fit(train, market), MissingFlags(), LabelFeatures.fit(train, one_hot=ONE_HOT_COLUMNS)]
+    numbers, labels = together(
+        train.sparkSession,
+        lambda: NumericFeatures.fit(train, market),
+        lambda: LabelFeatures.fit(train, one_hot=ONE_HOT_COLUMNS),
+    )
+    return [numbers, MissingFlags(), labels]

@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.concurrency import run_concurrently
 from dealcast.features.base import FeatureSet
 from dealcast.features.listings import MISSING_TEXT
 from dealcast.functions.text import TERM, tokenize
@@ -37,6 +38,13 @@ def text_measures() -> dict[str, Column]:
     }
 
 
+def _weighting(idf: Mapping[str, float], terms: str, output: str) -> PipelineModel:
+    """Count the known terms, multiply by their IDF and scale to unit length. MLlib's own IDF has another formula."""
+    counts = CountVectorizerModel.from_vocabulary(list(idf), inputCol=terms, outputCol="_counts")
+    products = ElementwiseProduct(scalingVec=Vectors.dense(list(idf.values())), inputCol="_counts", outputCol="_raw")
+    return PipelineModel([counts, products, Normalizer(p=2, inputCol="_raw", outputCol=output)])
+
+
 @dataclass(frozen=True)
 class TextFeatures(FeatureSet):
     """:func:`text_measures`, and for each text a sparse TF-IDF vector over its most frequent terms.
@@ -51,25 +59,18 @@ class TextFeatures(FeatureSet):
 
     @classmethod
     def fit(cls, train: DataFrame, stop_words: Collection[str], size: int = 100) -> Self:
-        idf = {}
-        for column in _WEIGHT_COLUMNS:
+        def fit_column(column: str) -> tuple[str, dict[str, float]]:
             vocabulary = fit_vocabulary(train.select(_filled(column).alias(column)), column)
-            idf[column] = dict(sorted(top_terms(vocabulary, size, stop_words).select("term", "idf").collect()))
-        return cls(idf, size)
+            return column, dict(sorted(top_terms(vocabulary, size, stop_words).select("term", "idf").collect()))
+
+        return cls(dict(run_concurrently(train.sparkSession, fit_column, _WEIGHT_COLUMNS)), size)
 
     def transform(self, ads: DataFrame) -> DataFrame:
         ads = ads.withColumns(text_measures())
         for column, output in _WEIGHT_COLUMNS.items():
             if idf := self.idf[column]:
-                stages = [
-                    CountVectorizerModel.from_vocabulary(list(idf), inputCol="_terms", outputCol="_counts"),
-                    ElementwiseProduct(
-                        scalingVec=Vectors.dense(list(idf.values())), inputCol="_counts", outputCol="_raw"
-                    ),
-                    Normalizer(p=2, inputCol="_raw", outputCol=output),
-                ]
                 with_terms = ads.withColumn("_terms", tokenize(_filled(column), TERM))
-                ads = PipelineModel(stages).transform(with_terms).select(*ads.columns, output)
+                ads = _weighting(idf, "_terms", output).transform(with_terms).select(*ads.columns, output)
         return ads
 
     @property

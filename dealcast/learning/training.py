@@ -5,20 +5,32 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.sources.scratch import shared_folder
+from dealcast.operators.columns import as_names
+from dealcast.sources.scratch import checkpoint
 
 FEATURES = "features"
 PREDICTION = "prediction"
 
-# Tree learners hold four bytes per row and feature, also for sparse vectors.
+# Tree learners hold a cell of four bytes per row and feature, also for sparse vectors, plus bookkeeping per row.
 MAX_CELLS_PER_PARTITION = 16_000_000
+OVERHEAD_CELLS_PER_ROW = 64
 # A table below that size is still split this many ways, if it has the rows for it.
 SMALL_TABLE_PARTITIONS = 8
 
 
+def _as_slot(column: str, width: int, alias: str) -> Column:
+    """Null becomes an extra level, which the encoder drops. With the width declared, MLlib need not scan for it."""
+    levels = {"type": "nominal", "num_vals": width + 1}
+    return F.coalesce(column, F.lit(width)).alias(alias, metadata={"ml_attr": levels})
+
+
+def _as_vector(column: str, width: int, alias: str) -> Column:
+    return F.col(column).alias(alias, metadata={"ml_attr": {"num_attrs": width}})
+
+
 @dataclass(frozen=True)
 class FeatureLayout:
     """What goes into a feature vector: numbers, slot columns to one-hot encode, and vectors, with their widths."""
@@ -38,16 +50,8 @@ class FeatureLayout:
         vectors = {f"_vector_{name}": (name, width) for name, width in self.vectors.items() if width}
         described = df.select(
             "*",
-            *(
-                F.coalesce(name, F.lit(width)).alias(
-                    alias, metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-                )
-                for alias, (name, width) in slots.items()
-            ),
-            *(
-                F.col(name).alias(alias, metadata={"ml_attr": {"num_attrs": width}})
-                for alias, (name, width) in vectors.items()
-            ),
+            *(_as_slot(name, width, alias) for alias, (name, width) in slots.items()),
+            *(_as_vector(name, width, alias) for alias, (name, width) in vectors.items()),
         )
         encoded = [f"{alias}_encoded" for alias in slots]
         if slots:
@@ -63,12 +67,10 @@ def training_rows(df: DataFrame, key: str | Sequence[str], min_rows_per_task: in
     MLlib draws its samples per partition and in row order, so this is what makes a fit repeatable. The checkpoint
     also spares an iterative fit from recomputing its features after an executor is lost.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    n = df.count()
+    keys, n = as_names(key), df.count()
     if n == 0:
         raise ValueError("there are no rows to fit on")
-    cells = n * df.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
+    cells = n * (df.schema[FEATURES].metadata["ml_attr"]["num_attrs"] + OVERHEAD_CELLS_PER_ROW)
     spread = min(math.ceil(n / min_rows_per_task), SMALL_TABLE_PARTITIONS)
     partitions = max(math.ceil(cells / MAX_CELLS_PER_PARTITION), spread)
-    shared_folder(df.sparkSession)
-    return df.repartition(partitions, *keys).sortWithinPartitions(*keys).checkpoint()
+    return checkpoint(df.repartition(partitions, *keys).sortWithinPartitions(*keys))

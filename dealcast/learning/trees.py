@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dealcast.concurrency import run_concurrently
 from dealcast.learning.training import FEATURES, PREDICTION
+from dealcast.sources.scratch import checkpoint
 
 # Boosting runs a Spark job per tree level, so small tasks cost it more than they gain.
 BOOSTING_ROWS_PER_TASK = 5000
@@ -139,18 +140,18 @@ class Boosting:
         batches = [1, *(min(size, self.iterations - done) for done in range(1, self.iterations, size))]
         residuals, forests, terms = rows.select(FEATURES, F.col(label).alias("residual")), [], []
         for index, trees in enumerate(batches):
-            output, weight = f"_batch_{index}", 1 - (1 - self.rate) ** trees if index else 1.0
+            output = f"_batch_{index}"
+            # Tree by tree, each would have taken ``rate`` of what the ones before it left.
+            weight = 1 - (1 - self.rate) ** trees if index else 1.0
             forest = RandomForestRegressor(numTrees=trees, bootstrap=False, **self._tree_parameters())
-            forests.append(
-                forest.setParams(labelCol="residual", predictionCol=output, seed=self.seed + index).fit(residuals)
-            )
+            forest.setParams(labelCol="residual", predictionCol=output, seed=self.seed + index)
+            forests.append(forest.fit(residuals))
             terms.append(f"{weight!r}D * {output}")
             if index + 1 < len(batches):
                 left = (F.col("residual") - weight * F.col(output)).alias("residual")
-                residuals = forests[-1].transform(residuals).select(FEATURES, left).checkpoint()
-        return PipelineModel(
-            [*forests, SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {PREDICTION} FROM __THIS__")]
-        )
+                residuals = checkpoint(forests[-1].transform(residuals).select(FEATURES, left))
+        total = SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {PREDICTION} FROM __THIS__")
+        return PipelineModel([*forests, total])
 
     def shortened(self, factor: int) -> "Boosting":
         """A cheap stand-in for screening: ``factor`` times fewer trees, with the rate raised to make up for them."""

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.operators.joins import as_names, lookup_join
+from dealcast.operators.columns import as_names
+from dealcast.operators.joins import lookup_join
 from dealcast.operators.ordering import Order, rank_within
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.operators.columns import as_names
 from dealcast.sources.scratch import materialize
 
 # A key with at least this share of the rows is salted; milder skew is left to adaptive execution.
@@ -14,11 +15,6 @@ HOT_KEY_SHARE = 0.005
 _LOOKUP_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 
-def as_names(columns: str | Sequence[str]) -> list[str]:
-    """One column name or several, as a list."""
-    return [columns] if isinstance(columns, str) else list(columns)
-
-
 def _plan(df: DataFrame):
     return df._jdf.queryExecution().optimizedPlan()
 

@@ -92,11 +92,10 @@ def ranking_metrics(df: DataFrame, groups: Sequence[str], score: Column, actual:
     ranked = running_totals(tied, groups, ["_score"], {"pos": pos, "neg": neg})
     pos_at_least, neg_at_least = F.col("pos_total") - F.col("pos_before"), F.col("neg_total") - F.col("neg_before")
     pairs_won = F.sum(pos * (F.col("neg_before") + neg / 2))
+    precisions = F.sum(pos * (pos_at_least / (pos_at_least + neg_at_least)))
     return ranked.groupBy(*groups).agg(
         F.sum(pos).alias("n_positive"),
         F.sum(neg).alias("n_negative"),
         F.try_divide(pairs_won, F.sum(pos).cast("double") * F.sum(neg)).alias("roc_auc"),
-        F.try_divide(
-            F.sum(pos * (pos_at_least / (pos_at_least + neg_at_least))), F.sum(pos)
-        ).alias("average_precision"),
+        F.try_divide(precisions, F.sum(pos)).alias("average_precision"),
     )

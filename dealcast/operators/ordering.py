@@ -48,25 +48,33 @@ def with_ordinal(df: DataFrame, order_by: Order, name: str = "ordinal") -> tuple
     return ranges.withColumn(name, F.col("_row") + shift).drop("_range", "_row"), total
 
 
-def running_totals(df: DataFrame, groups: Sequence[str], order_by: Order, amounts: Mapping[str, Column]) -> DataFrame:
-    """For each named amount, add its sums over the group's earlier rows and over the whole group.
+def _range_corrections(ranges: DataFrame, groups: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """For each piece of a group that crosses a range boundary, the group's sums in earlier ranges and in all.
 
-    They are called ``<name>_before`` and ``<name>_total``. Amounts must not be null; a null group key is a group.
+    Only a range's first and last group can cross, so there are at most two rows per shuffle partition.
     """
-    ranges = _sorted_ranges(df.withColumn("_table", F.lit(0)), [*groups, *order_by])
-    groups = list(groups) or ["_table"]
-
-    # Only groups that cross a range boundary need a correction: at most two rows per shuffle partition.
     pieces = ranges.groupBy("_range", *groups).agg(*(F.sum(value).alias(f"_{name}") for name, value in amounts.items()))
     across = Window.partitionBy(*groups).orderBy("_range")
     all_pieces = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    corrections = pieces.select(
+    return pieces.select(
         F.struct("_range", *groups).alias("_piece"),
         F.count("*").over(all_pieces).alias("_pieces"),
         *((F.sum(f"_{name}").over(across) - F.col(f"_{name}")).alias(f"_earlier_{name}") for name in amounts),
         *(F.sum(f"_{name}").over(all_pieces).alias(f"_total_{name}") for name in amounts),
     ).where(F.col("_pieces") > 1)
 
+
+def running_totals(df: DataFrame, groups: Sequence[str], order_by: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """For each named amount, add its sums over the group's earlier rows and over the whole group.
+
+    They are called ``<name>_before`` and ``<name>_total``. Amounts must not be null; a null group key is a group.
+    Without ``groups`` the whole table is one.
+    """
+    ranges = _sorted_ranges(df.withColumn("_table", F.lit(0)), [*groups, *order_by])
+    groups = list(groups) or ["_table"]
+    corrections = F.broadcast(_range_corrections(ranges, groups, amounts))
+    corrected = ranges.withColumn("_piece", F.struct("_range", *groups)).join(corrections, "_piece", "left")
+
     within = Window.partitionBy("_range", *groups).orderBy("_row")
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -75,9 +83,6 @@ def running_totals(df: DataFrame, groups: Sequence[str], order_by: Order, amount
         before = F.sum(value).over(so_far) - value + F.coalesce(f"_earlier_{name}", F.lit(0))
         total = F.coalesce(f"_total_{name}", F.sum(value).over(whole))
         totals += [before.alias(f"{name}_before"), total.alias(f"{name}_total")]
-    corrected = ranges.withColumn("_piece", F.struct("_range", *groups)).join(
-        F.broadcast(corrections), "_piece", "left"
-    )
     return corrected.select(*df.columns, *totals)
 
 

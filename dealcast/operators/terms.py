@@ -41,14 +41,11 @@ def _terms_per_document(documents: DataFrame, keys: Sequence[str], column: str)
     """``term`` and ``term_count`` per document, as the runs in its own sorted terms. This takes no aggregation."""
     terms = documents.select(*keys, F.sort_array(tokenize(F.col(column), TERM)).alias("_terms"))
     run_ends = F.transform("_terms", lambda term, i: F.when(~term.eqNullSafe(F.get("_terms", i + 1)), i + 1))
-    runs = terms.withColumn("_ends", F.array_compact(run_ends)).select(
-        "*", F.posexplode_outer("_ends").alias("_run", "_end")
-    )
+    ends = terms.withColumn("_ends", F.array_compact(run_ends))
+    # For an inner explode the optimiser would add an emptiness filter that tokenises every text again.
+    runs = ends.select("*", F.posexplode_outer("_ends").alias("_run", "_end")).dropna(subset="_end")
     length = F.col("_end") - F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(0))
-    found = runs.where(F.isnotnull("_end"))
-    return found.select(
-        *keys, F.get("_terms", F.col("_end") - 1).alias("term"), length.cast("long").alias("term_count")
-    )
+    return runs.select(*keys, F.get("_terms", F.col("_end") - 1).alias("term"), length.cast("long").alias("term_count"))
 
 
 def tfidf_weights(documents: DataFrame, keys: Sequence[str], column: str, vocabulary: DataFrame) -> DataFrame:

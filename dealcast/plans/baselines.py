@@ -1,10 +1,10 @@
 """Linear baselines on price and sequence number: the mark that richer models have to beat."""
 
 import operator
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.functions.numeric import finite
@@ -33,13 +33,14 @@ def _with_region_code(ads: DataFrame) -> DataFrame:
     return label_encode(ads, fit_levels(ads, ["region"]), {"region": "region_code"})
 
 
-def _moments_by_role(ads: DataFrame, *features: str) -> dict[str, Moments]:
-    return block_moments(ads, last_rows_role(ads, TIME_ORDER, N_HOLDOUT), features, LABEL)
+def _role(ads: DataFrame) -> Column:
+    return last_rows_role(ads, TIME_ORDER, N_HOLDOUT)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares without and with a region code: the coefficients, and the error on the 20 latest ads."""
-    moments = _moments_by_role(_with_region_code(_baseline_ads(spark, data_dir, "region")), *_NUMBERS, "region_code")
+    ads = _baseline_ads(spark, data_dir, "region")
+    moments = block_moments(_with_region_code(ads), _role(ads), [*_NUMBERS, "region_code"], LABEL)
     rows = []
     if fit := moments.get(FIT):
         plain, regional = fit_least_squares(fit, use=[0, 1]), fit_least_squares(fit)
@@ -57,7 +58,8 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_baseline(spark: SparkSession, data_dir: str, *, alpha: float = 1.0) -> DataFrame:
     """An L1-penalised fit beside plain least squares, with R-squared on the fitted and on the 20 latest ads."""
-    moments = _moments_by_role(_baseline_ads(spark, data_dir, "region"), *_NUMBERS)
+    ads = _baseline_ads(spark, data_dir, "region")
+    moments = block_moments(ads, _role(ads), _NUMBERS, LABEL)
     rows = []
     if fit := moments.get(FIT):
         for name, model in (("lasso", fit_lasso(fit, alpha)), ("linear", fit_least_squares(fit))):
@@ -74,7 +76,7 @@ def largest_category_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline with a region code, fitted within the category that has the most ads, but for its 20 latest."""
     coded = _with_region_code(_baseline_ads(spark, data_dir, "region", "category_name"))
     ads = top_groups(coded, "category_name", 1)
-    block = F.struct("category_name", last_rows_role(ads, TIME_ORDER, N_HOLDOUT))
+    block = F.struct("category_name", _role(ads))
     rows = []
     for (category, role), moments in block_moments(ads, block, [*_NUMBERS, "region_code"], LABEL).items():
         if role == FIT:
@@ -95,22 +97,21 @@ def cross_validate_linear(spark: SparkSession, data_dir: str, output_dir: str |
     """
     ads, n = with_ordinal(_baseline_ads(spark, data_dir), TIME_ORDER)
     schemes = {"kfold": consecutive_folds(n, 5), "time": time_folds(n, 4)}
-    stretches = block_moments(
-        ads, F.struct(*(folds.block.alias(name) for name, folds in schemes.items())), _NUMBERS, LABEL
-    )
+    stretch = F.struct(*(folds.block.alias(name) for name, folds in schemes.items()))
+    stretches = block_moments(ads, stretch, _NUMBERS, LABEL)
 
-    def pooled(scheme: str, blocks: list[int]) -> Moments:
+    def pooled(scheme: str, blocks: Sequence[int]) -> Moments:
         return reduce(operator.add, (stretches[key] for key in sorted(stretches) if key[scheme] in blocks))
 
-    rows, means = [], {}
-    for scheme, folds in schemes.items() if n >= MIN_ADS_TO_VALIDATE else ():
-        errors, r2s = [], []
-        for fold, (fitted, tested) in enumerate(folds.splits):
-            fit, test = pooled(scheme, list(fitted)), pooled(scheme, [tested])
+    def fold_scores(scheme: str) -> Iterator[tuple]:
+        for fold, (fitted, tested) in enumerate(schemes[scheme].splits):
+            fit, test = pooled(scheme, fitted), pooled(scheme, [tested])
             model = fit_least_squares(fit)
-            errors.append(model.mse(test))
-            r2s.append(model.r2(test))
-            rows.append((scheme, fold, fit.n, test.n, errors[-1], r2s[-1]))
-        means[scheme] = {"mse": fmean(errors), "r2": None if None in r2s else fmean(r2s)}
-    Workspace(spark, output_dir).report("cross_validate_linear", **means)
-    return small_table(spark, rows, "scheme string, fold int, n_fit bigint, n_test bigint, mse double, r2 double")
+            yield scheme, fold, fit.n, test.n, model.mse(test), model.r2(test)
+
+    rows = [row for scheme in schemes for row in fold_scores(scheme)] if n >= MIN_ADS_TO_VALIDATE else []
+    scores = small_table(spark, rows, "scheme string, fold int, n_fit bigint, n_test bigint, mse double, r2 double")
+    means = scores.groupBy("scheme").avg("mse", "r2").collect()
+    report = {scheme: {"mse": mse, "r2": r2} for scheme, mse, r2 in means}
+    Workspace(spark, output_dir).report("cross_validate_linear", **report)
+    return scores

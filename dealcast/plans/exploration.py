@@ -80,10 +80,17 @@ def group_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.group_density(_grouped_measures(_labelled_ads(spark, data_dir), plots), _PLOT_KEY, "value")
 
 
-def price_target_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A scatter plot of log price against the label, as counts on a grid per parent category."""
+def normalized_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violin plots of the normalised log price by parent category, to check that normalising lines them up."""
+    ads = Tables(spark, data_dir).read("ads_train")
+    scored = prices.with_log_price(ads, prices.log_price_statistics(ads))
+    return distributions.group_density(scored, ["parent_category_name"], "norm_price_log")
+
+
+def price_target_grid(spark: SparkSession, data_dir: str, *, by: str = "parent_category_name") -> DataFrame:
+    """A scatter plot of log price against the label, as counts on a grid per parent category or another label."""
     axes = {"price_log": "price_bin", LABEL: "target_bin"}
-    grid = distributions.scatter_grid(_labelled_ads(spark, data_dir), ["parent_category_name"], axes, GRID_BINS)
+    grid = distributions.scatter_grid(_labelled_ads(spark, data_dir), [by], axes, GRID_BINS)
     return grid.withColumnRenamed("n_rows", "n_ads")
 
 

@@ -86,6 +86,12 @@ GROUP_DENSITY = _densities(
     _PLOT_KEY,
 )
 
+NORMALIZED_PRICE_DENSITY = _densities(
+    f"""SELECT parent_category_name, norm_price_log AS v FROM ads_train JOIN ({LOG_PRICE_ZSCORES}) USING (item_id)
+    WHERE norm_price_log IS NOT NULL""",
+    "parent_category_name",
+)
+
 PRICE_TARGET_GRID = f"""
 SELECT *, count(*) AS n_ads FROM (
     SELECT parent_category_name, {bin_of("x", "min(x) OVER ()", "max(x) OVER ()", 20)} AS price_bin,

@@ -81,9 +81,8 @@ def history_feature_importance(spark: SparkSession, data_dir: str, *, forest: Fo
     """The 27 seller-history features, ranked by how much each helps a forest to predict the chance of a deal."""
     tables = Tables(spark, data_dir)
     labels = tables.read("ads_train").select("item_id", "user_id", LABEL)
-    ads = FeatureLayout(history.SELLER_FEATURES).assemble(
-        lookup_join(labels, materialize(read_seller_history(tables)), "user_id", "inner")
-    )
+    with_history = lookup_join(labels, materialize(read_seller_history(tables)), "user_id", "inner")
+    ads = FeatureLayout(history.SELLER_FEATURES).assemble(with_history)
     rows = training_rows(ads.select("item_id", FEATURES, LABEL), "item_id")
     importances, n_ads = ranked_importances(forest.fit(rows, LABEL), history.SELLER_FEATURES), rows.count()
     ranking = [(name, rank, share, n_ads) for rank, (name, share) in enumerate(importances.items(), start=1)]
@@ -128,13 +127,11 @@ def period_duration_model(spark: SparkSession, data_dir: str, *, forest: Forest
     outputs = {target: f"predicted_{target}" for target in ("days_to_publish", "days_online")}
     first_periods = history.item_history(history.valid_periods(tables.periods())).select("item_id", *outputs)
     role = F.when(F.isnull("days_online"), "unlabelled").otherwise(random_role("item_id", 0.25, forest.seed))
-    ads = materialize(
-        join_blocks([ad_profiles(tables.read_all(AD_TABLES)), first_periods], "item_id").withColumn("role", role)
-    )
+    profiles = ad_profiles(tables.read_all(AD_TABLES))
+    ads = materialize(profiles.join(first_periods, "item_id", "left").withColumn("role", role))
 
     labels = LabelFeatures.fit(ads, ("parent_category_name", "category_name", "user_type"), ordinal=("region", "city"))
     assembled = Featurizer([PlainNumbers(["price_norm"]), labels]).assemble(ads)
     rows = training_rows(with_role(assembled, FIT).select("item_id", FEATURES, *outputs), "item_id")
-    return fit_multi_output(forest, rows, outputs).transform(assembled).select(
-        "item_id", "role", *outputs, *outputs.values()
-    )
+    predicted = fit_multi_output(forest, rows, outputs).transform(assembled)
+    return predicted.select("item_id", "role", *outputs, *outputs.values())

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealcast.concurrency import run_concurrently
+from dealcast.concurrency import run_concurrently, together
 from dealcast.features import history
 from dealcast.features.listings import first_ads, item_owners
 from dealcast.operators.dedup import rows_of_repeated_keys, union_all
@@ -33,8 +33,12 @@ def user_period_features(
     if not write:
         return features
     workspace = Workspace(spark, output_dir)
-    workspace.table("rejected_periods").replace(history.invalid_periods(tables.periods()))
-    return workspace.table("user_period_features").replace(features)
+    stored, _ = together(
+        spark,
+        lambda: workspace.table("user_period_features").replace(features),
+        lambda: workspace.table("rejected_periods").replace(history.invalid_periods(tables.periods())),
+    )
+    return stored
 
 
 def item_period_features(

@@ -5,13 +5,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.concurrency import run_concurrently
+from dealcast.concurrency import together
 from dealcast.features.model import DealModel
 from dealcast.functions.numeric import clip
 from dealcast.learning.training import FEATURES, PREDICTION, training_rows
 from dealcast.operators.metrics import mean_errors
 from dealcast.operators.splits import FIT, HOLDOUT, random_role, tail_role, with_role
-from dealcast.sources.tables import AD_KEY, LABEL, SOURCES, TIME_ORDER, of_source
+from dealcast.sources.tables import AD_KEY, LABEL, TIME_ORDER, of_source
 from dealcast.sources.workspace import Workspace
 
 # Besides 'fit' and 'holdout': an ad to score, and a labelled ad that a model cannot learn from.
@@ -68,10 +68,10 @@ def publish_predictions(
     value = clip(F.col(PREDICTION)) if clipped else F.col(PREDICTION)
     stored = workspace.table(name).replace(predicted.select(*AD_KEY, "role", LABEL, value.alias(PREDICTION)))
     result = stored.drop(LABEL).withColumnRenamed(PREDICTION, LABEL)
-    run_concurrently(
-        workspace.spark, lambda source: write_predictions(
-            workspace, f"{name}_{source}", of_source(result, source)
-        ), SOURCES
+    together(
+        workspace.spark,
+        lambda: write_predictions(workspace, f"{name}_train", of_source(result, "train")),
+        lambda: write_predictions(workspace, f"{name}_test", of_source(result, "test")),
+        lambda: workspace.report(name, **errors_by_role(stored), **figures),
     )
-    workspace.report(name, **errors_by_role(stored), **figures)
     return result

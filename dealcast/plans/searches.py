@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.features.calendar import CalendarFeatures
+from dealcast.features.history import SELLER_FEATURES
 from dealcast.features.model import DealModel, Featurizer
 from dealcast.features.tabular import LabelFeatures, PlainNumbers
 from dealcast.functions.aggregates import exact_mean
@@ -16,10 +17,12 @@ from dealcast.learning.scoring import POOLED_R2
 from dealcast.learning.search import Trial, Validation, draw_settings, search
 from dealcast.learning.training import FEATURES, training_rows
 from dealcast.learning.trees import BOOSTING_ROWS_PER_TASK, FOREST_SPACE, PooledForest
+from dealcast.operators.joins import lookup_join
 from dealcast.operators.ordering import with_ordinal
 from dealcast.operators.splits import consecutive_folds, fit_count, random_folds, time_folds
 from dealcast.plans.features import BASIC_LABELS, with_basic_features
-from dealcast.sources.scratch import small_table
+from dealcast.plans.history import read_seller_history
+from dealcast.sources.scratch import materialize, small_table
 from dealcast.sources.tables import LABEL, TIME_ORDER, Tables
 from dealcast.sources.workspace import Workspace
 
@@ -89,6 +92,22 @@ def forest_random_search(
     )
 
 
+def _family_ranking(spark: SparkSession, trials: Sequence[Trial], n_fit: int, holdout_score: float | None) -> DataFrame:
+    """A row per family, from trials that come best first."""
+    by_family: dict[str, list[Trial]] = {}
+    for trial in trials:
+        by_family.setdefault(trial.setting.family, []).append(trial)
+    rows = [
+        (rank, family, own[0].setting.describe(), len(own), n_fit, own[0].score, holdout_score if rank == 1 else None)
+        for rank, (family, own) in enumerate(by_family.items(), start=1)
+    ]
+    return small_table(
+        spark,
+        rows,
+        "rank int, family string, settings string, n_trials int, n_fit bigint, cv_score double, holdout_score double",
+    )
+
+
 def search_model_families(
     workspace: Workspace,
     name: str,
@@ -110,9 +129,8 @@ def search_model_families(
     kind = automl.mode_named(mode)
     classify = kind is automl.CLASSIFICATION
     target = (F.col(LABEL) > 0).cast("double") if classify else F.col(LABEL)
-    numbered, n = with_ordinal(
-        featurizer.assemble(ads).select(*TIME_ORDER, FEATURES, target.alias("target")), TIME_ORDER
-    )
+    examples = featurizer.assemble(ads).select(*TIME_ORDER, FEATURES, target.alias("target"))
+    numbered, n = with_ordinal(examples, TIME_ORDER)
     n_fit = fit_count(n)
     folds = consecutive_folds(n_fit, 5) if classify else time_folds(n_fit, 3)
     earlier = numbered.where(F.col("ordinal") < n_fit).withColumn("block", folds.block)
@@ -129,23 +147,10 @@ def search_model_families(
     holdout_score = kind.scorer(metric)(result.model.transform(numbered.where(F.col("ordinal") >= n_fit)), "target")
 
     trials = [(trial.setting.family, trial.setting.describe(), trial.score) for trial in result.trials]
-    workspace.table(f"{name}_trials").replace(
-        small_table(workspace.spark, trials, "family string, settings string, cv_score double")
-    )
+    log = small_table(workspace.spark, trials, "family string, settings string, cv_score double")
+    workspace.table(f"{name}_trials").replace(log)
     workspace.model(name).publish(DealModel(featurizer, result.model).save)
-
-    by_family = {}
-    for family, *outcome in trials:
-        by_family.setdefault(family, []).append(outcome)
-    rows = [
-        (rank, family, outcomes[0][0], len(outcomes), n_fit, outcomes[0][1], holdout_score if rank == 1 else None)
-        for rank, (family, outcomes) in enumerate(by_family.items(), start=1)
-    ]
-    return small_table(
-        workspace.spark,
-        rows,
-        "rank int, family string, settings string, n_trials int, n_fit bigint, cv_score double, holdout_score double",
-    )
+    return _family_ranking(workspace.spark, result.trials, n_fit, holdout_score)
 
 
 def _search_basic_features(
@@ -189,6 +194,19 @@ def low_price_regressor_search(
     return search_model_families(Workspace(spark, output_dir), "low_price_regressor", ads, featurizer, **options)
 
 
+def history_regressor_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+    """The family search on price, category, seller type and the 27 history features, for sellers with a history.
+
+    ``options`` go to :func:`search_model_families`. The saved model expects ads joined with their seller's features.
+    """
+    tables = Tables(spark, data_dir)
+    train = with_basic_features(tables.read("ads_train"))
+    ads = lookup_join(train, materialize(read_seller_history(tables)), "user_id", "inner")
+    featurizer = Featurizer([PlainNumbers(["price", *SELLER_FEATURES]), LabelFeatures.fit(train, one_hot=BASIC_LABELS)])
+    options = {"mode": "regression", "metric": "neg_mean_squared_error"} | options
+    return search_model_families(Workspace(spark, output_dir), "history_regressor", ads, featurizer, **options)
+
+
 def search_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged search, the model families ranked by their best trial, in the direction of its metric."""
     return automl.leaderboard(Tables(spark, data_dir).read("search_trials"))

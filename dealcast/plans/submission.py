@@ -49,6 +49,8 @@ _INPUTS = (*RAW_TABLES, "stop_words")
 
 @dataclass(frozen=True)
 class _Run:
+    """The stages of one run. Each is done only if nothing has been committed for it under ``tag``."""
+
     tables: Tables
     workspace: Workspace
     tag: str
@@ -95,9 +97,8 @@ class _Run:
         features = self.table(f"{family}_features", featurize)
 
         def fit(path: str) -> None:
-            save_model(
-                fit_fold_models(setting, predictions.rows_to_fit(features, features.block), LABEL, folds.splits), path
-            )
+            rows = predictions.rows_to_fit(features, F.col("block"))
+            save_model(fit_fold_models(setting, rows, LABEL, folds.splits), path)
 
         def predict() -> DataFrame:
             models = load_model(spark, self.saved(f"{family}_folds", fit))
@@ -108,9 +109,11 @@ class _Run:
 
 
 def raw_to_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, base_models: Mapping[
-        str, Forest | Boosting
-    ] = BASE_MODELS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    base_models: Mapping[str, Forest | Boosting] = BASE_MODELS,
 ) -> DataFrame:
     """Validate the raw tables, train calendar, history, tabular and text models, stack them, and export ``submission``.
 

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression is slow for wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark remove a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

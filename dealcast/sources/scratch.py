@@ -14,7 +14,10 @@ from dealcast.sources.filesystem import temporary_child, unique_name
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset.
+
+    Also makes it Spark's checkpoint folder, should there be none yet.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -43,6 +46,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder. Unlike :func:`materialize`, this keeps partitions and row order."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor storage while the block runs."""

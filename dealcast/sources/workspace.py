@@ -33,8 +33,8 @@ class Workspace:
     def export(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/exports/{name}")
 
-    def stream_folder(self, name: str) -> str:
-        return f"{self.folder}/streams/{name}"
+    def landing(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.folder}/landing/{name}")
 
     def export_csv(self, name: str, df: DataFrame) -> str:
         """Publish ``df`` as CSV files with headers, and return their folder."""

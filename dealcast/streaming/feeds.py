@@ -8,72 +8,76 @@ from pyspark.sql import functions as F
 
 from dealcast.sources import schemas
 from dealcast.sources.filesystem import count_files, is_folder
-from dealcast.sources.scratch import cached
 from dealcast.sources.tables import Tables
-from dealcast.sources.versions import VersionedFolder
+from dealcast.sources.versions import KeyedTable, StoredTable
 from dealcast.sources.workspace import Workspace
 
+Prepare = Callable[[DataFrame], DataFrame]
+
 BACKLOG_BATCHES = 3
-# Bounds the size of a batch, and with it the work that a hot key can bring to one task.
+# Bounds the size of a batch, and with it the work that a stop throws away.
 MAX_FILES_PER_BATCH = 2000
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _landed(tables: Tables, name: str, workspace: Workspace, n_files: int) -> str:
+    """A folder with the rows of a single-file table in several files. A resumed stream finds the same ones."""
+    landing, fingerprint = workspace.landing(name), tables.fingerprint(name)
+    if not landing.exists():
+        rows = tables.read(name)
+        landing.publish(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet, fingerprint)
+    elif not landing.has(fingerprint):
+        raise ValueError(f"{tables.path(name)} has changed since it was streamed into {workspace.folder}")
+    return landing.location()
+
+
 def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int = BACKLOG_BATCHES) -> DataFrame:
     """A table as a stream with its declared schema. What it holds now arrives in about ``batches`` batches.
 
     A folder is watched in place, so files added later are picked up by the next run. Spark cannot stream a single
     file, so such a table is first copied, once, to a folder of several.
     """
-    spark, path = tables.spark, tables.path(name)
-    if not is_folder(spark, path):
-        landing, fingerprint = VersionedFolder(
-            spark, workspace.stream_folder(f"{name}_landing")
-        ), tables.fingerprint(name)
-        if not landing.exists():
-            rows = tables.read(name)
-            landing.publish(
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet, fingerprint
-            )
-        elif not landing.has(fingerprint):
-            raise ValueError(f"{path} has changed since it was streamed into {workspace.folder}")
-        path = landing.location()
+    spark = tables.spark
+    path = tables.path(name) if is_folder(spark, tables.path(name)) else _landed(tables, name, workspace, batches)
     files_per_batch = min(max(math.ceil(count_files(spark, path) / batches), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def drain(stream: DataFrame, workspace: Workspace, name: str, store: Callable[[DataFrame, str], None]) -> None:
-    """Pass each batch of new or changed rows to ``store`` until the input is used up.
+def drain(stream: DataFrame, table: StoredTable, prepare: Prepare = lambda batch: batch) -> None:
+    """Write each batch of new or changed rows, passed through ``prepare``, to ``table`` until the input is used up.
 
-    Progress and state are checkpointed under ``name``. After a stop Spark repeats the unfinished batch with the same
-    tag, so a ``store`` that commits once per tag sees every row exactly once. State grows with the data, so it is kept
-    in RocksDB rather than on the heap, unless the session has chosen a store.
+    A keyed table is upserted and any other appended to. Progress and state are checkpointed in the table's folder.
+    After a stop Spark repeats the unfinished batch, and the table takes each batch once, so every row counts once.
+    State grows with the data and is kept in RocksDB, not on the heap, unless the session has chosen a store.
     """
+    write = table.upsert if isinstance(table, KeyedTable) else table.append
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # State advances only if the batch is computed, which ``store`` skips for a tag that it already has.
-            batch.count()
-            store(batch, f"batch {number}")
+        tag = f"batch {number}"
+        if table.has(tag):
+            # The stream's state advances only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(prepare(batch), tag)
 
     if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
         stream.sparkSession.conf.set(_STATE_STORE, _ROCKSDB)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", workspace.stream_folder(name)).start()
+    query = writer.option("checkpointLocation", f"{table.path}/_stream").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def drain_distinct(stream: DataFrame, workspace: Workspace, name: str, store: Callable[[DataFrame, str], None]) -> None:
-    """Like :func:`drain`, but ``store`` gets each distinct row only once, in the batch that first brings it.
+def drain_distinct(stream: DataFrame, table: StoredTable, prepare: Prepare) -> None:
+    """Like :func:`drain`, but ``prepare`` gets each distinct row only once, in the batch that first brings it.
 
     ``dropDuplicates`` on a stream would shuffle all copies of a row to one task. An aggregation reduces them before
     the shuffle; a row is new if the first and the last batch to bring it, known by their timestamps, are the same.
     """
     stamped = stream.withColumn("_batch", F.current_timestamp())
     sightings = stamped.groupBy(stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    drain(sightings, workspace, name, lambda batch, tag: store(batch.where("_new").drop("_new"), tag))
+    drain(sightings, table, lambda batch: prepare(batch.where("_new").drop("_new")))

@@ -6,7 +6,7 @@ None sets a watermark: rows arrive up to months late, and all of them must count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealcast.concurrency import run_concurrently
+from dealcast.concurrency import together
 from dealcast.features import history
 from dealcast.features.model import DealModel, Featurizer
 from dealcast.features.prices import market_prices
@@ -32,11 +32,7 @@ def stream_item_periods(spark: SparkSession, data_dir: str, output_dir: str | No
     periods = read_stream(Tables(spark, data_dir), "periods_train", workspace)
     totals = history.valid_periods(periods).groupBy("item_id").agg(*named(history.item_totals()))
     stored, rejected = workspace.keyed_table("item_totals", ["item_id"]), workspace.table("rejected_stream_periods")
-    streams = [
-        (totals, workspace, "item_totals", stored.upsert),
-        (history.invalid_periods(periods), workspace, "rejected_periods", rejected.append),
-    ]
-    run_concurrently(spark, lambda stream: drain(*stream), streams)
+    together(spark, lambda: drain(totals, stored), lambda: drain(history.invalid_periods(periods), rejected))
     return stored.read()
 
 
@@ -49,12 +45,11 @@ def stream_category_prices(spark: SparkSession, data_dir: str, output_dir: str |
     ads = read_stream(Tables(spark, data_dir), "ads_train_active", workspace).dropna(subset=key)
     stored = workspace.keyed_table("daily_category_prices", key)
 
-    def add(lines: DataFrame, tag: str) -> None:
-        summaries = summarize(lines, key, "price")
-        stored.upsert(merge_summaries(summaries, stored.read(), key) if stored.exists() else summaries, tag)
+    def updated(new_lines: DataFrame) -> DataFrame:
+        summaries = summarize(new_lines, key, "price")
+        return merge_summaries(summaries, stored.read(), key) if stored.exists() else summaries
 
-    lines = ads.select("line_no", *key, finite(F.col("price")).alias("price"))
-    drain_distinct(lines, workspace, "daily_category_prices", add)
+    drain_distinct(ads.select("line_no", *key, finite(F.col("price")).alias("price")), stored, updated)
     names = {"n_rows": "n_ads", "n": "n_prices", "mean": "price_mean", "std": "price_std"}
     return stored.read().select(*key, *names).withColumnsRenamed(names)
 
@@ -76,8 +71,8 @@ def stream_score_listings(
         saved.publish(DealModel(featurizer, forest.fit(rows, LABEL)).save)
     model = DealModel.load(spark, saved.location())
 
-    def score(ads: DataFrame, tag: str) -> None:
-        stored.append(model.predict(ads).select("item_id", "norm_price_log", clip(F.col(PREDICTION)).alias(LABEL)), tag)
+    def scored(ads: DataFrame) -> DataFrame:
+        return model.predict(ads).select("item_id", "norm_price_log", clip(F.col(PREDICTION)).alias(LABEL))
 
-    drain(read_stream(tables, "ads_test", workspace), workspace, "scored_ads", score)
+    drain(read_stream(tables, "ads_test", workspace), stored, scored)
     return stored.read()

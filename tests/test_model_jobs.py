@@ -139,7 +139,7 @@ def test_the_forest_search_ranks_its_trials_and_saves_the_winner(spark, messy_da
     assert saved.regressor.stages[0].getNumTrees == trials.trees.iloc[0]
 
 
-@pytest.mark.parametrize("name", ["auto_regressor", "auto_classifier", "low_price_regressor"])
+@pytest.mark.parametrize("name", ["auto_regressor", "auto_classifier", "low_price_regressor", "history_regressor"])
 def test_a_family_search_ranks_the_families_and_keeps_its_trials(spark, messy_data, tmp_path, name):
     job = getattr(searches, f"{name}_search")
     families = frame(job(spark, messy_data, str(tmp_path), budget_minutes=0)).sort_values("rank")
