@@ -1,5 +1,5 @@
 """Batch jobs. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
-Jobs that store something also take ``output_dir``; without it they write to a new folder under
+Jobs that store something also take ``output_dir``; without it they write to a temporary folder under
 ``spark.checkpoint.dir``. A ``*_sql`` module beside a job module restates the results in DuckDB SQL for the tests.
 """

@@ -34,16 +34,20 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return temporary_child(spark, parent, "dealcast-scratch")
 
 
+def scratch_path(spark: SparkSession, prefix: str) -> str:
+    """An unused path in this application's own part of the shared folder, which is removed when it ends."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{unique_name(prefix)}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, and return a scan of the result.
 
     Like a checkpoint, this cuts the lineage. Being Parquet, the result also has a measured size for join planning,
     and later steps read only the columns and row groups they need.
     """
-    spark = df.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{unique_name('table')}"
+    path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -7,19 +7,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.sources.csv_files import write_csv
-from dealcast.sources.filesystem import create_json, read_json, unique_name
-from dealcast.sources.scratch import shared_folder
+from dealcast.sources.filesystem import create_json, read_json
+from dealcast.sources.scratch import scratch_path
 from dealcast.sources.versions import KeyedTable, StoredTable, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
 class Workspace:
-    """Names the outputs under one folder. Without a folder, a new one in the cluster's shared folder is taken."""
+    """Names the outputs under one folder. Without a folder, they last only until the application ends."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder or f"{shared_folder(spark)}/{unique_name('dealcast-output')}")
+        self.folder = str(folder or scratch_path(spark, "output"))
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/tables/{name}")
