@@ -3,7 +3,8 @@
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from dealcast.features.listings import LABEL_COLUMNS
 from dealcast.features.tabular import LabelFeatures
 from dealcast.learning.pca import Components, fit_components
 from dealcast.learning.persistence import load_model, save_model
-from dealcast.learning.training import FEATURES, FeatureLayout, training_rows
+from dealcast.learning.training import FEATURES, FeatureLayout, NoTrainingRows, training_rows
 from dealcast.learning.trees import Forest, fit_multi_output
 from dealcast.operators.columns import drop_matching
 from dealcast.operators.joins import lookup_join
@@ -51,7 +52,7 @@ class HistoryImputer:
 
     components: Components
     labels: LabelFeatures
-    forests: PipelineModel
+    forests: Transformer
 
     @classmethod
     def fit(cls, history: DataFrame, profiles: DataFrame, forest: Forest = IMPUTATION_FOREST) -> Self:
@@ -61,7 +62,12 @@ class HistoryImputer:
         chosen = profiles.where(random_role("user_id", 0.25, forest.seed) == FIT)
         known = assemble_profiles(chosen.join(project_history(history, components), "user_id"), labels)
         targets = [_steadied(F.col(score)).alias(f"true_{score}") for score in SCORES]
-        rows = training_rows(known.select("user_id", FEATURES, *targets), "user_id")
+        try:
+            rows = training_rows(known.select("user_id", FEATURES, *targets), "user_id")
+        except NoTrainingRows:
+            # In a market without history yet, every seller is average.
+            zeros = ", ".join(f"0D AS {score}" for score in SCORES)
+            return cls(components, labels, SQLTransformer(statement=f"SELECT *, {zeros} FROM __THIS__"))
         return cls(components, labels, fit_multi_output(forest, rows, {f"true_{score}": score for score in SCORES}))
 
     def scores(self, sellers: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from dealcast.features.tabular import LabelFeatures, MissingFlags, NumericFeatur
 from dealcast.features.text import TextFeatures
 from dealcast.learning.persistence import load_model, save_model
 from dealcast.learning.training import FeatureLayout
+from dealcast.operators.columns import all_present
 from dealcast.sources.filesystem import create_json, read_json
 
 _FEATURE_SETS = {
@@ -50,7 +51,7 @@ class Featurizer:
 
     def assemble(self, ads: DataFrame) -> DataFrame:
         """Add the feature columns and their vector. Ads that lack an input which no set fills are left out."""
-        return self.layout.assemble(self.transform(ads).dropna(subset=list(self.layout.numbers)))
+        return self.layout.assemble(self.transform(ads).where(all_present(self.layout.numbers)))
 
     def save(self, path: str) -> None:
         spark = SparkSession.active()

@@ -21,6 +21,8 @@ from dealcast.learning.trees import Boosting
 
 # Each stage of screening passes on one in this many settings.
 SCREENING_RATIO = 4
+# MLlib cannot bin a one-hot feature with fewer rows.
+MIN_FIT_ROWS = 2
 
 
 class Setting(Protocol):
@@ -29,7 +31,7 @@ class Setting(Protocol):
 
 @dataclass(frozen=True)
 class Trial:
-    """A setting and its score on each fold. A fold without rows, or on which the metric is undefined, has None."""
+    """A setting and its score on each fold. A fold with too few rows, or an undefined metric, has None."""
 
     setting: Any
     fold_scores: Sequence[float | None]
@@ -65,7 +67,7 @@ class Validation:
     def score_fold(self, setting: Setting, fold: int) -> float | None:
         fitted, tested = self.splits[fold]
         fit_rows = self.rows.where(F.col("block").isin(*fitted))
-        if fit_rows.isEmpty():
+        if len(fit_rows.select("block").take(MIN_FIT_ROWS)) < MIN_FIT_ROWS:
             return None
         model = setting.fit(fit_rows, self.label)
         return self.scorer(model.transform(self.rows.where(F.col("block") == tested)), self.label)

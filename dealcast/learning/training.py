@@ -21,6 +21,10 @@ OVERHEAD_CELLS_PER_ROW = 64
 SMALL_TABLE_PARTITIONS = 8
 
 
+class NoTrainingRows(ValueError):
+    """The data leaves a model nothing to learn from."""
+
+
 def _as_slot(column: str, width: int, alias: str) -> Column:
     """Null becomes an extra level, which the encoder drops. With the width declared, MLlib need not scan for it."""
     levels = {"type": "nominal", "num_vals": width + 1}
@@ -69,7 +73,7 @@ def training_rows(df: DataFrame, key: str | Sequence[str], min_rows_per_task: in
     """
     keys, n = as_names(key), df.count()
     if n == 0:
-        raise ValueError("there are no rows to fit on")
+        raise NoTrainingRows("there are no rows to fit on")
     cells = n * (df.schema[FEATURES].metadata["ml_attr"]["num_attrs"] + OVERHEAD_CELLS_PER_ROW)
     spread = min(math.ceil(n / min_rows_per_task), SMALL_TABLE_PARTITIONS)
     partitions = max(math.ceil(cells / MAX_CELLS_PER_PARTITION), spread)

@@ -171,8 +171,8 @@ def ranked_importances(model: RandomForestRegressionModel, names: Sequence[str])
 
 
 def staged_mse(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """The mean squared error on ``rows`` of the model cut off after each tree, from one pass."""
-    return list(model.evaluateEachIteration(rows, "squared"))
+    """The mean squared error on ``rows`` of the model cut off after each tree, from one pass; none without rows."""
+    return [] if rows.isEmpty() else list(model.evaluateEachIteration(rows, "squared"))
 
 
 def best_iteration(losses: Sequence[float], patience: int) -> tuple[int, bool]:
@@ -192,8 +192,10 @@ def fit_early_stopped(
     """Boost until ``patience`` iterations bring no lower holdout error, and return the model at the best one.
 
     MLlib can neither wait out a plateau nor continue a fit. But a longer run repeats the trees of a shorter one,
-    so the length is doubled until the holdout curve shows the stop.
+    so the length is doubled until the holdout curve shows the stop. Without a holdout no second tree can show a gain.
     """
+    if holdout.isEmpty():
+        return replace(setting, iterations=1).fit(rows, label)
     length = min(2 * patience, setting.iterations)
     while True:
         model = replace(setting, iterations=length).fit(rows, label)

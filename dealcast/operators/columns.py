@@ -1,6 +1,8 @@
 """Reshaping the columns of a table."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,15 @@ def drop_matching(df: DataFrame, fragment: str) -> DataFrame:
     return df.drop(*(name for name in df.columns if fragment in name))
 
 
+def all_present(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null.
+
+    Unlike ``dropna``, these conditions reach the scan. They are also safe on wide tables, where the optimiser would
+    derive exponentially many variants of a single predicate that names every column.
+    """
+    return reduce(operator.and_, map(F.isnotnull, columns), F.lit(True))
+
+
 def stack_rows(df: DataFrame, rows: Sequence[Mapping[str, Column]], keep: Sequence[str] = ()) -> DataFrame:
     """Turn each input row into several, one per mapping. All mappings have the same names and types.
 

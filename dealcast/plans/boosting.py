@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +114,7 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str, *, boosting: Boostin
     rows = predictions.rows_to_fit(assembled, min_rows_per_task=BOOSTING_ROWS_PER_TASK)
     holdout = with_role(assembled, HOLDOUT)
     model, sizes = boosting.fit(rows, LABEL), (rows.count(), holdout.count())
-    losses = zip(staged_mse(model, rows), staged_mse(model, holdout), strict=True)
+    losses = zip_longest(staged_mse(model, rows), staged_mse(model, holdout))
     curve = [(iteration, *sizes, *pair) for iteration, pair in enumerate(losses, start=1)]
     return small_table(
         spark, curve, "iteration int, n_fit bigint, n_holdout bigint, fit_mse double, holdout_mse double"

@@ -22,10 +22,10 @@ _SPARK_TYPES = {
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB that holds the input tables."""
+    """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect()
     for name in schemas.TABLES:
-        connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
 
 

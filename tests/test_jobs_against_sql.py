@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from dealcast.catalog import jobs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 pytestmark = pytest.mark.filterwarnings("ignore:taking higher scores")
 
@@ -28,7 +29,9 @@ def test_supplied_tables(spark, small_data, job, sql):
 
 @every_job
 def test_messy_tables_with_large_table_plans(spark, messy_data, as_if_large, job, sql):
-    assert_matches_sql(job(spark, messy_data), messy_data, sql)
+    result = job(spark, messy_data)
+    assert_matches_sql(result, messy_data, sql)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
 @every_job

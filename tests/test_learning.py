@@ -133,6 +133,16 @@ def test_early_stopping_by_doubling_equals_reading_one_long_curve(rows):
     assert staged_mse(fit_early_stopped(setting, fit, holdout, "y", patience=2), holdout) == pytest.approx(curve[:best])
 
 
+def test_early_stopping_without_a_holdout_keeps_the_first_tree(rows):
+    assert fit_early_stopped(Boosting(depth=1), rows, rows.limit(0), "y", patience=2).getNumTrees == 1
+
+
+def test_a_fold_with_a_single_row_to_fit_on_has_no_score(rows):
+    validation = Validation(rows.where("id >= 199"), "y", time_folds(600, 2).splits, REGRESSION_SCORERS["r2"])
+    (trial,) = validation.cross_validate([Constant(2.0)])
+    assert trial.fold_scores == [None, trial.score]
+
+
 def test_out_of_fold_predictions_never_saw_their_row(rows):
     models = fit_fold_models(Forest(trees=1, depth=0, bootstrap=False), rows, "block", consecutive_folds(600, 3).splits)
     with_new_row = rows.withColumn("block", F.when(F.col("id") > 0, F.col("block")).cast("int"))

@@ -10,6 +10,7 @@ import pytest
 from dealcast.features.history import SELLER_FEATURES
 from dealcast.features.history_scores import SCORES, HistoryImputer
 from dealcast.features.model import DealModel
+from dealcast.learning.training import NoTrainingRows
 from dealcast.learning.trees import Boosting, Forest, SparseForest
 from dealcast.plans import boosting, features, forests, history_sql, listings_sql, scores, searches, submission
 from dealcast.sources.csv_files import read_csv
@@ -100,6 +101,13 @@ def test_imputed_scores(spark, tmp_path):
     assert len(HistoryImputer.load(spark, workspace.model("history_imputer").location()).forests.stages) == 4
 
 
+def test_a_market_without_periods_gets_average_scores_but_no_history_model(spark, tmp_path):
+    data = market.write_tables(tmp_path, {"ads_train": market.messy_tables()["ads_train"]})
+    assert_rows(features.impute_history_scores(spark, data).select(*SCORES).distinct(), [(0.0, 0.0, 0.0, 0.0)])
+    with pytest.raises(NoTrainingRows):
+        forests.history_feature_importance(spark, data)
+
+
 def test_importances_cover_every_history_feature(spark, messy_data):
     ranking = frame(forests.history_feature_importance(spark, messy_data, forest=FOREST)).sort_values("rank")
     assert sorted(ranking.feature) == sorted(SELLER_FEATURES)
