@@ -13,6 +13,8 @@ from dealcast.session import create_session
 from dealcast.sources import schemas
 from dealcast.sources.workspace import Workspace
 
+MAX_COLUMNS_ACROSS = 12
+
 
 def _option(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
@@ -55,7 +57,8 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
     result = job(spark, arguments.data, **options)
     if not stores_itself:
         result = Workspace(spark, arguments.output).table(arguments.job).replace(result)
-    result.show(vertical=len(result.columns) > 12, n=3 if len(result.columns) > 12 else 20)
+    wide = len(result.columns) > MAX_COLUMNS_ACROSS
+    result.show(3 if wide else 20, vertical=wide)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,8 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("dealcast").setLevel(logging.INFO)
     if arguments.command == "list":
-        for name, job in sorted(jobs().items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs().items())))
     elif arguments.command == "run":
         _run(parser, arguments)
     else:

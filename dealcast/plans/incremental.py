@@ -55,7 +55,8 @@ def refresh_user_history(spark: SparkSession, data_dir: str, output_dir: str | N
     """Build ``user_history`` from the training periods, then update it with the test periods as a later delivery.
 
     The table ends up as a full rebuild would leave it. Returns each seller's listing totals, and whether the later
-    delivery 'inserted' or 'updated' them or left them 'untouched'.
+    delivery 'inserted' or 'updated' them or left them 'untouched'. A delivery is known by its table's name, so
+    further ones go through :func:`apply_periods` under tags of their own.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     owners = measured(item_owners(tables.read_all(AD_TABLES)))

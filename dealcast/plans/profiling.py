@@ -1,12 +1,12 @@
 """Jobs that describe the raw tables: sizes, gaps, labels and how the tables connect."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.features.listings import LABEL_COLUMNS
 from dealcast.functions.numeric import finite
 from dealcast.operators import missing, overlap
-from dealcast.operators.columns import stack_rows
+from dealcast.operators.columns import named, stack_rows
 from dealcast.operators.dedup import union_all, union_named
 from dealcast.operators.encoding import value_counts
 from dealcast.sources.tables import AD_TABLES, LABEL, RAW_TABLES, Tables
@@ -53,11 +53,14 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, minimum and maximum of the finite values in each numeric column of the labelled ads."""
+
+    def summary(column: str) -> Column:
+        value = finite(F.col(column).cast("double"))
+        figures = {"n_values": F.count(value), "mean": F.avg(value), "min": F.min(value), "max": F.max(value)}
+        return F.struct(F.lit(column).alias("column_name"), *named(figures))
+
     ads = Tables(spark, data_dir).read("ads_train")
-    cells = stack_rows(ads, [{"column_name": F.lit(c), "x": finite(F.col(c).cast("double"))} for c in NUMERIC_COLUMNS])
-    return cells.groupBy("column_name").agg(
-        F.count("x").alias("n_values"), F.avg("x").alias("mean"), F.min("x").alias("min"), F.max("x").alias("max")
-    )
+    return ads.agg(F.array(*map(summary, NUMERIC_COLUMNS)).alias("columns")).select(F.inline("columns"))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
