@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,3 +21,19 @@ SETTINGS = {
 def create_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
     return SparkSession.builder.appName("dealcast").config(map=SETTINGS | (overrides or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings while the block runs, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -10,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dealcast.sources.filesystem import temporary_child, unique_name
+from dealcast.session import temporary_settings
+from dealcast.sources.filesystem import temporary_child, temporary_folder, unique_name
+
+Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset.
+    """The folder that ``spark.checkpoint.dir`` names; where that is unset, one in the warehouse, which is shared too.
 
     Also makes it Spark's checkpoint folder, should there be none yet.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="dealcast-")
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/dealcast-checkpoints"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -39,15 +40,30 @@ def scratch_path(spark: SparkSession, prefix: str) -> str:
     return f"{_scratch_folder(spark, shared_folder(spark))}/{unique_name(prefix)}"
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, and return a scan of the result.
 
     Like a checkpoint, this cuts the lineage. Being Parquet, the result also has a measured size for join planning,
     and later steps read only the columns and row groups they need.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_path(df.sparkSession, "table"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` for jobs of many steps, which gives disk space back as early as it can.
+
+    Each step's shuffle files go once its table is written, and the tables go when the block ends. Whatever must
+    outlive the block is stored with :func:`materialize`.
+    """
+    parent = _scratch_folder(spark, shared_folder(spark))
+    with temporary_settings(spark, {_SHUFFLE_CLEANUP: "true"}), temporary_folder(spark, parent, "steps") as folder:
+        yield lambda df: _store(df, f"{folder}/{unique_name('table')}")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dealcast.sources.filesystem import create_json
-from dealcast.sources.scratch import materialize, shared_folder
+from dealcast.sources.scratch import materialize, shared_folder, working_tables
 from dealcast.sources.tables import Tables
 from dealcast.sources.versions import MAX_PENDING_UPSERTS, KeyedTable, StoredTable
 from tests import market
@@ -59,10 +59,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(str(folder) in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_the_warehouse_stands_in_for_an_unset_shared_folder():
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"}, sparkContext=context)
+    assert [shared_folder(session)] == chosen == ["hdfs:///warehouse/dealcast-checkpoints"]
+
+
+def test_working_tables_go_when_their_block_ends(spark):
+    with working_tables(spark) as store:
+        step = store(spark.range(3))
+        result = materialize(step)
+    assert not any(Path(path.removeprefix("file:")).exists() for path in step.inputFiles())
+    assert result.count() == 3
 
 
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
