@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,6 +13,7 @@ from dealcast.sources.scratch import materialize
 # A key with at least this share of the rows is salted; milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.005
 
+_MAX_HOT_KEYS = round(1 / HOT_KEY_SHARE)
 _LOOKUP_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 
@@ -39,11 +41,14 @@ def measured(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) or _is_scan(df) else materialize(df)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", frequency: str | None = None
+) -> DataFrame:
     """Join many rows per key (``facts``) to one or a few (``lookup``).
 
     A lookup that proves small is broadcast, and the facts are not shuffled. Any other is joined by shuffle, with
-    the facts' hot keys spread over many tasks.
+    the facts' hot keys spread over many tasks. Finding them takes a pass over the facts, unless ``frequency`` names
+    a column of the lookup that tells how common each key is.
     """
     if how not in _LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}")
@@ -51,24 +56,36 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     lookup = measured(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, keys, how)
+    # Both sides must hash a key alike, which takes equal types.
+    lookup = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
+    key_hash = F.xxhash64(*keys)
+    hot = _known_hot_keys(lookup, key_hash, frequency) if frequency else _counted_hot_keys(facts, key_hash)
+    return _salted_join(facts, lookup, keys, how, hot) if hot else facts.join(lookup, keys, how)
 
 
-def _is_hot(facts: DataFrame, keys: list[str]) -> Column:
-    """A test for the hot keys of ``facts``. One pass finds them all, among at most 1 / HOT_KEY_SHARE suspects."""
-    key_hash = F.xxhash64(*keys)
-    suspects = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return key_hash.isin(suspects)
+def _counted_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, float]:
+    """The share of the rows of each hot key, from a frequent-items sketch."""
+    commonest = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})")
+    suspects, total = facts.select(key_hash.alias("key")).agg(commonest, F.count("*")).first()
+    return {key: count / total for key, count in suspects if count >= HOT_KEY_SHARE * total}
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = _is_hot(facts, keys)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _known_hot_keys(lookup: DataFrame, key_hash: Column, frequency: str) -> dict[int, float]:
+    total = lookup.agg(F.sum(frequency)).first()[0]
+    if not total:
+        return {}
+    hot = lookup.where(F.col(frequency) >= HOT_KEY_SHARE * total)
+    return {key: count / total for key, count in hot.select(key_hash, frequency).collect()}
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: dict[int, float]) -> DataFrame:
+    """Each hot key is cut into parts of half a task's fair share, and its lookup rows are copied to all of them."""
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = ", ".join(f"{key}L, {math.ceil(2 * share * tasks)}" for key, share in hot.items())
+    parts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
     # The input partition tells even identical rows apart, and is the same when a lost task runs again.
-    salted = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    # Both sides must hash a key alike, which takes equal types.
-    alike = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
-    copied = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % parts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
