@@ -1,58 +1,27 @@
 """From buckets of likely near duplicates to verified classes. ``banding`` and ``chosen_path`` choose the buckets.
 
-1. Documents with equal shingle sets are represented by the first of them.
-2. Signatures are compared by brute force in small buckets, and large buckets are split again. The comparison is
-   lenient, and tasks pass on only enough links to connect what they found, never all pairs.
-3. Within each connected cluster, the exact Jaccard similarity of the texts decides.
-
-Large buckets and clusters are cut into blocks, and a task holds two blocks at a time: a tile. Exact copies cost
-nothing beyond step 1, and a group of near copies is linear in step 2. Step 3 counts each document's links, which
-takes time, but no memory or rows, in the square of a cluster's size.
+1. Documents with equal shingle sets are represented by the first of them, so exact copies cost nothing further.
+2. Within the buckets, a lenient comparison of signatures connects the candidates into clusters.
+3. Within each cluster, the exact Jaccard similarity of the texts decides.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import pairwise
-from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.llm.arrays import owners, run_offsets, smallest_linked
-from dealcast.llm.batches import from_matrix, to_lists, to_matrix, utf8, whole_groups
-from dealcast.llm.components import LINKS, connected_components, stars
-from dealcast.llm.minhash import SIGNATURE_TYPE, MinHash
-from dealcast.llm.shingles import ShingleSets, shingle_sets
+from dealcast.llm.batches import utf8
+from dealcast.llm.candidates import Bucketing, candidate_links
+from dealcast.llm.components import connected_components
+from dealcast.llm.minhash import MinHash
 from dealcast.llm.tables import columns, one_row_per_id
+from dealcast.llm.verification import verified_links
 from dealcast.operators.joins import lookup_join
-from dealcast.sources.scratch import Store, materialize, working_tables
+from dealcast.sources.scratch import materialize, working_tables
 
-# A block of a cluster holds about this many documents or this many shingles, whichever comes first.
-BLOCK_DOCUMENTS = 768
-BLOCK_SHINGLES = 400_000
 # Signatures rule a pair out only if their likeness is this many standard deviations below the threshold.
 LENIENCY = 4.0
 
-_TILE = ("group", "low", "high")
-_MATRIX_CELLS = 1 << 22
-
-
-class Bucketing(Protocol):
-    """A way to deal signatures into buckets, such that similar ones are likely to share one."""
-
-    # How many times a document is dealt at most, and the size up to which a bucket is compared by brute force.
-    max_depth: int
-    leaf_size: int
-
-    def roots(self, signatures: np.ndarray) -> np.ndarray:
-        """The first buckets: one row of 64-bit keys per signature."""
-
-    def children(self, buckets: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The next buckets of members of large ones: all their keys, and each member's offset in them."""
-
 
 def link_classes(docs: DataFrame, minhash: MinHash, bucketing: Bucketing, threshold: float) -> DataFrame:
     """Per document of ``docs`` (``doc_id, text``): ``doc_id, class_id, n_links, n_copies``.
@@ -78,8 +47,11 @@ def link_classes(docs: DataFrame, minhash: MinHash, bucketing: Bucketing, thresh
         everyone = everyone.select("doc_id", "signature", "shingles", first, F.nvl("copies", F.lit(1)).alias("copies"))
         distinct = store(everyone.where(F.col("doc_id") == F.col("first")).drop("first"))
 
-        clusters = connected_components(_candidate_links(distinct, bucketing, agreements, store), store)
-        checked = store(_verify(clusters, distinct, texts, minhash.shingle_words, threshold, store))
+        candidates = candidate_links(distinct.select("doc_id", "signature"), bucketing, agreements, store)
+        clusters = connected_components(candidates, store)
+        members = clusters.union(clusters.select("root", "root").distinct()).toDF("doc_id", "group")
+        members = store(members.join(distinct.drop("signature"), "doc_id").join(texts, "doc_id"))
+        checked = store(verified_links(members, minhash.shingle_words, threshold, store))
         roots = connected_components(checked.where(F.col("doc_id") != F.col("root")).select("doc_id", "root"), store)
         linked = checked.groupBy("doc_id").agg(F.sum("links").alias("links")).join(roots, "doc_id", "left")
         linked = store(linked.withColumnRenamed("doc_id", "first"))
@@ -97,143 +69,3 @@ def first_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row of ``docs`` per class, that of its smallest ``doc_id``, with all columns."""
     later = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
     return one_row_per_id(docs, "doc_id", "text").join(later, "doc_id", "left_anti").select(*columns(docs.columns))
-
-
-def _in_tiles(members: DataFrame, block: Column, partners: Column, *payload: str) -> DataFrame:
-    """Send each member of a ``group`` to the tiles of its block with the first ``partners`` blocks, sorted by tile."""
-    paired = members.select("group", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)), *payload)
-    low, high = F.least("block", "col").alias("low"), F.greatest("block", "col").alias("high")
-    return paired.select("group", low, high, "block", *payload).repartition(*_TILE).sortWithinPartitions(*_TILE)
-
-
-def _candidate_links(distinct: DataFrame, bucketing: Bucketing, agreements: int, store: Store) -> DataFrame:
-    """Links that connect all members of a bucket whose signatures have ``agreements`` positions in common.
-
-    Each large bucket draws a pivot. Members that resemble it are linked to it at once, and are settled: they need no
-    more comparing with each other. Only the unsettled members count towards a bucket's size, so a large group of
-    near copies, which no split would part, is done after one step.
-    """
-    signatures = distinct.select("doc_id", "signature")
-    sketches = signatures.mapInArrow(partial(_deal, bucketing), "doc_id long, sketch binary, buckets array<long>")
-    sketches = store(sketches)
-    dealt = sketches.withColumn("settled", F.lit(False))
-    leaves, links = [], []
-    for depth in range(1, bucketing.max_depth + 1):
-        members = dealt.select(F.explode("buckets").alias("group"), "doc_id", "settled")
-        buckets = members.groupBy("group").agg(
-            F.count("*").alias("size"),
-            F.count_if(~F.col("settled")).alias("unsettled"),
-            F.min_by("doc_id", F.xxhash64("doc_id", "group")).alias("pivot"),
-        )
-        buckets = store(buckets.where((F.col("size") > 1) & (F.col("unsettled") > 0)))
-        members = store(lookup_join(members, buckets, "group", "inner", frequency="size"))
-        large = F.col("unsettled") > bucketing.leaf_size
-        if depth == bucketing.max_depth or buckets.where(large).isEmpty():
-            leaves.append(members)
-            break
-        leaves.append(members.where(~large))
-        pivots = buckets.where(large).join(signatures.toDF("pivot", "pivot_signature"), "pivot")
-        crowded = lookup_join(members.where(large).select("doc_id", "group"), store(pivots), "group", "inner", "size")
-        crowded = crowded.join(signatures, "doc_id")
-        split = partial(_split, bucketing, agreements)
-        dealt = store(crowded.mapInArrow(split, "doc_id long, pivot long, settled boolean, buckets array<long>"))
-        settled = dealt.where(F.col("settled") & (F.col("doc_id") != F.col("pivot")))
-        links.append(settled.select(F.greatest("doc_id", "pivot"), F.least("doc_id", "pivot")))
-    compared = _leaf_links(reduce(DataFrame.union, leaves), sketches, bucketing.leaf_size, agreements)
-    return reduce(DataFrame.union, links, compared)
-
-
-def _deal(bucketing: Bucketing, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's first buckets, and its sketch: the low byte of every minimum, which is enough to compare."""
-    for batch in batches:
-        signatures = to_matrix(batch["signature"], SIGNATURE_TYPE)
-        roots = bucketing.roots(signatures)
-        buckets = to_lists(roots.ravel().view(np.int64), np.arange(len(roots) + 1) * roots.shape[1])
-        sketches = from_matrix(signatures.astype(np.uint8))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "sketch": sketches, "buckets": buckets})
-
-
-def _split(bucketing: Bucketing, agreements: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        signatures = to_matrix(batch["signature"], SIGNATURE_TYPE)
-        settled = (signatures == to_matrix(batch["pivot_signature"], SIGNATURE_TYPE)).sum(axis=1) >= agreements
-        keys, offsets = bucketing.children(batch["group"].to_numpy().view(np.uint64), signatures)
-        ids = {"doc_id": batch["doc_id"], "pivot": batch["pivot"]}
-        yield pa.record_batch(ids | {"settled": settled, "buckets": to_lists(keys.view(np.int64), offsets)})
-
-
-def _leaf_links(leaves: DataFrame, sketches: DataFrame, block_size: int, agreements: int) -> DataFrame:
-    """Brute force. The blocks of unsettled members come first, and two blocks of settled ones never meet."""
-    unsettled_blocks = F.ceil(F.col("unsettled") / block_size)
-    settled_blocks = F.ceil((F.col("size") - F.col("unsettled")) / block_size)
-    lot = F.xxhash64("doc_id")
-    block = F.when(F.col("settled"), unsettled_blocks + F.pmod(lot, settled_blocks))
-    block = block.otherwise(F.pmod(lot, unsettled_blocks))
-    partners = unsettled_blocks + F.when(F.col("settled"), 0).otherwise(settled_blocks)
-    tiles = _in_tiles(leaves.join(sketches, "doc_id"), block, partners, "doc_id", "sketch")
-    return tiles.mapInArrow(partial(_compare_sketches, agreements), LINKS)
-
-
-def _compare_sketches(agreements: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare every row with the next of its tile, then the next but one, and so on, in all tiles at once."""
-    for tiles in whole_groups(batches, *_TILE):
-        sketches = to_matrix(tiles["sketch"], "u1")
-        ids, nodes = np.unique(tiles["doc_id"].to_numpy(), return_inverse=True)
-        offsets = run_offsets(*(tiles[key].to_numpy() for key in _TILE))
-        stops = np.repeat(offsets[1:], np.diff(offsets))
-        roots, rows = np.arange(len(ids)), np.arange(len(tiles))
-        for distance in range(1, np.diff(offsets).max()):
-            rows = rows[rows + distance < stops[rows]]
-            apart = rows[roots[nodes[rows]] != roots[nodes[rows + distance]]]
-            alike = apart[(sketches[apart] == sketches[apart + distance]).sum(axis=1, dtype=np.uint16) >= agreements]
-            if len(alike):
-                roots = smallest_linked(len(ids), roots[nodes[alike]], roots[nodes[alike + distance]])[roots]
-        yield stars(ids, ids[roots])
-
-
-def _verify(
-    clusters: DataFrame, distinct: DataFrame, texts: DataFrame, width: int, threshold: float, store: Store
-) -> DataFrame:
-    """Per tile and document with links there: ``doc_id``, their number, and the smallest id that they lead to."""
-    members = clusters.union(clusters.select("root", "root").distinct()).toDF("doc_id", "group")
-    members = store(members.join(distinct.drop("signature"), "doc_id"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("shingles") / BLOCK_SHINGLES))
-    sizes = store(members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks")))
-    members = lookup_join(members, sizes, "group", frequency="size").join(texts, "doc_id")
-    tiles = _in_tiles(members, F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("blocks"), "doc_id", "copies", "text")
-    return tiles.mapInArrow(partial(_compare_texts, width, threshold), "doc_id long, root long, links long")
-
-
-def _compare_texts(width: int, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tiles in whole_groups(batches, *_TILE):
-        tiles = tiles.sort_by([(key, "ascending") for key in (*_TILE, "doc_id")])
-        group, low, high = (tiles[key].to_numpy() for key in _TILE)
-        block, ids, copies = (tiles[name].to_numpy() for name in ("block", "doc_id", "copies"))
-        roots, links = ids.copy(), np.zeros(len(ids), np.int64)
-        for start, stop in pairwise(run_offsets(group, low, high).tolist()):
-            tile = slice(start, stop)
-            left, right = np.flatnonzero(block[tile] == low[start]), np.flatnonzero(block[tile] == high[start])
-            linked = _jaccard(shingle_sets(tiles["text"][tile], width), left, right) >= threshold
-            linked &= left[:, None] != right
-            links[start + left], links[start + right] = linked @ copies[tile][right], copies[tile][left] @ linked
-            one, other = np.nonzero(linked)
-            roots[tile] = ids[tile][smallest_linked(stop - start, left[one], right[other])]
-        yield pa.record_batch({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
-
-
-def _jaccard(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of each ``left`` set with each ``right`` set, from products of 0/1 matrices."""
-    sizes, order = np.diff(sets.offsets), np.argsort(sets.hashes)
-    holders = np.diff(run_offsets(sets.hashes[order]))
-    rows = owners(sets.offsets)[order][np.repeat(holders > 1, holders)]
-    holders = holders[holders > 1]
-    shingles = np.repeat(np.arange(len(holders)), holders)
-
-    common = np.zeros((len(left), len(right)))
-    step = max(1, _MATRIX_CELLS // len(sizes))
-    for first in range(0, len(holders), step):
-        cells = slice(*np.searchsorted(shingles, [first, first + step]))
-        holds = np.zeros((len(sizes), min(step, len(holders) - first)), np.float32)
-        holds[rows[cells], shingles[cells] - first] = 1
-        common += holds[left] @ holds[right].T
-    return common / (sizes[left, None] + sizes[right] - common)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dealcast.llm import jobs, near_duplicates
+from dealcast.llm import jobs, near_duplicates, verification
 from dealcast.llm.banding import banded_join
 from dealcast.llm.chosen_path import ChosenPaths, expected_recall, jaccard_join, runs_for_recall
 from dealcast.llm.components import LINKS, connected_components
@@ -59,10 +59,18 @@ def hard_texts():
 
 @pytest.mark.parametrize("join", [banded_join, partial(jaccard_join, leaf_size=6, max_depth=3)], ids=["bands", "paths"])
 def test_classes_and_links_equal_brute_force(spark, as_if_large, monkeypatch, hard_texts, join):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 30)
+    monkeypatch.setattr(verification, "BLOCK_DOCUMENTS", 30)
     assert by_id(join(documents(spark, hard_texts))) == brute_force(hard_texts)
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(verification, "BLOCK_DOCUMENTS", 50)
+    rows = [(doc, 0, edited(prose(0, 200), doc, 1).encode(), 196, 2) for doc in range(600)]
+    members = small_table(spark, rows, "doc_id long, group long, text binary, shingles long, copies long")
+    links = verification.verified_links(members, 5, 0.8, materialize)
+    assert by_id(links) == {doc: (doc, 0, 1198) for doc in range(600)}
+
+
 def test_the_supplied_documents(spark, small_data):
     table = pq.read_table(f"{small_data}/documents.parquet").to_pydict()
     texts = dict(zip(table["doc_id"], table["text"], strict=True))
