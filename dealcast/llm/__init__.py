@@ -1,7 +1,7 @@
 """Preparing text corpora for language models: extraction, archiving, filtering, de-duplication, mixing and tokens.
 
 Nothing else in dealcast imports this subpackage. Its functions that run in tasks travel inside the job, so executors
-need NumPy, PyArrow, regex and pyahocorasick, but no copy of dealcast.
+need NumPy, PyArrow and pyahocorasick, but no copy of dealcast.
 """
 
 import sys

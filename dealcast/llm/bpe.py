@@ -6,25 +6,47 @@ the labels of the arcs that the ids name. Nothing is shuffled.
 """
 
 import json
+import re
+import sys
 from array import array
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.llm.arrays import merge_spans
 from dealcast.llm.batches import Texts, from_lists, map_bytes, to_lists, utf8
 from dealcast.llm.bpe_automaton import TokenAutomaton
 
-# The split pattern of byte-level BPE.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern of byte-level BPE, over the classes of letters, numbers and white space.
+WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A task forgets the words it has encoded when they take about this many bytes.
 WORD_CACHE_BYTES = 1 << 26
 
 _ENTRY_BYTES = 160
+_BEYOND_BASIC_PLANE = re.compile(r"[^\x00-\uffff]")
+
+
+def _word_pattern(last_code: int) -> re.Pattern:
+    """The split pattern for texts of code points up to ``last_code``.
+
+    Python's own Unicode tables lag behind those of the ``tokenizers`` library, whereas Arrow's keep step.
+    """
+    codes = np.r_[0:0xD800, 0xE000 : last_code + 1]
+    characters = pa.array(map(chr, codes.tolist()), pa.string(), size=len(codes))
+
+    def members(chosen: pa.Array) -> str:
+        starts = codes[chosen.to_numpy(zero_copy_only=False)]
+        return "".join(f"{chr(start)}-{chr(stop - 1)}" for start, stop in zip(*merge_spans(starts, starts + 1)))
+
+    letters, numbers = members(pc.utf8_is_alpha(characters)), members(pc.utf8_is_numeric(characters))
+    return re.compile(WORD_PATTERN.format(L=letters, N=numbers, S=WHITE_SPACE))
 
 
 def _byte_of_symbol() -> dict[int, int]:
@@ -58,9 +80,10 @@ class Tokenizer:
     ):
         self.words = _WordCache(TokenAutomaton(vocabulary, merges))
         self.special = {text: token.to_bytes(4, "little") for text, token in special.items()}
-        self.word_pattern = regex.compile(WORD_PATTERN)
-        choices = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
-        self.special_pattern = regex.compile(f"({choices or '(?!)'})")
+        # Classes within the basic plane compile to bitmaps, which makes that pattern several times faster.
+        self.basic_pattern, self.full_pattern = _word_pattern(0xFFFF), _word_pattern(sys.maxunicode)
+        choices = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+        self.special_pattern = re.compile(f"({choices or '(?!)'})")
         labels = {token: label for label, token in vocabulary.items()}
         labels |= {token: text.encode() for text, token in special.items()}
         # The last label is empty, and stands for every unknown id.
@@ -87,8 +110,9 @@ class Tokenizer:
 
     def encode_text(self, text: str) -> bytes:
         """The ids of one text. The string of a special token becomes that token."""
+        word_pattern = self.full_pattern if _BEYOND_BASIC_PLANE.search(text) else self.basic_pattern
         return b"".join(
-            self.special.get(part) or b"".join(map(self.words.__getitem__, self.word_pattern.findall(part)))
+            self.special.get(part) or b"".join(map(self.words.__getitem__, word_pattern.findall(part)))
             for part in self.special_pattern.split(text)
         )
 

@@ -65,11 +65,18 @@ def test_the_automaton_accepts_exactly_what_merging_gives(seed):
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n'st1.")))
+@given(text=st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n'st1.")))
 def test_any_text_is_encoded_like_the_library_does(tokenizer, library, text):
     assert tokenizer.encode_text(text) == packed(library, text)
 
 
+def test_every_character_is_classed_like_the_library_does(tokenizer, library):
+    for start in [*range(0, 0xD800, 0x800), *range(0xE000, 0x34000, 0x800)]:
+        text = "".join(f"a{chr(code)}1{chr(code)}.{chr(code)}\n" for code in range(start, start + 0x800))
+        sizes = [stop - first for _, (first, stop) in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert [len(word) for word in tokenizer.full_pattern.findall(text)] == sizes
+
+
 def test_round_trip_of_odd_rows(spark, tokenizer, library):
     rows = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (None, "no id")]
     expected = [(doc, len(packed(library, text)) // 4, packed(library, text), text or "") for doc, text in rows]
