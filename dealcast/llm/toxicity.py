@@ -139,14 +139,20 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The words and stems that lean most clearly towards toxic texts, by their log-likelihood ratio."""
+    """The words and stems that lean most clearly towards toxic texts, by their log-likelihood ratio.
+
+    A stem must end where words of toxic texts part ways. So "worthless" alone does not make "worth" suspect.
+    """
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     words = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
     words = words.where(F.length(word) <= _MAX_WORD_CHARS).groupBy(word).agg(*sums)
     stems = [F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit("*"))) for size in _STEM_LENGTHS]
-    terms = words.select(F.explode(F.array_compact(F.array(word, *stems))).alias("term"), toxic, clean)
-    terms = terms.groupBy("term").agg(*sums).where((toxic >= 2) & (toxic / n_toxic >= _MIN_LIFT * clean / n_clean))
+    terms = words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
+    continued = F.when(toxic > 0, F.left(word, F.length("term")))
+    terms = terms.groupBy("term").agg(*sums, (F.min(continued) < F.max(continued)).alias("branches"))
+    terms = terms.where(F.col("branches") | ~F.col("term").endswith("*"))
+    terms = terms.where((toxic >= 2) & (toxic / n_toxic >= _MIN_LIFT * clean / n_clean))
 
     def surprise(count: Column, total: int) -> Column:
         return count * (F.log(F.greatest(count, F.lit(1)) / (toxic + clean)) - math.log(total / (n_toxic + n_clean)))
