@@ -1,4 +1,7 @@
-"""Linking the documents whose signatures are alike, within buckets that are split until they are small."""
+"""Linking the documents whose signatures are alike, within buckets that are split until they are small.
+
+Spark splits a bucket as long as it is too large for one task. From then on the task goes on splitting it in memory.
+"""
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
@@ -9,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.llm.arrays import run_offsets, smallest_linked
+from dealcast.llm.arrays import GOLDEN, mix64, run_offsets, smallest_linked
 from dealcast.llm.batches import from_matrix, to_lists, to_matrix, whole_groups
 from dealcast.llm.components import LINKS, stars
 from dealcast.llm.minhash import SIGNATURE_TYPE
@@ -17,6 +20,9 @@ from dealcast.llm.tiles import TILE, in_tiles
 from dealcast.operators.joins import lookup_join
 from dealcast.sources.scratch import Store
 
+# A task takes about this many unsettled members of a bucket, with as many settled ones.
+BLOCK_MEMBERS = 4096
+
 
 class Bucketing(Protocol):
     """A way to deal signatures into buckets, such that similar ones are likely to share one."""
@@ -51,8 +57,8 @@ def candidate_links(signatures: DataFrame, bucketing: Bucketing, agreements: int
             F.min_by("doc_id", F.xxhash64("doc_id", "group")).alias("pivot"),
         )
         buckets = store(buckets.where((F.col("size") > 1) & (F.col("unsettled") > 0)))
-        members = store(lookup_join(members, buckets, "group", "inner", frequency="size"))
-        large = F.col("unsettled") > bucketing.leaf_size
+        members = store(lookup_join(members, buckets, "group", "inner", "size")).withColumn("depth", F.lit(depth))
+        large = F.col("unsettled") > BLOCK_MEMBERS
         if depth == bucketing.max_depth or buckets.where(large).isEmpty():
             leaves.append(members)
             break
@@ -64,7 +70,7 @@ def candidate_links(signatures: DataFrame, bucketing: Bucketing, agreements: int
         dealt = store(crowded.mapInArrow(split, "doc_id long, pivot long, settled boolean, buckets array<long>"))
         settled = dealt.where(F.col("settled") & (F.col("doc_id") != F.col("pivot")))
         links.append(settled.select(F.greatest("doc_id", "pivot"), F.least("doc_id", "pivot")))
-    compared = _leaf_links(reduce(DataFrame.union, leaves), sketches, bucketing.leaf_size, agreements)
+    compared = _leaf_links(reduce(DataFrame.union, leaves), sketches, bucketing, agreements)
     return reduce(DataFrame.union, links, compared)
 
 
@@ -87,28 +93,60 @@ def _split(bucketing: Bucketing, agreements: int, batches: Iterable[pa.RecordBat
         yield pa.record_batch(ids | {"settled": settled, "buckets": to_lists(keys.view(np.int64), offsets)})
 
 
-def _leaf_links(leaves: DataFrame, sketches: DataFrame, block_size: int, agreements: int) -> DataFrame:
-    """Brute force. Tasks pass on only enough links to connect what they found, never all pairs."""
+def _leaf_links(leaves: DataFrame, sketches: DataFrame, bucketing: Bucketing, agreements: int) -> DataFrame:
+    """Finish the buckets within tasks, which pass on only enough links to connect what they found, never all pairs."""
     blocks = {
-        "unsettled_blocks": F.ceil(F.col("unsettled") / block_size),
-        "settled_blocks": F.ceil((F.col("size") - F.col("unsettled")) / block_size),
+        "unsettled_blocks": F.ceil(F.col("unsettled") / BLOCK_MEMBERS),
+        "settled_blocks": F.ceil((F.col("size") - F.col("unsettled")) / BLOCK_MEMBERS),
     }
-    tiles = in_tiles(leaves.withColumns(blocks).join(sketches, "doc_id"), "sketch")
-    return tiles.mapInArrow(partial(_compare_sketches, agreements), LINKS)
+    tiles = in_tiles(leaves.withColumns(blocks).join(sketches, "doc_id"), "depth", "sketch")
+    return tiles.mapInArrow(partial(_finish, bucketing, agreements), LINKS)
+
+
+class _Linker:
+    """The rows of some tiles, and which of their documents the comparisons so far have connected."""
+
+    def __init__(self, tiles: pa.RecordBatch, agreements: int):
+        self.sketches, self.agreements = to_matrix(tiles["sketch"], "u1"), agreements
+        self.ids, self.nodes = np.unique(tiles["doc_id"].to_numpy(), return_inverse=True)
+        self.roots = np.arange(len(self.ids))
+
+    def root(self, rows: np.ndarray) -> np.ndarray:
+        return self.roots[self.nodes[rows]]
+
+    def compare(self, left: np.ndarray, right: np.ndarray) -> None:
+        apart = np.flatnonzero(self.root(left) != self.root(right))
+        agreeing = (self.sketches[left[apart]] == self.sketches[right[apart]]).sum(axis=1, dtype=np.uint16)
+        if len(alike := apart[agreeing >= self.agreements]):
+            self.roots = smallest_linked(len(self.ids), self.root(left[alike]), self.root(right[alike]))[self.roots]
+
+    def brute_force(self, rows: np.ndarray, buckets: np.ndarray) -> None:
+        """Compare every row with the next of its bucket, then the next but one, and so on, in all buckets at once."""
+        offsets = run_offsets(buckets)
+        places, stops = np.arange(len(rows)), np.repeat(offsets[1:], np.diff(offsets))
+        for distance in range(1, np.diff(offsets).max(initial=0)):
+            places = places[places + distance < stops[places]]
+            self.compare(rows[places], rows[places + distance])
 
 
-def _compare_sketches(agreements: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare every row with the next of its tile, then the next but one, and so on, in all tiles at once."""
+def _finish(bucketing: Bucketing, agreements: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same recursion on sketches. Equal minima have equal bytes, so the chance of a pair is no lower."""
     for tiles in whole_groups(batches, *TILE):
-        sketches = to_matrix(tiles["sketch"], "u1")
-        ids, nodes = np.unique(tiles["doc_id"].to_numpy(), return_inverse=True)
-        offsets = run_offsets(*(tiles[key].to_numpy() for key in TILE))
-        stops = np.repeat(offsets[1:], np.diff(offsets))
-        roots, rows = np.arange(len(ids)), np.arange(len(tiles))
-        for distance in range(1, np.diff(offsets).max()):
-            rows = rows[rows + distance < stops[rows]]
-            apart = rows[roots[nodes[rows]] != roots[nodes[rows + distance]]]
-            alike = apart[(sketches[apart] == sketches[apart + distance]).sum(axis=1, dtype=np.uint16) >= agreements]
-            if len(alike):
-                roots = smallest_linked(len(ids), roots[nodes[alike]], roots[nodes[alike + distance]])[roots]
-        yield stars(ids, ids[roots])
+        linker, rows, depths = _Linker(tiles, agreements), np.arange(len(tiles)), tiles["depth"].to_numpy()
+        group, low, high = (tiles[key].to_numpy().view(np.uint64) for key in TILE)
+        buckets = group + mix64(low * GOLDEN + high)
+        while len(rows):
+            order = np.lexsort((linker.nodes[rows], buckets))
+            rows, buckets = rows[order], buckets[order]
+            offsets = run_offsets(buckets)
+            sizes = np.diff(offsets)
+            pivots = np.repeat(rows[offsets[:-1]], sizes)
+            linker.compare(rows, pivots)
+            unsettled = np.repeat(np.logical_or.reduceat(linker.root(rows) != linker.root(pivots), offsets[:-1]), sizes)
+            last = (np.repeat(sizes, sizes) <= bucketing.leaf_size) | (depths[rows] >= bucketing.max_depth)
+            linker.brute_force(rows[unsettled & last], buckets[unsettled & last])
+
+            rows, depths = rows[unsettled & ~last], depths + 1
+            buckets, offsets = bucketing.children(buckets[unsettled & ~last], linker.sketches[rows])
+            rows = np.repeat(rows, np.diff(offsets))
+        yield stars(linker.ids, linker.ids[linker.roots])

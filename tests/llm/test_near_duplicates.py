@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dealcast.llm import jobs, near_duplicates, verification
+from dealcast.llm import candidates, jobs, near_duplicates, verification
 from dealcast.llm.banding import banded_join
 from dealcast.llm.chosen_path import ChosenPaths, expected_recall, jaccard_join, runs_for_recall
 from dealcast.llm.components import LINKS, connected_components
@@ -60,6 +60,7 @@ def hard_texts():
 @pytest.mark.parametrize("join", [banded_join, partial(jaccard_join, leaf_size=6, max_depth=3)], ids=["bands", "paths"])
 def test_classes_and_links_equal_brute_force(spark, as_if_large, monkeypatch, hard_texts, join):
     monkeypatch.setattr(verification, "BLOCK_DOCUMENTS", 30)
+    monkeypatch.setattr(candidates, "BLOCK_MEMBERS", 20)
     assert by_id(join(documents(spark, hard_texts))) == brute_force(hard_texts)
 
 
