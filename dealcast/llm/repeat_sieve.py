@@ -38,7 +38,9 @@ def sieve(texts: DataFrame, length: int) -> DataFrame:
     A window within neither kind of span is the first of its kind. If an open window has an earlier equal, the first
     of them is open too.
     """
-    pieces = texts.select("doc_id", "text").mapInArrow(partial(_local_pieces, length), _PIECES)
+    # What a task decides locally depends on the order of its rows, and a repeated task must decide the same.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    pieces = ordered.mapInArrow(partial(_local_pieces, length), _PIECES)
     by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
     return by_anchor.mapInArrow(_decide, "doc_id long, start int, stop int, state byte")
 
