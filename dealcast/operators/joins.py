@@ -14,6 +14,7 @@ from dealcast.sources.scratch import materialize
 HOT_KEY_SHARE = 0.005
 
 _MAX_HOT_KEYS = round(1 / HOT_KEY_SHARE)
+_SKETCH_SIZE = 8 * _MAX_HOT_KEYS
 _LOOKUP_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 
 
@@ -65,7 +66,7 @@ def lookup_join(
 
 def _counted_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, float]:
     """The share of the rows of each hot key, from a frequent-items sketch."""
-    commonest = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})")
+    commonest = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_SIZE})")
     suspects, total = facts.select(key_hash.alias("key")).agg(commonest, F.count("*")).first()
     return {key: count / total for key, count in suspects if count >= HOT_KEY_SHARE * total}
 

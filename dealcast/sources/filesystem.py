@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,9 +24,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """How many data files Spark would read from ``folder``."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).count()
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the data files that Spark would read. None is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, unpacked if its name says that it is compressed."""
+    system, location = _locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stream = system.open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+    finally:
+        stream.close()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -47,7 +58,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a file that appears complete or not at all. Raises ``FileExistsError`` rather than replace one."""
+    """Create a file that appears complete or not at all. Raises ``FileExistsError`` rather than replace one.
+
+    Only file systems that refuse to rename onto a file, such as HDFS, decide a race between two writers. On object
+    stores and local disks both can succeed, so there a path must have one writer at a time.
+    """
     system, location = _locate(spark, path)
     _, draft = _locate(spark, unique_name(f"{path}.draft"))
     stream = system.create(draft, False)

@@ -27,6 +27,7 @@ AD = _schema(
 ACTIVE_AD = _schema(AD, line_no=LongType())
 TEST_AD = _schema(AD, image=StringType(), image_top_1=DoubleType())
 TRAIN_AD = _schema(TEST_AD, deal_probability=DoubleType())
+AD_TO_SCORE = _schema(TEST_AD, source=StringType())
 PERIOD = _schema(item_id=StringType(), activation_date=DateType(), date_from=DateType(), date_to=DateType())
 
 TABLES = {
@@ -42,4 +43,18 @@ TABLES = {
     "word_forms": _schema(form=StringType(), lemma=StringType(), score=DoubleType()),
     "translations": _schema(phrase=StringType(), kind=StringType(), english=StringType()),
     "stop_words": _schema(word=StringType()),
+    "word_classes": _schema(lemma=StringType(), pos=StringType()),
+    "entity_names": _schema(name=StringType(), kind=StringType()),
+}
+
+# The columns that jobs take to be never null. In the tables that are not listed, that is all of them.
+REQUIRED = {name: tuple(schema.names) for name, schema in TABLES.items()} | {
+    "ads_train": ("item_id", "user_id", "activation_date", "deal_probability"),
+    "ads_train_active": ("item_id", "line_no"),
+    "ads_test": ("item_id", "user_id", "activation_date"),
+    "ads_test_active": ("item_id", "line_no"),
+    "periods_train": ("item_id",),
+    "periods_test": ("item_id",),
+    "base_scores": ("item_id", "model"),
+    "search_trials": ("search_id", "scoring", "candidate"),
 }

@@ -15,16 +15,23 @@ from pyspark.sql.types import StructType
 from dealcast.sources.filesystem import create_json, list_names, read_json, unique_name
 
 MAX_PENDING_UPSERTS = 8
+# This many appended parts of the same generation are merged into one of the next. So a table of n appends has a number
+# of parts, and has copied each row a number of times, that grow with the logarithm of n.
+MERGED_PARTS = 8
+# A repeated write is recognised by its tag among this many latest ones. A retry only ever repeats the last.
+REMEMBERED_TAGS = 32
+COMMITS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The subfolders that make up one version, and the tags of the writes that went into it."""
+    """The subfolders that make up one version, the tags of the latest writes to it, and each part's generation."""
 
     version: int = 0
     parts: list[str] = field(default_factory=list)
     tags: list[str] = field(default_factory=list)
     schema: dict | None = None
+    generations: dict[str, int] = field(default_factory=dict)
 
 
 class VersionedFolder:
@@ -35,14 +42,18 @@ class VersionedFolder:
         self.path = path
 
     def latest(self) -> Commit:
-        names = [name for name in list_names(self.spark, f"{self.path}/_commits") if name.endswith(".json")]
-        return Commit(**read_json(self.spark, f"{self.path}/_commits/{names[-1]}")) if names else Commit()
+        """The newest commit. Commits are filed in numbered folders, so finding it does not list them all."""
+        top = f"{self.path}/_commits"
+        for folder in [*(f"{top}/{name}" for name in reversed(list_names(self.spark, top)) if name.isdigit()), top]:
+            if names := [name for name in list_names(self.spark, folder) if name.endswith(".json")]:
+                return Commit(**read_json(self.spark, f"{folder}/{names[-1]}"))
+        return Commit()
 
     def exists(self) -> bool:
         return self.latest().version > 0
 
     def has(self, tag: str) -> bool:
-        """Whether the write with this tag is part of the current version."""
+        """Whether one of the latest writes to the current version had this tag."""
         return tag in self.latest().tags
 
     def location(self) -> str:
@@ -60,13 +71,21 @@ class VersionedFolder:
         return commit
 
     def _commit(
-        self, write: Callable[[str], None], after: Commit, keep: list[str], tags: list[str], schema: dict | None = None
+        self,
+        write: Callable[[str], None],
+        after: Commit,
+        keep: list[str],
+        tags: list[str],
+        schema: dict | None = None,
+        generation: int = 0,
     ) -> str:
         version = after.version + 1
         part = unique_name(f"v{version:08d}")
         write(f"{self.path}/{part}")
-        commit = Commit(version, [*keep, part], tags, schema)
-        create_json(self.spark, f"{self.path}/_commits/{version:08d}.json", asdict(commit))
+        generations = {kept: after.generations.get(kept, 0) for kept in keep} | {part: generation}
+        commit = Commit(version, [*keep, part], tags[-REMEMBERED_TAGS:], schema, generations)
+        folder = f"{self.path}/_commits/{version // COMMITS_PER_FOLDER:08d}"
+        create_json(self.spark, f"{folder}/{version:08d}.json", asdict(commit))
         return f"{self.path}/{part}"
 
 
@@ -87,10 +106,19 @@ class StoredTable(VersionedFolder):
         return self.replace(build(), tag) if refresh or not self.has(tag) else self.read()
 
     def append(self, df: DataFrame, tag: str) -> None:
-        """Add the rows of ``df``, unless a write with this tag has been committed before."""
+        """Add the rows of ``df``, unless one of the latest writes had this tag."""
         commit = self.latest()
         if tag not in commit.tags:
             self._write(df, commit, keep=commit.parts, tags=[*commit.tags, tag])
+        self._compact()
+
+    def _compact(self) -> None:
+        while len((commit := self.latest()).parts) >= MERGED_PARTS:
+            older, newest = commit.parts[:-MERGED_PARTS], commit.parts[-MERGED_PARTS:]
+            generation, *others = {commit.generations.get(part, 0) for part in newest}
+            if others:
+                break
+            self._write(self._scan(commit, newest), commit, older, commit.tags, generation + 1)
 
     def insert_missing(self, df: DataFrame, key: str, tag: str) -> None:
         """Append those rows of ``df``, which has one row per ``key``, whose key is not stored yet."""
@@ -102,8 +130,8 @@ class StoredTable(VersionedFolder):
         reader = self.spark.read.schema(StructType.fromJson(commit.schema))
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _write(self, df: DataFrame, after: Commit, keep: list[str], tags: list[str]) -> None:
-        self._commit(df.write.parquet, after, keep, tags, df.schema.jsonValue())
+    def _write(self, df: DataFrame, after: Commit, keep: list[str], tags: list[str], generation: int = 0) -> None:
+        self._commit(df.write.parquet, after, keep, tags, df.schema.jsonValue(), generation)
 
 
 class KeyedTable(StoredTable):
@@ -130,6 +158,8 @@ class KeyedTable(StoredTable):
         Only the changes are written. They are folded into the table when several have piled up.
         """
         self.append(changes, tag)
+
+    def _compact(self) -> None:
         commit = self.latest()
         if len(commit.parts) > 1 + MAX_PENDING_UPSERTS:
             self._write(self.read(), commit, keep=[], tags=commit.tags)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dealcast.sources import versions
 from dealcast.sources.filesystem import create_json
 from dealcast.sources.scratch import materialize, shared_folder, working_tables
 from dealcast.sources.tables import Tables
@@ -40,6 +41,17 @@ def test_an_append_happens_once_per_tag(spark, tmp_path):
     assert table.read().count() == 4
 
 
+def test_many_appends_leave_a_small_commit_and_few_parts(spark, tmp_path, monkeypatch):
+    for name, value in {"MERGED_PARTS": 3, "REMEMBERED_TAGS": 4, "COMMITS_PER_FOLDER": 5}.items():
+        monkeypatch.setattr(versions, name, value)
+    table = StoredTable(spark, str(tmp_path))
+    for number in [*range(13), 12]:
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch {number}")
+    assert_rows(table.read(), zip(range(13)))
+    assert (len(table.latest().parts), len(table.latest().tags)) == (3, 4)
+    assert max(len(list(folder.glob("*.json"))) for folder in (tmp_path / "_commits").iterdir()) == 5
+
+
 def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path):
     table, n = KeyedTable(spark, str(tmp_path), ["id"]), MAX_PENDING_UPSERTS + 4
     for batch in [*range(n), 0]:
