@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.sources import schemas
-from dealcast.sources.filesystem import count_files, is_folder
+from dealcast.sources.filesystem import is_folder, list_files
 from dealcast.sources.tables import Tables
 from dealcast.sources.versions import KeyedTable, StoredTable
 from dealcast.sources.workspace import Workspace
@@ -18,9 +18,6 @@ BACKLOG_BATCHES = 3
 # Bounds the size of a batch, and with it the work that a stop throws away.
 MAX_FILES_PER_BATCH = 2000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def _landed(tables: Tables, name: str, workspace: Workspace, n_files: int) -> str:
     """A folder with the rows of a single-file table in several files. A resumed stream finds the same ones."""
@@ -41,17 +38,11 @@ def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int =
     """
     spark = tables.spark
     path = tables.path(name) if is_folder(spark, tables.path(name)) else _landed(tables, name, workspace, batches)
-    files_per_batch = min(max(math.ceil(count_files(spark, path) / batches), 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(math.ceil(list_files(spark, path).count() / batches), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def drain(stream: DataFrame, table: StoredTable, prepare: Prepare = lambda batch: batch) -> None:
-    """Write each batch of new or changed rows, passed through ``prepare``, to ``table`` until the input is used up.
-
-    A keyed table is upserted and any other appended to. Progress and state are checkpointed in the table's folder.
-    After a stop Spark repeats the unfinished batch, and the table takes each batch once, so every row counts once.
-    State grows with the data and is kept in RocksDB, not on the heap, unless the session has chosen a store.
-    """
+def _drain(stream: DataFrame, table: StoredTable, prepare: Callable[[DataFrame, str], DataFrame]) -> None:
     write = table.upsert if isinstance(table, KeyedTable) else table.append
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -60,10 +51,8 @@ def drain(stream: DataFrame, table: StoredTable, prepare: Prepare = lambda batch
             # The stream's state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            write(prepare(batch), tag)
+            write(prepare(batch, tag), tag)
 
-    if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
-        stream.sparkSession.conf.set(_STATE_STORE, _ROCKSDB)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{table.path}/_stream").start()
     try:
@@ -72,12 +61,23 @@ def drain(stream: DataFrame, table: StoredTable, prepare: Prepare = lambda batch
         query.stop()
 
 
-def drain_distinct(stream: DataFrame, table: StoredTable, prepare: Prepare) -> None:
-    """Like :func:`drain`, but ``prepare`` gets each distinct row only once, in the batch that first brings it.
+def drain(stream: DataFrame, table: StoredTable, prepare: Prepare = lambda batch: batch) -> None:
+    """Write each batch of new or changed rows, passed through ``prepare``, to ``table`` until the input is used up.
 
-    ``dropDuplicates`` on a stream would shuffle all copies of a row to one task. An aggregation reduces them before
-    the shuffle; a row is new if the first and the last batch to bring it, known by their timestamps, are the same.
+    A keyed table is upserted and any other appended to. Progress and state are checkpointed in the table's folder.
+    After a stop Spark repeats the unfinished batch, and the table takes each batch once, so every row counts once.
+    """
+    _drain(stream, table, lambda batch, _: prepare(batch))
+
+
+def drain_distinct(stream: DataFrame, key: str, seen: StoredTable, table: StoredTable, prepare: Prepare) -> None:
+    """Like :func:`drain`, but of identical rows with one ``key``, ``prepare`` gets only the first to arrive.
+
+    ``seen`` keeps every distinct row with the batch that brought it, so a repeated batch finds the same rows new.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    sightings = stamped.groupBy(stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    drain(sightings, table, lambda batch: prepare(batch.where("_new").drop("_new")))
+
+    def new_rows(batch: DataFrame, tag: str) -> DataFrame:
+        seen.insert_missing(batch.distinct().withColumn("_batch", F.lit(tag)), key, tag)
+        return prepare(seen.read().where(F.col("_batch") == tag).drop("_batch"))
+
+    _drain(stream, table, new_rows)

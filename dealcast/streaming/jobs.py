@@ -39,7 +39,7 @@ def stream_item_periods(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_category_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ad counts and price statistics per day and category current in ``daily_category_prices``.
 
-    A line that is delivered again, in whichever batch, counts once.
+    A line that is delivered again, in whichever batch, counts once. For that, ``counted_lines`` keeps them all.
     """
     workspace, key = Workspace(spark, output_dir), ["activation_date", "category_name"]
     ads = read_stream(Tables(spark, data_dir), "ads_train_active", workspace).dropna(subset=key)
@@ -49,26 +49,36 @@ def stream_category_prices(spark: SparkSession, data_dir: str, output_dir: str |
         summaries = summarize(new_lines, key, "price")
         return merge_summaries(summaries, stored.read(), key) if stored.exists() else summaries
 
-    drain_distinct(ads.select("line_no", *key, finite(F.col("price")).alias("price")), stored, updated)
+    lines = ads.select("line_no", *key, finite(F.col("price")).alias("price"))
+    drain_distinct(lines, "line_no", workspace.table("counted_lines"), stored, updated)
     names = {"n_rows": "n_ads", "n": "n_prices", "mean": "price_mean", "std": "price_std"}
     return stored.read().select(*key, *names).withColumnsRenamed(names)
 
 
 def stream_score_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, forest: Forest = SCORING_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    forest: Forest = SCORING_FOREST,
+    retrain: bool = False,
 ) -> DataFrame:
     """Append each new ad's chance of a deal to ``scored_ads`` as the test ads stream in.
 
     The saved model ``stream_scorer`` does the scoring; it is trained on all labelled ads first if there is none.
-    Nothing is fitted on the stream, so an ad's score does not depend on its batch.
+    Nothing is fitted on the stream, so an ad's score does not depend on its batch. If the training tables or
+    ``forest`` have changed since, the job stops, unless ``retrain`` allows later ads to be scored by a new model.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     saved, stored = workspace.model("stream_scorer"), workspace.table("scored_ads")
-    if not saved.exists():
+    tag = f"{tables.fingerprint('ads_train', 'ads_train_active')} {forest}"
+    if not saved.has(tag):
+        if saved.exists() and not retrain:
+            raise ValueError(f"{saved.path} was trained on other tables or settings; pass retrain=True to replace it")
         train = tables.read("ads_train")
         featurizer = Featurizer(fit_tabular(train, market_prices(tables)))
         rows = training_rows(featurizer.assemble(train).select("item_id", FEATURES, LABEL), "item_id")
-        saved.publish(DealModel(featurizer, forest.fit(rows, LABEL)).save)
+        saved.publish(DealModel(featurizer, forest.fit(rows, LABEL)).save, tag)
     model = DealModel.load(spark, saved.location())
 
     def scored(ads: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -29,6 +31,13 @@ def test_a_stopped_stream_neither_loses_nor_repeats_rows(spark, messy_data, tmp_
     assert_matches_sql(job(spark, messy_data, str(tmp_path)), messy_data, sql)
 
 
+def test_lines_repeated_over_many_batches_count_once(spark, messy_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "read_stream", partial(jobs.read_stream, batches=11))
+    prices = jobs.stream_category_prices(spark, messy_data, str(tmp_path))
+    assert_matches_sql(prices, messy_data, jobs_sql.STREAM_CATEGORY_PRICES)
+    assert len(Workspace(spark, str(tmp_path)).table("counted_lines").latest().parts) == 4
+
+
 def test_files_added_to_a_folder_are_picked_up_by_the_next_run(spark, messy_data, tmp_path):
     periods, output = Tables(spark, messy_data).read("periods_train"), str(tmp_path / "out")
     recent = (periods.date_from > "2017-02-01").eqNullSafe(True)
@@ -55,3 +64,5 @@ def test_streamed_scores_equal_batch_scores_after_a_stop(spark, messy_data, tmp_
     )
     prices = f"SELECT item_id, norm_price_log FROM ({features_sql.TABULAR_FEATURES}) WHERE source = 'test'"
     assert_matches_sql(scored.drop("deal_probability"), messy_data, prices)
+    with pytest.raises(ValueError, match="other tables or settings"):
+        jobs.stream_score_listings(spark, messy_data, str(tmp_path))
