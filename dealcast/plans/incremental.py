@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from dealcast.features import history
 from dealcast.features.listings import first_ads, item_owners
+from dealcast.operators.dedup import union_all
 from dealcast.operators.joins import lookup_join, measured
-from dealcast.sources.tables import AD_TABLES, PERIOD_TABLES, Tables
-from dealcast.sources.versions import StoredTable
+from dealcast.sources import schemas
+from dealcast.sources.deliveries import DeliveryLog
+from dealcast.sources.tables import AD_TABLES, SOURCES, Tables
+from dealcast.sources.versions import KeyedTable, StoredTable
 from dealcast.sources.workspace import Workspace
 
 
@@ -27,41 +30,52 @@ def merge_listing_batches(spark: SparkSession, data_dir: str, output_dir: str |
     return stored.read()
 
 
-def apply_periods(workspace: Workspace, periods: DataFrame, owners: DataFrame, tag: str) -> DataFrame:
-    """Log a delivery of periods, recompute the history of just the sellers it touches, and return all sellers.
+def _logged_periods(log: DeliveryLog, since: int = 1) -> DataFrame:
+    """The valid periods in the files from delivery ``since`` on, with their ``source``."""
+    reader = log.table.spark.read.schema(schemas.PERIOD)
+    periods = (reader.parquet(*log.paths(source, since)).withColumn("source", F.lit(source)) for source in SOURCES)
+    return history.valid_periods(union_all(periods))
 
-    Late periods can precede stored ones, so a touched seller is rebuilt from all their logged periods. Beside the
-    27 features, the table has the numbers of the ``first_delivery`` and ``last_delivery`` that touched the seller.
+
+def _seller_rows(periods: DataFrame, owners: DataFrame) -> DataFrame:
+    """The 27 features of these owners, and whether they have periods ``in_train`` and ``in_test``."""
+    owned = measured(lookup_join(periods, owners, "item_id", "inner"))
+    sources = owned.groupBy("user_id").agg(*(F.max(F.col("source") == name).alias(f"in_{name}") for name in SOURCES))
+    return history.average_per_seller(history.item_history(owned, ["item_id", "user_id"])).join(sources, "user_id")
+
+
+def _catch_up(tables: Tables, log: DeliveryLog, sellers: KeyedTable) -> None:
+    """Apply the latest delivery to just the sellers it touches, or rebuild them all if more than that has changed.
+
+    Late periods can precede earlier ones, so a touched seller is recomputed from all their periods.
     """
-    log, sellers = workspace.table("owned_periods"), workspace.keyed_table("user_history", ["user_id"])
-    if not log.has(tag):
-        owned = lookup_join(history.valid_periods(periods), owners, "item_id", "inner")
-        log.append(owned.withColumn("delivery", F.lit(len(log.latest().tags))), tag)
-    if not sellers.has(tag):
-        logged, delivery = log.read(), log.latest().tags.index(tag)
-        if delivery > 0:
-            touched = logged.where(F.col("delivery") == delivery).select("user_id").distinct()
-            logged = lookup_join(logged, touched, "user_id", "left_semi")
-        changes = history.average_per_seller(history.item_history(logged, ["item_id", "user_id"]))
-        first_delivery = F.lit(delivery)
-        if sellers.exists():
-            changes = changes.join(sellers.read().select("user_id", "first_delivery"), "user_id", "left")
-            first_delivery = F.coalesce("first_delivery", first_delivery)
-        sellers.upsert(changes.withColumns({"first_delivery": first_delivery, "last_delivery": F.lit(delivery)}), tag)
-    return sellers.read()
+    delivery, ads = log.latest(), tables.fingerprint(*AD_TABLES)
+    previous, current = (f"delivery {number} with ads {ads}" for number in (delivery - 1, delivery))
+    stored = sellers.latest().tags[-1:]
+    if stored == [current]:
+        return
+    owners = measured(item_owners(tables.read_all(AD_TABLES)))
+    if stored == [previous]:
+        items = _logged_periods(log, since=delivery).select("item_id").distinct()
+        touched = owners.join(items, "item_id").select("user_id").distinct()
+        their_ads = lookup_join(owners, touched, "user_id", "left_semi")
+        sellers.upsert(_seller_rows(_logged_periods(log), their_ads), current)
+    else:
+        sellers.replace(_seller_rows(_logged_periods(log), owners), current)
 
 
 def refresh_user_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build ``user_history`` from the training periods, then update it with the test periods as a later delivery.
 
-    The table ends up as a full rebuild would leave it. Returns each seller's listing totals, and whether the later
-    delivery 'inserted' or 'updated' them or left them 'untouched'. A delivery is known by its table's name, so
-    further ones go through :func:`apply_periods` under tags of their own.
+    Run it again to apply files that have been added to either table; it always ends as a full rebuild would. A file
+    that was applied and has since changed or gone stops the job. Returns each seller's listing totals, and whether
+    the test periods 'inserted' or 'updated' them or left them 'untouched'.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    owners = measured(item_owners(tables.read_all(AD_TABLES)))
-    for name in PERIOD_TABLES:
-        sellers = apply_periods(workspace, tables.read(name), owners, tag=name)
-    change = F.when(F.col("first_delivery") > 0, "inserted").when(F.col("last_delivery") > 0, "updated")
+    log, sellers = DeliveryLog(workspace.table("period_files")), workspace.keyed_table("user_history", ["user_id"])
+    for source in SOURCES:
+        log.record(source, tables.path(f"periods_{source}"), must_stay=True)
+        _catch_up(tables, log, sellers)
+    change = F.when(~F.col("in_train"), "inserted").when(F.col("in_test"), "updated").otherwise("untouched")
     totals = ("nitems", "nlisted", "days_online", "last_days_online", "sum_days_online", "mean_days_online")
-    return sellers.select("user_id", *totals, change.otherwise("untouched").alias("change_type"))
+    return sellers.read().select("user_id", *totals, change.alias("change_type"))

@@ -1,6 +1,8 @@
+import shutil
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from dealcast.features.history import SELLER_FEATURES, seller_history
@@ -8,6 +10,7 @@ from dealcast.features.history_scores import SCORES
 from dealcast.operators.validation import DataQualityError
 from dealcast.plans import exploration, features, history, history_sql, incremental, incremental_sql
 from dealcast.sources import schemas
+from dealcast.sources.deliveries import ChangedDelivery
 from dealcast.sources.tables import Tables
 from dealcast.sources.versions import KeyedTable
 from dealcast.sources.workspace import Workspace
@@ -94,13 +97,36 @@ def test_a_stopped_refresh_ends_with_all_features_of_a_full_rebuild(spark, messy
     stored = Workspace(spark, str(tmp_path)).keyed_table("user_history", ["user_id"])
     with stop_at_call(KeyedTable, "upsert", 2), pytest.raises(Stop):
         incremental.refresh_user_history(spark, messy_data, str(tmp_path))
-    assert_rows(stored.read().select("last_delivery").distinct(), [(0,)])
+    assert_rows(stored.read().select("in_train", "in_test").distinct(), [(True, False)])
     for _ in range(2):
         incremental.refresh_user_history(spark, messy_data, str(tmp_path))
     assert_matches_sql(stored.read().select("user_id", *SELLER_FEATURES), messy_data, history_sql.USER_PERIOD_FEATURES)
     assert stored.latest().version == 2
 
 
+def test_a_refresh_applies_added_files_once_and_refuses_rewritten_ones(spark, messy_data, tmp_path):
+    data, output = tmp_path / "in", str(tmp_path / "out")
+    shutil.copytree(messy_data, data, ignore=shutil.ignore_patterns("periods_test.parquet"))
+    (folder := data / "periods_test.parquet").mkdir()
+    periods, ads = (pq.read_table(f"{messy_data}/{name}.parquet") for name in ("periods_test", "ads_test_active"))
+    pq.write_table(ads[:50], data / "ads_test_active.parquet")
+    pq.write_table(periods[:100], folder / "1.parquet")
+    incremental.refresh_user_history(spark, str(data), output)
+
+    pq.write_table(ads, data / "ads_test_active.parquet")
+    pq.write_table(periods[100:], folder / "2.parquet")
+    versions = set()
+    for _ in range(2):
+        sellers = incremental.refresh_user_history(spark, str(data), output)
+        assert_matches_sql(sellers, messy_data, incremental_sql.REFRESH_USER_HISTORY)
+        versions.add(Workspace(spark, output).table("user_history").latest().version)
+    assert len(versions) == 1
+
+    pq.write_table(periods[:99], folder / "1.parquet")
+    with pytest.raises(ChangedDelivery, match="1.parquet"):
+        incremental.refresh_user_history(spark, str(data), output)
+
+
 @pytest.mark.parametrize("data", ["small_data", "messy_data"])
 def test_scores_match_an_eigendecomposition(spark, request, data):
     data_dir = request.getfixturevalue(data)
