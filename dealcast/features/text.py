@@ -1,6 +1,6 @@
 """Features from an ad's title and description."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -58,7 +58,7 @@ class TextFeatures(FeatureSet):
     inputs: Sequence[str] = (*LENGTHS, "has_desc")
 
     @classmethod
-    def fit(cls, train: DataFrame, stop_words: Collection[str], size: int = 100) -> Self:
+    def fit(cls, train: DataFrame, stop_words: DataFrame, size: int = 100) -> Self:
         def fit_column(column: str) -> tuple[str, dict[str, float]]:
             vocabulary = fit_vocabulary(train.select(_filled(column).alias(column)), column)
             return column, dict(sorted(top_terms(vocabulary, size, stop_words).select("term", "idf").collect()))

@@ -3,8 +3,6 @@
 Java's ``\\w`` and ``\\s`` know only ASCII, so the patterns spell out their Unicode classes.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +17,6 @@ KEYWORD_CANDIDATE = r"[^0-9\p{IsWhite_Space}]{2,}"
 # One character that is neither part of a word nor white space.
 SPECIAL_CHARACTER = r"[^\p{L}\p{N}_\p{IsWhite_Space}]"
 
-# Latin spellings of the Cyrillic alphabet: letters that need several Latin ones, then those that need one or none.
-_LATIN_GROUPS = {"ё": "yo", "ж": "zh", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ю": "yu", "я": "ya"}
-_CYRILLIC_LETTERS = "абвгдезийклмнопрстуфыэъь"
-_LATIN_LETTERS = "abvgdeziyklmnoprstufye"
-
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``, in text order; null for null text."""
@@ -35,23 +28,6 @@ def tokenize(text: Column, pattern: str = TOKEN) -> Column:
     return matches(F.lower(text), pattern)
 
 
-def is_one_of(word: Column, words: Collection[str]) -> Column:
-    """Whether ``word`` is among ``words``; Spark compiles the list into a hash set."""
-    return word.isin(sorted(words)) if words else F.lit(False)
-
-
-def remove_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
-    """``tokens`` without the stop words. Order and repeats stay, which ``array_except`` would not ensure."""
-    return F.filter(tokens, lambda token: ~is_one_of(token, stop_words))
-
-
 def contains_pattern(text: Column, pattern: str) -> Column:
     """1 if the regular expression matches anywhere in ``text``, else 0, also for null text."""
     return F.when(text.rlike(pattern), 1).otherwise(0)
-
-
-def transliterate(text: Column) -> Column:
-    """Lower-case Cyrillic text in Latin letters."""
-    for letter, spelling in _LATIN_GROUPS.items():
-        text = F.replace(text, F.lit(letter), F.lit(spelling))
-    return F.translate(text, _CYRILLIC_LETTERS, _LATIN_LETTERS)

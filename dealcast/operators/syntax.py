@@ -1,89 +1,72 @@
-"""Shallow syntax for Russian text from a lexicon and word endings; no trained parser is involved."""
+"""Shallow syntax from lexicon tables. Nothing is guessed: a word that they lack is marked as unknown."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealcast.functions.text import is_one_of, matches
-from dealcast.operators.joins import map_labels
+from dealcast.functions.text import TOKEN, tokenize
+from dealcast.operators.joins import lookup_join, map_labels
+from dealcast.operators.words import DIGITS
+from dealcast.sources.scratch import materialize
 
-# A sentence ends at a line break, or at white space after closing punctuation.
-_SENTENCE_BREAK = r"(?<=[.!?…])\p{IsWhite_Space}+|[\r\n]+"
-# A decimal number, a word with inner hyphens or apostrophes, or any other visible character.
-_PIECE = r"[0-9]++[.,][0-9]++|[\p{L}\p{M}\p{N}_]++(?:['-][\p{L}\p{M}\p{N}_]++)*+|\P{IsWhite_Space}"
+# A sentence ends at a line break, or at white space directly after closing punctuation.
+_SENTENCE_BREAK = r"[\r\n]|[.!?]\p{IsWhite_Space}"
 
-# Closed word classes, under their Universal Dependencies tags.
-_FUNCTION_WORDS = {
-    "ADP": "без в во для до за из к ко на над о об от перед по под при про с со у через",
-    "CCONJ": "а да и или либо но",
-    "SCONJ": "если как когда что чтобы",
-    "PART": "бы же ли не ни только",
-    "PRON": "все всё вы мы он она они оно это я",
-    "ADV": "еще ещё почти очень срочно так уже",
-}
-# Endings of open word classes: of the normal form, and of an inflected word that the lexicon lacks.
-_LEMMA_ENDINGS = {"ADJ": "ый|ий|ой", "VERB": "[аеиоуыя]ть|ться|ти"}
-_INFLECTED_ENDINGS = {
-    "ADJ": "ый|ий|ая|яя|ое|ее|ые|ого|его|ому|ым|ых|ую|[чь]ном|шем",
-    "VERB": "[аеиоуыя]ть|ться|тся|аю|ает|аёт|аем|ают|али",
-}
-_CURRENCIES = ("₽", "р", "руб", "рублей", "$", "€")
-_UNITS = ("%", "г", "кг", "км", "л", "м", "м²", "мл", "мм", "см", "шт")
 
+def annotate(
+    df: DataFrame, keys: Sequence[str], column: str, lemmas: DataFrame, classes: DataFrame, names: DataFrame
+) -> DataFrame:
+    """One row per lower-case token, with its lemma, sentence, part of speech, named entity and noun phrase.
 
-def _part_of_speech(token: Column, word: Column, lemma: Column, is_place: Column) -> Column:
-    tag = (
-        F.when(token.rlike(r"\A\p{N}+(?:[.,]\p{N}+)?\z"), "NUM")
-        .when(token.rlike(r"\A\p{P}\z"), "PUNCT")
-        .when(~token.rlike(r"[\p{L}\p{N}]"), "SYM")
-        .when(~token.rlike(r"\p{IsCyrillic}"), "X")
-        .when(is_place, "PROPN")
-    )
-    for name, words in _FUNCTION_WORDS.items():
-        tag = tag.when(is_one_of(word, words.split()), name)
-    for name, endings in _LEMMA_ENDINGS.items():
-        by_ending = F.coalesce(lemma.rlike(rf"(?:{endings})\z"), word.rlike(rf"(?:{_INFLECTED_ENDINGS[name]})\z"))
-        tag = tag.when(by_ending, name)
-    return tag.otherwise("NOUN")
+    The tables have one row per first column: ``lemmas`` (form, lemma), ``classes`` (lemma, pos) and ``names`` (lemmas
+    joined by spaces, kind). A word without a class is 'NUM' if it is all digits, else 'X'. Entities are taken leftmost
+    first, then longest, and their tokens get ``entity_kind`` and ``entity_start``. A noun and the adjectives directly
+    before it get the noun's number as ``phrase_root``. No group is larger than one text.
+    """
+    gaps = F.split(F.lower(column), TOKEN)
+    pieces = F.arrays_zip(tokenize(F.col(column)).alias("token"), gaps.alias("gap"))
+    tokens = df.select(*keys, F.posexplode(pieces).alias("token_no", "_piece")).where(F.isnotnull("_piece.token"))
+    opens = (F.col("token_no") > 0) & F.col("_piece.gap").rlike(_SENTENCE_BREAK)
+    tokens = tokens.select(*keys, "token_no", "_piece.token", opens.alias("_opens"))
+    tokens = map_labels(tokens, "token", lemmas, "lemma").withColumn("lemma", F.coalesce("lemma", "token"))
+    unknown = F.when(F.col("token").rlike(DIGITS), "NUM").otherwise("X")
+    tokens = map_labels(tokens, "lemma", classes, "pos").withColumn("pos", F.coalesce("pos", unknown))
 
+    text = Window.partitionBy(*keys)
+    tokens = tokens.withColumn("sentence_no", F.count_if("_opens").over(text.orderBy("token_no")).cast("int"))
+    other = F.when(F.col("pos") != "ADJ", F.struct("token_no", "sentence_no", "pos"))
+    head = F.last(other, ignorenulls=True).over(text.orderBy(F.desc("token_no")))
+    root = F.when((head["pos"] == "NOUN") & (head["sentence_no"] == F.col("sentence_no")), head["token_no"])
+    described = [*keys, "token_no", "token", "lemma", "sentence_no", "pos"]
+    tokens = materialize(tokens.select(*described, root.alias("phrase_root")))
+    annotated = tokens.join(_entity_tokens(tokens, keys, names.toDF("_name", "kind")), [*keys, "token_no"], "left")
+    return annotated.select(*described, "entity_kind", "entity_start", "phrase_root")
 
-def annotate(df: DataFrame, keys: Sequence[str], column: str, lemmas: DataFrame, places: DataFrame) -> DataFrame:
-    """One row per token, with its sentence, lemma, part of speech, entity type and noun phrase.
 
-    ``lemmas`` has one (form, lemma) row per form, and ``places`` one column of place names. Entities are PLACE,
-    PRODUCT_CODE, MONEY and QUANTITY. A noun phrase is a noun with the adjectives directly before it, and is given
-    on the noun. Windows span one sentence, however large the table.
-    """
-    split = F.transform(F.split(column, _SENTENCE_BREAK), lambda sentence: matches(sentence, _PIECE))
-    sentences = df.select(*keys, F.posexplode(F.filter(split, lambda s: F.size(s) > 0)).alias("sentence_no", "_pieces"))
-    tokens = sentences.select(*keys, "sentence_no", F.posexplode("_pieces").alias("token_no", "token"))
-    tokens = map_labels(tokens.withColumn("_word", F.lower("token")), "_word", lemmas, "_lemma")
-    tokens = map_labels(tokens, "token", places.distinct().withColumn("_place", F.lit(True)), "_place")
-    token, word, tag = F.col("token"), F.col("_word"), F.col("part_of_speech")
-    tagged = tokens.withColumn("part_of_speech", _part_of_speech(token, word, F.col("_lemma"), F.col("_place")))
+def _entity_tokens(tokens: DataFrame, keys: Sequence[str], names: DataFrame) -> DataFrame:
+    """The tokens within entities. Only runs that start like some name, and have its length, are looked up."""
+    words = F.split("_name", " ")
+    openings = names.groupBy(words[0]).agg(F.collect_set(F.size(words)))
+    in_order = F.sort_array(F.collect_list(F.struct("token_no", "lemma", "_sizes"))).alias("_tokens")
+    sentences = map_labels(tokens, "lemma", openings, "_sizes").groupBy(*keys, "sentence_no").agg(in_order)
+
+    def runs_from(token: Column, place: Column) -> Column:
+        def run(size: Column) -> Column:
+            name = F.array_join(F.slice("_tokens", place + 1, size)["lemma"], " ")
+            return F.struct(token["token_no"].alias("start"), size.alias("size"), name.alias("_name"))
+
+        return F.transform(F.filter(token["_sizes"], lambda size: place + size <= F.size("_tokens")), run)
+
+    runs = sentences.select(*keys, F.inline(F.flatten(F.array_compact(F.transform("_tokens", runs_from)))))
+    match = F.struct("start", (-F.col("size")).alias("order"), (F.col("start") + F.col("size")).alias("stop"), "kind")
+    found = lookup_join(runs, names, "_name", "inner").groupBy(*keys).agg(F.collect_list(match).alias("_matches"))
 
-    sentence = Window.partitionBy(*keys, "sentence_no").orderBy("token_no")
-    unit = F.when(tag == "NUM", F.lead(word).over(sentence)).when(F.lag(tag).over(sentence) == "NUM", word)
-    entity = (
-        F.when(tag == "PROPN", "PLACE")
-        .when((tag == "X") & token.rlike("[A-Za-z]") & token.rlike("[0-9]"), "PRODUCT_CODE")
-        .when(is_one_of(unit, _CURRENCIES), "MONEY")
-        .when(is_one_of(unit, _UNITS), "QUANTITY")
-    )
-    # A run of adjectives and the token after it share the count of other tokens before them.
-    run = F.count_if(tag != "ADJ").over(sentence.rowsBetween(Window.unboundedPreceding, -1))
-    marked = tagged.withColumns({"entity": entity, "_run": run})
+    def unless_overlapping(taken: Column, candidate: Column) -> Column:
+        overlaps = F.try_element_at(taken, F.lit(-1))["stop"] > candidate["start"]
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(candidate)))
 
-    whole_run = Window.partitionBy(*keys, "sentence_no", "_run").orderBy("token_no")
-    words = F.collect_list(token).over(whole_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return marked.select(
-        *keys,
-        "sentence_no",
-        "token_no",
-        "token",
-        F.coalesce("_lemma", word).alias("lemma"),
-        "part_of_speech",
-        "entity",
-        F.when(tag.isin("NOUN", "PROPN"), F.array_join(words, " ")).alias("noun_phrase"),
-    )
+    nothing = F.array().cast("array<struct<start: int, order: int, stop: int, kind: string>>")
+    entities = found.select(*keys, F.inline(F.aggregate(F.sort_array("_matches"), nothing, unless_overlapping)))
+    covered = F.explode(F.sequence("start", F.col("stop") - 1)).alias("token_no")
+    return entities.select(*keys, covered, F.col("kind").alias("entity_kind"), F.col("start").alias("entity_start"))

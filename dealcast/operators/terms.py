@@ -1,12 +1,12 @@
 """Vocabularies and TF-IDF weights."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealcast.functions.text import TERM, is_one_of, tokenize
-from dealcast.operators.joins import lookup_join
+from dealcast.functions.text import TERM, tokenize
+from dealcast.operators.joins import fits_broadcast, lookup_join, measured
 from dealcast.operators.ordering import head_rows
 
 
@@ -32,9 +32,9 @@ def fit_vocabulary(documents: DataFrame, column: str, pattern: str = TERM) -> Da
     return counts.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("doc_count"))) + 1)
 
 
-def top_terms(counts: DataFrame, k: int, stop_words: Collection[str] = ()) -> DataFrame:
+def top_terms(counts: DataFrame, k: int, stop_words: DataFrame) -> DataFrame:
     """The ``k`` most frequent terms that are not stop words, with their ``rank``; ties go to the lower term."""
-    return head_rows(counts.where(~is_one_of(F.col("term"), stop_words)), k, [F.desc("term_count"), "term"])
+    return head_rows(counts.join(stop_words.toDF("term"), "term", "left_anti"), k, [F.desc("term_count"), "term"])
 
 
 def _terms_per_document(documents: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -50,10 +50,12 @@ def _terms_per_document(documents: DataFrame, keys: Sequence[str], column: str)
 
 def tfidf_weights(documents: DataFrame, keys: Sequence[str], column: str, vocabulary: DataFrame) -> DataFrame:
     """A sparse term matrix: ``term_count`` and ``weight`` per document and vocabulary term, at unit length."""
-    # The sum per document needs its terms together, and a text is cheaper to move than its exploded terms.
-    texts = documents.select(*keys, column).repartition(*keys)
+    texts, vocabulary = documents.select(*keys, column), measured(vocabulary.select("term", "idf", "doc_count"))
+    if fits_broadcast(vocabulary):
+        # The sum per document needs its terms together, and a text is cheaper to move than its exploded terms.
+        texts = texts.repartition(*keys)
     counts = _terms_per_document(texts, keys, column)
     product = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*keys)))
-    known = lookup_join(counts, vocabulary.select("term", "idf"), "term", "inner")
+    known = lookup_join(counts, vocabulary, "term", "inner", frequency="doc_count")
     return known.select(*keys, "term", "term_count", (product / length).alias("weight"))

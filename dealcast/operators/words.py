@@ -1,46 +1,60 @@
 """Working on the words of whole texts: token tables, counts and word-by-word rewriting."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealcast.functions.text import SPECIAL_CHARACTER, TOKEN, WORD, is_one_of, matches, tokenize, transliterate
+from dealcast.functions.text import SPECIAL_CHARACTER, TOKEN, WORD, matches, tokenize
+from dealcast.operators.columns import named
 from dealcast.operators.dedup import first_per_key, union_by_priority
 from dealcast.operators.joins import lookup_join, map_labels
 
+DIGITS = r"\A[0-9]+\z"
+
 _TOKEN_OR_GAP = rf"{TOKEN}|[^{TOKEN[1:]}"
-_DIGITS = r"\A[0-9]+\z"
 
 
-def token_table(df: DataFrame, keys: Sequence[str], column: str, stop_words: Collection[str]) -> DataFrame:
-    """One row per token: ``token_no``, ``token``, ``is_stop``, and ``kept_no``, its place among the other words.
+def _with_stop_flag(df: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
+    """Add ``is_stop``, from a table with one column of distinct words."""
+    flagged = map_labels(df, column, stop_words.withColumn("is_stop", F.lit(True)), "is_stop")
+    return flagged.fillna({"is_stop": False})
 
-    Both numberings are worked out within the text's own row, so nothing is shuffled.
-    """
 
-    def marked(token: Column, position: Column) -> Column:
-        return F.struct(position.alias("token_no"), token.alias("token"), is_one_of(token, stop_words).alias("is_stop"))
+def _in_order(position: str, word: Column) -> Column:
+    """An aggregate: the words of one text as an array."""
+    return F.sort_array(F.collect_list(F.struct(position, word.alias("word")))).getField("word")
 
-    kept = F.transform(F.filter("_tokens", lambda t: ~t.is_stop), lambda t, place: t.withField("kept_no", place))
-    stops = F.transform(
-        F.filter("_tokens", lambda t: t.is_stop), lambda t: t.withField("kept_no", F.lit(None).cast("int"))
-    )
-    tokens = df.select(*keys, F.transform(tokenize(F.col(column)), marked).alias("_tokens"))
-    return tokens.select(*keys, F.inline(F.concat(kept, stops)))
+
+def token_table(df: DataFrame, keys: Sequence[str], column: str, stop_words: DataFrame) -> DataFrame:
+    """One row per token: ``token_no``, ``token``, ``is_stop``, and ``kept_no``, its place among the other words."""
+    tokens = df.select(*keys, F.posexplode(tokenize(F.col(column))).alias("token_no", "token"))
+    kept_no = F.count_if(~F.col("is_stop")).over(Window.partitionBy(*keys).orderBy("token_no")) - 1
+    flagged = _with_stop_flag(tokens, "token", stop_words)
+    return flagged.withColumn("kept_no", F.when(~F.col("is_stop"), kept_no.cast("int")))
 
 
-def text_stats(df: DataFrame, keys: Sequence[str], column: str, stop_words: Collection[str]) -> DataFrame:
+def remove_stop_words(df: DataFrame, keys: Sequence[str], column: str, stop_words: DataFrame) -> DataFrame:
+    """Each text as its other tokens, in order and with repeats, joined by single spaces. Null text stays null."""
+    split = F.posexplode_outer(tokenize(F.col(column))).alias("_position", "_token")
+    tokens = _with_stop_flag(df.select(*keys, F.isnotnull(column).alias("_present"), split), "_token", stop_words)
+    kept = F.array_join(_in_order("_position", F.when(~F.col("is_stop"), F.col("_token"))), " ")
+    return tokens.groupBy(*keys).agg(F.when(F.max("_present"), kept).alias(column))
+
+
+def text_stats(df: DataFrame, keys: Sequence[str], column: str, stop_words: DataFrame) -> DataFrame:
     """Counts of characters, words, numbers, stop words and special characters. Null text counts as empty."""
-    text = F.coalesce(column, F.lit(""))
-    return df.select(*keys, text.alias("_text"), matches(text, WORD).alias("_words")).select(
-        *keys,
-        F.length("_text").alias("n_chars"),
-        F.size("_words").alias("n_words"),
-        F.size(F.filter("_words", lambda word: word.rlike(_DIGITS))).alias("n_numbers"),
-        F.size(F.filter("_words", lambda word: is_one_of(F.lower(word), stop_words))).alias("n_stop_words"),
-        F.regexp_count("_text", F.lit(SPECIAL_CHARACTER)).alias("n_special"),
-        F.try_divide(F.length(F.array_join("_words", "")), F.size("_words")).alias("mean_word_length"),
+    text, word = F.coalesce(column, F.lit("")), F.col("_word")
+    per_text = [F.length(text).alias("n_chars"), F.regexp_count(text, F.lit(SPECIAL_CHARACTER)).alias("n_special")]
+    words = df.select(*keys, *per_text, matches(text, WORD).alias("_words"))
+    words = words.select(*keys, "n_chars", "n_special", F.explode_outer("_words").alias("_word"))
+    return _with_stop_flag(words.withColumn("_lower", F.lower(word)), "_lower", stop_words).groupBy(*keys).agg(
+        F.max("n_chars").alias("n_chars"),
+        F.count(word).cast("int").alias("n_words"),
+        F.count_if(word.rlike(DIGITS)).cast("int").alias("n_numbers"),
+        F.count_if("is_stop").cast("int").alias("n_stop_words"),
+        F.max("n_special").alias("n_special"),
+        F.avg(F.length(word)).alias("mean_word_length"),
     )
 
 
@@ -55,25 +69,30 @@ def rewrite_words(
     """Replace the tokens of each text column through a dictionary of (word, replacement) rows, and rejoin them.
 
     ``keys`` identify a row, so what is gathered per group is one row's own text. The dictionary is joined, and may
-    be of any size. A token without an entry stays as it is, and null text stays null.
+    be of any size. A token without an entry stays as it is, and null text stays null. Beside each output,
+    ``<output>_hits`` and ``<output>_misses`` count the words with and without an entry.
     """
     split = df.select(*keys, *(tokenize(F.col(column), pattern).alias(column) for column in outputs))
     sizes = [F.array_size(column).alias(f"_{column}") for column in outputs]
     all_tokens = F.concat(*(F.coalesce(column, F.array()) for column in outputs))
     tokens = split.select(*keys, *sizes, F.posexplode_outer(all_tokens).alias("_position", "_token"))
 
-    word = F.struct("_position", F.coalesce("_entry", "_token").alias("word"))
+    is_word = F.lit(True) if pattern == TOKEN else F.col("_token").rlike(TOKEN)
+    entry = F.when(is_word, F.col("_entry"))
+    texts, counts, start = [], {}, F.lit(0)
+    for column, output in outputs.items():
+        stop = start + F.coalesce(f"_{column}", F.lit(0))
+        texts.append(F.array_join(F.slice("_words", start + 1, F.col(f"_{column}")), separator).alias(output))
+        within = is_word & (F.col("_position") >= start) & (F.col("_position") < stop)
+        counts[f"{output}_hits"] = F.count_if(within & entry.isNotNull()).cast("int")
+        counts[f"{output}_misses"] = F.count_if(within & entry.isNull()).cast("int")
+        start = stop
     gathered = (
         map_labels(tokens, "_token", dictionary, "_entry")
-        .select(*keys, *(f"_{column}" for column in outputs), word.alias("_word"))
         .groupBy(*keys, *(f"_{column}" for column in outputs))
-        .agg(F.sort_array(F.collect_list("_word")).getField("word").alias("_words"))
+        .agg(_in_order("_position", F.coalesce(entry, "_token")).alias("_words"), *named(counts))
     )
-    texts, start = [], F.lit(1)
-    for column, output in outputs.items():
-        texts.append(F.array_join(F.slice("_words", start, F.col(f"_{column}")), separator).alias(output))
-        start += F.coalesce(f"_{column}", F.lit(0))
-    return gathered.select(*keys, *texts)
+    return gathered.select(*keys, *texts, *counts)
 
 
 def likeliest_lemmas(word_forms: DataFrame) -> DataFrame:
@@ -83,7 +102,7 @@ def likeliest_lemmas(word_forms: DataFrame) -> DataFrame:
 
 def lemmatize(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str], word_forms: DataFrame) -> DataFrame:
     """Each text as its lower-cased words in their normal forms, joined by single spaces."""
-    return rewrite_words(df, keys, outputs, likeliest_lemmas(word_forms))
+    return rewrite_words(df, keys, outputs, likeliest_lemmas(word_forms)).select(*keys, *outputs.values())
 
 
 def translate_words(
@@ -92,10 +111,9 @@ def translate_words(
     """A lower-case word-for-word translation that keeps numbers, punctuation and spacing.
 
     A word takes its own entry in the glossary of (word, translation) rows, else that of its normal form.
-    Any other word is transliterated, as is right for names and brands.
+    Any other word stays as it is, and is counted as :func:`rewrite_words` describes.
     """
     direct = glossary.toDF("form", "translation")
     by_lemma = lookup_join(likeliest_lemmas(word_forms), glossary.toDF("lemma", "translation"), "lemma", "inner")
     dictionary = union_by_priority({"direct": direct, "lemma": by_lemma.select(direct.columns)}, "form", [])
-    glossed = rewrite_words(df, keys, outputs, dictionary.select(direct.columns), _TOKEN_OR_GAP, separator="")
-    return glossed.withColumns({output: transliterate(F.col(output)) for output in outputs.values()})
+    return rewrite_words(df, keys, outputs, dictionary.select(direct.columns), _TOKEN_OR_GAP, separator="")

@@ -5,16 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.features.listings import first_ads
 from dealcast.features.text import CONDITION_KEYWORDS
-from dealcast.functions.text import KEYWORD_CANDIDATE, contains_pattern, remove_stop_words, tokenize
+from dealcast.functions.text import KEYWORD_CANDIDATE, contains_pattern
 from dealcast.operators import syntax, terms, words
-from dealcast.operators.encoding import long_labels
 from dealcast.operators.joins import map_labels
 from dealcast.operators.ordering import with_ordinal
-from dealcast.sources.tables import AD_KEY, AD_SORT_KEY, Tables
+from dealcast.operators.word_vectors import word_vectors
+from dealcast.sources.scratch import materialize
+from dealcast.sources.tables import AD_KEY, AD_SORT_KEY, AD_TABLES, Tables
+from dealcast.sources.workspace import Workspace
 
 TEXT_COLUMNS = ("title", "description")
 
+_SHORT_NAMES = {"title": "title", "description": "desc"}
+
 
 def _source_first(df: DataFrame) -> DataFrame:
     return df.select(*AD_KEY, *df.drop(*AD_KEY).columns)
@@ -29,8 +34,7 @@ def tokenize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def descriptions_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled ad's description as its lower-case tokens but for the stop words, joined by single spaces."""
     tables = Tables(spark, data_dir)
-    kept = remove_stop_words(tokenize(F.col("description")), tables.stop_words())
-    return tables.read("ads_train").select("item_id", F.array_join(kept, " ").alias("description"))
+    return words.remove_stop_words(tables.read("ads_train"), ["item_id"], "description", tables.stop_words())
 
 
 def text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +60,42 @@ def lemmatize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def translate_listing_text(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """A word-for-word English gloss of the title, the description or both, from the dictionary and the lexicon.
 
-    It lets someone without Russian skim the ads. It is not fluent translation, and calls no outside service.
+    It lets someone without Russian skim the ads, and calls no outside service. Words without an entry stay as they
+    are, and each text's ``_translated`` and ``_untranslated`` columns count both kinds.
     """
-    tables, outputs = Tables(spark, data_dir), {column: f"{column}_en" for column in columns}
+    tables, outputs = Tables(spark, data_dir), {column: f"{_SHORT_NAMES[column]}_en" for column in columns}
     glossary, word_forms = tables.dictionary("term"), tables.read("word_forms")
-    return _source_first(words.translate_words(tables.ads(), AD_SORT_KEY, outputs, glossary, word_forms))
+    counts = {
+        f"{output}_{count}": f"{_SHORT_NAMES[column]}_{name}"
+        for column, output in outputs.items()
+        for count, name in (("hits", "translated"), ("misses", "untranslated"))
+    }
+    translated = words.translate_words(tables.ads(), AD_SORT_KEY, outputs, glossary, word_forms)
+    return _source_first(translated.withColumnsRenamed(counts))
 
 
 def annotate_description_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token of the labelled ads' descriptions with its sentence, part of speech, entity type and noun phrase.
-
-    The rules use the lexicon for word classes, and the ads' own cities and regions as the list of places.
-    """
+    """Every token of the labelled ads' descriptions with its lemma, sentence, word class, entity and noun phrase."""
     tables = Tables(spark, data_dir)
-    ads = tables.read("ads_train")
-    places = long_labels(ads, ["city", "region"]).select("label")
-    return syntax.annotate(ads, ["item_id"], "description", words.likeliest_lemmas(tables.read("word_forms")), places)
+    lemmas = words.likeliest_lemmas(tables.read("word_forms"))
+    classes, names = tables.read("word_classes").distinct(), tables.read("entity_names").distinct()
+    return syntax.annotate(tables.read("ads_train"), ["item_id"], "description", lemmas, classes, names)
+
+
+def train_word_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    size: int = 256,
+    min_count: int = 5,
+    window: int = 5,
+) -> DataFrame:
+    """Learn a vector per frequent word from the titles and descriptions of all ads, and store ``word_vectors``."""
+    ads = first_ads(Tables(spark, data_dir).read_all(AD_TABLES), TEXT_COLUMNS)
+    texts = materialize(ads.select(F.explode(F.array(*TEXT_COLUMNS)).alias("text")))
+    vectors = word_vectors(texts, "text", size, min_count, window)
+    return Workspace(spark, output_dir).table("word_vectors").replace(vectors)
 
 
 def top_terms_translated(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:

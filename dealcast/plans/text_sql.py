@@ -6,6 +6,8 @@ from dealcast.plans.shared_sql import TRAIN_AND_TEST_ADS
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
 _WHITE_SPACE = r"\p{Z}\t-\r\x85"
 _TOKEN = f"'[{_WORD_CHARACTERS}''-]+'"
+_PIECE = f"'[{_WORD_CHARACTERS}''-]+|[^{_WORD_CHARACTERS}''-]+'"
+_LEMMAS = "(SELECT form, first(lemma ORDER BY score DESC, lemma) AS lemma FROM word_forms GROUP BY form)"
 _TERM = f"'[{_WORD_CHARACTERS}]{{2,}}'"
 
 TOKENIZE_DESCRIPTIONS = f"""
@@ -55,8 +57,7 @@ def _normal_forms(column: str) -> str:
         SELECT source, item_id, string_agg(coalesce(lemma, token), ' ' ORDER BY place) AS body FROM (
             SELECT source, item_id, generate_subscripts(found, 1) AS place, unnest(found) AS token
             FROM (SELECT *, regexp_extract_all(lower({column}), {_TOKEN}) AS found FROM {TRAIN_AND_TEST_ADS})
-        ) LEFT JOIN (SELECT form, first(lemma ORDER BY score DESC, lemma) AS lemma FROM word_forms GROUP BY form)
-            ON token = form
+        ) LEFT JOIN {_LEMMAS} ON token = form
         GROUP BY ALL
     )"""
 
@@ -69,6 +70,32 @@ LEFT JOIN {_normal_forms("title")} t USING (source, item_id)
 LEFT JOIN {_normal_forms("description")} d USING (source, item_id)
 """
 
+
+def _glosses(column: str) -> str:
+    return f"""(
+        SELECT source, item_id, string_agg(coalesce(own.english, normal.english, piece), '' ORDER BY place) AS body,
+            count(coalesce(own.english, normal.english)) AS hits, count(token) - hits AS misses
+        FROM (
+            SELECT *, CASE WHEN regexp_full_match(piece, {_TOKEN}) THEN piece END AS token FROM (
+                SELECT source, item_id, generate_subscripts(found, 1) AS place, unnest(found) AS piece
+                FROM (SELECT *, regexp_extract_all(lower({column}), {_PIECE}) AS found FROM {TRAIN_AND_TEST_ADS})
+            )
+        ) LEFT JOIN {_LEMMAS} ON token = form
+        LEFT JOIN translations own ON own.kind = 'term' AND own.phrase = token
+        LEFT JOIN translations normal ON normal.kind = 'term' AND normal.phrase = lemma
+        GROUP BY source, item_id
+    )"""
+
+
+TRANSLATE_LISTING_TEXT = f"""
+SELECT source, item_id, coalesce(t.body, title) AS title_en, coalesce(d.body, description) AS desc_en,
+    coalesce(t.hits, 0)::INT AS title_translated, coalesce(t.misses, 0)::INT AS title_untranslated,
+    coalesce(d.hits, 0)::INT AS desc_translated, coalesce(d.misses, 0)::INT AS desc_untranslated
+FROM {TRAIN_AND_TEST_ADS}
+LEFT JOIN {_glosses("title")} t USING (source, item_id)
+LEFT JOIN {_glosses("description")} d USING (source, item_id)
+"""
+
 TOP_TERMS_TRANSLATED = f"""
 WITH counts AS (
     SELECT term, row_number() OVER (ORDER BY count(*) DESC, term)::INT AS rank, count(*) AS term_count

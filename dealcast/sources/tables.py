@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.sources import schemas
+from dealcast.sources.filesystem import list_files
 
 LABEL = "deal_probability"
 # In order of precedence: where an ad is in several tables, the earliest table describes it.
@@ -20,8 +21,6 @@ AD_KEY = ("source", "item_id")
 AD_SORT_KEY = ("item_id", "source")
 TIME_ORDER = ("activation_date", "item_id")
 
-MAX_STOP_WORDS = 20_000
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -51,12 +50,9 @@ class Tables:
         """Rows of ``phrase`` and ``english`` for one kind of phrase: a label column's name, or 'term'."""
         return self.read("translations").where(F.col("kind") == kind).select("phrase", "english")
 
-    def stop_words(self) -> list[str]:
-        """The stop list. It becomes part of query plans, so a table too large to be one is refused."""
-        rows = self.read("stop_words").distinct().limit(MAX_STOP_WORDS + 1).collect()
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"stop_words holds more than {MAX_STOP_WORDS} different words")
-        return sorted(row.word for row in rows)
+    def stop_words(self) -> DataFrame:
+        """The distinct rows of the stop list, which is joined and so may be of any size."""
+        return self.read("stop_words").distinct()
 
     def check_schema(self, name: str) -> None:
         """Raise unless the stored table has every declared column with its declared type."""
@@ -67,8 +63,7 @@ class Tables:
 
     def fingerprint(self, *names: str) -> str:
         """A token that changes when a file of these tables is added, removed or rewritten. No content is read."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = listing.load([self.path(name) for name in names])
+        files = list_files(self.spark, *map(self.path, names))
         count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return f"{count}:{digest}"
 

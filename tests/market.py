@@ -188,6 +188,8 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         ("Диваны", "category_name", "Sofas"),
         ("стол", "term", "table"),
     ]
+    classes = [("новый", "ADJ"), ("новый", "ADJ"), ("хорошее", "ADJ"), ("дива", "NOUN"), ("диван", "NOUN")]
+    names = [("а а а", "ORG"), ("а", "PER"), ("новый диван", "ORG"), ("диван 2 шт", "LOC"), ("шт и", "LOC")] * 2
     return {
         "ads_train": train,
         "ads_test": test,
@@ -201,4 +203,6 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         "word_forms": [dict(zip(("form", "lemma", "score"), row, strict=True)) for row in forms],
         "translations": [dict(zip(("phrase", "kind", "english"), row, strict=True)) for row in phrases],
         "stop_words": [{"word": word} for word in ("и", "и", "в", "да", "из-за")],
+        "word_classes": [{"lemma": lemma, "pos": pos} for lemma, pos in classes],
+        "entity_names": [{"name": name, "kind": kind} for name, kind in names],
     }

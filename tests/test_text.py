@@ -1,10 +1,13 @@
+import re
+
+import numpy as np
 import pytest
 
 from dealcast.features.text import TextFeatures
 from dealcast.operators import syntax, terms
-from dealcast.plans import text
+from dealcast.plans import shared_sql, text, text_sql
 from tests import market
-from tests.compare import assert_rows, frame, physical_plan
+from tests.compare import assert_matches_sql, assert_rows, frame, physical_plan, sql_frame
 
 
 def test_tfidf_worked_example(spark):
@@ -21,7 +24,7 @@ def test_tfidf_worked_example(spark):
 def test_saved_vocabularies_weight_new_ads_without_a_shuffle(spark, tmp_path):
     columns = "item_id string, title string, description string"
     train = spark.createDataFrame([("1", "стол и стул", "!"), ("2", "Стол", "?")], columns)
-    TextFeatures.fit(train, ["и"], size=2).save(f"{tmp_path}/state")
+    TextFeatures.fit(train, spark.createDataFrame([("и",)]), size=2).save(f"{tmp_path}/state")
     later = spark.createDataFrame([("3", "СТУЛ, диван", None)], columns)
     weighted = TextFeatures.load(spark, f"{tmp_path}/state").as_columns(later, ["item_id"])
     assert "Exchange" not in physical_plan(weighted)
@@ -33,7 +36,7 @@ def test_keyword_patterns_are_regular_expressions(spark, tmp_path):
     assert_rows(text.keyword_flags(spark, data, patterns=["^б.у", r"\d+ шт", "^шт"]), [("1", 1, 1, 0)])
 
 
-def test_translation_tries_the_word_then_its_lemma_then_transliterates(spark, tmp_path):
+def test_translation_tries_the_word_then_its_lemma_and_counts_the_rest(spark, tmp_path):
     glossary = {"стол": "table", "стулья": "chairs", "стул": "chair"}
     tables = {
         "ads_train": [{"item_id": "1", "title": "Столы, стулья — 2 шт!\nIKEA", "description": None}],
@@ -45,45 +48,88 @@ def test_translation_tries_the_word_then_its_lemma_then_transliterates(spark, tm
         "translations": [{"phrase": word, "kind": "term", "english": english} for word, english in glossary.items()],
     }
     data = market.write_tables(tmp_path, tables)
-    expected = [("train", "1", "table, chairs — 2 sht!\nikea", None), ("test", "1", "", " table  moskva ")]
+    expected = [
+        ("train", "1", "table, chairs — 2 шт!\nikea", None, 2, 3, 0, 0),
+        ("test", "1", "", " table  москва ", 0, 0, 1, 1),
+    ]
     assert_rows(text.translate_listing_text(spark, data), expected)
-    assert_rows(text.translate_listing_text(spark, data, columns=["title"]), [row[:3] for row in expected])
+    assert_rows(text.translate_listing_text(spark, data, columns=["title"]), [row[:3] + row[4:6] for row in expected])
+
 
+def test_the_dictionary_covers_most_words_of_the_descriptions(spark, small_data):
+    translated = frame(text.translate_listing_text(spark, small_data))
+    assert translated.desc_translated.sum() > translated.desc_untranslated.sum() > 0
 
-def test_translation_covers_every_ad_and_leaves_no_cyrillic(spark, small_data):
-    translated, tables = frame(text.translate_listing_text(spark, small_data)), market.read_tables(small_data)
-    assert len(translated) == len(tables["ads_train"]) + len(tables["ads_test"])
-    assert not translated.description_en.dropna().str.contains("[а-яё]").any()
+
+def test_a_stop_list_of_30000_words(spark, as_if_large, tmp_path):
+    tables = market.messy_tables()
+    tables["stop_words"] += [{"word": str(number)} for number in range(30_000)]
+    data = market.write_tables(tmp_path, tables)
+    assert_matches_sql(text.tokenize_descriptions(spark, data), data, text_sql.TOKENIZE_DESCRIPTIONS)
+
+
+def test_a_large_vocabulary_costs_the_terms_two_shuffles_and_the_texts_none(spark, tiny_data, as_if_large):
+    plan = physical_plan(text.tfidf_weights(spark, tiny_data))
+    assert plan.count("Exchange hashpartitioning(item_id") == 1
+    assert plan.count("Exchange hashpartitioning") == 3
 
 
 def test_syntax_of_a_hand_annotated_text(spark):
-    ads = spark.createDataFrame(
-        [(1, "Продам новый красный диван XW46 за 3.5 руб.\n\nКазань! 2 шт"), (2, None)], "id int, body string"
-    )
-    lemmas, places = spark.createDataFrame([("продам", "продать")]), spark.createDataFrame([("Казань",), ("Казань",)])
+    body = "\nПродам новые красные диваны XW46 за 3.5 в Нижнем Новгороде Великом. Новый!\u00a0Диван нижний\rновгород"
+    ads = spark.createDataFrame([(1, body), (2, None), (3, "?")], "id int, body string")
+    lemmas = {"новые": "новый", "красные": "красный", "диваны": "диван", "нижнем": "нижний", "новгороде": "новгород"}
+    classes = {"новый": "ADJ", "красный": "ADJ", "диван": "NOUN", "за": "ADP"}
+    names = {"нижний": "PER", "нижний новгород": "LOC", "новгород великом": "ORG"}
+    lexicons = (spark.createDataFrame(list(entries.items())) for entries in (lemmas, classes, names))
     assert_rows(
-        syntax.annotate(ads, ["id"], "body", lemmas, places).drop("id", "lemma"),
+        syntax.annotate(ads, ["id"], "body", *lexicons).drop("id", "token"),
         [
-            (0, 0, "Продам", "VERB", None, None),
-            (0, 1, "новый", "ADJ", None, None),
-            (0, 2, "красный", "ADJ", None, None),
-            (0, 3, "диван", "NOUN", None, "новый красный диван"),
-            (0, 4, "XW46", "X", "PRODUCT_CODE", None),
-            (0, 5, "за", "ADP", None, None),
-            (0, 6, "3.5", "NUM", "MONEY", None),
-            (0, 7, "руб", "NOUN", "MONEY", "руб"),
-            (0, 8, ".", "PUNCT", None, None),
-            (1, 0, "Казань", "PROPN", "PLACE", "Казань"),
-            (1, 1, "!", "PUNCT", None, None),
-            (2, 0, "2", "NUM", "QUANTITY", None),
-            (2, 1, "шт", "NOUN", "QUANTITY", "шт"),
+            (0, "продам", 0, "X", None, None, None),
+            (1, "новый", 0, "ADJ", None, None, 3),
+            (2, "красный", 0, "ADJ", None, None, 3),
+            (3, "диван", 0, "NOUN", None, None, 3),
+            (4, "xw46", 0, "X", None, None, None),
+            (5, "за", 0, "ADP", None, None, None),
+            (6, "3", 0, "NUM", None, None, None),
+            (7, "5", 0, "NUM", None, None, None),
+            (8, "в", 0, "X", None, None, None),
+            (9, "нижний", 0, "X", "LOC", 9, None),
+            (10, "новгород", 0, "X", "LOC", 9, None),
+            (11, "великом", 0, "X", None, None, None),
+            (12, "новый", 1, "ADJ", None, None, None),
+            (13, "диван", 2, "NOUN", None, None, 13),
+            (14, "нижний", 2, "X", "PER", 14, None),
+            (15, "новгород", 3, "X", None, None, None),
         ],
     )
 
 
-def test_syntax_tokens_spell_out_every_whole_description(spark, messy_data):
-    tokens = frame(text.annotate_description_syntax(spark, messy_data)).sort_values(["sentence_no", "token_no"])
-    visible = {ad["item_id"]: "".join((ad["description"] or "").split()) for ad in market.messy_tables()["ads_train"]}
-    assert tokens.groupby("item_id").token.agg("".join).to_dict() == {
-        item: body for item, body in visible.items() if body
-    }
+def test_syntax_covers_every_token_and_takes_names_leftmost_then_longest(spark, messy_data, empty_data, as_if_large):
+    annotated = text.annotate_description_syntax(spark, messy_data)
+    tokens = f"SELECT item_id, token_no, token FROM ({text_sql.TOKENIZE_DESCRIPTIONS})"
+    assert_matches_sql(annotated.select("item_id", "token_no", "token"), messy_data, tokens)
+    names = sorted({entry["name"] for entry in market.messy_tables()["entity_names"]}, key=len, reverse=True)
+    for _, sentence in frame(annotated).sort_values("token_no").groupby(["item_id", "sentence_no"]):
+        expected = re.findall(rf"(?<!\S)(?:{'|'.join(names)})(?!\S)", " ".join(sentence.lemma))
+        assert sentence.groupby("entity_start").lemma.agg(" ".join).tolist() == expected
+    assert text.annotate_description_syntax(spark, empty_data).count() == 0
+
+
+def test_words_of_one_category_get_near_vectors(spark, medium_data):
+    tokens = f"""SELECT category_name, unnest(regexp_extract_all(lower(concat(title, ' ', description)),
+        '[\\p{{L}}\\p{{N}}_''-]+')) AS term FROM {shared_sql.FIRST_AD_ROWS}"""
+    counts = sql_frame(medium_data, f"SELECT term, category_name, count(*) AS n FROM ({tokens}) GROUP BY ALL")
+    vectors, totals = frame(text.train_word_vectors(spark, medium_data)), counts.groupby("term").n.sum()
+    assert vectors.set_index("term").term_count.to_dict() == totals[totals >= 5].to_dict()
+
+    topical = vectors.merge(counts.dropna()).query("term_count >= 100 and 2 * n > term_count")
+    matrix, categories = np.stack(topical.vector), topical.category_name.to_numpy()
+    nearest = (matrix @ matrix.T - 2 * np.eye(len(matrix))).argmax(axis=1)
+    assert (categories[nearest] == categories).mean() > 0.75
+
+
+def test_a_word_without_neighbours_has_a_vector_too(spark, empty_data, tmp_path):
+    data = market.write_tables(tmp_path, {"ads_test": [{"item_id": "1", "title": "Стол", "description": "стол"}]})
+    (row,) = text.train_word_vectors(spark, data, size=3, min_count=2).collect()
+    assert (row.term, row.term_count, sorted(map(abs, row.vector))) == ("стол", 2, [0, 0, 1])
+    assert text.train_word_vectors(spark, empty_data).count() == 0
