@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.features.base import FeatureSet
@@ -23,13 +23,6 @@ from dealcast.sources.filesystem import create_json, read_json
 SCORES = ("pca_1", "pca_2", "pca_3", "pca_4")
 IMPUTATION_FOREST = Forest(trees=30, depth=8, min_leaf=5, seed=13)
 
-_GRID_STEPS = 4096
-
-
-def _steadied(score: Column) -> Column:
-    """A score cut to a fine grid. Its last bits vary with the order of summation, and could tip a tied split."""
-    return (score * _GRID_STEPS).cast("long") / _GRID_STEPS
-
 
 def fit_history_components(history: DataFrame) -> Components:
     """Components of the seller features. Days of the year are left out: they say when, not how, a seller lists."""
@@ -61,7 +54,8 @@ class HistoryImputer:
         labels = LabelFeatures.fit(profiles, ordinal=LABEL_COLUMNS)
         chosen = profiles.where(random_role("user_id", 0.25, forest.seed) == FIT)
         known = assemble_profiles(chosen.join(project_history(history, components), "user_id"), labels)
-        targets = [_steadied(F.col(score)).alias(f"true_{score}") for score in SCORES]
+        # The last bits of a double vary with the order of summation, and could tip a tied split.
+        targets = [F.col(score).cast("float").alias(f"true_{score}") for score in SCORES]
         try:
             rows = training_rows(known.select("user_id", FEATURES, *targets), "user_id")
         except NoTrainingRows:
@@ -98,7 +92,7 @@ class HistoryFeatures(FeatureSet):
 
     def transform(self, ads: DataFrame) -> DataFrame:
         scored = lookup_join(ads, self.scores.select("user_id", *SCORES), "user_id")
-        return scored.select(*ads.columns, *(_steadied(F.coalesce(name, F.lit(0.0))).alias(name) for name in SCORES))
+        return scored.select(*ads.columns, *(F.coalesce(name, F.lit(0.0)).alias(name) for name in SCORES))
 
     @property
     def layout(self) -> FeatureLayout:

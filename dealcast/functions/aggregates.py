@@ -17,11 +17,6 @@ def sample_std(value: Column) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
-def exact_mean(value: Column) -> Column:
-    """The mean of values below 1,000 in size, to 15 decimals. Decimal sums do not depend on the order of the rows."""
-    return F.sum(value.cast("decimal(18, 15)")).cast("double") / F.count(value)
-
-
 def small_int_median(value: Column, largest: int) -> Column:
     """Exact median of integers from 0 to ``largest``, from one counter per possible value."""
     total = F.count(value)

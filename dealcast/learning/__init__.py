@@ -1,25 +1 @@
 """Fitting, validating and tuning models. Every fit is a distributed Spark job."""
-
-from functools import cached_property
-
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-
-
-def _keep_trees_lazy() -> None:
-    """Undo a slowdown in PySpark 4.1 that adds about a hundred JVM calls per tree to every fit and load.
-
-    Listing a model's parameters evaluates each attribute that is not a plain ``property``. Since ``trees`` became a
-    ``cached_property``, that wraps all trees in Python objects. As a plain property it returns the same, on demand.
-    """
-    for model in (
-        GBTClassificationModel,
-        GBTRegressionModel,
-        RandomForestClassificationModel,
-        RandomForestRegressionModel,
-    ):
-        if isinstance(model.trees, cached_property):
-            model.trees = property(model.trees.func)
-
-
-_keep_trees_lazy()

@@ -1,9 +1,10 @@
 """A time-boxed search over model families, and leaderboards of logged searches."""
 
 import json
+import sys
 import time
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
 from typing import Any
@@ -28,7 +29,12 @@ _FOREST = {
     "minInstancesPerNode": (5, 10, 20),
     "featureSubsetStrategy": ("0.2", "0.4", "0.6"),
 }
-_BOOSTING = {"maxIter": (10, 20), "maxDepth": (2, 3), "stepSize": (0.1, 0.2, 0.4), "minInstancesPerNode": (5, 20)}
+_BOOSTING = {
+    "maxIter": (10, 20, 50),
+    "maxDepth": (2, 3, 4),
+    "stepSize": (0.05, 0.1, 0.2, 0.4),
+    "minInstancesPerNode": (5, 20),
+}
 
 
 @dataclass(frozen=True)
@@ -101,24 +107,25 @@ def auto_model(
     metric: str,
     budget_minutes: float,
     seed: int,
-    trials_per_family: int,
+    clock: Callable[[], float] = time.monotonic,
 ) -> SearchResult:
     """Try random settings of each family in turn, and refit the best trial on all ``rows``.
 
-    Every family gets a first trial. No later one starts once the budget is spent; running trials finish.
+    Every family gets a first trial. Further ones start until the budget is spent or no setting is left; running
+    trials finish. ``clock`` tells the time in seconds.
     """
     kind = mode_named(mode)
     validation = Validation(rows, label, splits, kind.scorer(metric))
-    deadline = time.monotonic() + 60 * budget_minutes
+    deadline = clock() + 60 * budget_minutes
     by_family = [
-        [Candidate(family, estimator, drawn, seed) for drawn in draw_settings(space, trials_per_family, seed)]
+        [Candidate(family, estimator, drawn, seed) for drawn in draw_settings(space, sys.maxsize, seed)]
         for family, (estimator, space) in kind.families.items()
     ]
     queue = [(turn, candidate) for turn, row in enumerate(zip_longest(*by_family)) for candidate in row if candidate]
 
     def attempt(entry: tuple[int, Candidate]) -> Trial | None:
         turn, candidate = entry
-        if turn > 0 and time.monotonic() >= deadline:
+        if turn > 0 and clock() >= deadline:
             return None
         return Trial(candidate, [validation.score_fold(candidate, fold) for fold in range(len(splits))])
 
@@ -135,7 +142,8 @@ def leaderboard(trials: DataFrame) -> DataFrame:
     """
     unknown = trials.where(~F.col("scoring").isin(*KNOWN_METRICS)).select("scoring").distinct()
     if names := [row.scoring for row in unknown.orderBy("scoring").take(MAX_NAMES_IN_WARNING)]:
-        warnings.warn(f"taking higher scores to be better for unknown metrics such as {names}", stacklevel=2)
+        warning = f"taking higher scores to be better for {unknown.count()} unknown metrics, the first being {names}"
+        warnings.warn(warning, stacklevel=2)
 
     loss = F.when(F.col("scoring").isin(*LOWER_IS_BETTER), F.col("cv_score")).otherwise(-F.col("cv_score"))
     scored = trials.where(finite(F.col("cv_score")).isNotNull()).distinct()

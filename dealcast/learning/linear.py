@@ -5,6 +5,7 @@ aggregates those once per block of rows; all models, folds and holdout scores ar
 numbers, where separate fits would each read the table again.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -102,4 +103,6 @@ def fit_lasso(rows: Moments, alpha: float = 1.0) -> LinearModel:
                 coefficients[index] = (pull - np.copysign(alpha, pull)) / gram[index, index]
         if np.allclose(coefficients, previous, rtol=1e-13, atol=0):
             break
+    else:
+        warnings.warn(f"the lasso has not converged after {_MAX_LASSO_SWEEPS} sweeps", stacklevel=2)
     return _through_means(rows, coefficients)

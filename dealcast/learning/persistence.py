@@ -15,11 +15,15 @@ def _stages(model: Transformer) -> list[Transformer]:
     return [stage for part in model.stages for stage in _stages(part)] if isinstance(model, PipelineModel) else [model]
 
 
+def _kind(stage: Transformer) -> str:
+    return next(kind.__name__ for kind in type(stage).__mro__ if kind.__name__ in _STAGE_TYPES)
+
+
 def save_model(model: Transformer, path: str) -> None:
     """Write a model to a new folder. The stages of a pipeline are written side by side, not one after another."""
     spark, stages = SparkSession.active(), _stages(model)
     run_concurrently(spark, lambda index: stages[index].save(f"{path}/{index}"), range(len(stages)))
-    create_json(spark, f"{path}/stages.json", [type(stage).__name__ for stage in stages])
+    create_json(spark, f"{path}/stages.json", [_kind(stage) for stage in stages])
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

@@ -41,18 +41,6 @@ def _ranking(predicted: DataFrame, label: Column) -> DataFrame:
     return metrics.ranking_metrics(predicted, [], vector_to_array(F.col("probability"))[1], label == 1)
 
 
-def _pooled_errors(predicted: DataFrame, label: Column) -> DataFrame:
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("weight")) / F.sum("weight")
-
-    error = mean((F.col(PREDICTION) - label) ** 2 + F.col("variance"))
-    spread = mean(label**2 + F.col("variance")) - mean(label) ** 2
-    return predicted.agg(F.when(spread > 1e-12, 1 - error / spread).alias("r2"))
-
-
-# R-squared of the rows behind pools, each given by its mean label, label ``variance`` and row count ``weight``.
-POOLED_R2 = Scorer(_pooled_errors, "r2")
-
 _ERRORS = {
     "mean_squared_error": (_mean_errors, "mse"),
     "mean_absolute_error": (_mean_errors, "mae"),

@@ -6,6 +6,7 @@ are free lists of blocks, so expanding time windows work as well.
 
 import math
 import random
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
@@ -17,10 +18,7 @@ from pyspark.sql import functions as F
 
 from dealcast.concurrency import run_concurrently
 from dealcast.learning.scoring import Scorer
-from dealcast.learning.trees import Boosting
 
-# Each stage of screening passes on one in this many settings.
-SCREENING_RATIO = 4
 # MLlib cannot bin a one-hot feature with fewer rows.
 MIN_FIT_ROWS = 2
 
@@ -68,6 +66,7 @@ class Validation:
         fitted, tested = self.splits[fold]
         fit_rows = self.rows.where(F.col("block").isin(*fitted))
         if len(fit_rows.select("block").take(MIN_FIT_ROWS)) < MIN_FIT_ROWS:
+            warnings.warn(f"fold {fold} has too few rows to fit on, and is left out of the mean score", stacklevel=2)
             return None
         model = setting.fit(fit_rows, self.label)
         return self.scorer(model.transform(self.rows.where(F.col("block") == tested)), self.label)
@@ -78,11 +77,13 @@ class Validation:
         return sorted(trials, key=lambda trial: math.inf if trial.score is None else direction * trial.score)
 
     def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
-        """A trial per setting, in the order given."""
-        k = len(self.splits)
-        fits = [(setting, fold) for setting in settings for fold in range(k)]
-        scores = run_concurrently(self.rows.sparkSession, lambda fit: self.score_fold(*fit), fits)
-        return [Trial(setting, scores[index * k : (index + 1) * k]) for index, setting in enumerate(settings)]
+        """A trial per setting, in the order given. Fits run side by side, the longest first."""
+        folds = range(len(self.splits))
+        fits = [(index, fold) for index in range(len(settings)) for fold in folds]
+        fits.sort(key=lambda fit: -getattr(settings[fit[0]], "passes", 0))
+        scores = run_concurrently(self.rows.sparkSession, lambda fit: self.score_fold(settings[fit[0]], fit[1]), fits)
+        by_fit = dict(zip(fits, scores, strict=True))
+        return [Trial(setting, [by_fit[index, fold] for fold in folds]) for index, setting in enumerate(settings)]
 
 
 @dataclass(frozen=True)
@@ -97,23 +98,3 @@ def search(validation: Validation, settings: Sequence[Setting]) -> SearchResult:
     """Cross-validate every setting, and refit the best."""
     trials = validation.best_first(validation.cross_validate(settings))
     return SearchResult(trials, trials[0].setting.fit(validation.rows, validation.label))
-
-
-def screen(validation: Validation, settings: Sequence[Boosting], factors: Sequence[int]) -> list[Trial]:
-    """Rank boosting settings by successive halving (Jamieson and Talwalkar, 2016), best first.
-
-    Boosting reads its rows once per tree level, so a full search takes tens of thousands of passes. Instead, each
-    stage cross-validates the remaining settings shortened by its factor, and passes on the best quarter. That can
-    miss a setting that only pays off late; ``factors=[1]`` validates every setting in full.
-    """
-    trials = [Trial(setting, []) for setting in settings]
-    remaining = len(trials)
-    for factor in factors:
-        contenders = [trial.setting for trial in trials[:remaining]]
-        short_runs = validation.cross_validate([setting.shortened(factor) for setting in contenders])
-        scored = [Trial(setting, run.fold_scores) for setting, run in zip(contenders, short_runs, strict=True)]
-        trials[:remaining] = validation.best_first(scored)
-        remaining = math.ceil(remaining / SCREENING_RATIO)
-        if remaining == 1:
-            break
-    return trials

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,15 @@ def fit_fold_models(
     return PipelineModel(run_concurrently(rows.sparkSession, fit, splits))
 
 
+def mean_of_folds(models: PipelineModel, n_blocks: int) -> PipelineModel:
+    """The fold models as one, for rows that none of them has seen: ``prediction`` is the mean of theirs."""
+    total = " + ".join(f"without_{block}" for block in range(n_blocks))
+    mean = SQLTransformer(statement=f"SELECT *, ({total}) / {n_blocks} AS {PREDICTION} FROM __THIS__")
+    return PipelineModel([models, mean])
+
+
 def out_of_fold_predictions(models: PipelineModel, df: DataFrame, n_blocks: int) -> DataFrame:
     """Add ``prediction``: that of the model which left the row's ``block`` out, or the mean of all for a null block."""
-    outputs = [F.col(f"without_{block}") for block in range(n_blocks)]
-    unseen = F.coalesce(F.get(F.array(*outputs), "block"), sum(outputs) / len(outputs))
-    return models.transform(df).select(*df.columns, unseen.alias(PREDICTION))
+    own = F.get(F.array(*(f"without_{block}" for block in range(n_blocks))), "block")
+    predicted = mean_of_folds(models, n_blocks).transform(df)
+    return predicted.select(*df.columns, F.coalesce(own, PREDICTION).alias(PREDICTION))

@@ -1,27 +1,27 @@
 """Random forests and gradient boosting on MLlib."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorSlicer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.concurrency import run_concurrently
 from dealcast.learning.training import FEATURES, PREDICTION
-from dealcast.sources.scratch import checkpoint
+from dealcast.sources.scratch import scratch_path
 
 # Boosting runs a Spark job per tree level, so small tasks cost it more than they gain.
 BOOSTING_ROWS_PER_TASK = 5000
-# A shortened boosting run takes larger steps to cover the same ground, but none so large that it starts to overshoot.
-MAX_SCREENING_RATE = 0.3
-# Growing fewer trees than this at once does not repay setting up a forest.
-MIN_BATCH = 5
+# A forest splits as many nodes per pass over its rows as their statistics fit into this much memory.
+FOREST_MEMORY_MB = 512
+# From this depth on, rows remember their node in each tree, so that a pass need not walk down from the roots.
+CACHED_DEPTH = 10
+# A boosting run that ends before its stop shows is made this many times longer.
+RESTART_GROWTH = 4
 
 _SHARES = tuple(step / 20 for step in range(1, 21))
 
@@ -39,9 +39,28 @@ BOOSTING_SPACE = {
     "min_leaf": range(1, 21),
     "row_share": _SHARES,
     "feature_share": _SHARES,
+    "loss": ("squared", "absolute"),
 }
 
 
+# To list a new model's parameters, PySpark evaluates every attribute but plain properties. For ``trees`` that takes
+# about a hundred JVM calls per tree, so the models that are fitted here have it as a plain property.
+class _ForestModel(RandomForestRegressionModel):
+    trees = property(lambda self: super().trees)
+
+
+class _BoostedModel(GBTRegressionModel):
+    trees = property(lambda self: super().trees)
+
+
+class _ForestRegressor(RandomForestRegressor):
+    _create_model = staticmethod(_ForestModel)
+
+
+class _BoostedRegressor(GBTRegressor):
+    _create_model = staticmethod(_BoostedModel)
+
+
 def _subset_strategy(share: float) -> str:
     return "all" if share >= 1 else str(share)
 
@@ -58,13 +77,16 @@ class Forest:
     seed: int = 0
 
     def estimator(self, label: str) -> RandomForestRegressor:
-        return RandomForestRegressor(
+        return _ForestRegressor(
             labelCol=label,
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=_subset_strategy(self.feature_share),
             bootstrap=self.bootstrap,
+            maxMemoryInMB=FOREST_MEMORY_MB,
+            cacheNodeIds=self.depth >= CACHED_DEPTH,
+            checkpointInterval=10,
             seed=self.seed,
         )
 
@@ -90,17 +112,6 @@ class SparseForest(Forest):
         return PipelineModel([slicer, forest.fit(slicer.transform(rows))])
 
 
-@dataclass(frozen=True)
-class PooledForest(Forest):
-    """A forest over pools of rows with equal features; ``weight`` says how many rows a pool stands for."""
-
-    def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> RandomForestRegressionModel:
-        # MLlib would count pools towards a leaf's size. Half a row of slack keeps rounding out of the comparison.
-        leaf_share = min((self.min_leaf - 0.5) / rows.agg(F.sum("weight")).first()[0], math.nextafter(0.5, 0))
-        weighted = self.estimator(label).setWeightCol("weight").setMinInstancesPerNode(1)
-        return weighted.setMinWeightFractionPerNode(leaf_share).setPredictionCol(output).fit(rows)
-
-
 @dataclass(frozen=True)
 class Boosting:
     """The settings of gradient-boosted trees. The first tree has full weight, and later ones ``rate``."""
@@ -114,49 +125,25 @@ class Boosting:
     loss: str = "squared"
     seed: int = 0
 
-    def _tree_parameters(self) -> dict[str, Any]:
-        return {
-            "maxDepth": self.depth,
-            "minInstancesPerNode": self.min_leaf,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": _subset_strategy(self.feature_share),
-        }
+    @property
+    def passes(self) -> int:
+        """How often a fit reads its rows at most: once per level of every tree."""
+        return self.iterations * self.depth
 
     def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> GBTRegressionModel:
-        # Under squared loss MLlib fits each tree to twice the residual.
-        step = self.rate / 2 if self.loss == "squared" else self.rate
-        booster = GBTRegressor(maxIter=self.iterations, stepSize=step, lossType=self.loss, **self._tree_parameters())
-        return booster.setParams(labelCol=label, predictionCol=output, seed=self.seed).fit(rows)
-
-    def fit_in_batches(self, rows: DataFrame, label: str, max_step: float) -> Model:
-        """Close to :meth:`fit`, in far fewer passes when the rate is low.
-
-        Residuals barely move from one such tree to the next. So as many trees as together take a step of at most
-        ``max_step`` are grown at once, as a forest on the same residuals, each from its own sample.
-        """
-        size = int(max_step / self.rate)
-        if size < MIN_BATCH or self.loss != "squared":
-            return self.fit(rows, label)
-        batches = [1, *(min(size, self.iterations - done) for done in range(1, self.iterations, size))]
-        residuals, forests, terms = rows.select(FEATURES, F.col(label).alias("residual")), [], []
-        for index, trees in enumerate(batches):
-            output = f"_batch_{index}"
-            # Tree by tree, each would have taken ``rate`` of what the ones before it left.
-            weight = 1 - (1 - self.rate) ** trees if index else 1.0
-            forest = RandomForestRegressor(numTrees=trees, bootstrap=False, **self._tree_parameters())
-            forest.setParams(labelCol="residual", predictionCol=output, seed=self.seed + index)
-            forests.append(forest.fit(residuals))
-            terms.append(f"{weight!r}D * {output}")
-            if index + 1 < len(batches):
-                left = (F.col("residual") - weight * F.col(output)).alias("residual")
-                residuals = checkpoint(forests[-1].transform(residuals).select(FEATURES, left))
-        total = SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {PREDICTION} FROM __THIS__")
-        return PipelineModel([*forests, total])
-
-    def shortened(self, factor: int) -> "Boosting":
-        """A cheap stand-in for screening: ``factor`` times fewer trees, with the rate raised to make up for them."""
-        rate = max(self.rate, min(self.rate * factor, MAX_SCREENING_RATE))
-        return replace(self, iterations=math.ceil(self.iterations / factor), rate=rate)
+        return _BoostedRegressor(
+            labelCol=label,
+            predictionCol=output,
+            maxIter=self.iterations,
+            # Under squared loss MLlib fits each tree to twice the residual.
+            stepSize=self.rate / 2 if self.loss == "squared" else self.rate,
+            lossType=self.loss,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=_subset_strategy(self.feature_share),
+            seed=self.seed,
+        ).fit(rows)
 
 
 def fit_multi_output(setting: Forest | Boosting, rows: DataFrame, outputs: Mapping[str, str]) -> PipelineModel:
@@ -165,8 +152,17 @@ def fit_multi_output(setting: Forest | Boosting, rows: DataFrame, outputs: Mappi
 
 
 def ranked_importances(model: RandomForestRegressionModel, names: Sequence[str]) -> dict[str, float]:
-    """Each feature's share of the squared error that the splits remove, greatest first and ties by name."""
-    shares = zip(names, model.featureImportances.toArray().tolist(), strict=True)
+    """Each feature's share of the squared error that all splits of the forest remove; greatest first, ties by name.
+
+    MLlib's own figure weighs every tree alike, however little it explains, so the saved nodes are summed instead.
+    """
+    spark = SparkSession.active()
+    model.save(path := scratch_path(spark, "forest"))
+    splits = spark.read.parquet(f"{path}/data").select("nodeData.*").where(F.col("leftChild") >= 0)
+    removed = F.sum((F.col("gain") * F.col("impurityStats")[0]).cast("decimal(38, 15)"))
+    by_feature = dict(splits.groupBy("split.featureIndex").agg(removed).collect())
+    total = sum(by_feature.values()) or 1
+    shares = [(name, float(by_feature.get(index, 0) / total)) for index, name in enumerate(names)]
     return dict(sorted(shares, key=lambda pair: (-pair[1], pair[0])))
 
 
@@ -186,20 +182,28 @@ def best_iteration(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     return best + 1, False
 
 
+def first_trees(model: GBTRegressionModel, n: int) -> GBTRegressionModel:
+    """The model cut off after ``n`` trees. Only MLlib's JVM side has a constructor for that."""
+    jvm, whole = SparkSession.active()._jvm, model._java_obj
+    trees, weights = whole.trees()[:n], whole.treeWeights()[:n]
+    cut = jvm.org.apache.spark.ml.regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)
+    return model._copyValues(_BoostedModel(whole.copyValues(cut, model._empty_java_param_map())))
+
+
 def fit_early_stopped(
     setting: Boosting, rows: DataFrame, holdout: DataFrame, label: str, patience: int
 ) -> GBTRegressionModel:
     """Boost until ``patience`` iterations bring no lower holdout error, and return the model at the best one.
 
-    MLlib can neither wait out a plateau nor continue a fit. But a longer run repeats the trees of a shorter one,
-    so the length is doubled until the holdout curve shows the stop. Without a holdout no second tree can show a gain.
+    MLlib can neither wait out a plateau nor continue a fit. But a longer run repeats the trees of a shorter one, so
+    the run is lengthened until the holdout curve shows the stop. Without a holdout no second tree can show a gain.
     """
     if holdout.isEmpty():
         return replace(setting, iterations=1).fit(rows, label)
-    length = min(2 * patience, setting.iterations)
+    length = min(RESTART_GROWTH * patience, setting.iterations)
     while True:
         model = replace(setting, iterations=length).fit(rows, label)
         best, stopped = best_iteration(staged_mse(model, holdout), patience)
         if stopped or length == setting.iterations:
-            return model if best == length else replace(setting, iterations=best).fit(rows, label)
-        length = min(2 * length, setting.iterations)
+            return first_trees(model, best)
+        length = min(RESTART_GROWTH * length, setting.iterations)

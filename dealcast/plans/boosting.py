@@ -13,10 +13,10 @@ from dealcast.features.prices import PriceFeatures, market_prices, price_statist
 from dealcast.features.tabular import LabelFeatures, MissingFlags
 from dealcast.features.text import LENGTHS, TextFeatures
 from dealcast.learning.scoring import REGRESSION_SCORERS
-from dealcast.learning.search import SearchResult, Validation, draw_settings, screen, search
-from dealcast.learning.training import FEATURES, training_rows
+from dealcast.learning.search import SearchResult, Validation, draw_settings, search
+from dealcast.learning.training import FEATURES
 from dealcast.learning.trees import BOOSTING_ROWS_PER_TASK, BOOSTING_SPACE, Boosting, fit_early_stopped, staged_mse
-from dealcast.operators.splits import HOLDOUT, random_folds, with_role
+from dealcast.operators.splits import HOLDOUT, random_folds, random_role, with_role
 from dealcast.plans import predictions
 from dealcast.sources.scratch import materialize, small_table
 from dealcast.sources.tables import AD_KEY, LABEL, Tables
@@ -26,8 +26,6 @@ BASE_BOOSTING = Boosting(iterations=500, rate=0.01, depth=4, seed=27)
 TEXT_BOOSTING = Boosting(iterations=1000, rate=0.3, depth=3, min_leaf=20, row_share=0.9, feature_share=0.5, seed=99)
 PATIENCE = 25
 SEARCH_FOLDS = 2
-SCREENING_FACTORS = (40, 10)
-MAX_BATCH_STEP = 0.25
 
 _ONE_HOT = ("category_name", "user_type", "region")
 
@@ -41,19 +39,13 @@ def _price_and_place(tables: Tables) -> Featurizer:
     return Featurizer([_price_features(tables, ["price", "norm_price"]), labels])
 
 
-def _tune(
-    assembled: DataFrame, space: Mapping[str, Sequence], n_settings: int, seed: int, exhaustive: bool
-) -> SearchResult:
+def _tune(assembled: DataFrame, space: Mapping[str, Sequence], n_settings: int, seed: int) -> SearchResult:
     """Choose among random settings by cross-validated R-squared on the ads with role 'fit', and refit on them."""
     # The holdout is drawn with the same hash, so the folds need a seed of their own.
     folds = random_folds("item_id", SEARCH_FOLDS, seed + 1)
     rows = predictions.rows_to_fit(assembled, folds.block.alias("block"), min_rows_per_task=BOOSTING_ROWS_PER_TASK)
     validation = Validation(rows, LABEL, folds.splits, REGRESSION_SCORERS["r2"])
-    settings = [Boosting(seed=seed, **drawn) for drawn in draw_settings(space, n_settings, seed)]
-    if exhaustive:
-        return search(validation, settings)
-    trials = screen(validation, settings, SCREENING_FACTORS)
-    return SearchResult(trials, trials[0].setting.fit_in_batches(training_rows(rows, "item_id"), LABEL, MAX_BATCH_STEP))
+    return search(validation, [Boosting(seed=seed, **drawn) for drawn in draw_settings(space, n_settings, seed)])
 
 
 def tabular_boosted_model(
@@ -64,16 +56,14 @@ def tabular_boosted_model(
     space: Mapping[str, Sequence] = BOOSTING_SPACE,
     n_settings: int = 5,
     seed: int = 27,
-    exhaustive: bool = False,
 ) -> DataFrame:
     """Tune boosting on price, category, seller type and place, and score the ads that have a normalised price.
 
-    A random quarter of the labelled ads is held out. Settings are screened in short runs and the winner is grown in
-    batches, unless ``exhaustive`` asks for every fit in full and tree by tree, which takes many times longer.
+    A random quarter of the labelled ads is held out. Every drawn setting is cross-validated with all its trees.
     """
     tables = Tables(spark, data_dir)
     assembled = _price_and_place(tables).assemble(predictions.with_random_roles(tables.ads(), 0.25, seed))
-    result = _tune(assembled, space, n_settings, seed, exhaustive)
+    result = _tune(assembled, space, n_settings, seed)
     return predictions.publish_predictions(
         Workspace(spark, output_dir),
         "tabular_boosted_model",
@@ -91,17 +81,16 @@ def tabular_calendar_boosted_model(
     space: Mapping[str, Sequence] = BOOSTING_SPACE,
     n_settings: int = 20,
     seed: int = 27,
-    exhaustive: bool = False,
 ) -> DataFrame:
     """Tune and save boosting on tabular and calendar features, and score the ads that have a normalised price.
 
-    The latest fifth of the labelled ads is held out. ``exhaustive`` is as in :func:`tabular_boosted_model`.
+    The latest fifth of the labelled ads is held out. Every drawn setting is cross-validated with all its trees.
     """
     tables, workspace, name = Tables(spark, data_dir), Workspace(spark, output_dir), "tabular_calendar_boosted_model"
     price, labels = _price_features(tables, ["norm_price"]), LabelFeatures.fit(tables.read("ads_train"), _ONE_HOT)
     featurizer = Featurizer([price, MissingFlags(), CalendarFeatures(), labels])
     role = predictions.time_role(price.transform(tables.ads()), usable=F.isnotnull("norm_price"))
-    result = _tune(featurizer.assemble(tables.ads()).withColumn("role", role), space, n_settings, seed, exhaustive)
+    result = _tune(featurizer.assemble(tables.ads()).withColumn("role", role), space, n_settings, seed)
     model = predictions.save_and_reload(workspace, name, DealModel(featurizer, result.model))
     predicted, chosen = model.predict(tables.ads()).withColumn("role", role), asdict(result.trials[0].setting)
     return predictions.publish_predictions(workspace, name, predicted, clipped=False, setting=chosen)
@@ -110,7 +99,8 @@ def tabular_calendar_boosted_model(
 def boosting_loss_curve(spark: SparkSession, data_dir: str, *, boosting: Boosting = BASE_BOOSTING) -> DataFrame:
     """The base model's error on fitted and on held-out ads after each tree, to show where overfitting starts."""
     tables = Tables(spark, data_dir)
-    assembled = _price_and_place(tables).assemble(predictions.with_random_roles(tables.ads(), 0.25, boosting.seed))
+    labelled = tables.read("ads_train").withColumn("role", random_role("item_id", 0.25, boosting.seed))
+    assembled = _price_and_place(tables).assemble(labelled)
     rows = predictions.rows_to_fit(assembled, min_rows_per_task=BOOSTING_ROWS_PER_TASK)
     holdout = with_role(assembled, HOLDOUT)
     model, sizes = boosting.fit(rows, LABEL), (rows.count(), holdout.count())

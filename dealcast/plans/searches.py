@@ -10,16 +10,15 @@ from dealcast.features.calendar import CalendarFeatures
 from dealcast.features.history import SELLER_FEATURES
 from dealcast.features.model import DealModel, Featurizer
 from dealcast.features.tabular import LabelFeatures, PlainNumbers
-from dealcast.functions.aggregates import exact_mean
 from dealcast.functions.numeric import finite
 from dealcast.learning import automl
-from dealcast.learning.scoring import POOLED_R2
+from dealcast.learning.scoring import REGRESSION_SCORERS
 from dealcast.learning.search import Trial, Validation, draw_settings, search
 from dealcast.learning.training import FEATURES, training_rows
-from dealcast.learning.trees import BOOSTING_ROWS_PER_TASK, FOREST_SPACE, PooledForest
+from dealcast.learning.trees import BOOSTING_ROWS_PER_TASK, FOREST_SPACE, Forest
 from dealcast.operators.joins import lookup_join
 from dealcast.operators.ordering import with_ordinal
-from dealcast.operators.splits import consecutive_folds, fit_count, random_folds, time_folds
+from dealcast.operators.splits import consecutive_folds, fit_count, time_folds
 from dealcast.plans.features import BASIC_LABELS, with_basic_features
 from dealcast.plans.history import read_seller_history
 from dealcast.sources.scratch import materialize, small_table
@@ -28,8 +27,6 @@ from dealcast.sources.workspace import Workspace
 
 CALENDAR_FOLDS = 4
 CALENDAR_DEPTH = 5
-# Each day's ads are dealt at random into this many pools, which bootstrap samples then draw from.
-POOLS_PER_DAY = 8
 LOW_PRICE_LIMIT = 10_000
 
 
@@ -44,29 +41,15 @@ class CalendarSearch:
 
 
 def search_calendar_forest(train: DataFrame, n_settings: int, seed: int) -> CalendarSearch:
-    """Tune a forest on calendar features under expanding time folds, leaving out the latest fifth of the ads.
-
-    All ads of a day have the same features. They are aggregated to a few weighted pools per day first, so the cost
-    of the forests does not grow with the number of ads, and yet every ad counts.
-    """
+    """Tune a forest on calendar features under expanding time folds, leaving out the latest fifth of the ads."""
     numbered, n = with_ordinal(train.select(*TIME_ORDER, LABEL), TIME_ORDER)
     n_fit = fit_count(n)
     folds, featurizer = time_folds(n_fit, CALENDAR_FOLDS), Featurizer([CalendarFeatures()])
-    pools = (
-        numbered.where(F.col("ordinal") < n_fit)
-        .groupBy(
-            "activation_date",
-            folds.block.alias("block"),
-            random_folds("item_id", POOLS_PER_DAY, seed).block.alias("pool"),
-        )
-        .agg(F.count("*").alias("weight"), exact_mean(F.col(LABEL)).alias("mean"), F.var_pop(LABEL).alias("variance"))
-    )
-    rows = training_rows(featurizer.assemble(pools), ["activation_date", "block", "pool"])
-    settings = [
-        PooledForest(depth=CALENDAR_DEPTH, seed=seed, **drawn)
-        for drawn in draw_settings(FOREST_SPACE, n_settings, seed)
-    ]
-    result = search(Validation(rows, "mean", folds.splits, POOLED_R2), settings)
+    earlier = featurizer.assemble(numbered.where(F.col("ordinal") < n_fit))
+    rows = training_rows(earlier.select("item_id", FEATURES, LABEL, folds.block.alias("block")), "item_id")
+    drawn = draw_settings(FOREST_SPACE, n_settings, seed)
+    settings = [Forest(depth=CALENDAR_DEPTH, seed=seed, **parameters) for parameters in drawn]
+    result = search(Validation(rows, LABEL, folds.splits, REGRESSION_SCORERS["r2"]), settings)
     return CalendarSearch(numbered, n_fit, result.trials, DealModel(featurizer, result.model))
 
 
@@ -118,13 +101,12 @@ def search_model_families(
     metric: str,
     budget_minutes: float = 3,
     seed: int = 23,
-    trials_per_family: int = 2,
 ) -> DataFrame:
     """Search model families on the earlier ads, and rank each family's best trial. The winner is scored on the rest.
 
     Regression predicts the label under three time-ordered folds. Classification predicts whether there is any
     chance of a deal, under five plain folds. All trials go to the table ``<name>_trials``, the winner to the model
-    ``name``. The search ends with the budget, or after ``trials_per_family``.
+    ``name``. The search ends with the budget, or when no setting is left to try.
     """
     kind = automl.mode_named(mode)
     classify = kind is automl.CLASSIFICATION
@@ -142,7 +124,6 @@ def search_model_families(
         metric=metric,
         budget_minutes=budget_minutes,
         seed=seed,
-        trials_per_family=trials_per_family,
     )
     holdout_score = kind.scorer(metric)(result.model.transform(numbered.where(F.col("ordinal") >= n_fit)), "target")
 

@@ -1,4 +1,7 @@
-"""With their default settings, the models beat the mean on ads that they have not seen."""
+"""The models beat the mean on ads that they have not seen. The costliest do so at full size only under -m slow."""
+
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,6 +13,8 @@ from tests.compare import frame, sql_frame
 
 slow = pytest.mark.slow
 
+SHORT_RUNS = {"iterations": [12], "rate": [0.3], "depth": [3, 5], "min_leaf": [10]}
+
 
 @pytest.fixture(scope="module")
 def labelled(medium_data):
@@ -28,9 +33,12 @@ def _error_ratio(predicted: pd.Series, actual: pd.Series, fit_mean: float) -> fl
         (scores.stack_models, 0.9),
         (forests.tabular_forest_model, 0.95),
         pytest.param(forests.tabular_text_forest_model, 0.95, marks=slow),
+        (partial(forests.tabular_text_forest_model, forest=replace(forests.TABULAR_FOREST, trees=20)), 0.95),
+        (partial(boosting.tabular_boosted_model, space=SHORT_RUNS), 0.95),
+        (partial(boosting.tabular_calendar_boosted_model, space=SHORT_RUNS), 0.95),
         pytest.param(forests.calendar_model, 1, marks=slow),
         pytest.param(forests.history_model, 1, marks=slow),
-        pytest.param(boosting.text_model, 0.98, marks=slow),
+        (boosting.text_model, 0.98),
         pytest.param(boosting.tabular_boosted_model, 0.95, marks=slow),
         pytest.param(boosting.tabular_calendar_boosted_model, 0.95, marks=slow),
     ],
@@ -41,7 +49,6 @@ def test_holdout_error(spark, medium_data, labelled, job, limit):
     assert _error_ratio(holdout.deal_probability, holdout.y, ads.query("role == 'fit'").y.mean()) < limit
 
 
-@slow
 def test_the_submission(spark, medium_data, labelled):
     holdout = labelled.merge(frame(submission.raw_to_submission(spark, medium_data)).query("source == 'train'"))
     assert _error_ratio(holdout.deal_probability, holdout.y, labelled.y[: -len(holdout)].mean()) < 0.9
@@ -60,25 +67,31 @@ def test_time_online_matters_more_than_waiting_time(spark, medium_data):
     assert importance.filter(like="days_online").sum() > importance.filter(like="days_to_publish").sum()
 
 
-@slow
-def test_the_family_searches(spark, medium_data, labelled):
+def test_the_forest_search_tries_seven_settings_that_explain_little(spark, medium_data):
+    trials = frame(searches.forest_random_search(spark, medium_data))
+    assert len(trials.drop_duplicates(["trees", "feature_share", "min_leaf", "bootstrap"])) == len(trials) == 7
+    assert trials.mean_r2.between(-0.2, 0.2).all()
+
+
+@pytest.mark.parametrize("minutes", [0.01, pytest.param(3, marks=slow)])
+def test_the_family_searches(spark, medium_data, labelled, minutes):
     labels = labelled[np.isfinite(labelled.price)].dropna(subset=["category_name", "user_type"]).y
-    regressor = searches.auto_regressor_search(spark, medium_data).where("rank = 1").first()
+    regressor = searches.auto_regressor_search(spark, medium_data, budget_minutes=minutes).where("rank = 1").first()
     fit, holdout = labels[: regressor.n_fit], labels[regressor.n_fit :]
     assert len(holdout) == len(labels) // 5
     assert -regressor.holdout_score < ((holdout - fit.mean()) ** 2).mean()
-    classifier = searches.auto_classifier_search(spark, medium_data).where("rank = 1").first()
+    classifier = searches.auto_classifier_search(spark, medium_data, budget_minutes=minutes).where("rank = 1").first()
     assert classifier.holdout_score > ((holdout > 0) == (fit > 0).mode()[0]).mean()
 
 
-@slow
-def test_the_base_boosting_model_keeps_improving(spark, medium_data):
-    curve = frame(boosting.boosting_loss_curve(spark, medium_data)).set_index("iteration").sort_index()
+@pytest.mark.parametrize("trees", [20, pytest.param(500, marks=slow)])
+def test_the_base_boosting_model_keeps_improving(spark, medium_data, trees):
+    curve = boosting.boosting_loss_curve(spark, medium_data, boosting=replace(boosting.BASE_BOOSTING, iterations=trees))
+    curve = frame(curve).set_index("iteration").sort_index()
     assert curve.fit_mse.is_monotonic_decreasing
-    assert curve.holdout_mse[500] < curve.holdout_mse[1]
+    assert curve.holdout_mse[trees] < curve.holdout_mse[1]
 
 
-@slow
 def test_streamed_scores_favour_cheap_ads_and_are_calibrated(spark, medium_data, labelled):
     scored = frame(jobs.stream_score_listings(spark, medium_data))
     assert scored.deal_probability.corr(scored.norm_price_log) < 0

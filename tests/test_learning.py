@@ -1,23 +1,25 @@
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from dealcast.learning import automl
 from dealcast.learning.persistence import load_model, save_model
-from dealcast.learning.scoring import CLASSIFICATION_SCORERS, POOLED_R2, REGRESSION_SCORERS
-from dealcast.learning.search import Validation, draw_settings, screen, search
+from dealcast.learning.scoring import CLASSIFICATION_SCORERS, REGRESSION_SCORERS
+from dealcast.learning.search import Validation, draw_settings, search
 from dealcast.learning.stacking import fit_fold_models, out_of_fold_predictions
 from dealcast.learning.training import FeatureLayout, training_rows
 from dealcast.learning.trees import (
     Boosting,
     Forest,
-    PooledForest,
     SparseForest,
     best_iteration,
     fit_early_stopped,
+    ranked_importances,
     staged_mse,
 )
 from dealcast.operators.splits import consecutive_folds, time_folds
@@ -73,24 +75,28 @@ def test_search_follows_the_direction_of_its_metric(rows, metric):
     assert [trial.setting.value for trial in result.trials] == [2.0, 5.0, 9.0]
 
 
-def test_screening_finds_the_setting_that_can_learn(rows):
-    settings = [Boosting(iterations=8, rate=0.1, depth=2, min_leaf=leaf) for leaf in (500, 400, 5, 300, 250)]
-    trials = screen(Validation(rows, "y", [([0, 1], 2)], REGRESSION_SCORERS["r2"]), settings, factors=[8, 4])
-    assert trials[0].setting == settings[2]
-    assert {trial.setting for trial in trials} == set(settings)
+def test_a_boosting_search_equals_plain_mllib_fits(rows):
+    def plain(setting, part):
+        step = setting.rate / 2 if setting.loss == "squared" else setting.rate
+        booster = GBTRegressor(maxIter=setting.iterations, stepSize=step, maxDepth=setting.depth, lossType=setting.loss)
+        return booster.setParams(labelCol="y", seed=setting.seed).fit(part)
 
+    settings = [Boosting(6, 0.01, 1), Boosting(4, 0.5, 2), Boosting(5, 0.5, 1, loss="absolute")]
+    r2 = REGRESSION_SCORERS["r2"]
+    scores = {s: r2(plain(s, rows.where("block < 2")).transform(rows.where("block = 2")), "y") for s in settings}
+    result = search(Validation(rows, "y", [([0, 1], 2)], r2), settings)
+    assert {trial.setting: trial.score for trial in result.trials} == pytest.approx(scores)
+    assert (_predictions(result.model, rows) == _predictions(plain(max(scores, key=scores.get), rows), rows)).all()
 
-def test_pooled_rows_give_the_forest_and_score_of_the_rows_behind_them(rows):
-    pools = rows.groupBy("x", "block").agg(
-        F.count("*").alias("weight"), F.avg("y").alias("y"), F.var_pop("y").alias("variance")
-    )
-    pools = FeatureLayout(["x"]).assemble(pools)
-    settings = {"trees": 1, "depth": 4, "min_leaf": 60, "bootstrap": False}
-    plain, pooled = Forest(**settings).fit(rows, "y"), PooledForest(**settings).fit(pools, "y")
-    np.testing.assert_allclose(_predictions(pooled, rows), _predictions(plain, rows))
-    assert POOLED_R2(pooled.transform(pools), "y") == pytest.approx(
-        REGRESSION_SCORERS["r2"](plain.transform(rows), "y")
-    )
+
+def test_importances_are_shares_of_the_error_that_the_whole_forest_removes(spark):
+    grid = spark.range(400).selectExpr("id % 2 AS a", "id div 2 % 2 AS b", "7 AS c", "3D * a + b AS y")
+    forest = Forest(trees=12, depth=1, feature_share=0.3, bootstrap=False)
+    model = forest.fit(FeatureLayout(["a", "b", "c"]).assemble(grid), "y")
+    on_a, on_b = (model.toDebugString.count(f"If (feature {index}") for index in (0, 1))
+    assert on_a and on_b
+    expected = {"a": 9 * on_a / (9 * on_a + on_b), "b": on_b / (9 * on_a + on_b), "c": 0}
+    assert ranked_importances(model, ["a", "b", "c"]) == pytest.approx(expected)
 
 
 def test_slicing_off_rare_levels_changes_no_tree(rows):
@@ -108,15 +114,6 @@ def test_each_boosting_tree_adds_the_rate_times_the_residual(rows):
     assert (both - first)[0] == pytest.approx(0.3 * residuals[leaf].mean())
 
 
-def test_batched_boosting_is_close_to_plain_boosting_and_can_be_saved(spark, rows, tmp_path):
-    setting, mse = Boosting(iterations=22, rate=0.02, depth=1), REGRESSION_SCORERS["mean_squared_error"]
-    batched, curve = setting.fit_in_batches(rows, "y", max_step=0.1), staged_mse(setting.fit(rows, "y"), rows)
-    assert sum(stage.getNumTrees for stage in batched.stages[:-1]) == 22
-    assert curve[0] - mse(batched.transform(rows), "y") == pytest.approx(curve[0] - curve[-1], rel=0.05)
-    save_model(batched, f"{tmp_path}/model")
-    assert (_predictions(load_model(spark, f"{tmp_path}/model"), rows) == _predictions(batched, rows)).all()
-
-
 @pytest.mark.parametrize(
     ("losses", "expected"), [([3, 2, 2, 4, 1], (2, True)), ([3, 2, 4, 1, 5], (4, False)), ([3], (1, False))]
 )
@@ -124,13 +121,20 @@ def test_patience_counts_iterations_without_a_gain(losses, expected):
     assert best_iteration(losses, patience=2) == expected
 
 
-def test_early_stopping_by_doubling_equals_reading_one_long_curve(rows):
+def test_early_stopping_equals_reading_one_long_curve_and_fits_no_length_twice(spark, rows, tmp_path, monkeypatch):
     setting = Boosting(iterations=24, rate=0.8, depth=1, row_share=0.5)
     fit, holdout = rows.where("block = 0"), rows.where("block > 0")
     curve = staged_mse(setting.fit(fit, "y"), holdout)
     best, _ = best_iteration(curve, patience=2)
     assert best > 4
-    assert staged_mse(fit_early_stopped(setting, fit, holdout, "y", patience=2), holdout) == pytest.approx(curve[:best])
+
+    lengths, plain_fit = [], Boosting.fit
+    monkeypatch.setattr(Boosting, "fit", lambda run, *given: lengths.append(run.iterations) or plain_fit(run, *given))
+    model = fit_early_stopped(setting, fit, holdout, "y", patience=2)
+    assert staged_mse(model, holdout) == pytest.approx(curve[:best])
+    assert lengths == ([8] if best + 2 <= 8 else [8, 24])
+    save_model(model, f"{tmp_path}/model")
+    assert (_predictions(load_model(spark, f"{tmp_path}/model"), rows) == _predictions(model, rows)).all()
 
 
 def test_early_stopping_without_a_holdout_keeps_the_first_tree(rows):
@@ -139,7 +143,8 @@ def test_early_stopping_without_a_holdout_keeps_the_first_tree(rows):
 
 def test_a_fold_with_a_single_row_to_fit_on_has_no_score(rows):
     validation = Validation(rows.where("id >= 199"), "y", time_folds(600, 2).splits, REGRESSION_SCORERS["r2"])
-    (trial,) = validation.cross_validate([Constant(2.0)])
+    with pytest.warns(UserWarning, match="fold 0 has too few rows"):
+        (trial,) = validation.cross_validate([Constant(2.0)])
     assert trial.fold_scores == [None, trial.score]
 
 
@@ -161,9 +166,16 @@ def test_mode_names():
 
 def test_without_a_budget_each_family_still_gets_one_trial(rows):
     classes = rows.withColumn("y", (F.col("x") >= 10).cast("double"))
-    result = automl.auto_model(
-        classes, "y", [([0, 1], 2)], mode="classify", metric="roc_auc", budget_minutes=0, seed=1, trials_per_family=5
-    )
+    result = automl.auto_model(classes, "y", [([0, 1], 2)], mode="classify", metric="roc_auc", budget_minutes=0, seed=1)
     assert sorted(trial.setting.family for trial in result.trials) == sorted(automl.CLASSIFICATION.families)
     predicted = result.model.transform(classes)
     assert {scorer(predicted, "y") for scorer in CLASSIFICATION_SCORERS.values()} == {1.0}
+
+
+@pytest.mark.parametrize(("budget_minutes", "n_trials"), [(0, 1), (3, 3), (6, 6), (100, 8)])
+def test_trials_go_on_until_the_budget_or_the_space_is_used_up(rows, monkeypatch, budget_minutes, n_trials):
+    trees = automl.Mode({"Tree": (DecisionTreeRegressor, {"minInstancesPerNode": range(1, 9)})}, REGRESSION_SCORERS)
+    monkeypatch.setattr(automl, "mode_named", lambda _: trees)
+    a_minute_per_look = itertools.count(0, 60).__next__
+    options = {"mode": "trees", "metric": "r2", "budget_minutes": budget_minutes, "seed": 1, "clock": a_minute_per_look}
+    assert len(automl.auto_model(rows, "y", [([0, 1], 2)], **options).trials) == n_trials
