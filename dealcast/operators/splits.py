@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealcast.functions.numeric import uniform_from_key
-from dealcast.operators.ordering import with_ordinal
+from dealcast.operators.ordering import slice_rows
 
 FIT = "fit"
 HOLDOUT = "holdout"
@@ -43,9 +43,12 @@ def _role_from(first_held_out: Row | None) -> Column:
 
 
 def tail_role(df: DataFrame, order_by: Sequence[str]) -> Column:
-    """'holdout' for the last fifth of the rows, 'fit' for the others. ``order_by`` is a unique key without nulls."""
-    numbered, n = with_ordinal(df.select(*order_by), order_by)
-    return _role_from(numbered.where(F.col("ordinal") == fit_count(n)).drop("ordinal").first())
+    """'holdout' for the last fifth of the rows, 'fit' for the others. ``order_by`` is a unique key without nulls.
+
+    Only the rows that share their leading value with the first held-out row, such as its day, are sorted.
+    """
+    n_fit = fit_count(df.count())
+    return _role_from(slice_rows(df.select(*order_by), n_fit, n_fit + 1, order_by).drop("ordinal").first())
 
 
 def last_rows_role(df: DataFrame, order_by: Sequence[str], n_holdout: int) -> Column:

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealcast.functions.numeric import finite
 from dealcast.learning.linear import Moments, block_moments, fit_lasso, fit_least_squares
+from dealcast.operators.columns import all_present
 from dealcast.operators.encoding import fit_levels, label_encode, top_groups
 from dealcast.operators.ordering import with_ordinal
 from dealcast.operators.splits import FIT, HOLDOUT, consecutive_folds, last_rows_role, time_folds
@@ -25,8 +25,9 @@ _NUMBERS = ("price", "item_seq_number")
 
 
 def _baseline_ads(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
-    ads = Tables(spark, data_dir).read("ads_train").where(finite(F.col("price")) < PRICE_LIMIT)
-    return ads.select(*TIME_ORDER, *_NUMBERS, *labels, LABEL).dropna()
+    columns, price = [*TIME_ORDER, *_NUMBERS, *labels, LABEL], F.col("price")
+    ads = Tables(spark, data_dir).read("ads_train").select(*columns)
+    return ads.where((price > float("-inf")) & (price < PRICE_LIMIT) & all_present(columns))
 
 
 def _with_region_code(ads: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def with_random_roles(ads: DataFrame, holdout_share: float, seed: int) -> DataFr
 def time_role(ads: DataFrame, usable: Column) -> Column:
     """Of the labelled ads that are ``usable``, the latest fifth is 'holdout' and the rest 'fit'.
 
-    Only dates and ids are sorted, to find the first held-out ad. Roles follow by comparison with that ad.
+    Only the ids of one day are sorted, to find the first held-out ad. Roles follow by comparison with that ad.
     """
     return role_or_test(F.when(usable, tail_role(of_source(ads, "train").where(usable), TIME_ORDER)).otherwise(UNUSED))
 
