@@ -9,8 +9,6 @@ from dealcast.operators.columns import stack_rows
 from dealcast.operators.joins import lookup_join, map_labels
 from dealcast.operators.ordering import rank_within, sort_rows
 
-MAX_ONE_HOT_COLUMNS = 2000
-
 
 def long_labels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_name`` and ``label`` per non-null cell of the text columns."""
@@ -49,23 +47,21 @@ def label_encode(df: DataFrame, levels: DataFrame, outputs: Mapping[str, str], u
     return df if unknown is None else df.fillna(unknown, list(outputs.values()))
 
 
-def one_hot(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataFrame:
-    """Replace each column by a 0/1 column ``<column>_<label>`` per level. A null or unseen label gives all zeros.
+def one_hot(df: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Replace each column by a 0/1 column ``<column>_<label>`` per named label. Any other, and null, gives all zeros.
 
-    This is for a few short domains, and refuses more. :func:`sparse_cells` takes any number of levels.
+    Levels that come from the data can be any number, and belong in :func:`sparse_cells` or :func:`label_encode`.
     """
-    found = levels.where(F.col("column_name").isin(*columns)).orderBy("code").take(MAX_ONE_HOT_COLUMNS + 1)
-    if len(found) > MAX_ONE_HOT_COLUMNS:
-        raise ValueError(f"{list(columns)} have more than {MAX_ONE_HOT_COLUMNS} levels; use sparse_cells")
     flags, taken = [], set()
-    for level in sorted(found, key=lambda level: columns.index(level.column_name)):
-        name = f"{level.column_name}_{level.label}"
-        # Spark's column names ignore case, while labels do not.
-        while name.lower() in taken:
-            name = f"{name}_{level.code}"
-        taken.add(name.lower())
-        flags.append(F.col(level.column_name).eqNullSafe(level.label).cast("int").alias(name))
-    return df.select(*df.drop(*columns).columns, *flags)
+    for column, labels in levels.items():
+        for place, label in enumerate(labels):
+            name = f"{column}_{label}"
+            # Spark's column names ignore case, while labels do not.
+            while name.lower() in taken:
+                name = f"{name}_{place}"
+            taken.add(name.lower())
+            flags.append(F.col(column).eqNullSafe(label).cast("int").alias(name))
+    return df.select(*df.drop(*levels).columns, *flags)
 
 
 def sparse_cells(

@@ -1,5 +1,7 @@
 """Jobs that build model input for the train and test ads. Whatever is fitted comes from training data alone."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from dealcast.features.history import SELLER_FEATURES
 from dealcast.features.history_scores import HistoryImputer, fit_history_components, project_history
 from dealcast.features.listings import ad_profiles, earliest_per_seller
 from dealcast.features.model import Featurizer
-from dealcast.features.tabular import fit_tabular
+from dealcast.features.tabular import ONE_HOT_COLUMNS, fit_tabular
 from dealcast.features.text import TextFeatures, text_measures
 from dealcast.functions.numeric import finite
 from dealcast.operators.columns import named
@@ -23,6 +25,7 @@ from dealcast.sources.tables import AD_KEY, AD_TABLES, LABEL, SOURCES, Tables, o
 from dealcast.sources.workspace import Workspace
 
 BASIC_LABELS = ("category_name", "user_type")
+FLAT_LEVELS = {"user_type": ("Company", "Private", "Shop")}
 
 
 def with_basic_features(ads: DataFrame) -> DataFrame:
@@ -100,10 +103,19 @@ def label_encode_listings(spark: SparkSession, data_dir: str, output_dir: str |
     return encoded.select(*AD_KEY, seller_code, *(F.col(code).cast("int") for code in small_codes))
 
 
-def one_hot_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seller type and parent category as flat 0/1 columns, one per training label, for tools without vectors."""
-    tables, columns = Tables(spark, data_dir), ["user_type", "parent_category_name"]
-    return one_hot(tables.ads().select(*AD_KEY, *columns), columns, fit_levels(tables.read("ads_train"), columns))
+def one_hot_listings(
+    spark: SparkSession, data_dir: str, *, flat: Mapping[str, Sequence[str]] = FLAT_LEVELS
+) -> DataFrame:
+    """The labels of each ad, one-hot: a 0/1 column per level that ``flat`` names, and other label columns sparse.
+
+    Sparse means ``<column>_slot``, the position of the 1 among the training labels; null for a null or unseen label.
+    """
+    tables = Tables(spark, data_dir)
+    slots = {column: f"{column}_slot" for column in ONE_HOT_COLUMNS if column not in flat}
+    ads = tables.ads().select(*AD_KEY, *flat, *slots)
+    if slots:
+        ads = label_encode(ads, materialize(fit_levels(tables.read("ads_train"), list(slots))), slots, unknown=None)
+    return one_hot(ads.select(*AD_KEY, *slots.values(), *flat), flat)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,14 +142,16 @@ def history_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_history_scores(tables: Tables, workspace: Workspace, history: DataFrame) -> DataFrame:
-    """Fit and save the model ``history_imputer`` on a stored history table, and score the train and test sellers."""
+    """Fit and save the model ``history_imputer`` on a stored history table, and score the sellers of all ad tables."""
     profiles = materialize(earliest_per_seller(ad_profiles(tables.read_all(AD_TABLES))))
     imputer = HistoryImputer.fit(history, profiles)
     workspace.model("history_imputer").publish(imputer.save)
-    return imputer.scores(tables.ads(), history, profiles)
+    sellers = union_all(table.select("user_id") for table in (tables.ads(), history, profiles))
+    return imputer.scores(sellers, history, profiles)
 
 
 def impute_history_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Four history scores for every train and test seller: their own, or predicted from their first ad."""
     tables = Tables(spark, data_dir)
-    return fit_history_scores(tables, Workspace(spark, output_dir), materialize(read_seller_history(tables)))
+    scores = fit_history_scores(tables, Workspace(spark, output_dir), materialize(read_seller_history(tables)))
+    return scores.join(tables.ads().select("user_id").distinct(), "user_id")

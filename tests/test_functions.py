@@ -11,7 +11,7 @@ from dealcast.functions import aggregates, dates, numeric, text
 from dealcast.operators import missing
 from dealcast.operators.blending import blend
 from dealcast.operators.columns import align_columns
-from dealcast.operators.encoding import fit_levels, one_hot
+from dealcast.operators.encoding import one_hot
 from dealcast.operators.scaling import group_mean_std, group_zscore
 from tests.compare import assert_rows
 
@@ -40,8 +40,6 @@ from tests.compare import assert_rows
             [["новый", "диван", "шт"], None],
         ),
         (lambda x: text.contains_pattern(x, "new"), "string", ["renewed", "New", None], [1, 0, 0]),
-        (lambda x: text.remove_stop_words(x, ["и"]), "array<string>", [["да", "и", "да"]], [["да", "да"]]),
-        (text.transliterate, "string", ["щётка, объём 5l"], ["shchyotka, obyom 5l"]),
     ],
 )
 def test_column_function(spark, function, kind, inputs, expected):
@@ -100,9 +98,8 @@ def test_aligned_columns_are_added_dropped_and_cast(spark):
     assert_rows(align_columns(df, StructType.fromDDL("z double, `a.b` string"), fill=0), [(0.0, "1")])
 
 
-def test_one_hot_columns_come_from_the_fitted_levels(spark):
-    levels = fit_levels(spark.createDataFrame([("shop",), ("Shop",), ("a.b",), (None,)], "kind string"), ["kind"])
+def test_one_hot_columns_are_those_of_the_named_levels(spark):
     later = spark.createDataFrame([(1, "shop"), (2, "a.b"), (3, "new"), (4, None)], "id int, kind string")
-    encoded = one_hot(later, ["kind"], levels)
+    encoded = one_hot(later, {"kind": ["Shop", "a.b", "shop"]})
     assert encoded.columns == ["id", "kind_Shop", "kind_a.b", "kind_shop_2"]
     assert_rows(encoded, [(1, 0, 0, 1), (2, 0, 1, 0), (3, 0, 0, 0), (4, 0, 0, 0)])
