@@ -1,28 +1,76 @@
-"""Turning a delivery of CSV files into the Parquet tables that all other jobs read."""
+"""Loading CSV files from outside into typed tables, with bad records set aside."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from dealcast.operators.columns import align_columns
 from dealcast.operators.ordering import with_ordinal
 from dealcast.sources import schemas
-from dealcast.sources.csv_files import read_csv, read_header
+from dealcast.sources.csv_files import OK, read_delivery, read_header
+from dealcast.sources.deliveries import DeliveryLog
+from dealcast.sources.filesystem import list_files
+from dealcast.sources.scratch import working_tables
 from dealcast.sources.tables import Tables
+from dealcast.sources.workspace import Workspace
+
+_FREE_TEXT = {"title", "description", "csv_text"}
+
+
+class Imported(NamedTuple):
+    """The sound rows, and the other records with their ``status``, ``fields``, ``place`` and readable values."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def import_files(
+    workspace: Workspace, name: str, csv_path: str, schema: StructType, required: Sequence[str] = (), sep: str = ","
+) -> Imported:
+    """Add the CSV files that are new under ``csv_path`` to the tables ``name`` and ``<name>_rejected``.
+
+    :func:`~dealcast.sources.csv_files.read_delivery` says how they are read. Returns both tables as a whole. No file is
+    loaded twice, also after a stop, and one that has changed since it was loaded stops the job.
+    """
+    spark, log = workspace.spark, DeliveryLog(workspace.table(f"{name}_files"))
+    rows, rejected = workspace.table(name), workspace.table(f"{name}_rejected")
+
+    def load_latest_delivery() -> None:
+        number = log.latest()
+        if not rejected.has(tag := f"delivery {number}"):
+            with working_tables(spark) as store:
+                records = store(read_delivery(spark, log.paths(name, since=number), schema, required, sep=sep))
+                rows.append(records.where(F.col("status") == OK).select(schema.names), tag)
+                rejected.append(records.where(F.col("status") != OK), tag)
+
+    def check_headers(files: Sequence[str]) -> None:
+        read_delivery(spark, files, schema, required, sep=sep)
+
+    if log.latest():
+        load_latest_delivery()
+    log.record(name, csv_path, must_stay=False, check=check_headers)
+    load_latest_delivery()
+    return Imported(rows.read(), rejected.read())
 
 
-def import_csv_table(spark: SparkSession, name: str, csv_path: str, data_dir: str, sep: str = ",") -> None:
-    """Create the input table ``name`` from a CSV file, or a folder of them with equal headers. It must not exist yet.
+def import_csv_table(spark: SparkSession, name: str, csv_path: str, data_dir: str, sep: str = ",") -> int:
+    """Create the input table ``name``, which must not exist yet, from CSV files. Returns the number of bad records.
 
-    Columns are matched by header: unknown ones are dropped, and absent ones are null. Where the table has a
-    ``line_no`` and the files do not, lines are numbered in the order of the file names.
+    Those go to the table ``<name>_rejected`` beside it. Where the table has a ``line_no`` and the files do not, lines
+    are numbered in the order of the file names.
     """
-    schema = schemas.TABLES[name]
-    header = read_header(spark, csv_path, sep)
-    delivered = StructType([schema[c] if c in schema.names else StructField(c, StringType()) for c in header])
-    has_free_text = not {"title", "description", "csv_text"}.isdisjoint(header)
-    rows = read_csv(spark, csv_path, delivered, sep=sep, line_sep=None, multi_line=has_free_text)
-    if "line_no" in schema.names and "line_no" not in header:
-        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        rows, _ = with_ordinal(rows.withColumn("_place", place), ["_place"], "line_no")
-    align_columns(rows, schema).write.parquet(Tables(spark, data_dir).path(name))
+    tables, schema = Tables(spark, data_dir), schemas.TABLES[name]
+    files = sorted(row.path for row in list_files(spark, csv_path).collect())
+    unnumbered = "line_no" in schema.names and not (files and "line_no" in read_header(spark, files[0], sep).columns)
+    required = [column for column in schemas.REQUIRED[name] if not (unnumbered and column == "line_no")]
+    multi_line = not _FREE_TEXT.isdisjoint(schema.names)
+    with working_tables(spark) as store:
+        records = store(read_delivery(spark, files, schema, required, sep=sep, multi_line=multi_line))
+        if unnumbered:
+            records, _ = with_ordinal(records.drop("line_no"), ["place"], "line_no")
+        records.where(F.col("status") == OK).select(schema.names).write.parquet(tables.path(name))
+        rejected = records.where(F.col("status") != OK)
+        rejected.write.parquet(tables.path(f"{name}_rejected"))
+        return rejected.count()

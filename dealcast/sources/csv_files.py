@@ -1,14 +1,28 @@
 """CSV files that carry free text unharmed: quotes are doubled, and a backslash is an ordinary character."""
 
+import codecs
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from dealcast.concurrency import run_concurrently
+from dealcast.sources.csv_records import NULL_MARKERS, convert_field
+from dealcast.sources.filesystem import first_bytes, list_files
+
+OK = "ok"
+MALFORMED = "malformed"
+INCOMPLETE = "incomplete"
 
 # A file with line breaks inside fields is read by a single task, so no file may grow with the table.
 MAX_ROWS_PER_FILE = 500_000
 
+_HEADER_BYTES = 1 << 16
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -20,6 +34,22 @@ _DIALECT = {
 }
 
 
+class Header(NamedTuple):
+    """What the first line of a file tells about it."""
+
+    columns: tuple[str, ...]
+    line_sep: str
+
+
+def read_header(spark: SparkSession, file: str, sep: str = ",") -> Header:
+    """The column names and the line end of one file."""
+    size = _HEADER_BYTES
+    while b"\n" not in (start := first_bytes(spark, file, size)) and len(start) == size:
+        size *= 2
+    line = start.removeprefix(codecs.BOM_UTF8).partition(b"\n")[0].decode()
+    return Header(tuple(next(csv.reader([line], delimiter=sep))), "\r\n" if line.endswith("\r") else "\n")
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write a new folder of CSV files, each with a header. Null, NaN and empty text all become an empty field."""
     floats = [name for name, kind in df.dtypes if kind in ("double", "float")]
@@ -34,28 +64,72 @@ def read_csv(
     *,
     columns: Sequence[str] | None = None,
     sep: str = ",",
-    line_sep: str | None = "\n",
     multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files with headers. A header that contradicts ``schema``, or a bad value, stops the job.
 
     Without ``schema`` the types are inferred, at the cost of an extra pass. ``columns`` limits parsing to those
-    columns. ``line_sep=None`` detects the line ends, but then also normalises them inside fields. Pass
-    ``multi_line=False`` for files without line breaks in fields: Spark can then split them between tasks.
+    columns. All files end their lines as the first one's header does. Pass ``multi_line=False`` for files without
+    line breaks in fields: Spark can then split them between tasks.
     """
+    first = list_files(spark, path).select("path").first()
     df = spark.read.options(**_DIALECT).csv(
         path,
         schema=schema,
         inferSchema=schema is None,
         enforceSchema=False,
         sep=sep,
-        lineSep=line_sep,
+        lineSep=read_header(spark, first.path, sep).line_sep if first else "\n",
         multiLine=multi_line,
         mode="FAILFAST",
     )
     return df.select(*columns) if columns else df
 
 
-def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
-    """The column names in the first line."""
-    return spark.read.options(**_DIALECT).csv(path, sep=sep).columns
+def read_delivery(
+    spark: SparkSession,
+    files: Sequence[str],
+    schema: StructType,
+    required: Sequence[str] = (),
+    *,
+    sep: str = ",",
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read CSV files from outside, which may differ in line ends and column order, without stopping at bad records.
+
+    Columns are matched by each file's header: unknown ones are dropped and absent ones are null, but a file that
+    lacks a ``required`` one is refused. A field that is empty or exactly NA is null. Beside the schema's columns, each
+    record has a ``status``, its ``fields`` as text, and its ``place``, which sorts like the files and their lines.
+    It is malformed if it has a value of the wrong form or too few or many fields, and else incomplete if a required
+    value is null. Store the result before narrowing it: Spark notices a wrong count only when it parses all fields.
+    """
+    alike = defaultdict(list)
+    for file, header in zip(files, run_concurrently(spark, lambda file: read_header(spark, file, sep), files)):
+        if missing := [name for name in required if name not in header.columns]:
+            raise ValueError(f"{file} lacks the required columns {missing}")
+        alike[header].append(file)
+    groups = alike or {Header(tuple(schema.names), "\n"): []}
+    reader = spark.read.options(**_DIALECT, sep=sep, multiLine=multi_line, columnNameOfCorruptRecord="_misshapen")
+    parts = []
+    for header, paths in groups.items():
+        names = [f"_field_{index}" for index in range(len(header.columns))]
+        as_text = StructType([StructField(name, StringType()) for name in (*names, "_misshapen")])
+        texts = reader.csv(paths, schema=as_text, lineSep=header.line_sep)
+        parts.append(_judged(texts.withColumn("fields", F.array(*names)), header, schema, required))
+    return reduce(DataFrame.union, parts)
+
+
+def _judged(texts: DataFrame, header: Header, schema: StructType, required: Sequence[str]) -> DataFrame:
+    values, malformed, incomplete = [], F.col("_misshapen").isNotNull(), F.lit(False)
+    for field in schema:
+        present = field.name in header.columns
+        text = F.col("fields")[header.columns.index(field.name)] if present else F.lit(None).cast("string")
+        value = convert_field(text, field.dataType, exponents=True)
+        values.append(value.alias(field.name))
+        if field.dataType != StringType():
+            malformed |= value.isNull() & ~text.isin(*NULL_MARKERS)
+        if field.name in required:
+            incomplete |= value.isNull()
+    status = F.when(malformed, MALFORMED).when(incomplete, INCOMPLETE).otherwise(OK)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return texts.select(*values, status.alias("status"), "fields", place.alias("place"))

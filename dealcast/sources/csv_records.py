@@ -22,6 +22,7 @@ NULL_MARKERS = ("", "NA")
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_SCIENTIFIC = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
 
 
 def _unquote(field: Column) -> Column:
@@ -29,15 +30,15 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _convert(text: Column, kind: DataType) -> Column:
-    """The typed value, or null if ``text`` is a null marker or has the wrong form."""
+def convert_field(text: Column, kind: DataType, exponents: bool = False) -> Column:
+    """The typed value, or null if ``text`` is a null marker or has the wrong form. ``exponents`` admits 1.5E10."""
     match kind:
         case StringType():
             return F.when(~text.isin(*NULL_MARKERS), text)
         case DateType():
             return parse_date(text)
         case DoubleType():
-            return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
+            return F.when(text.rlike(_SCIENTIFIC if exponents else _DECIMAL), text.try_cast(kind))
         case IntegerType() | LongType():
             return F.when(text.rlike(_INTEGER), text.try_cast(kind))
     raise TypeError(f"CSV fields cannot be parsed as {kind.simpleString()}")
@@ -52,7 +53,7 @@ def parse_records(records: DataFrame, column: str, schema: StructType) -> DataFr
     typed = (
         records.select("*", fields.alias("_raw"))
         .withColumns({f"_text_{name}": _unquote(F.get(raw, index)) for index, name in enumerate(schema.names)})
-        .withColumns({field.name: _convert(texts[field.name], field.dataType) for field in schema})
+        .withColumns({field.name: convert_field(texts[field.name], field.dataType) for field in schema})
     )
     problem = (
         F.when(text.isNull() | (text == ""), EMPTY)

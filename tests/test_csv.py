@@ -1,4 +1,5 @@
 import csv
+import gzip
 import itertools
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from dealcast import cli
 from dealcast.plans import ingest
+from dealcast.plans.csv_import import import_files
 from dealcast.sources.csv_files import read_csv, write_csv
 from dealcast.sources.csv_records import parse_records
 from dealcast.sources.tables import Tables
@@ -101,3 +103,31 @@ def test_imported_files_are_matched_by_header_and_numbered_in_order(spark, tmp_p
         (2, "a", None, "with two ads"),
     ]
     assert_rows(ads, [(*row, None) for row in expected])
+
+
+def test_the_line_end_is_taken_from_the_header(spark, tmp_path):
+    rows = [(text, index, text) for index, text in enumerate(AWKWARD)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\r\n").writerows([("first", "id", "last"), *rows])
+    assert_rows(read_csv(spark, str(tmp_path), "first string, id int, last string"), rows)
+    assert_rows(read_csv(spark, str(tmp_path)), rows)
+
+
+def test_an_untidy_delivery_is_loaded_once_and_its_bad_records_are_kept(spark, tmp_path):
+    (folder := tmp_path / "csv in").mkdir()
+    workspace = Workspace(spark, str(tmp_path / "out"))
+    schema = StructType.fromDDL("id string, price double, note string")
+    # Corrupted on purpose for the test.
+    (folder / "a.csv").write_bytes(b'\xef\xbb\xbfid,price\r\n007,NA\r\nb,1.5E3\r\nc,?\r\n"NA",1\r\nd\r\ne,1,2\r\n')
+    import_files(workspace, "ads", str(folder), schema, ["id"])
+    (folder / "b.csv.gz").write_bytes(gzip.compress(b"note,price\nx,1\n"))
+    with pytest.raises(ValueError, match=r"b.csv.gz lacks the required columns \['id'\]"):
+        import_files(workspace, "ads", str(folder), schema, ["id"])
+
+    (folder / "b.csv.gz").write_bytes(gzip.compress(b'note,other,id\n" two\r\nlines",x,f\n'))
+    for _ in range(2):
+        rows, rejected = import_files(workspace, "ads", str(folder), schema, ["id"])
+    assert_rows(rows, [("007", None, None), ("b", 1500.0, None), ("f", None, " two\r\nlines")])
+    expected = [("c", "malformed"), (None, "incomplete"), ("d", "malformed"), ("e", "malformed")]
+    assert_rows(rejected.select("id", "status"), expected)
+    assert rejected.where("id = 'c'").first().fields == ["c", "?"]
