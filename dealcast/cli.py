@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or import CSV files as an input table."""
+"""The command line: list the jobs, run one, import CSV files as an input table, or score ads with a saved model."""
 
 import argparse
 import ast
@@ -9,6 +9,7 @@ from typing import Any
 
 from dealcast.catalog import jobs
 from dealcast.plans.csv_import import import_csv_table
+from dealcast.plans.scoring import score_ads
 from dealcast.session import create_session
 from dealcast.sources import schemas
 from dealcast.sources.workspace import Workspace
@@ -40,6 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("csv_path")
     load.add_argument("--data", required=True, help="folder of the input tables")
     load.add_argument("--sep", default=",")
+
+    score = commands.add_parser("score", help="score a Parquet table of ads with a saved model")
+    score.add_argument("model", help="a folder under the models/ of a job's output")
+    score.add_argument("ads_path")
+    score.add_argument("--output", required=True, help="folder for the table and the export 'scores'")
     return parser
 
 
@@ -70,5 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs().items())))
     elif arguments.command == "run":
         _run(parser, arguments)
+    elif arguments.command == "score":
+        score_ads(arguments.model, create_session().read.parquet(arguments.ads_path), arguments.output).show()
     else:
-        import_csv_table(create_session(), arguments.table, arguments.csv_path, arguments.data, arguments.sep)
+        bad = import_csv_table(create_session(), arguments.table, arguments.csv_path, arguments.data, arguments.sep)
+        print(f"{bad} records went to {arguments.table}_rejected")

@@ -16,12 +16,13 @@ CALENDAR_FEATURES = calendar_names(_PREFIX)
 
 @dataclass(frozen=True)
 class CalendarFeatures(FeatureSet):
-    """Holiday flag, weekday and day of the year."""
+    """Holiday flag, weekday and day of the year. An ad without a date gets 0, -1 and -1, so it can be scored too."""
 
     holidays: Sequence[str] = HOLIDAYS
 
     def transform(self, ads: DataFrame) -> DataFrame:
-        return ads.withColumns(calendar_columns(F.col("activation_date"), _PREFIX, self.holidays))
+        dated = ads.withColumns(calendar_columns(F.col("activation_date"), _PREFIX, self.holidays))
+        return dated.fillna(-1, CALENDAR_FEATURES)
 
     @property
     def layout(self) -> FeatureLayout:

@@ -1,11 +1,12 @@
 """A regressor bundled with the fitted state of its features, so that it scores raw ads."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealcast.concurrency import run_concurrently
 from dealcast.features.base import FeatureSet
@@ -15,9 +16,9 @@ from dealcast.features.prices import PriceFeatures
 from dealcast.features.tabular import LabelFeatures, MissingFlags, NumericFeatures, PlainNumbers
 from dealcast.features.text import TextFeatures
 from dealcast.learning.persistence import load_model, save_model
-from dealcast.learning.training import FeatureLayout
+from dealcast.learning.training import PREDICTION, FeatureLayout
 from dealcast.operators.columns import all_present
-from dealcast.sources.filesystem import create_json, read_json
+from dealcast.sources.filesystem import create_json, list_names, read_json
 
 _FEATURE_SETS = {
     kind.__name__: kind
@@ -82,3 +83,34 @@ class DealModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(Featurizer.load(spark, f"{path}/features"), load_model(spark, f"{path}/regressor"))
+
+
+@dataclass(frozen=True)
+class StackedModel:
+    """Base models by name, and a model over their predictions, which it reads from the columns of those names."""
+
+    bases: Mapping[str, DealModel]
+    stack: DealModel
+
+    def predict(self, ads: DataFrame) -> DataFrame:
+        """Add each base model's prediction and the stacked ``prediction``. The ads pass through all models in turn."""
+        for name, model in self.bases.items():
+            ads = model.predict(ads).select(*ads.columns, F.col(PREDICTION).alias(name))
+        return self.stack.predict(ads)
+
+    def save(self, path: str) -> None:
+        spark, parts = SparkSession.active(), [self.stack, *self.bases.values()]
+        run_concurrently(spark, lambda index: parts[index].save(f"{path}/{index}"), range(len(parts)))
+        create_json(spark, f"{path}/bases.json", list(self.bases))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        names = read_json(spark, f"{path}/bases.json")
+        folders = [f"{path}/{index}" for index in range(1 + len(names))]
+        stack, *bases = run_concurrently(spark, lambda folder: DealModel.load(spark, folder), folders)
+        return cls(dict(zip(names, bases, strict=True)), stack)
+
+
+def load_scorer(spark: SparkSession, path: str) -> DealModel | StackedModel:
+    """Whichever kind of model was saved to ``path``."""
+    return (StackedModel if "bases.json" in list_names(spark, path) else DealModel).load(spark, path)

@@ -16,14 +16,14 @@ from dealcast.features import history
 from dealcast.features.base import FeatureSet
 from dealcast.features.calendar import CalendarFeatures
 from dealcast.features.history_scores import HistoryFeatures
-from dealcast.features.model import DealModel, Featurizer
+from dealcast.features.model import DealModel, Featurizer, StackedModel
 from dealcast.features.prices import market_prices
 from dealcast.features.tabular import PlainNumbers, fit_tabular
 from dealcast.features.text import LENGTHS, TextFeatures
 from dealcast.functions.aggregates import mean_squared_error
 from dealcast.functions.numeric import clip
 from dealcast.learning.persistence import load_model, save_model
-from dealcast.learning.stacking import fit_fold_models, out_of_fold_predictions
+from dealcast.learning.stacking import fit_fold_models, mean_of_folds, out_of_fold_predictions
 from dealcast.learning.training import FEATURES, PREDICTION
 from dealcast.learning.trees import Boosting, Forest, SparseForest
 from dealcast.operators.joins import join_blocks
@@ -107,6 +107,12 @@ class _Run:
 
         return self.table(f"{family}_predictions", predict)
 
+    def base_model(self, family: str) -> DealModel:
+        """One family's saved feature state and fold models, as a model for new ads."""
+        spark = self.tables.spark
+        state, folds = (self.workspace.model(f"{family}_{part}").location() for part in ("state", "folds"))
+        return DealModel(Featurizer.load(spark, state), mean_of_folds(load_model(spark, folds), STACKING_FOLDS))
+
 
 def raw_to_submission(
     spark: SparkSession,
@@ -119,14 +125,18 @@ def raw_to_submission(
 
     The latest fifth of the labelled ads is held out from all training, and serves to report each model's RMSE.
     Returns the stacked prediction for those and the test ads. To resume, run it again on the same ``output_dir``.
+    All models and their feature state are also saved as the one model ``submission``, which scores later ads.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     run = _Run(tables, workspace, f"{tables.fingerprint(*_INPUTS)} {dict(base_models)} {STACK} {STACKING_FOLDS}")
     run.table("period_checks", run.validate)
 
-    ads = tables.ads().withColumn("role", predictions.time_role(tables.ads(), usable=F.lit(True)))
-    base = run_concurrently(spark, lambda entry: run.base_predictions(*entry, ads), base_models.items())
-    inputs = run.table("stack_features", lambda: join_blocks([ads.select(*AD_KEY, "role", LABEL), *base], AD_SORT_KEY))
+    def stack_features() -> DataFrame:
+        ads = tables.ads().withColumn("role", predictions.time_role(tables.ads(), usable=F.lit(True)))
+        base = run_concurrently(spark, lambda entry: run.base_predictions(*entry, ads), base_models.items())
+        return join_blocks([ads.select(*AD_KEY, "role", LABEL), *base], AD_SORT_KEY)
+
+    inputs = run.table("stack_features", stack_features)
 
     def fit_stack(path: str) -> None:
         featurizer = Featurizer([PlainNumbers(list(base_models))])
@@ -136,7 +146,12 @@ def raw_to_submission(
         predicted = DealModel.load(spark, run.saved("stack", fit_stack)).predict(inputs.where(F.col("role") != FIT))
         return predicted.select(*inputs.columns, clip(F.col(PREDICTION)).alias("stack"))
 
+    def bundle(path: str) -> None:
+        bases = dict(zip(base_models, run_concurrently(spark, run.base_model, base_models), strict=True))
+        StackedModel(bases, DealModel.load(spark, run.saved("stack", fit_stack))).save(path)
+
     stacked = run.table("stack_predictions", predict)
+    run.saved("submission", bundle)
     errors = [F.sqrt(mean_squared_error(F.col(name), F.col(LABEL))).alias(name) for name in (*base_models, "stack")]
     workspace.report("submission", holdout_rmse=with_role(stacked, HOLDOUT).agg(*errors).first().asDict())
     result = stacked.select(*AD_KEY, F.col("stack").alias(LABEL))

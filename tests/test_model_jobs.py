@@ -7,12 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from dealcast import cli
 from dealcast.features.history import SELLER_FEATURES
 from dealcast.features.history_scores import SCORES, HistoryImputer
 from dealcast.features.model import DealModel
 from dealcast.learning.training import NoTrainingRows
 from dealcast.learning.trees import Boosting, Forest, SparseForest
-from dealcast.plans import boosting, features, forests, history_sql, listings_sql, scores, searches, submission
+from dealcast.plans import boosting, features, forests, history_sql, listings_sql, scores, scoring, searches, submission
 from dealcast.sources.csv_files import read_csv
 from dealcast.sources.tables import Tables
 from dealcast.sources.workspace import Workspace
@@ -31,7 +32,7 @@ MODEL_JOBS = {
     "tabular_text_forest_model": partial(forests.tabular_text_forest_model, forest=SPARSE_FOREST),
     "tabular_boosted_model": partial(boosting.tabular_boosted_model, space={"iterations": [6], "depth": [1, 2]}),
     "tabular_calendar_boosted_model": partial(
-        boosting.tabular_calendar_boosted_model, space={"iterations": [3], "depth": [1, 2]}, exhaustive=True
+        boosting.tabular_calendar_boosted_model, space={"iterations": [3], "depth": [1, 2]}
     ),
     "text_model": partial(boosting.text_model, boosting=Boosting(iterations=1, depth=3)),
     "stack_models": partial(scores.stack_models, forest=FOREST),
@@ -101,6 +102,12 @@ def test_imputed_scores(spark, tmp_path):
     assert len(HistoryImputer.load(spark, workspace.model("history_imputer").location()).forests.stages) == 4
 
 
+def test_the_history_model_stores_the_imputed_scores_unchanged(spark, messy_data, tmp_path):
+    forests.history_model(spark, messy_data, str(tmp_path), forest=FOREST)
+    stored = Workspace(spark, str(tmp_path)).table("ad_history_scores").read().select("user_id", *SCORES).distinct()
+    assert_rows(stored, features.impute_history_scores(spark, messy_data).drop("origin"))
+
+
 def test_a_market_without_periods_gets_average_scores_but_no_history_model(spark, tmp_path):
     data = market.write_tables(tmp_path, {"ads_train": market.messy_tables()["ads_train"]})
     assert_rows(features.impute_history_scores(spark, data).select(*SCORES).distinct(), [(0.0, 0.0, 0.0, 0.0)])
@@ -176,6 +183,28 @@ def test_a_resumed_submission_equals_an_unbroken_one_with_other_holdout_labels(s
     assert_rows(run(_with_flipped_labels(tmp_path / "flipped", holdout)), resumed)
 
 
+def test_the_saved_stack_repeats_the_training_run_and_scores_any_ad(spark, messy_data, tmp_path, monkeypatch):
+    base_models = {"calendar": FOREST, "history": FOREST, "tabular": SPARSE_FOREST, "text": BOOSTING}
+    trained = submission.raw_to_submission(spark, messy_data, str(tmp_path), base_models=base_models)
+    for kind in (Forest, SparseForest, Boosting):
+        monkeypatch.delattr(kind, "fit")
+    scored = scoring.score_with_saved_models(spark, messy_data, str(tmp_path), base_models=base_models)
+    assert_rows(scored.where("source != 'test_active'").select(trained.columns), trained)
+    active = Tables(spark, messy_data).read("ads_test_active").select("item_id").distinct()
+    assert_rows(scored.where("source = 'test_active'").select("item_id"), active)
+    assert np.isfinite(frame(scored.drop("source", "item_id"))).all(axis=None)
+    assert scoring.score_ads(f"{tmp_path}/models/submission", active).drop("item_id").distinct().count() == 1
+
+
+def test_the_score_command_repeats_the_test_scores_of_a_single_model(spark, messy_data, tmp_path):
+    trained = forests.tabular_forest_model(spark, messy_data, str(tmp_path), forest=SPARSE_FOREST)
+    model, ads = f"{tmp_path}/models/tabular_forest_model", f"{messy_data}/ads_test.parquet"
+    cli.main(["score", model, ads, "--output", str(tmp_path)])
+    folder = Workspace(spark, str(tmp_path)).export("scores").location()
+    exported = read_csv(spark, folder, "item_id string, deal_probability double")
+    assert_rows(exported, trained.where("source = 'test'").select(exported.columns))
+
+
 def test_a_submission_refuses_repeated_ads(spark, tmp_path):
     with pytest.raises(ValueError, match="not unique"):
         submission.raw_to_submission(spark, market.write_tables(tmp_path, {"ads_test": [{"item_id": "twice"}] * 2}))
