@@ -1,3 +1,3 @@
 """Demand analytics for classified ads on Apache Spark: features, profiles, models and ensembles."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
