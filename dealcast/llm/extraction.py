@@ -6,7 +6,7 @@ that many distinct pages share are the host's template. Blocks that they cover g
 Repetition alone cannot tell everything: adverts and reader comments differ from page to page, and some hosts have a
 single page. So blocks that the markup itself places outside the article go as well.
 
-A host with more html than one task should hold is dealt at random into even shards. Boilerplate is defined by a share
+A host with more pages than one task should hold is dealt at random into even shards. Boilerplate is defined by a share
 of the pages, which is the same in a shard as in its host, up to sampling error.
 """
 
@@ -25,7 +25,9 @@ from dealcast.llm.html_blocks import Block, Zone, text_blocks
 from dealcast.operators.joins import lookup_join
 from dealcast.sources.scratch import materialize
 
-SHARD_BYTES = 1 << 21
+# A shard has about this many pages or this much html at most, and at least half as much.
+SHARD_PAGES = 128
+SHARD_BYTES = 1 << 23
 
 _EXTRACTED = "page_id long, url string, text string, n_blocks long, n_repeated_blocks long"
 
@@ -56,7 +58,7 @@ def host_of(url: Column | str) -> Column:
 
 
 def extract_main_text(
-    pages: DataFrame, rules: Boilerplate = Boilerplate(), shard_bytes: int = SHARD_BYTES
+    pages: DataFrame, rules: Boilerplate = Boilerplate(), shard_pages: int = SHARD_PAGES
 ) -> DataFrame:
     """Per row of ``pages`` (``page_id, url, html``): ``page_id, url, text, n_blocks, n_repeated_blocks``.
 
@@ -70,7 +72,7 @@ def extract_main_text(
     lot = F.xxhash64("page_id", "url")
     host = F.coalesce(host_of("url"), F.concat(F.lit("/"), F.xxhash64("page_id", "html").cast("string")))
     hosted = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("html"), host.alias("host"))
-    shards = F.ceil(F.sum(F.length("html") + F.length("host")) / shard_bytes).alias("shards")
+    shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.length("html")) / SHARD_BYTES)).alias("shards")
     large = materialize(hosted.groupBy("host").agg(shards).where(F.col("shards") > 1))
     dealt = lookup_join(hosted, large, "host", frequency="shards")
     dealt = dealt.select(*hosted.columns, F.pmod(lot, F.coalesce("shards", F.lit(1))).alias("shard"))

@@ -45,13 +45,13 @@ def test_pages_alone(spark):
     assert texts(spark, rows) == dict(enumerate(SINGLE_PAGES.values()))
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 21, 20_000])
-def test_what_a_host_repeats_goes(spark, as_if_large, shard_bytes):
+@pytest.mark.parametrize("shard_pages", [1000, 25])
+def test_what_a_host_repeats_goes(spark, as_if_large, shard_pages):
     rows = [(page, f"https://www.Large.example:8/{page}", templated(10, page)) for page in range(100, 300)]
     rows += [(page, f"http://small.example/{page}", templated(20, page)) for page in (300, 301)]
     rows.append((302, "http://other.example/", f"<div>{prose(11, 12)}</div>"))
     expected = {page: prose(page, 40) for page in range(100, 302)} | {302: prose(11, 12)}
-    assert texts(spark, rows, shard_bytes=shard_bytes) == expected
+    assert texts(spark, rows, shard_pages=shard_pages) == expected
 
 
 def test_articles_keep_quotes_but_not_what_every_page_says(spark):
