@@ -95,7 +95,7 @@ def test_a_stopped_merge_goes_on_with_the_next_batch(spark, messy_data, tmp_path
 
 def test_a_stopped_refresh_ends_with_all_features_of_a_full_rebuild(spark, messy_data, tmp_path):
     stored = Workspace(spark, str(tmp_path)).keyed_table("user_history", ["user_id"])
-    with stop_at_call(KeyedTable, "upsert", 2), pytest.raises(Stop):
+    with stop_at_call(KeyedTable, "upsert", 1), pytest.raises(Stop):
         incremental.refresh_user_history(spark, messy_data, str(tmp_path))
     assert_rows(stored.read().select("in_train", "in_test").distinct(), [(True, False)])
     for _ in range(2):

@@ -49,8 +49,10 @@ def test_stored_levels_encode_later_data(spark, messy_data, workspace):
 def test_one_hot_columns_match_pandas_dummies_aligned_to_train(spark, messy_data):
     ads = frame(Tables(spark, messy_data).ads()).set_index(["source", "item_id"])[["user_type", "parent_category_name"]]
     expected = pd.get_dummies(ads, dtype=int).reindex(columns=pd.get_dummies(ads.loc["train"]).columns)
-    result = frame(features.one_hot_listings(spark, messy_data)).set_index(["source", "item_id"])
-    pd.testing.assert_frame_equal(result.sort_index(), expected.sort_index())
+    flat = {column: sorted(ads.loc["train"][column].dropna().unique()) for column in ads}
+    result = frame(features.one_hot_listings(spark, messy_data, flat=flat)).set_index(["source", "item_id"])
+    slots = ["category_name_slot", "region_slot", "city_slot"]
+    pd.testing.assert_frame_equal(result.drop(columns=slots).sort_index(), expected.sort_index())
 
 
 def test_the_blend_takes_weights_and_exports_its_submission(spark, messy_data, workspace):
