@@ -39,30 +39,22 @@ def link_classes(docs: DataFrame, minhash: MinHash, bucketing: Bucketing, thresh
     agreements = max(1, math.floor(threshold * minhash.permutations - LENIENCY * deviation))
     with working_tables(docs.sparkSession) as store:
         profiles = store(texts.select("doc_id", minhash.profile("text").alias("profile")).select("doc_id", "profile.*"))
-        sets = store(profiles.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
-        copied = sets.where(F.col("copies") > 1)
-        copies = store(lookup_join(profiles.select("doc_id", "digest"), copied, "digest", "inner", "copies"))
-        first = F.coalesce("first", "doc_id").alias("first")
-        everyone = profiles.join(copies, "doc_id", "left")
-        everyone = everyone.select("doc_id", "signature", "shingles", first, F.nvl("copies", F.lit(1)).alias("copies"))
-        distinct = store(everyone.where(F.col("doc_id") == F.col("first")).drop("first"))
+        equal = profiles.groupBy("digest", "signature", "shingles")
+        sets = store(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
-        candidates = candidate_links(distinct.select("doc_id", "signature"), bucketing, agreements, store)
+        candidates = candidate_links(sets.select("doc_id", "signature"), bucketing, agreements, store)
         clusters = connected_components(candidates, store)
         members = clusters.union(clusters.select("root", "root").distinct()).toDF("doc_id", "group")
-        members = store(members.join(distinct.drop("signature"), "doc_id").join(texts, "doc_id"))
+        members = store(members.join(sets.select("doc_id", "shingles", "copies"), "doc_id").join(texts, "doc_id"))
         checked = store(verified_links(members, minhash.shingle_words, threshold, store))
         roots = connected_components(checked.where(F.col("doc_id") != F.col("root")).select("doc_id", "root"), store)
-        linked = checked.groupBy("doc_id").agg(F.sum("links").alias("links")).join(roots, "doc_id", "left")
-        linked = store(linked.withColumnRenamed("doc_id", "first"))
-        return materialize(
-            lookup_join(everyone.select("doc_id", "first", "copies"), linked, "first").select(
-                "doc_id",
-                F.coalesce("root", "first").alias("class_id"),
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                (F.col("copies") - 1).alias("n_copies"),
-            )
-        )
+
+        links = checked.groupBy("doc_id").agg(F.sum("links").alias("links"))
+        classes = sets.join(links, "doc_id", "left").join(roots, "doc_id", "left").fillna({"links": 0})
+        classes = store(classes.select("digest", F.coalesce("root", "doc_id").alias("class_id"), "links", "copies"))
+        everyone = lookup_join(profiles.select("doc_id", "digest"), classes, "digest", frequency="copies")
+        counts = [(F.col("links") + F.col("copies") - 1).alias("n_links"), (F.col("copies") - 1).alias("n_copies")]
+        return materialize(everyone.select("doc_id", "class_id", *counts))
 
 
 def first_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
