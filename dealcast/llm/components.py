@@ -22,7 +22,7 @@ def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": ids[ids != roots], "root": roots[ids != roots]})
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for links in whole_groups(batches, "doc_id"):
         yield stars(links["doc_id"].to_numpy(), links["root"].to_numpy())
 
@@ -37,13 +37,13 @@ def _are_stars(links: DataFrame) -> bool:
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """``doc_id`` and ``root``, the smallest id of its component, for every linked id but those smallest ones.
 
-    ``links`` has rows of ``doc_id`` and a smaller ``root``. Each pass contracts the links within every task to stars
+    ``links`` has rows of ``doc_id`` and a smaller ``root``. Each pass reduces the links within every task to stars
     and then moves each link on to its root's root, which halves long chains. Links are dealt by their larger end, so
     the members of a large star stay spread over all tasks.
     """
     while True:
         dealt = links.distinct().repartition("doc_id").sortWithinPartitions("doc_id")
-        links = store(dealt.mapInArrow(_contract, LINKS))
+        links = store(dealt.mapInArrow(_to_stars, LINKS))
         if _are_stars(links):
             return links
         above = store(links.groupBy("doc_id").agg(F.min("root")).toDF("root", "above"))

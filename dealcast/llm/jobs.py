@@ -89,7 +89,7 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score and verdict, and whether its label was held out of the fit."""
+    """Every document's toxicity score and class, and whether its label was held out of the fit."""
     docs = read_table(spark, data_dir, "documents")
     score = toxicity.toxicity("text", corpus_lexicon(docs, read_table(spark, data_dir, "labels")))
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))

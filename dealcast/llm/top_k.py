@@ -68,7 +68,7 @@ def top_k(
         batches = max(1, math.ceil(queries.count() / block_rows))
         queries = queries.withColumn("batch", F.pmod(F.xxhash64("vec_id"), F.lit(batches)))
         candidates = candidates.withColumn("block", F.floor(F.col("ordinal") / block_rows))
-        search = partial(_search_blocks, candidates, batches, partial(_search, _rotation(candidates, width), k))
+        search = partial(_search_blocks, candidates, batches, _rotation(candidates, width), k)
 
         hits = store(search(queries.withColumns({"block": F.lit(0), "floor": F.lit(-math.inf)}), F.col("block") == 0))
         if n_candidates > block_rows:
@@ -111,13 +111,15 @@ def _visits(queries: DataFrame, hits: DataFrame, candidates: DataFrame, last_blo
     return lookup_join(visits, blocks, "block", "inner", frequency="rows").where(reach >= F.col("floor"))
 
 
-def _search_blocks(candidates: DataFrame, batches: int, search, visits: DataFrame, visited: Column) -> DataFrame:
+def _search_blocks(
+    candidates: DataFrame, batches: int, rotation: np.ndarray, k: int, visits: DataFrame, visited: Column
+) -> DataFrame:
     """Bring each batch of queries together with each visited block."""
     asked = visits.select("batch", F.col("block").cast("long"), "vec_id", "vector", "floor")
     every_batch = F.explode(F.sequence(F.lit(0), F.lit(batches - 1).cast("long"))).alias("batch")
     offered = candidates.where(visited).select(every_batch, "block", "vec_id", "vector").toDF(*asked.columns[:4])
     tiles = asked.groupBy("batch", "block").cogroup(offered.groupBy("batch", "block"))
-    return tiles.applyInArrow(lambda left, right: search(left, right), _HITS)
+    return tiles.applyInArrow(lambda left, right: _search(rotation, k, left, right), _HITS)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
