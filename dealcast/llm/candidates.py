@@ -63,9 +63,9 @@ def candidate_links(signatures: DataFrame, bucketing: Bucketing, agreements: int
             leaves.append(members)
             break
         leaves.append(members.where(~large))
-        pivots = buckets.where(large).join(signatures.toDF("pivot", "pivot_signature"), "pivot")
+        pivots = buckets.where(large).join(sketches.select("doc_id", "sketch").toDF("pivot", "pivot_sketch"), "pivot")
         crowded = lookup_join(members.where(large).select("doc_id", "group"), store(pivots), "group", "inner", "size")
-        crowded = crowded.join(signatures, "doc_id")
+        crowded = crowded.join(sketches.select("doc_id", "sketch"), "doc_id")
         split = partial(_split, bucketing, agreements)
         dealt = store(crowded.mapInArrow(split, "doc_id long, pivot long, settled boolean, buckets array<long>"))
         settled = dealt.where(F.col("settled") & (F.col("doc_id") != F.col("pivot")))
@@ -75,7 +75,10 @@ def candidate_links(signatures: DataFrame, bucketing: Bucketing, agreements: int
 
 
 def _deal(bucketing: Bucketing, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's first buckets, and its sketch: the low byte of every minimum, which is enough to compare."""
+    """Each document's first buckets, and its sketch: the low byte of every minimum.
+
+    Equal minima have equal bytes, so comparing and splitting by sketches loses no pair that signatures would find.
+    """
     for batch in batches:
         signatures = to_matrix(batch["signature"], SIGNATURE_TYPE)
         roots = bucketing.roots(signatures)
@@ -86,9 +89,9 @@ def _deal(bucketing: Bucketing, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 def _split(bucketing: Bucketing, agreements: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        signatures = to_matrix(batch["signature"], SIGNATURE_TYPE)
-        settled = (signatures == to_matrix(batch["pivot_signature"], SIGNATURE_TYPE)).sum(axis=1) >= agreements
-        keys, offsets = bucketing.children(batch["group"].to_numpy().view(np.uint64), signatures)
+        sketches = to_matrix(batch["sketch"], "u1")
+        settled = (sketches == to_matrix(batch["pivot_sketch"], "u1")).sum(axis=1) >= agreements
+        keys, offsets = bucketing.children(batch["group"].to_numpy().view(np.uint64), sketches)
         ids = {"doc_id": batch["doc_id"], "pivot": batch["pivot"]}
         yield pa.record_batch(ids | {"settled": settled, "buckets": to_lists(keys.view(np.int64), offsets)})
 
@@ -130,7 +133,7 @@ class _Linker:
 
 
 def _finish(bucketing: Bucketing, agreements: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same recursion on sketches. Equal minima have equal bytes, so the chance of a pair is no lower."""
+    """The rest of the recursion, in memory."""
     for tiles in whole_groups(batches, *TILE):
         linker, rows, depths = _Linker(tiles, agreements), np.arange(len(tiles)), tiles["depth"].to_numpy()
         group, low, high = (tiles[key].to_numpy().view(np.uint64) for key in TILE)
