@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression is slow for wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs of many steps meet the same generated code again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark remove a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the data, so it is kept off the heap.
