@@ -1,34 +1,31 @@
 """The main text of web pages: what is left when a host's boilerplate is taken away.
 
-The token streams of a host's pages are concatenated, and a suffix array brings equal runs of tokens together. Runs
-that many distinct pages share are the host's template. Blocks that they cover go, and the unique runs stay.
+Pages are parsed where they lie, so only their visible text is ever shuffled. ``host_templates`` finds the runs of
+tokens that many distinct pages of a host share, with a suffix array. Blocks that they cover go, and unique runs stay.
 
 Repetition alone cannot tell everything: adverts and reader comments differ from page to page, and some hosts have a
 single page. So blocks that the markup itself places outside the article go as well.
-
-A host with more pages than one task should hold is dealt at random into even shards. Boilerplate is defined by a share
-of the pages, which is the same in a shard as in its host, up to sampling error.
 """
 
-import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.llm.arrays import offsets_of, owners, ranges, run_heads
-from dealcast.llm.batches import UNSPACED, Texts, utf8
+from dealcast.llm.arrays import offsets_of
+from dealcast.llm.batches import from_lists, map_bytes, slices, to_lists, utf8
+from dealcast.llm.host_templates import SHARD_PAGES, Quorum, TokenStream, host_templates
 from dealcast.llm.html_blocks import Block, Zone, text_blocks
 from dealcast.operators.joins import lookup_join
 from dealcast.sources.scratch import materialize
 
-# A shard has about this many pages or this much html at most, and at least half as much.
-SHARD_PAGES = 128
-SHARD_BYTES = 1 << 23
-
+_PARSED = "blocks array<string>, eligible array<boolean>, in_article array<boolean>"
 _EXTRACTED = "page_id long, url string, text string, n_blocks long, n_repeated_blocks long"
 
 
@@ -36,18 +33,15 @@ _EXTRACTED = "page_id long, url string, text string, n_blocks long, n_repeated_b
 class Boilerplate:
     """What counts as boilerplate.
 
-    A block is repeated if ``coverage`` of its words lie in runs of ``run_tokens`` tokens that ``page_share`` of the
-    distinct pages have, and at least ``min_pages``. Articles quote each other, so within one it takes
-    ``article_page_share`` and ``article_min_pages``. Outside articles, a block that is more than ``max_linked`` links
-    is a menu.
+    A block is repeated if ``coverage`` of its words lie in runs of ``run_tokens`` tokens that a ``quorum`` of the
+    host's distinct pages have. Articles quote each other, so within one it takes the ``article_quorum``. Outside
+    articles, a block that is more than ``max_linked`` links is a menu.
     """
 
     run_tokens: int = 8
     coverage: float = 0.7
-    page_share: float = 0.2
-    min_pages: int = 2
-    article_page_share: float = 0.8
-    article_min_pages: int = 5
+    quorum: Quorum = Quorum(share=0.2, pages=2)
+    article_quorum: Quorum = Quorum(share=0.8, pages=5)
     max_linked: float = 0.5
 
 
@@ -63,65 +57,42 @@ def extract_main_text(
     """Per row of ``pages`` (``page_id, url, html``): ``page_id, url, text, n_blocks, n_repeated_blocks``.
 
     ``text`` is the kept blocks in page order, with character references decoded and all white space made one space.
-    The counts are of all visible blocks and of those that the host repeats.
+    The counts are of all visible blocks and of those that the host repeats. Repeats are counted over all pages of a
+    host; ``shard_pages`` sizes the tasks and has no effect on the result.
 
     Null or empty html gives an empty text, and a page without a host is judged alone. Every row gets a result, but
     pages with the same text count as one page, so copies do not erase each other. Other columns are ignored, and an
     empty table gives an empty one.
     """
-    lot = F.xxhash64("page_id", "url")
-    host = F.coalesce(host_of("url"), F.concat(F.lit("/"), F.xxhash64("page_id", "html").cast("string")))
-    hosted = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("html"), host.alias("host"))
-    shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.length("html")) / SHARD_BYTES)).alias("shards")
-    large = materialize(hosted.groupBy("host").agg(shards).where(F.col("shards") > 1))
-    dealt = lookup_join(hosted, large, "host", frequency="shards")
-    dealt = dealt.select(*hosted.columns, F.pmod(lot, F.coalesce("shards", F.lit(1))).alias("shard"))
-    return dealt.groupBy("host", "shard").applyInArrow(lambda shard: _extract(shard, rules), _EXTRACTED)
-
-
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes sorted by their first ``depth`` tokens, and for each the number of its run of equal ones."""
-    order, known = np.argsort(tokens), 1
-    runs = np.cumsum(run_heads(tokens[order]))
-    while known < depth:
-        step = min(known, depth - known)
-        ranks = np.zeros(len(tokens) + step, np.int64)
-        ranks[order] = runs
-        pairs = ranks[:-step] * (len(tokens) + 1) + ranks[step:]
-        order, known = np.argsort(pairs), known + step
-        runs = np.cumsum(run_heads(pairs[order]))
-    return order, runs
-
-
-def _pages_sharing(tokens: np.ndarray, pages: np.ndarray, run_tokens: int) -> np.ndarray:
-    """For each token, the most distinct pages that have a run of ``run_tokens`` tokens which covers it."""
-    order, runs = suffix_array(tokens, run_tokens)
-    occurrences = np.sort(runs * (pages.max() + 1) + pages[order])
-    starting = np.empty(len(tokens), np.int32)
-    starting[order] = np.bincount(runs[run_heads(occurrences)])[runs]
-    covering = starting.copy()
-    for shift in range(1, run_tokens):
-        np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
-    return covering
-
-
-def _repeated(blocks: list[Block], homes: np.ndarray, identities: np.ndarray, rules: Boilerplate) -> np.ndarray:
-    """Which blocks the host repeats. ``homes`` gives each block's page, and ``identities`` is equal for copies."""
-    words = Texts.of(pa.array([block.text for block in blocks], pa.large_string())).words(UNSPACED)
-    sizes = np.diff(words.offsets)
-    # Token 0 goes before every block and after a page's last. Then comes a token of the page's own, to end all runs.
-    ends_page = np.roll(run_heads(homes), -1)
-    offsets = offsets_of(1 + sizes + 2 * ends_page)
-    places, tokens = ranges(offsets[:-1] + 1, sizes), np.zeros(offsets[-1], np.uint64)
-    tokens[places], tokens[offsets[1:][ends_page] - 1] = words.hashes, homes[ends_page] + 1
-    sharing = _pages_sharing(tokens, identities[homes][owners(offsets)], rules.run_tokens)[places]
-
-    distinct = identities.max() + 1
-    outside = max(rules.min_pages, math.ceil(rules.page_share * distinct))
-    inside = max(rules.article_min_pages, math.ceil(rules.article_page_share * distinct))
-    needed = np.array([inside if block.zone == Zone.ARTICLE else outside for block in blocks])
-    covered = np.diff(offsets_of(sharing >= np.repeat(needed, sizes))[words.offsets])
-    return covered >= rules.coverage * sizes
+    parsed = materialize(_parsed(pages, rules))
+    quorums = {"template": rules.quorum, "article_template": rules.article_quorum}
+    templates = host_templates(parsed, rules.run_tokens, quorums, shard_pages)
+    return lookup_join(parsed, templates, "host").mapInArrow(partial(_strip, rules), _EXTRACTED)
+
+
+def _parsed(pages: DataFrame, rules: Boilerplate) -> DataFrame:
+    """The blocks of each page, described as ``host_templates`` needs them. A page without a host is its own."""
+    page = map_bytes(utf8("html"), partial(_parse, rules), _PARSED).alias("page")
+    parsed = pages.select(F.col("page_id").cast("long"), "url", page).select("page_id", "url", "page.*")
+    allowed = F.filter("blocks", lambda _, index: F.get("eligible", index))
+    return parsed.withColumn("row", F.monotonically_increasing_id()).withColumns(
+        {
+            "host": F.coalesce(host_of("url"), F.concat(F.lit("/"), F.col("row").cast("string"))),
+            "identity": F.xxhash64(F.array_join(allowed, " ")),
+            "content": F.xxhash64("blocks"),
+            "bytes": F.octet_length(F.array_join("blocks", " ")),
+        }
+    )
+
+
+def _parse(rules: Boilerplate, htmls: pa.Array) -> pa.Array:
+    pages, flags = [text_blocks(html.decode(errors="replace")) for html in htmls.to_pylist()], pa.list_(pa.bool_())
+    fields = {
+        "blocks": pa.array([[block.text for block in page] for page in pages], pa.list_(pa.string())),
+        "eligible": pa.array([_eligible(page, rules) for page in pages], flags),
+        "in_article": pa.array([[block.zone == Zone.ARTICLE for block in page] for page in pages], flags),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _eligible(blocks: list[Block], rules: Boilerplate) -> list[bool]:
@@ -130,23 +101,39 @@ def _eligible(blocks: list[Block], rules: Boilerplate) -> list[bool]:
     return [block.zone == best and (best == Zone.ARTICLE or block.linked <= rules.max_linked) for block in blocks]
 
 
-def _extract(shard: pa.Table, rules: Boilerplate) -> pa.Table:
-    pages = [text_blocks(html.decode(errors="replace")) for html in shard["html"].to_pylist()]
-    blocks, offsets = [block for page in pages for block in page], offsets_of([len(page) for page in pages])
-    eligible = np.array([allowed for page in pages for allowed in _eligible(page, rules)], bool)
-
-    def texts(chosen: np.ndarray) -> list[str]:
-        return [" ".join(blocks[i].text for i in range(*page) if chosen[i]) for page in pairwise(offsets.tolist())]
-
-    numbers: dict[str, int] = {}
-    identities = np.array([numbers.setdefault(text, len(numbers)) for text in texts(eligible)])
-    repeated = _repeated(blocks, owners(offsets), identities, rules) if blocks else eligible
-    return pa.table(
+def _covered_words(stream: TokenStream, runs: np.ndarray, templates: pa.ListArray) -> np.ndarray:
+    """How many words of each block lie in ``runs`` that the sorted template of its page has."""
+    known, offsets = from_lists(pc.fill_null(templates, pa.scalar([], templates.type)))
+    found = np.zeros(len(runs), bool)
+    for own, listed in zip(pairwise(stream.run_offsets.tolist()), pairwise(offsets.tolist()), strict=True):
+        if len(template := known[slice(*listed)]):
+            sought = runs[slice(*own)]
+            found[slice(*own)] = template.take(np.searchsorted(template, sought), mode="clip") == sought
+    covered, starts = np.zeros(len(stream.tokens), bool), stream.starts[found]
+    for shift in range(stream.run_tokens):
+        covered[starts + shift] = True
+    return np.diff(offsets_of(covered[stream.places])[stream.word_offsets])
+
+
+def _strip(rules: Boilerplate, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(offsets_of(batch["bytes"].to_numpy())):
+            yield _main_texts(batch[rows], rules)
+
+
+def _main_texts(pages: pa.RecordBatch, rules: Boilerplate) -> pa.RecordBatch:
+    stream = TokenStream(pages["blocks"], rules.run_tokens)
+    eligible, in_article = (pages[name].flatten().to_numpy(zero_copy_only=False) for name in ("eligible", "in_article"))
+    covered = partial(_covered_words, stream, stream.run_hashes(stream.starts))
+    words = np.where(in_article, covered(pages["article_template"]), covered(pages["template"]))
+    repeated = words >= rules.coverage * np.diff(stream.word_offsets)
+    kept = eligible & ~repeated
+    return pa.record_batch(
         {
-            "page_id": shard["page_id"],
-            "url": shard["url"],
-            "text": pa.array(texts(eligible & ~repeated), pa.string()),
-            "n_blocks": np.diff(offsets),
-            "n_repeated_blocks": np.diff(offsets_of(repeated)[offsets]),
+            "page_id": pages["page_id"],
+            "url": pages["url"],
+            "text": pc.binary_join(to_lists(stream.blocks.filter(kept), offsets_of(kept)[stream.block_offsets]), " "),
+            "n_blocks": np.diff(stream.block_offsets),
+            "n_repeated_blocks": np.diff(offsets_of(repeated)[stream.block_offsets]),
         }
     )

@@ -1,12 +1,16 @@
 import html
+import math
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from dealcast.llm import jobs
-from dealcast.llm.extraction import extract_main_text, suffix_array
+from dealcast.llm.extraction import Boilerplate, extract_main_text
+from dealcast.llm.host_templates import suffix_array
 from dealcast.sources.scratch import small_table
 from tests.llm.corpus import by_id, prose, with_clashing_columns
 
@@ -54,6 +58,46 @@ def test_what_a_host_repeats_goes(spark, as_if_large, shard_pages):
     assert texts(spark, rows, shard_pages=shard_pages) == expected
 
 
+def unique_blocks(site: list[list[str]], in_article: bool) -> list[str]:
+    """The main texts of one host's distinct pages, by counting every run in every page."""
+    rules = Boilerplate()
+    quorum, width = rules.article_quorum if in_article else rules.quorum, rules.run_tokens
+    needed = max(quorum.pages, math.ceil(quorum.share * len(site)))
+    streams = [f"| {' | '.join(blocks)} |".split() for blocks in site]
+    runs = [[tuple(stream[start : start + width]) for start in range(len(stream) - width + 1)] for stream in streams]
+    sharing, found = Counter(run for own in runs for run in set(own)), []
+    for blocks, own in zip(site, runs, strict=True):
+        covered = {start + shift for start, run in enumerate(own) if sharing[run] >= needed for shift in range(width)}
+        kept, start = [], 1
+        for block in blocks:
+            places = range(start, start + len(block.split()))
+            kept += [block] * (len(covered.intersection(places)) < rules.coverage * len(places))
+            start = places.stop + 1
+        found.append(" ".join(kept))
+    return found
+
+
+@pytest.mark.parametrize("shard_pages", [1000, 20, 1])
+def test_counts_are_those_of_the_whole_host_however_it_is_dealt(spark, as_if_large, shard_pages):
+    rng, site = random.Random(0), [[prose(page, 20)] for page in range(200)]
+    # Blocks on either side of both quorums, which are 40 and 160 of these pages.
+    for number, holders in enumerate([2, 19, 21, *[39, 40, 41] * 8, 159, 160, 161, 200]):
+        for blocks in rng.sample(site, holders):
+            blocks.append(prose(1000 + number, rng.choice([9, 9, 9, 12])))
+    markups = ["".join(f"<p>{block}</p>" for block in blocks) for blocks in site]
+    hosted = [("http://plain.example/", markup) for markup in markups]
+    hosted += [("http://marked.example/", f"<article>{markup}</article>") for markup in markups]
+    expected = unique_blocks(site, False) + unique_blocks(site, True)
+    hosted += [("http://plain.example/", f"{markups[0]}<aside>advert {copy}</aside>") for copy in range(200)]
+    rows = [(page, *row) for page, row in enumerate(hosted)]
+    assert texts(spark, rows, shard_pages=shard_pages) == dict(enumerate(expected + expected[:1] * 200))
+
+
+def test_a_host_of_pages_too_short_for_a_run(spark):
+    rows = [(page, "http://a.example/", markup) for page, markup in enumerate([None, "", "<p>a", "<p>a b"])]
+    assert texts(spark, rows, shard_pages=1) == {0: "", 1: "", 2: "a", 3: "a b"}
+
+
 def test_articles_keep_quotes_but_not_what_every_page_says(spark):
     quote, plea = prose(1, 30), prose(2, 15)
     bodies = {page: prose(page, 30) + f"<p>{quote}" * (page % 2) for page in range(10, 20)}
