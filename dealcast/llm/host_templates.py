@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from dealcast.llm.arrays import GOLDEN, mix64, offsets_of, owners, ranges, run_heads
 from dealcast.llm.batches import UNSPACED, Texts, flat, slices, to_lists
+from dealcast.operators.dedup import union_all
 from dealcast.operators.joins import lookup_join
 from dealcast.sources.scratch import Store, materialize, working_tables
 
 # A shard has about this many distinct pages or this much visible text, whichever comes first.
 SHARD_PAGES = 256
 SHARD_BYTES = 1 << 22
+# Hosts take their turn in this many waves, so that only a part of the text lies in shuffle files at a time.
+WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -102,22 +105,27 @@ def host_templates(
         dealt = dealt.withColumn("shard", F.pmod("identity", "shards"))
         dealt = store(dealt.select("first.row", "host", "shard", "host_pages", "fewest"))
 
-        texts = pages.select("row", "blocks", "bytes")
-        shards = texts.join(dealt, "row").groupBy("host", "shard")
-        reports = shards.applyInArrow(
-            lambda shard: _frequent_runs(shard, run_tokens, quiet_share), "host string, run long, count long"
-        )
+        reports = union_all(store(_reports(pages, dealt, wave, run_tokens, quiet_share)) for wave in range(WAVES))
         counts = reports.groupBy("host", "run").agg(F.sum(count).alias("count"))
         most = count + F.when(F.col("shards") > 1, F.ceil(quiet_share * F.col("host_pages"))).otherwise(0)
         doubtful = F.array_contains(F.array(*((count < least) & (most >= least) for least in needed)), True)
         counts = lookup_join(counts, hosts, "host", "inner", "host_pages").where(most >= F.col("fewest"))
         counts = store(counts.select("host", "host_pages", "run", "count", doubtful.alias("doubtful")))
 
-        exact = _recounted(counts, dealt, texts, run_tokens, store)
+        exact = _recounted(counts, dealt, pages.select("row", "blocks", "bytes"), run_tokens, store)
         reaching = [F.sort_array(F.collect_list(F.when(count >= least, F.col("run")))) for least in needed]
         return materialize(exact.groupBy("host").agg(*reaching).toDF("host", *quorums))
 
 
+def _reports(pages: DataFrame, dealt: DataFrame, wave: int, run_tokens: int, quiet_share: float) -> DataFrame:
+    """The frequent runs of every shard of the hosts in one wave."""
+    chosen = F.pmod(F.xxhash64("host"), F.lit(WAVES)) == wave
+    shards = pages.where(chosen).select("row", "blocks").join(dealt.where(chosen), "row").groupBy("host", "shard")
+    return shards.applyInArrow(
+        lambda shard: _frequent_runs(shard, run_tokens, quiet_share), "host string, run long, count long"
+    )
+
+
 def _frequent_runs(shard: pa.Table, run_tokens: int, quiet_share: float) -> pa.Table:
     """The runs in over ``quiet_share`` of the shard's pages, unless even all other pages could not make a quorum."""
     stream, n_pages = TokenStream(shard["blocks"], run_tokens), len(shard)
