@@ -88,6 +88,19 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(run_offsets(offsets[:-1] // size).tolist()))
 
 
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather a stream into large batches of bounded size, wherever the cuts fall."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= CHUNK_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Cut a stream that is sorted by numeric ``keys`` anew, into large batches that never split a group."""
     held, size = [], 0

@@ -6,7 +6,8 @@ a rank stands for doubles with every round until it reaches the threshold. A suf
 its beginning has proved unique (Dementiev and others, "Better External Memory Suffix Array Construction", 2008).
 
 Between rounds, ranks rest in blocks of neighbouring positions, so the rank one offset further on is at hand without
-a join. A block sends each of its pairs once, so even the commonest pair makes only one row per block.
+a join. A block sends each of its pairs once, so even the commonest pair makes only one row per block, and those
+rows are streamed: no task holds all occurrences of a pair at once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.llm.arrays import merge_spans, ranges, run_heads, run_offsets, window_hashes
-from dealcast.llm.batches import Texts, slices, whole_groups
+from dealcast.llm.batches import Texts, chunks, slices
 from dealcast.sources.scratch import Store
 
 # The first ranks stand for this many bytes at most. They are 64-bit hashes, which need no exchange.
@@ -132,12 +133,21 @@ def _send_pairs(step: _Round, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch(pairs).filter(run_heads(rank, next_rank))
 
 
+def _led_by_firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of sorted pairs, each preceded by the first of the run of equal pairs that the chunk before ended in."""
+    leader = []
+    for chunk in chunks(batches):
+        pairs = pa.concat_batches([*leader, chunk])
+        leader = [pairs.slice(run_offsets(pairs["rank"].to_numpy(), pairs["next_rank"].to_numpy())[-2], 1)]
+        yield pairs
+
+
 def _rerank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tell each block the new ranks of the pairs that it shares with another.
 
     Ranks travel and rest as differences from their index. Those are constant along a repeat, and compress well.
     """
-    for pairs in whole_groups(batches, "rank", "next_rank"):
+    for pairs in _led_by_firsts(batches):
         positions = pairs["position"].to_numpy()
         offsets = run_offsets(pairs["rank"].to_numpy(), pairs["next_rank"].to_numpy())
         firsts, counts = offsets[:-1][np.diff(offsets) > 1], np.diff(offsets)[np.diff(offsets) > 1]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dealcast.llm.arrays import GOLDEN, merge_spans, mix64, run_heads, run_offsets, span_hashes, window_hashes
-from dealcast.llm.batches import Texts, slices, whole_groups
+from dealcast.llm.batches import Texts, chunks, slices
 
 UNDECIDED, REPEATED, OPEN = 0, 1, 2
 
@@ -124,9 +124,11 @@ def _local_pieces(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pieces in whole_groups(batches, "anchor"):
+    """Judge pieces that are sorted by anchor. An anchor at a chunk's edge may go on in another, so it stays open."""
+    for pieces in chunks(batches):
         anchors, contents, ids, starts, sizes, states = (column.to_numpy() for column in pieces.columns)
         is_copy, _, variants = _copies_and_variants(anchors, contents, ids, starts)
-        states = np.select([states != UNDECIDED, is_copy, variants > 1], [states, REPEATED, OPEN], UNDECIDED)
+        contested = (variants > 1) | (anchors == anchors[0]) | (anchors == anchors[-1])
+        states = np.select([states != UNDECIDED, is_copy, contested], [states, REPEATED, OPEN], UNDECIDED)
         spans = {"doc_id": ids, "start": starts, "stop": starts + sizes, "state": states.astype(np.int8)}
         yield pa.record_batch(spans).filter(states != UNDECIDED)

@@ -5,8 +5,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from dealcast.llm import jobs, prefix_doubling, repeat_sieve
+from dealcast.llm import batches, jobs, prefix_doubling, repeat_sieve
 from dealcast.llm.repeats import remove_repeats, without_repeats
+from dealcast.session import temporary_settings
 from dealcast.sources.scratch import materialize, small_table
 from tests.llm.corpus import by_id, documents, edited, prose
 
@@ -51,6 +52,15 @@ def test_dense_chance_repeats(spark, monkeypatch, length, seed_bytes):
     assert by_id(remove_repeats(documents(spark, texts), length, seed_bytes)) == brute_force(texts, length)
 
 
+def test_common_passages_may_span_many_chunks(spark, monkeypatch):
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(prefix_doubling, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(repeat_sieve, "LOCAL_BYTES", 200)
+    texts = {doc: f"{prose(doc, doc % 7)} {prose(100, 25)} {prose(200 + doc, doc % 30)}" for doc in range(60)}
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
+        assert by_id(remove_repeats(documents(spark, texts))) == brute_force(texts, 100)
+
+
 def test_doubling_needs_no_sieve(spark, hard_texts):
     whole = [(doc, 0, text.encode()) for doc, text in hard_texts.items() if len((text or "").encode()) >= 100]
     fragments = small_table(spark, whole, "doc_id long, start int, text binary")
