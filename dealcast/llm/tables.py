@@ -18,10 +18,12 @@ def columns(names: Iterable[str]) -> list[Column]:
 def one_row_per_id(df: DataFrame, key: str, value: str) -> DataFrame:
     """``df`` without the rows whose ``key`` is null, and of rows that share a key the one with the greatest ``value``.
 
-    Only the key column is read to learn whether any key repeats, so a table with unique keys is not shuffled.
+    A hash of the whole row breaks ties, so every evaluation picks the same one. Only the key column is read to learn
+    whether any key repeats, so a table with unique keys is not shuffled.
     """
     known = df.where(F.col(key).isNotNull())
     if known.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return known
     row = F.struct(*columns(df.columns))
-    return known.groupBy(key).agg(F.max_by(row, F.struct(value)).alias("row")).select("row.*")
+    precedence = F.struct(value, F.xxhash64(F.to_json(row)))
+    return known.groupBy(key).agg(F.max_by(row, precedence).alias("row")).select("row.*")
