@@ -18,6 +18,8 @@ from dealcast.operators.joins import lookup_join
 from dealcast.operators.ordering import running_totals, with_ordinal
 from dealcast.sources.scratch import materialize, working_tables
 
+_SERVING_ORDER = ("finish", "doc_id", "epoch")
+
 
 class Mix(NamedTuple):
     """A mix, per document and per copy.
@@ -108,12 +110,15 @@ def _serve(queued: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     waiting = copies.where((start < F.col("target")) | (start + F.col("size") == F.col("target")))
     finish = F.coalesce(F.try_divide(start + F.col("size"), "target"), F.lit(0.0))
     timed = waiting.where(F.col("weight") > 0).select("doc_id", "epoch", "size", finish.alias("finish"))
-    ordered = running_totals(timed, [], ["finish", "doc_id", "epoch"], {"mix": F.col("size")})
+    ordered = running_totals(timed, [], _SERVING_ORDER, {"mix": F.col("size")})
     within = (F.col("mix_before") < budget) | (F.col("size") == 0)
     return ordered.where(within).select(*timed.columns, F.col("mix_before").alias("offset"))
 
 
 def mixed_rows(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row of ``docs`` per ``doc_id``, with all its columns, as often as the mix takes it."""
+    """One row of ``docs`` per ``doc_id``, with all its columns, as often as the mix takes it and in the mix's order.
+
+    Each partition, and so each file written from it, is one stretch of the mix with the sources in their proportions.
+    """
     rows = one_row_per_id(docs, "doc_id", "text").select("doc_id", F.struct(*columns(docs.columns)).alias("row"))
-    return rows.join(mix.schedule.select("doc_id"), "doc_id").select("row.*")
+    return rows.join(mix.schedule.select(*_SERVING_ORDER), "doc_id").orderBy(*_SERVING_ORDER).select("row.*")

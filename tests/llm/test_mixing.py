@@ -61,6 +61,13 @@ def test_sources_end_within_one_document_of_their_targets(spark, as_if_large, ro
     assert by_id(jobs.corpus_mix(sourced(spark, rows[::-1], partitions=7)).documents) == found
 
 
+def test_mixed_rows_come_in_the_order_of_the_schedule(spark, as_if_large, rows):
+    docs = sourced(spark, rows[:200])
+    mix = jobs.corpus_mix(docs)
+    scheduled = sorted(mix.schedule.select("finish", "doc_id", "epoch").collect())
+    assert [row.doc_id for row in mixed_rows(docs, mix).collect()] == [row.doc_id for row in scheduled]
+
+
 def test_odd_rows_and_weights(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (2, "a", "x y"), (None, "a", "x")]
     rows += [(3, "b", "x"), (4, "c", "x"), (5, "d", "")]
