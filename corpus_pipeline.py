@@ -31,7 +31,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: never, once or twice."""
+    """Return each document as often as the mix takes it (never, once or twice), with the sources interleaved."""
     return mixing.mixed_rows(docs, jobs.corpus_mix(docs))
 
 
