@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from dealcast.sources.filesystem import temporary_child, temporary_folder, uniqu
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +37,27 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return temporary_child(spark, parent, "dealcast-scratch")
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _SCOPE.get() or _scratch_folder(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, prefix: str) -> str:
-    """An unused path in this application's own part of the shared folder, which is removed when it ends."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{unique_name(prefix)}"
+    """An unused path in the shared folder, which is removed when the :func:`scratch_scope` or the application ends."""
+    return f"{_current_folder(spark)}/{unique_name(prefix)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch tables that code within the block makes, however deep down, when the block ends.
+
+    This keeps a stream or a long session from filling the shared folder. Write results out before the block ends.
+    """
+    with temporary_folder(spark, _current_folder(spark), "scope") as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -61,7 +81,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     Each step's shuffle files go once its table is written, and the tables go when the block ends. Whatever must
     outlive the block is stored with :func:`materialize`.
     """
-    parent = _scratch_folder(spark, shared_folder(spark))
+    parent = _current_folder(spark)
     with temporary_settings(spark, {_SHUFFLE_CLEANUP: "true"}), temporary_folder(spark, parent, "steps") as folder:
         yield lambda df: _store(df, f"{folder}/{unique_name('table')}")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dealcast.sources import schemas
 from dealcast.sources.filesystem import is_folder, list_files
+from dealcast.sources.scratch import scratch_scope
 from dealcast.sources.tables import Tables
 from dealcast.sources.versions import KeyedTable, StoredTable
 from dealcast.sources.workspace import Workspace
@@ -51,7 +52,8 @@ def _drain(stream: DataFrame, table: StoredTable, prepare: Callable[[DataFrame,
             # The stream's state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            write(prepare(batch, tag), tag)
+            with scratch_scope(table.spark):
+                write(prepare(batch, tag), tag)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{table.path}/_stream").start()

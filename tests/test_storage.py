@@ -5,9 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dealcast.concurrency import together
 from dealcast.sources import versions
 from dealcast.sources.filesystem import create_json
-from dealcast.sources.scratch import materialize, shared_folder, working_tables
+from dealcast.sources.scratch import materialize, scratch_scope, shared_folder, working_tables
 from dealcast.sources.tables import Tables
 from dealcast.sources.versions import MAX_PENDING_UPSERTS, KeyedTable, StoredTable
 from tests import market
@@ -86,6 +87,21 @@ def test_working_tables_go_when_their_block_ends(spark):
     assert result.count() == 3
 
 
+def test_a_scope_removes_the_tables_made_within_it_and_no_others(spark):
+    def exists(table):
+        return any(Path(path.removeprefix("file:")).exists() for path in table.inputFiles())
+
+    before = materialize(spark.range(1))
+    with pytest.raises(RuntimeError, match="stopped"), scratch_scope(spark):
+        within = [materialize(before), *together(spark, lambda: materialize(before))]
+        with scratch_scope(spark):
+            nested = materialize(before)
+        assert all(map(exists, within)) and not exists(nested)
+        raise RuntimeError("stopped")
+    assert not any(map(exists, within))
+    assert exists(before) and exists(materialize(before))
+
+
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
     tables = Tables(spark, market.write_tables(tmp_path, {}))
     before = tables.fingerprint("stop_words")
