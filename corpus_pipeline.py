@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dealcast.llm import bpe, chosen_path, jobs, mixing, near_duplicates, repeats, toxicity
 from dealcast.llm.tables import read_table
-from dealcast.sources.scratch import materialize, working_tables
+from dealcast.sources.scratch import materialize, scratch_scope, working_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,5 +56,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     with working_tables(spark) as store:
         for _, stage in earlier:
-            docs = store(stage(spark, docs, data_dir))
+            with scratch_scope(spark):
+                docs = store(stage(spark, docs, data_dir))
         return materialize(last(spark, docs, data_dir))
