@@ -27,6 +27,11 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 
+# The Base32 alphabet of RFC 4648, and the digits of radix 32 that its characters stand for.
+_BASE32 = "abcdefghijklmnopqrstuvwxyz234567"
+_RADIX_32 = "0123456789abcdefghijklmnopqrstuv"
+_STORED_HEADERS = "headers binary, digest string, borrows boolean, sha1 string"
+
 
 def header_field(name: str, headers: Column | str = "headers") -> Column:
     """The value of a field of the WARC header; null if the record has none."""
@@ -87,6 +92,19 @@ def page_records(pages: DataFrame, fetched_at: datetime = UNKNOWN_DATE, min_revi
     return marked.select(F.concat(_header("WARC/1.1", warc_fields), http).alias("headers"), body.alias("payload"))
 
 
+def _with_declared_digests(records: DataFrame) -> DataFrame:
+    """Add the hex ``sha256`` or ``sha1`` that a record declares for its payload; SHA-1 is mostly written in Base32."""
+
+    def value(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract("declared", pattern, 1), F.lit(""))
+
+    digits = F.translate(value("^sha-?1:([a-z2-7]{32})$"), _BASE32, _RADIX_32)
+    groups = [F.lpad(F.conv(digits.substr(start, 8), 32, 16), 10, "0") for start in range(1, 33, 8)]
+    sha1 = F.coalesce(value("^sha-?1:([0-9a-f]{40})$"), F.lower(F.concat(*groups)))
+    declaring = records.withColumn("declared", F.lower(F.trim(header_field("WARC-Payload-Digest"))))
+    return declaring.withColumns({"sha256": value("^sha-?256:([0-9a-f]{64})$"), "sha1": sha1})
+
+
 class Archive:
     """Two Parquet tables that are committed together: ``headers`` per record, and ``payloads`` per digest."""
 
@@ -97,16 +115,19 @@ class Archive:
     def write(self, records: DataFrame) -> None:
         """Make ``records`` the content of the archive. Fails if a record's payload belies its hex SHA-256 digest.
 
-        An empty revisit record is filed under the digest that it declares, so reading it finds the payload.
+        An empty revisit record is filed under the digest that it declares, so reading it finds the payload. That may
+        be a SHA-1, as most crawlers write. Null headers and payloads count as empty, repeated records all stay, and
+        other columns are ignored.
         """
-        declared = F.lower(F.regexp_extract(header_field("WARC-Payload-Digest"), "(?i)^sha256:([0-9a-f]{64})$", 1))
-        described = records.select("headers", "payload", F.nullif(declared, F.lit("")).alias("declared"))
+        records = records.select(*(F.coalesce(name, F.lit(b"")).alias(name) for name in ("headers", "payload")))
         revisit = header_field("WARC-Type").eqNullSafe("revisit")
-        borrows = (F.length("payload") == 0) & F.col("declared").isNotNull() & revisit
+        borrows = (F.length("payload") == 0) & F.coalesce("sha256", "sha1").isNotNull() & revisit
         actual = F.sha2("payload", 256)
-        wrong = F.raise_error(F.concat(F.lit("a record's payload does not have its digest "), "declared"))
-        digest = F.when(borrows, F.col("declared")).when(actual != F.col("declared"), wrong).otherwise(actual)
-        headers = described.select("headers", digest.alias("digest"), borrows.alias("borrows"))
+        wrong = F.raise_error(F.concat(F.lit("a record's payload does not have its digest "), "sha256"))
+        digest = F.when(borrows, F.col("sha256")).when(actual != F.col("sha256"), wrong).otherwise(actual)
+        sha1 = F.when(borrows, F.col("sha1")).when(F.isnotnull("sha1"), F.sha1("payload"))
+        filed = [digest.alias("digest"), borrows.alias("borrows"), sha1.alias("sha1")]
+        headers = _with_declared_digests(records).select("headers", *filed)
         # Equal digests are not taken on trust: rows merge only if their bytes are equal too.
         payloads = records.select(actual.alias("digest"), "payload").distinct()
 
@@ -125,20 +146,26 @@ class Archive:
         """The records as they were written, with ``content``, the full payload even of a revisit, and its ``digest``.
 
         Every payload is checked against its digest, and a damaged or lost one fails the job. ``content`` is null for
-        a revisit of something that the archive never held.
+        a revisit of something that the archive never held, or of a SHA-1 that two different payloads have.
         """
-        headers = self.spark.read.parquet(f"{self.folder.location()}/headers")
-        joined = lookup_join(headers, self.payloads(), "digest")
+        joined = lookup_join(self._headers(), self.payloads(), "digest")
         sound = F.coalesce(F.sha2("payload", 256) == F.col("digest"), "borrows")
         damaged = F.raise_error(F.concat(F.lit("the archive has no intact payload for "), "digest"))
         checked = joined.withColumn("content", F.when(sound, F.col("payload")).otherwise(damaged))
         payload = F.when(F.col("borrows"), F.lit(b"")).otherwise(F.col("content"))
         return checked.select("headers", payload.alias("payload"), "content", "digest")
 
+    def _headers(self) -> DataFrame:
+        """The stored headers, in which a revisit that names a SHA-1 gets the ``digest`` of the payload that has it."""
+        headers = self.spark.read.schema(_STORED_HEADERS).parquet(f"{self.folder.location()}/headers")
+        only = F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("resolved")
+        known = headers.where(F.isnotnull("sha1") & ~F.col("borrows")).groupBy("sha1").agg(only)
+        return lookup_join(headers, known, "sha1").withColumn("digest", F.coalesce("digest", "resolved"))
+
 
 def write_warc_files(records: DataFrame, path: str, records_per_file: int = 10_000, compress: bool = True) -> None:
     """Write standard WARC files, named like Spark's other part files, into the new folder ``path``."""
-    blocks = records.select(F.concat("headers", "payload").cast("string"))
+    blocks = records.select(F.concat("headers", F.coalesce("payload", F.lit(b""))).cast("string"))
     writer = blocks.write.option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression="gzip" if compress else "none", lineSep=BLANK_LINE.decode())
 

@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 
@@ -72,6 +73,23 @@ def test_foreign_records_survive_byte_for_byte(spark, tmp_path):
         warc.read_warc_files(spark, str(tmp_path / "cut.warc")).collect()
 
 
+def test_revisits_that_name_a_sha1_find_the_payload_that_really_has_it(spark, as_if_large, tmp_path):
+    def headers(kind, payload, encode=base64.b32encode):
+        digest = encode(hashlib.sha1(payload).digest())
+        return b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Payload-Digest: sha1:%s\r\n\r\n" % (kind, digest)
+
+    payloads = [b"page %d" % number for number in range(40)]
+    expected = [(headers(b"response", payload), payload, payload) for payload in payloads]
+    expected += [(headers(b"revisit", payload), b"", payload) for payload in payloads * 2]
+    expected += [(headers(b"revisit", payloads[0], base64.b16encode), b"", payloads[0])]
+    # The response with a false digest is made up for the test.
+    expected += [(headers(b"response", b"lost"), b"forged", b"forged"), (headers(b"revisit", b"lost"), b"", None)]
+    records = small_table(spark, [*(row[:2] for row in expected), (None, None)], "headers binary, payload binary")
+    archive = warc.Archive(spark, str(tmp_path))
+    archive.write(with_clashing_columns(records))
+    assert sorted(archive.read().drop("digest").collect()) == sorted([*expected, (b"", b"", b"")])
+
+
 def test_digests_are_verified_both_ways(spark, tmp_path, monkeypatch):
     records, archive = warc.page_records(pages(spark, PAGES[:1])), warc.Archive(spark, str(tmp_path))
     with pytest.raises(Exception, match="does not have its digest"):
