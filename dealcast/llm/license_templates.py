@@ -64,8 +64,7 @@ _BY_THE_FSF = (
     " <<beginOptional>>either<<endOptional>><<endOptional>>"
 )
 
-# Pairs of label and template. A label may have several.
-TEMPLATES = (
+_NOTICES = (
     ("mit", f"{_GRANTED} {_THE} MIT {_LICENSE}"),
     ("mit", _MIT_TEXT),
     ("isc", _ISC_TEXT),
@@ -79,3 +78,6 @@ TEMPLATES = (
     *((f"cc-by-{short}", f"CC BY-{short}") for short in _CC_CONDITIONS),
     *((f"cc-by-{short}", f"Creative Commons Attribution-{full}") for short, full in _CC_CONDITIONS.items()),
 )
+
+# Pairs of label and template: the notices, and each label's machine-readable tag. A label may have several.
+TEMPLATES = (*_NOTICES, *((label, f"SPDX-License-Identifier: {label}") for label in dict(_NOTICES)))

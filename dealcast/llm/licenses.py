@@ -3,8 +3,9 @@
 A template is mandatory wording with two kinds of marked regions:
 
 - ``<<beginOptional>>...<<endOptional>>`` may be left out; these regions can nest.
-- ``<<var;name="...";match="...">>`` is replaceable. ``.+`` and ``.*`` stand for any words, up to a stated number,
-  and ``one|another way`` for one of the wordings listed.
+- ``<<var;name="...";match="...">>`` is replaceable by what its rule matches. A rule may have groups, ``|`` and ``?``.
+  ``.+`` and ``.*`` stand for any words, up to a stated number, and ``.{0,20}`` for as many as 20 characters can hold.
+  A notice may start anywhere in a text, so such free words before all mandatory wording are not part of its match.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. So layout and punctuation
 never matter, but a single changed word of the mandatory wording does.
@@ -14,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,11 @@ from dealcast.llm.license_templates import BASE_PHRASES, TEMPLATES
 
 _ALPHABET = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 _MARKUP = re.compile(r"<<(beginOptional|endOptional|var)(.*?)>>", re.DOTALL)
+# Within a rule: escaped white space or punctuation, one optional character, an innermost group, and free words.
+_SEPARATOR = re.compile(r"\\[s\W][+*?]?")
+_OPTIONAL_CHARACTER = re.compile(r"([^()+*}])\?")
+_GROUP = re.compile(r"\((?:\?:)?([^()]*)\)(\?)?")
+_FREE_WORDS = re.compile(r"\.([+*]|\{\d+,\d+\})\??")
 # The symbol of the words that no template has. An arc with this label takes any word.
 _ANY = 0
 _SCAN = pa.struct(
@@ -50,6 +57,27 @@ class Match(NamedTuple):
     stop: int
 
 
+def read_templates(folder: str | Path, suffix: str = ".template.txt") -> list[tuple[str, str]]:
+    """Pairs of label and template from a local folder of files named like ``MIT.template.txt``."""
+    files = sorted(Path(folder).glob(f"*{suffix}"))
+    return [(file.name.removesuffix(suffix).lower(), file.read_text(encoding="utf-8")) for file in files]
+
+
+def _alternatives(rule: str) -> list[str]:
+    """A rule with its groups, choices and optional parts multiplied out."""
+    grouped = _OPTIONAL_CHARACTER.sub(r"(\1)?", _SEPARATOR.sub(" ", rule))
+    waiting, finished = {f"({grouped})"}, set()
+    while waiting:
+        if group := _GROUP.search(text := waiting.pop()):
+            choices = group[1].split("|") + ([""] if group[2] else [])
+            waiting.update(text[: group.start()] + choice + text[group.end() :] for choice in choices)
+        elif re.search(r"[][(){}\\^$*+?]", _FREE_WORDS.sub(" ", text)):
+            raise ValueError(f"a rule may only have wording, groups, |, ? and runs of any characters: {rule}")
+        else:
+            finished.add(text)
+    return sorted(finished)
+
+
 class TemplateAutomaton:
     """A nondeterministic automaton whose arcs take one word each, with an accepting state for every template."""
 
@@ -58,7 +86,8 @@ class TemplateAutomaton:
         self.symbols: dict[int, int] = {}
         self.arcs: list[dict[int, set[int]]] = []
         self.skips: list[set[int]] = []
-        start = self._new_state()
+        self.initial: set[int] = set()
+        self.initial.add(start := self._new_state())
         self.labels = {self._compile(template, start): label for label, template in templates}
 
         # Skips lead to later states only, so one backward pass finds all that a state reaches without a word.
@@ -68,9 +97,8 @@ class TemplateAutomaton:
         for arcs in self.arcs:
             for targets in arcs.values():
                 targets.update(*[reach[target] for target in targets])
-        self.initial = reach[start]
-        if any(state in self.labels or _ANY in self.arcs[state] for state in self.initial):
-            raise ValueError("a template needs mandatory wording, and cannot open with words of any kind")
+        if self.initial & self.labels.keys():
+            raise ValueError("a template needs mandatory wording")
 
         self.hashes = np.array(sorted(self.symbols) or [0], np.uint64)
         self.hash_symbols = np.array([self.symbols.get(value, _ANY) for value in self.hashes.tolist()])
@@ -82,6 +110,8 @@ class TemplateAutomaton:
     def _new_state(self, *skipped_from: int) -> int:
         for state in skipped_from:
             self.skips[state].add(len(self.arcs))
+        if self.initial.intersection(skipped_from):
+            self.initial.add(len(self.arcs))
         self.arcs.append({})
         self.skips.append(set())
         return len(self.arcs) - 1
@@ -96,16 +126,28 @@ class TemplateAutomaton:
             state = self._arc(state, self.symbols.setdefault(word, len(self.symbols) + 1))
         return state
 
-    def _replaceable(self, attributes: str, state: int) -> int:
-        rule = re.search(r'match="(\.[+*]|[\w |-]+)"', attributes)
-        if not rule:
-            raise ValueError(f"a replaceable region must match .+, .* or a list of wordings: {attributes}")
-        if not rule[1].startswith("."):
-            return self._new_state(*[self._wording(choice, state) for choice in rule[1].split("|")])
+    def _free_words(self, repeat: str, state: int) -> int:
+        if state in self.initial:
+            return state
+        needed, most = repeat == "+", self.max_replaced_words
+        if repeat.startswith("{"):
+            shortest, longest = map(int, repeat.strip("{}").split(","))
+            needed, most = shortest > 0, (longest + 1) // 2
         chain = [state]
-        for _ in range(self.max_replaced_words):
+        for _ in range(most):
             chain.append(self._arc(chain[-1], _ANY))
-        return self._new_state(*(chain if rule[1] == ".*" else chain[1:]))
+        return self._new_state(*(chain[1:] if needed else chain))
+
+    def _alternative(self, text: str, state: int) -> int:
+        for place, part in enumerate(_FREE_WORDS.split(text)):
+            state = self._free_words(part, state) if place % 2 else self._wording(part, state)
+        return state
+
+    def _replaceable(self, attributes: str, state: int) -> int:
+        rule = re.search(r'match="(.*?)"\s*(?:;|$)', attributes, re.DOTALL)
+        if not rule:
+            raise ValueError(f"a replaceable region needs a rule to match: {attributes}")
+        return self._new_state(*[self._alternative(text, state) for text in _alternatives(rule[1])])
 
     def _compile(self, template: str, start: int) -> int:
         """Add the states of one template, and return the accepting one."""

@@ -1,7 +1,10 @@
+import re
+from itertools import product
+
 import pytest
 
 from dealcast.llm import jobs, jobs_sql
-from dealcast.llm.licenses import TemplateAutomaton, scan_licenses
+from dealcast.llm.licenses import TemplateAutomaton, read_templates, scan_licenses
 from tests.llm.corpus import by_id, documents, prose
 from tests.llm.sql import rows_of_sql
 
@@ -17,6 +20,7 @@ NOTICES = {
     "Released under the MIT License.": ["mit"],
     "# distributed under the terms of the\n# MIT licence": ["mit"],
     "Released under no MIT License.": [],
+    "// SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl-2.1"],
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
     "Licensed under the Apache License, Version 1.1.": [],
     "Licensed under CC BY-NC-SA 4.0.": ["cc-by", "cc-by-nc-sa"],
@@ -45,6 +49,26 @@ def test_optional_and_replaceable_regions(spark):
     assert found[0].matches == [("own", 0, 5)]
 
 
+def test_a_rule_accepts_the_wordings_that_its_regular_expression_does(spark):
+    rule = r"(the\s+)?(works?|code( .+)?)\s+(?:is|are)|it"
+    words = ["the", "work", "works", "code", "is", "are", "it"]
+    wordings = [" ".join(chosen) for size in range(5) for chosen in product(words, repeat=size)]
+    docs = documents(spark, enumerate(f"here {wording} free" for wording in wordings))
+    found = by_id(scan_licenses(docs, [("own", f'here <<var;match="{rule}";name="what">> free')], phrases={}))
+    accepted = [wording for doc, wording in enumerate(wordings) if found[doc].labels]
+    assert accepted == [wording for wording in wordings if re.fullmatch(rule, wording)]
+
+
+def test_template_files_may_open_with_a_copyright_line_and_bound_their_regions(spark, tmp_path):
+    (tmp_path / "Own-1.0.template.txt").write_text(
+        '<<beginOptional>>Own License<<endOptional>> <<var;name="copyright";original="(c) <year>";match=".{0,5000}">>'
+        ' You may <<var;name="bullet";original="1.";match=".{0,3}">> copy it.'
+    )
+    texts = ["Own License. (c) 2020 Example Club. You may: 1.a copy it", "you may copy it", "you may 1 2 3 copy it"]
+    found = by_id(scan_licenses(documents(spark, enumerate(texts)), read_templates(tmp_path)))
+    assert [found[doc].matches for doc in range(3)] == [[("own-1.0", 6, 12)], [("own-1.0", 0, 4)], []]
+
+
 @pytest.mark.parametrize(
     "template",
     ["a <<beginOptional>> b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>", 'a <<var;match="b{2}">>'],
