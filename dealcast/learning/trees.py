@@ -1,4 +1,4 @@
-"""Random forests and gradient boosting on MLlib."""
+"""Random forests and gradient boosting. Every fit gives an MLlib model."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.concurrency import run_concurrently
+from dealcast.learning.growing import binned_rows
+from dealcast.learning.histograms import Rule
 from dealcast.learning.training import FEATURES, PREDICTION
 from dealcast.sources.scratch import scratch_path
 
@@ -94,12 +96,51 @@ class Forest:
         return self.estimator(label).setPredictionCol(output).fit(rows)
 
 
+def _rule(setting: "Forest | Boosting", number: int, unit: float, **sampling) -> Rule:
+    if setting.depth < 0 or setting.min_leaf < 1 or setting.feature_share <= 0:
+        raise ValueError(f"depth, min_leaf or feature_share is out of range in {setting}")
+    seed = (setting.seed % 2**64, number)
+    return Rule(seed, setting.depth, setting.min_leaf, setting.feature_share, unit, **sampling)
+
+
+def _tree_parameters(setting: "Forest | Boosting", label: str, output: str) -> dict:
+    return {
+        "labelCol": label,
+        "predictionCol": output,
+        "impurity": "variance",
+        "maxDepth": setting.depth,
+        "minInstancesPerNode": setting.min_leaf,
+        "featureSubsetStrategy": _subset_strategy(setting.feature_share),
+        "seed": setting.seed,
+    }
+
+
+@dataclass(frozen=True)
+class BinnedForest(Forest):
+    """A forest of many trees, for features that are mostly zero or take few values.
+
+    MLlib visits every drawn feature of every row, and stores a weight per row and tree. This one visits only non-zero
+    features, once for rows that share their bins, and stores nothing per tree. It splits by the same criterion.
+    """
+
+    def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> Model:
+        return self._grow(rows, FEATURES, label, output)
+
+    def _grow(self, rows: DataFrame, features: str, label: str, output: str) -> RandomForestRegressionModel:
+        own = {"featuresCol": features, "numTrees": self.trees, "bootstrap": self.bootstrap}
+        with binned_rows(rows, features, label) as binned:
+            unit = binned.unit(binned.largest_label)
+            trees = binned.forest([_rule(self, number, unit, bootstrap=self.bootstrap) for number in range(self.trees)])
+            parameters = _tree_parameters(self, label, output) | own
+            return binned.model(RandomForestRegressionModel, trees, [1.0] * self.trees, **parameters)
+
+
 @dataclass(frozen=True)
-class SparseForest(Forest):
+class SparseForest(BinnedForest):
     """A forest without bootstrap for wide, sparse vectors such as one-hot cities.
 
     A feature that is non-zero in fewer rows than a leaf needs can never split a node. Those are sliced off first,
-    or MLlib would keep statistics on them for every row, tree and level.
+    so that each node draws its features among the usable ones.
     """
 
     bootstrap: bool = False
@@ -108,8 +149,7 @@ class SparseForest(Forest):
         non_zeros = rows.select(Summarizer.numNonZeros(F.col(FEATURES))).first()[0].toArray()
         usable = [index for index, count in enumerate(non_zeros) if count >= self.min_leaf] or [0]
         slicer = VectorSlicer(inputCol=FEATURES, outputCol=f"_{output}_features", indices=usable)
-        forest = self.estimator(label).setParams(featuresCol=slicer.getOutputCol(), predictionCol=output)
-        return PipelineModel([slicer, forest.fit(slicer.transform(rows))])
+        return PipelineModel([slicer, self._grow(slicer.transform(rows), slicer.getOutputCol(), label, output)])
 
 
 @dataclass(frozen=True)
