@@ -3,7 +3,7 @@
 import json
 import math
 import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +11,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,9 @@ from dealcast.learning.histograms import (
     binned_chunk,
     partial_sums,
     thresholds_of,
+    with_scores,
 )
-from dealcast.sources.scratch import scratch_path
+from dealcast.sources.scratch import scratch_path, shared_folder
 
 # As in MLlib, the bounds of the bins come from about this many rows. The trees are then fitted on all rows.
 THRESHOLD_ROWS = 10_000
@@ -41,6 +42,9 @@ BATCHES_PER_CHUNK = 2
 CELLS_PER_CHUNK = 12_000_000
 # Histograms up to this size, over all tasks, are added up without a shuffle.
 MAX_COLLECTED_CELLS = 2_000_000
+# Boosting adds its finished trees to the cached scores after this many passes, and now and then cuts the lineage.
+PASSES_PER_UPDATE = 12
+UPDATES_PER_CHECKPOINT = 12
 
 
 @dataclass
@@ -52,15 +56,16 @@ class BinnedRows:
     thresholds: np.ndarray
     n_rows: int
     largest_label: float
+    updates: int = 0
 
     def unit(self, largest_target: float) -> float:
         """The smallest power of two in whose multiples a double sums such targets over all rows exactly."""
         return 2.0 ** (math.frexp(largest_target * self.n_rows * MAX_WEIGHT)[1] - 53)
 
-    def deepen(self, trees: Mapping[int, Tree]) -> dict[int, Tree]:
-        """Add a level to all the trees in one pass."""
+    def deepen(self, trees: Mapping[int, Tree], finished: Mapping[int, Sequence[Tree]]) -> dict[int, Tree]:
+        """Add a level to all the trees in one pass. ``finished`` has the boosted trees that the cached scores lack."""
         bins, tasks = Bins.of(self.thresholds), self.chunks.getNumPartitions()
-        sums = self.chunks.mapPartitions(partial(partial_sums, trees=trees, bins=bins))
+        sums = self.chunks.mapPartitions(partial(partial_sums, trees=trees, finished=finished, bins=bins))
         choose, cells = partial(best_splits, trees=trees, bins=bins), sum(tree.cells(bins) for tree in trees.values())
         if cells * tasks <= MAX_COLLECTED_CELLS:
             splits = choose(sums.collect())
@@ -73,9 +78,41 @@ class BinnedRows:
         """A finished tree per rule."""
         trees = dict(enumerate(map(Tree.root, rules)))
         while growing := {key: tree for key, tree in trees.items() if len(tree.open)}:
-            trees |= self.deepen(growing)
+            trees |= self.deepen(growing, {})
         return list(trees.values())
 
+    def boost(self, lengths: Sequence[int], rule: Callable[[int, int, float], Rule]) -> Iterator[tuple[int, Tree]]:
+        """Grow ensembles of these lengths in shared passes, and yield each finished tree with its ensemble's index.
+
+        ``rule`` is given that index, the number of the tree, and a bound on the size of the residuals.
+        """
+        bounds, counts = [self.largest_label] * len(lengths), [0] * len(lengths)
+        trees = {key: Tree.root(rule(key, 0, bound)) for key, bound in enumerate(bounds)}
+        finished, passes = {key: [] for key in trees}, 0
+        while trees:
+            cached, passes = self.chunks, passes + 1
+            if passes % PASSES_PER_UPDATE == 0:
+                self._update_scores({key: finished[key] for key in trees})
+                finished = {key: [] for key in trees}
+            trees = self.deepen(trees, finished)
+            if cached is not self.chunks:
+                cached.unpersist()
+            for key in [key for key, tree in trees.items() if not len(tree.open)]:
+                finished[key].append(tree := trees.pop(key))
+                bounds[key] += tree.rule.step * np.abs(tree.value).max()
+                counts[key] += 1
+                if counts[key] < lengths[key]:
+                    trees[key] = Tree.root(rule(key, counts[key], bounds[key]))
+                yield key, tree
+
+    def _update_scores(self, finished: Mapping[int, Sequence[Tree]]) -> None:
+        shared, bins = self.spark.sparkContext.broadcast(cloudpickle.dumps(finished)), Bins.of(self.thresholds)
+        scored = self.chunks.map(lambda chunk: with_scores(chunk, pickle.loads(shared.value), bins))
+        self.chunks, self.updates = scored.persist(StorageLevel.MEMORY_AND_DISK), self.updates + 1
+        if self.updates % UPDATES_PER_CHECKPOINT == 0:
+            shared_folder(self.spark)
+            self.chunks.checkpoint()
+
     def model(self, kind: type[Model], trees: Sequence[Tree], weights: Sequence[float], **parameters) -> Model:
         """The trees as an MLlib ensemble, by way of its saved form. Node impurities are not known, and so are NaN."""
         spark, path = self.spark, scratch_path(self.spark, "trees")

@@ -6,7 +6,7 @@ exact, and no split depends on how the rows are dealt or on the order in which t
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,8 @@ MAX_BINS = 32
 # A task fills about this many histogram cells at a time.
 CELLS_PER_TASK = 4_000_000
 
+# From this many rows per pattern on, it is faster to sum each run of rows than to add them one by one.
+_LONG_RUN = 8
 _LOT_BITS = 16
 # A bootstrap takes each row a Poisson number of times, which stays below this.
 MAX_WEIGHT = 12
@@ -73,11 +75,15 @@ def binned_chunk(batch, thresholds: np.ndarray) -> dict:
         "copies": copies.astype(np.min_scalar_type(len(order))),
         "labels": batch["label"].to_numpy()[order],
         "lots": batch["lot"].to_numpy().view(np.uint64)[order],
+        "scores": {},
     }
 
 
 class Rule(NamedTuple):
-    """How one tree is grown. ``seed`` decides its rows and features, and ``unit`` is the precision of its targets."""
+    """How one tree is grown. ``seed`` decides its rows and features, and ``unit`` is the precision of its targets.
+
+    A tree learns what earlier ones left of the labels, or the ``signs`` of that, and counts ``step`` times its value.
+    """
 
     seed: tuple[int, int]
     depth: int
@@ -85,6 +91,9 @@ class Rule(NamedTuple):
     feature_share: float
     unit: float
     bootstrap: bool = False
+    row_share: float = 1.0
+    signs: bool = False
+    step: float = 1.0
 
     def n_features(self, bins: Bins) -> int:
         return min(math.ceil(self.feature_share * len(bins.sizes)), len(bins.sizes))
@@ -145,21 +154,36 @@ class _Patterns:
         self.chunk, self.places = chunk, np.arange(len(chunk["lengths"]))
         self.owner, self.feature = np.repeat(self.places, chunk["lengths"]), chunk["features"].astype(np.intp)
         self.starts = np.cumsum(chunk["copies"], dtype=np.intp) - chunk["copies"]
+        self.of_row = np.repeat(self.places, chunk["copies"])
         self.matrix = np.repeat(bins.zero, len(self.places))
         self.matrix[self.feature * len(self.places) + self.owner] = chunk["bins"]
 
     def nodes(self, tree: Tree) -> np.ndarray:
-        node, column = np.zeros_like(self.places), tree.feature * len(self.places)
-        for _ in range(tree.level):
+        column = tree.feature * len(self.places)
+        node = tree.left[0] + (self.matrix[column[0] : column[0] + len(self.places)] > tree.bin[0])
+        for _ in range(1, tree.level):
             node = tree.left[node] + (self.matrix[column[node] + self.places] > tree.bin[node])
         return node
 
-    def totals(self, rule: Rule, targets: np.ndarray, poisson: np.ndarray) -> np.ndarray:
+    def scores(self, key: int, finished: Sequence[Tree]) -> np.ndarray:
+        """What an ensemble predicts per pattern: its stored scores, and the trees that it has finished since."""
+        stored = self.chunk["scores"].get(key, np.zeros(len(self.places)))
+        return sum(((tree.rule.step * tree.value)[self.nodes(tree)] for tree in finished), stored)
+
+    def totals(self, rule: Rule, scores: np.ndarray | None, poisson: np.ndarray | None) -> np.ndarray:
         """Per pattern, the rows that a tree draws and their summed target, as the two parts of a complex number."""
-        weights, units = np.ones(len(targets)), np.rint(targets * (1 / rule.unit))
+        targets = self.chunk["labels"] if scores is None else self.chunk["labels"] - scores[self.of_row]
+        rows = np.ones(len(targets), complex)
         if rule.bootstrap:
-            weights = poisson[self._draws(rule)]
-        return np.add.reduceat(weights, self.starts) + 1j * np.add.reduceat(weights * units, self.starts)
+            rows.real = poisson[self._draws(rule)]
+        elif rule.row_share < 1:
+            rows.real = self._draws(rule) < math.ceil(rule.row_share * 2**_LOT_BITS)
+        rows.imag = rows.real * np.rint((np.copysign(1, targets) if rule.signs else targets) * (1 / rule.unit))
+        if len(rows) >= _LONG_RUN * len(self.places):
+            return np.add.reduceat(rows, self.starts)
+        totals = np.zeros(len(self.places), complex)
+        np.add.at(totals, self.of_row, rows)
+        return totals
 
     def _draws(self, rule: Rule) -> np.ndarray:
         factor = np.random.SeedSequence(rule.seed).generate_state(1, np.uint64) | 1
@@ -204,16 +228,25 @@ def _groups(trees: Mapping[int, Tree], bins: Bins) -> Iterable[list[int]]:
     return groups.values()
 
 
-def partial_sums(chunks: Iterable[dict], trees: Mapping[int, Tree], bins: Bins) -> Iterator[tuple]:
-    """Each tree's key and its histogram over these chunks."""
-    chunks = list(chunks)
-    poisson = np.repeat(np.arange(float(MAX_WEIGHT)), _LOTS_PER_WEIGHT)
+def with_scores(chunk: dict, finished: Mapping[int, Sequence[Tree]], bins: Bins) -> dict:
+    """The chunk with the finished trees added to the scores of their ensembles. Other ensembles' scores are dropped."""
+    patterns = _Patterns(chunk, bins)
+    return chunk | {"scores": {key: patterns.scores(key, trees) for key, trees in finished.items()}}
+
+
+def partial_sums(
+    chunks: Iterable[dict], trees: Mapping[int, Tree], finished: Mapping[int, Sequence[Tree]], bins: Bins
+) -> Iterator[tuple]:
+    """Each tree's key and its histogram over these chunks. A key in ``finished`` is that of a boosted ensemble."""
+    chunks, bootstrap = list(chunks), any(tree.rule.bootstrap for tree in trees.values())
+    poisson = np.repeat(np.arange(float(MAX_WEIGHT)), _LOTS_PER_WEIGHT) if bootstrap else None
     for keys in _groups(trees, bins):
         histograms = {key: _Histogram(trees[key], bins) for key in keys}
         for chunk in chunks:
             patterns = _Patterns(chunk, bins)
             for key, histogram in histograms.items():
-                histogram.add(patterns, patterns.totals(trees[key].rule, chunk["labels"], poisson))
+                scores = patterns.scores(key, finished[key]) if key in finished else None
+                histogram.add(patterns, patterns.totals(trees[key].rule, scores, poisson))
         yield from ((key, histograms.pop(key).filled()) for key in keys)
 
 

@@ -21,6 +21,8 @@ from dealcast.learning.scoring import Scorer
 
 # MLlib cannot bin a one-hot feature with fewer rows.
 MIN_FIT_ROWS = 2
+# Of the models that were fitted together on a fold, this many are built and scored at a time, which bounds memory.
+MODELS_HELD = 2
 
 
 class Setting(Protocol):
@@ -62,14 +64,25 @@ class Validation:
     splits: Sequence[tuple[Sequence[int], int]]
     scorer: Scorer
 
-    def score_fold(self, setting: Setting, fold: int) -> float | None:
-        fitted, tested = self.splits[fold]
-        fit_rows = self.rows.where(F.col("block").isin(*fitted))
+    def _fit_rows(self, fold: int) -> DataFrame | None:
+        fit_rows = self.rows.where(F.col("block").isin(*self.splits[fold][0]))
         if len(fit_rows.select("block").take(MIN_FIT_ROWS)) < MIN_FIT_ROWS:
-            warnings.warn(f"fold {fold} has too few rows to fit on, and is left out of the mean score", stacklevel=2)
+            warnings.warn(f"fold {fold} has too few rows to fit on, and is left out of the mean score", stacklevel=3)
             return None
-        model = setting.fit(fit_rows, self.label)
-        return self.scorer(model.transform(self.rows.where(F.col("block") == tested)), self.label)
+        return fit_rows
+
+    def _score(self, model: Model, fold: int) -> float | None:
+        return self.scorer(model.transform(self.rows.where(F.col("block") == self.splits[fold][1])), self.label)
+
+    def score_fold(self, setting: Setting, fold: int) -> float | None:
+        fit_rows = self._fit_rows(fold)
+        return None if fit_rows is None else self._score(setting.fit(fit_rows, self.label), fold)
+
+    def _score_together(self, settings: Sequence[Setting], fold: int) -> list[float | None]:
+        if (fit_rows := self._fit_rows(fold)) is None:
+            return [None] * len(settings)
+        builders = settings[0].fit_together(settings, fit_rows, self.label)
+        return run_concurrently(self.rows.sparkSession, lambda build: self._score(build(), fold), builders, MODELS_HELD)
 
     def best_first(self, trials: Sequence[Trial]) -> list[Trial]:
         """Trials without a score come last, and ties keep their order."""
@@ -77,8 +90,14 @@ class Validation:
         return sorted(trials, key=lambda trial: math.inf if trial.score is None else direction * trial.score)
 
     def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
-        """A trial per setting, in the order given. Fits run side by side, the longest first."""
+        """A trial per setting, in the order given. Fits run side by side, the longest first.
+
+        Settings of one kind that has ``fit_together`` share their passes over each fold.
+        """
         folds = range(len(self.splits))
+        if len(set(map(type, settings))) == 1 and getattr(settings[0], "fit_together", None):
+            by_fold = run_concurrently(self.rows.sparkSession, lambda fold: self._score_together(settings, fold), folds)
+            return [Trial(setting, [scores[index] for scores in by_fold]) for index, setting in enumerate(settings)]
         fits = [(index, fold) for index in range(len(settings)) for fold in folds]
         fits.sort(key=lambda fit: -getattr(settings[fit[0]], "passes", 0))
         scores = run_concurrently(self.rows.sparkSession, lambda fit: self.score_fold(settings[fit[0]], fit[1]), fits)

@@ -1,7 +1,8 @@
 """Random forests and gradient boosting. Every fit gives an MLlib model."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorSlicer
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.concurrency import run_concurrently
-from dealcast.learning.growing import binned_rows
-from dealcast.learning.histograms import Rule
+from dealcast.learning.growing import BinnedRows, binned_rows
+from dealcast.learning.histograms import Rule, Tree
 from dealcast.learning.training import FEATURES, PREDICTION
 from dealcast.sources.scratch import scratch_path
 
@@ -186,6 +187,38 @@ class Boosting:
         ).fit(rows)
 
 
+@dataclass(frozen=True)
+class BinnedBoosting(Boosting):
+    """Boosting for long runs and searches. It visits only non-zero features, and many settings can share each pass."""
+
+    def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> GBTRegressionModel:
+        return self.fit_together([self], rows, label, output)[0]()
+
+    @staticmethod
+    def fit_together(
+        settings: Sequence["BinnedBoosting"], rows: DataFrame, label: str, output: str = PREDICTION
+    ) -> list[Callable[[], GBTRegressionModel]]:
+        """Fit all settings in as many passes as the longest needs. Each model is built when its function is called."""
+        grown, lengths = [[] for _ in settings], [setting.iterations for setting in settings]
+        with binned_rows(rows, FEATURES, label) as binned:
+            for key, tree in binned.boost(lengths, lambda key, *next_tree: settings[key].rule(binned, *next_tree)):
+                grown[key].append(tree)
+        return [partial(setting.model, binned, grown[key], label, output) for key, setting in enumerate(settings)]
+
+    def rule(self, binned: BinnedRows, number: int, largest_residual: float) -> Rule:
+        if self.loss not in ("squared", "absolute") or not 0 < self.row_share <= 1 or self.rate <= 0:
+            raise ValueError(f"loss, row_share or rate is out of range in {self}")
+        signs, step = number > 0 and self.loss == "absolute", float(self.rate if number else 1)
+        unit = binned.unit(1 if signs else largest_residual)
+        return _rule(self, number, unit, row_share=self.row_share, signs=signs, step=step)
+
+    def model(self, binned: BinnedRows, trees: Sequence[Tree], label: str, output: str) -> GBTRegressionModel:
+        own = {"maxIter": self.iterations, "lossType": self.loss, "subsamplingRate": float(self.row_share)}
+        own["stepSize"] = self.rate / (2 if self.loss == "squared" else 1)
+        steps = [tree.rule.step for tree in trees]
+        return binned.model(GBTRegressionModel, trees, steps, **_tree_parameters(self, label, output), **own)
+
+
 def fit_multi_output(setting: Forest | Boosting, rows: DataFrame, outputs: Mapping[str, str]) -> PipelineModel:
     """One model per target column, fitted side by side. ``outputs`` names each target's prediction column."""
     return PipelineModel(run_concurrently(rows.sparkSession, lambda pair: setting.fit(rows, *pair), outputs.items()))

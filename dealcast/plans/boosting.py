@@ -15,7 +15,14 @@ from dealcast.features.text import LENGTHS, TextFeatures
 from dealcast.learning.scoring import REGRESSION_SCORERS
 from dealcast.learning.search import SearchResult, Validation, draw_settings, search
 from dealcast.learning.training import FEATURES
-from dealcast.learning.trees import BOOSTING_ROWS_PER_TASK, BOOSTING_SPACE, Boosting, fit_early_stopped, staged_mse
+from dealcast.learning.trees import (
+    BOOSTING_ROWS_PER_TASK,
+    BOOSTING_SPACE,
+    BinnedBoosting,
+    Boosting,
+    fit_early_stopped,
+    staged_mse,
+)
 from dealcast.operators.splits import HOLDOUT, random_folds, random_role, with_role
 from dealcast.plans import predictions
 from dealcast.sources.scratch import materialize, small_table
@@ -45,7 +52,7 @@ def _tune(assembled: DataFrame, space: Mapping[str, Sequence], n_settings: int,
     folds = random_folds("item_id", SEARCH_FOLDS, seed + 1)
     rows = predictions.rows_to_fit(assembled, folds.block.alias("block"), min_rows_per_task=BOOSTING_ROWS_PER_TASK)
     validation = Validation(rows, LABEL, folds.splits, REGRESSION_SCORERS["r2"])
-    return search(validation, [Boosting(seed=seed, **drawn) for drawn in draw_settings(space, n_settings, seed)])
+    return search(validation, [BinnedBoosting(seed=seed, **drawn) for drawn in draw_settings(space, n_settings, seed)])
 
 
 def tabular_boosted_model(

@@ -7,8 +7,10 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from dealcast.learning import growing, histograms
+from dealcast.learning.scoring import REGRESSION_SCORERS
+from dealcast.learning.search import Validation
 from dealcast.learning.training import FeatureLayout, training_rows
-from dealcast.learning.trees import BinnedForest, Forest, SparseForest, ranked_importances
+from dealcast.learning.trees import BinnedBoosting, BinnedForest, Boosting, Forest, SparseForest, ranked_importances
 from tests.compare import frame
 
 LEVELS = 40
@@ -28,6 +30,19 @@ def rows(spark):
     return training_rows(FeatureLayout(["x", "rare"], {"slot": LEVELS}).assemble(df), "id")
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of trees in each pass over binned rows."""
+    sizes, deepen = [], growing.BinnedRows.deepen
+
+    def counted(binned, trees, finished):
+        sizes.append(len(trees))
+        return deepen(binned, trees, finished)
+
+    monkeypatch.setattr(growing.BinnedRows, "deepen", counted)
+    return sizes
+
+
 def _predictions(model, rows) -> np.ndarray:
     return frame(model.transform(rows).select("id", "prediction")).sort_values("id").prediction.to_numpy()
 
@@ -62,3 +77,19 @@ def test_a_chunk_holds_no_zeros_and_equal_rows_once():
 def test_a_missing_label_is_refused(rows):
     with pytest.raises(ValueError, match="finite y"):
         BinnedForest().fit(rows.withColumn("y", F.when(F.col("id") > 0, F.col("y"))), "y")
+
+
+@pytest.mark.parametrize("loss", ["squared", "absolute"])
+def test_boosting_without_random_draws_equals_mllibs(rows, monkeypatch, loss):
+    monkeypatch.setattr(growing, "PASSES_PER_UPDATE", 3)
+    monkeypatch.setattr(growing, "UPDATES_PER_CHECKPOINT", 2)
+    binned, plain = (kind(6, 0.3, 2, min_leaf=10, loss=loss).fit(rows, "y") for kind in (BinnedBoosting, Boosting))
+    np.testing.assert_allclose(_predictions(binned, rows), _predictions(plain, rows), atol=1e-8)
+
+
+def test_boosting_settings_share_their_passes_and_score_as_they_do_alone(rows, passes):
+    settings = [BinnedBoosting(3, 0.5, 2, row_share=0.5), BinnedBoosting(4, 0.1, 1, feature_share=0.5, loss="absolute")]
+    validation = Validation(rows, "y", [([0], 1)], REGRESSION_SCORERS["r2"])
+    scores = [trial.score for trial in validation.cross_validate(settings)]
+    assert passes == [2, 2, 2, 2, 1, 1]
+    assert scores == pytest.approx([validation.score_fold(setting, 0) for setting in settings])
