@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from dealcast.learning import growing
+from dealcast.learning import growing, histograms
 from dealcast.learning.training import FeatureLayout
 from dealcast.plans import forests
 
@@ -20,3 +22,13 @@ def test_the_tabular_forest_takes_one_pass_per_level_for_all_trees(spark, trees_
     rows = FeatureLayout(["x"]).assemble(spark.range(400).selectExpr("id AS x", "double(id) AS y"))
     replace(forests.TABULAR_FOREST, depth=3).fit(rows, "y")
     assert trees_per_pass == [200] * 3
+
+
+def test_a_task_sends_only_the_cells_that_its_rows_fill():
+    batch = pa.record_batch({"indices": [[7], [900]], "values": [[1.0]] * 2, "label": [2.0, 3.0], "lot": [1, 2]})
+    thresholds = np.full((1000, histograms.MAX_BINS - 1), np.inf)
+    thresholds[:, 0] = 0.5
+    root = histograms.Tree.root(histograms.Rule(seed=(0, 0), depth=1, min_leaf=1, feature_share=1.0, unit=1.0))
+    chunks, bins = [histograms.binned_chunk(batch, thresholds)], histograms.Bins.of(thresholds)
+    ((_, (_, weights, sums)),) = histograms.partial_sums(chunks, {0: root}, {}, bins)
+    assert (weights.tolist(), sums.tolist()) == ([2, 1, 1], [5, 2, 3])
