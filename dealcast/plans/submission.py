@@ -25,7 +25,7 @@ from dealcast.functions.numeric import clip
 from dealcast.learning.persistence import load_model, save_model
 from dealcast.learning.stacking import fit_fold_models, mean_of_folds, out_of_fold_predictions
 from dealcast.learning.training import FEATURES, PREDICTION
-from dealcast.learning.trees import Boosting, Forest, SparseForest
+from dealcast.learning.trees import BinnedBoosting, Boosting, Forest, SparseForest
 from dealcast.operators.joins import join_blocks
 from dealcast.operators.splits import FIT, HOLDOUT, random_folds, with_role
 from dealcast.operators.validation import check_rows, require_unique
@@ -39,7 +39,7 @@ BASE_MODELS = {
     "calendar": Forest(trees=20, depth=4, min_leaf=20, seed=13),
     "history": Forest(trees=30, depth=6, min_leaf=20, seed=13),
     "tabular": SparseForest(trees=50, depth=12, min_leaf=20, feature_share=0.2, seed=27),
-    "text": Boosting(iterations=30, rate=0.3, depth=3, min_leaf=20, row_share=0.9, feature_share=0.5, seed=99),
+    "text": BinnedBoosting(iterations=30, rate=0.3, depth=3, min_leaf=20, row_share=0.9, feature_share=0.5, seed=99),
 }
 STACK = Forest(trees=20, depth=5, min_leaf=20, seed=45)
 STACKING_FOLDS = 3

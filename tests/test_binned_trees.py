@@ -1,16 +1,20 @@
 """Trees grown from histograms are those of MLlib wherever nothing is drawn at random, and take less work."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from dealcast.learning import growing, histograms
 from dealcast.learning.scoring import REGRESSION_SCORERS
 from dealcast.learning.search import Validation
+from dealcast.learning.stacking import fit_fold_models, out_of_fold_predictions
 from dealcast.learning.training import FeatureLayout, training_rows
 from dealcast.learning.trees import BinnedBoosting, BinnedForest, Boosting, Forest, SparseForest, ranked_importances
+from dealcast.plans.submission import BASE_MODELS
 from tests.compare import frame
 
 LEVELS = 40
@@ -93,3 +97,12 @@ def test_boosting_settings_share_their_passes_and_score_as_they_do_alone(rows, p
     scores = [trial.score for trial in validation.cross_validate(settings)]
     assert passes == [2, 2, 2, 2, 1, 1]
     assert scores == pytest.approx([validation.score_fold(setting, 0) for setting in settings])
+
+
+@pytest.mark.parametrize(("family", "size"), [("tabular", {"trees": 5}), ("text", {"iterations": 3})])
+def test_the_wide_base_models_of_a_submission_need_no_dense_fit(rows, monkeypatch, family, size):
+    for dense in (RandomForestRegressor, GBTRegressor):
+        monkeypatch.setattr(dense, "fit", None)
+    models = fit_fold_models(replace(BASE_MODELS[family], **size), rows, "y", [([1], 0), ([0], 1)])
+    predicted = out_of_fold_predictions(models, rows.withColumn("block", F.col("block").cast("int")), 2)
+    assert REGRESSION_SCORERS["r2"](predicted, "y") > 0.1
