@@ -1,6 +1,7 @@
 """Random forests and gradient boosting. Every fit gives an MLlib model."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,6 +26,8 @@ FOREST_MEMORY_MB = 512
 CACHED_DEPTH = 10
 # A boosting run that ends before its stop shows is made this many times longer.
 RESTART_GROWTH = 4
+# A run that can be continued is judged again when it is this many times longer.
+CONTINUED_GROWTH = 2
 
 _SHARES = tuple(step / 20 for step in range(1, 21))
 
@@ -186,6 +189,13 @@ class Boosting:
             seed=self.seed,
         ).fit(rows)
 
+    def ever_longer(self, rows: DataFrame, label: str, length: int) -> Iterator[GBTRegressionModel]:
+        """Models from ``length`` trees up to all. MLlib cannot continue a fit, but a longer run repeats a shorter."""
+        while length < self.iterations:
+            yield replace(self, iterations=length).fit(rows, label)
+            length *= RESTART_GROWTH
+        yield self.fit(rows, label)
+
 
 @dataclass(frozen=True)
 class BinnedBoosting(Boosting):
@@ -205,6 +215,16 @@ class BinnedBoosting(Boosting):
                 grown[key].append(tree)
         return [partial(setting.model, binned, grown[key], label, output) for key, setting in enumerate(settings)]
 
+    def ever_longer(self, rows: DataFrame, label: str, length: int) -> Iterator[GBTRegressionModel]:
+        """Models from ``length`` trees up to all, out of one run that goes on as they are asked for."""
+        trees = []
+        with binned_rows(rows, FEATURES, label) as binned:
+            for _, tree in binned.boost([self.iterations], lambda _, *next_tree: self.rule(binned, *next_tree)):
+                trees.append(tree)
+                if len(trees) == min(length, self.iterations):
+                    yield self.model(binned, trees, label, PREDICTION)
+                    length *= CONTINUED_GROWTH
+
     def rule(self, binned: BinnedRows, number: int, largest_residual: float) -> Rule:
         if self.loss not in ("squared", "absolute") or not 0 < self.row_share <= 1 or self.rate <= 0:
             raise ValueError(f"loss, row_share or rate is out of range in {self}")
@@ -268,15 +288,13 @@ def fit_early_stopped(
 ) -> GBTRegressionModel:
     """Boost until ``patience`` iterations bring no lower holdout error, and return the model at the best one.
 
-    MLlib can neither wait out a plateau nor continue a fit. But a longer run repeats the trees of a shorter one, so
-    the run is lengthened until the holdout curve shows the stop. Without a holdout no second tree can show a gain.
+    The run is lengthened until the holdout curve shows the stop. Without a holdout no second tree can show a gain.
     """
     if holdout.isEmpty():
         return replace(setting, iterations=1).fit(rows, label)
-    length = min(RESTART_GROWTH * patience, setting.iterations)
-    while True:
-        model = replace(setting, iterations=length).fit(rows, label)
-        best, stopped = best_iteration(staged_mse(model, holdout), patience)
-        if stopped or length == setting.iterations:
-            return first_trees(model, best)
-        length = min(RESTART_GROWTH * length, setting.iterations)
+    with closing(setting.ever_longer(rows, label, RESTART_GROWTH * patience)) as models:
+        for model in models:
+            best, stopped = best_iteration(staged_mse(model, holdout), patience)
+            if stopped:
+                break
+    return first_trees(model, best)

@@ -30,7 +30,9 @@ from dealcast.sources.tables import AD_KEY, LABEL, Tables
 from dealcast.sources.workspace import Workspace
 
 BASE_BOOSTING = Boosting(iterations=500, rate=0.01, depth=4, seed=27)
-TEXT_BOOSTING = Boosting(iterations=1000, rate=0.3, depth=3, min_leaf=20, row_share=0.9, feature_share=0.5, seed=99)
+TEXT_BOOSTING = BinnedBoosting(
+    iterations=1000, rate=0.3, depth=3, min_leaf=20, row_share=0.9, feature_share=0.5, seed=99
+)
 PATIENCE = 25
 SEARCH_FOLDS = 2
 

@@ -13,7 +13,18 @@ from dealcast.learning.scoring import REGRESSION_SCORERS
 from dealcast.learning.search import Validation
 from dealcast.learning.stacking import fit_fold_models, out_of_fold_predictions
 from dealcast.learning.training import FeatureLayout, training_rows
-from dealcast.learning.trees import BinnedBoosting, BinnedForest, Boosting, Forest, SparseForest, ranked_importances
+from dealcast.learning.trees import (
+    BinnedBoosting,
+    BinnedForest,
+    Boosting,
+    Forest,
+    SparseForest,
+    best_iteration,
+    fit_early_stopped,
+    ranked_importances,
+    staged_mse,
+)
+from dealcast.plans.boosting import TEXT_BOOSTING
 from dealcast.plans.submission import BASE_MODELS
 from tests.compare import frame
 
@@ -106,3 +117,11 @@ def test_the_wide_base_models_of_a_submission_need_no_dense_fit(rows, monkeypatc
     models = fit_fold_models(replace(BASE_MODELS[family], **size), rows, "y", [([1], 0), ([0], 1)])
     predicted = out_of_fold_predictions(models, rows.withColumn("block", F.col("block").cast("int")), 2)
     assert REGRESSION_SCORERS["r2"](predicted, "y") > 0.1
+
+
+def test_early_stopping_of_the_text_model_grows_no_tree_twice(rows, passes):
+    setting, fit, holdout = replace(TEXT_BOOSTING, iterations=12), rows.where("block = 0"), rows.where("block = 1")
+    model = fit_early_stopped(setting, fit, holdout, "y", patience=2)
+    assert len(passes) == setting.passes
+    curve = staged_mse(setting.fit(fit, "y"), holdout)
+    assert staged_mse(model, holdout) == pytest.approx(curve[: best_iteration(curve, patience=2)[0]])
