@@ -12,7 +12,6 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +39,8 @@ OVERHEAD_VALUES_PER_ROW = 8
 # A chunk joins a few Arrow batches, as long as rows times features stay within this size.
 BATCHES_PER_CHUNK = 2
 CELLS_PER_CHUNK = 12_000_000
-# Histograms up to this size, over all tasks, are added up without a shuffle.
+# The histograms of a few trees are added up without a shuffle, up to this size over all tasks.
+MAX_COLLECTED_TREES = 32
 MAX_COLLECTED_CELLS = 2_000_000
 # Boosting adds its finished trees to the cached scores after this many passes, and now and then cuts the lineage.
 PASSES_PER_UPDATE = 12
@@ -67,12 +67,12 @@ class BinnedRows:
         bins, tasks = Bins.of(self.thresholds), self.chunks.getNumPartitions()
         sums = self.chunks.mapPartitions(partial(partial_sums, trees=trees, finished=finished, bins=bins))
         choose, cells = partial(best_splits, trees=trees, bins=bins), sum(tree.cells(bins) for tree in trees.values())
-        if cells * tasks <= MAX_COLLECTED_CELLS:
+        if len(trees) <= MAX_COLLECTED_TREES and cells * tasks <= MAX_COLLECTED_CELLS:
             splits = choose(sums.collect())
         else:
             reducers = min(len(trees), max(tasks, math.ceil(cells / CELLS_PER_TASK)))
             splits = sums.partitionBy(reducers, int).mapPartitions(choose).collect()
-        return {key: trees[key].deeper(*found) for key, found in splits}
+        return {key: Tree(trees[key].rule, *fields) for key, fields in splits}
 
     def forest(self, rules: Sequence[Rule]) -> list[Tree]:
         """A finished tree per rule."""
@@ -113,8 +113,8 @@ class BinnedRows:
             shared_folder(self.spark)
             self.chunks.checkpoint()
 
-    def model(self, kind: type[Model], trees: Sequence[Tree], weights: Sequence[float], **parameters) -> Model:
-        """The trees as an MLlib ensemble, by way of its saved form. Node impurities are not known, and so are NaN."""
+    def save(self, kind: str, trees: Sequence[Tree], weights: Sequence[float], parameters: Mapping) -> str:
+        """A scratch folder with the trees as a saved MLlib ensemble. Node impurities are not known, and so are NaN."""
         spark, path = self.spark, scratch_path(self.spark, "trees")
 
         def metadata(name: str, values: Mapping) -> str:
@@ -131,9 +131,9 @@ class BinnedRows:
         described = [metadata("DecisionTreeRegressionModel", {})] * len(trees)
         members = spark.createDataFrame(pa.table({"treeID": ids, "metadata": described, "weights": weights}))
         members.coalesce(1).write.parquet(f"{path}/treesMetadata")
-        summary = F.lit(metadata(kind.__name__, parameters))
+        summary = F.lit(metadata(kind, parameters))
         spark.range(1, numPartitions=1).select(summary).write.text(f"{path}/metadata")
-        return kind.load(path)
+        return path
 
 
 _NODE_FIELDS = ("left", "feature", "gain", "weight", "value")

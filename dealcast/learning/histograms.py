@@ -131,7 +131,7 @@ class Tree(NamedTuple):
         return node, feature, np.concatenate([[shape[0]], bins.sizes[feature]]).cumsum()
 
     def deeper(self, feature, last_bin, gain, whole, left_part) -> "Tree":
-        """The tree with the splits of :func:`best_splits` that gain something."""
+        """The tree with those of its open nodes' best splits that gain something."""
         rule, n = self.rule, len(self.left)
         split = np.flatnonzero((gain > 0) & (self.level < rule.depth))
         weight, total = np.stack([left_part[:, split], (whole - left_part)[:, split]], axis=2).reshape(2, -1)
@@ -251,7 +251,7 @@ def partial_sums(
 
 
 def best_splits(parts: Iterable[tuple], trees: Mapping[int, Tree], bins: Bins) -> Iterator[tuple]:
-    """Add up :func:`partial_sums`, and give each tree's key with the arguments for :meth:`Tree.deeper`."""
+    """Add up :func:`partial_sums`, and give each tree's key with its fields after the rule, one level deeper."""
     sums = {}
     for key, (used, weights, totals) in parts:
         if key not in sums:
@@ -259,7 +259,8 @@ def best_splits(parts: Iterable[tuple], trees: Mapping[int, Tree], bins: Bins) -
         cells = np.flatnonzero(np.unpackbits(used).view(bool))
         sums[key][0][cells] += weights
         sums[key][1][cells] += totals
-    return ((key, _best_per_node(cells, trees[key], bins)) for key, cells in sums.items())
+    for key, cells in sums.items():
+        yield key, trees[key].deeper(*_best_per_node(cells, trees[key], bins))[1:]
 
 
 def _best_per_node(cells: np.ndarray, tree: Tree, bins: Bins) -> tuple:

@@ -107,6 +107,14 @@ def _rule(setting: "Forest | Boosting", number: int, unit: float, **sampling) ->
     return Rule(seed, setting.depth, setting.min_leaf, setting.feature_share, unit, **sampling)
 
 
+def _ensemble(kind: type[Model], binned: BinnedRows, trees: Sequence[Tree], parameters: Mapping) -> Model:
+    """The trees as one of the models above. PySpark's own ``load`` would evaluate ``trees``."""
+    path = binned.save(kind.__base__.__name__, trees, [tree.rule.step for tree in trees], parameters)
+    model = kind(kind.__base__.read()._jread.load(path))
+    model._transfer_params_from_java()
+    return model
+
+
 def _tree_parameters(setting: "Forest | Boosting", label: str, output: str) -> dict:
     return {
         "labelCol": label,
@@ -135,8 +143,7 @@ class BinnedForest(Forest):
         with binned_rows(rows, features, label) as binned:
             unit = binned.unit(binned.largest_label)
             trees = binned.forest([_rule(self, number, unit, bootstrap=self.bootstrap) for number in range(self.trees)])
-            parameters = _tree_parameters(self, label, output) | own
-            return binned.model(RandomForestRegressionModel, trees, [1.0] * self.trees, **parameters)
+        return _ensemble(_ForestModel, binned, trees, _tree_parameters(self, label, output) | own)
 
 
 @dataclass(frozen=True)
@@ -235,8 +242,7 @@ class BinnedBoosting(Boosting):
     def model(self, binned: BinnedRows, trees: Sequence[Tree], label: str, output: str) -> GBTRegressionModel:
         own = {"maxIter": self.iterations, "lossType": self.loss, "subsamplingRate": float(self.row_share)}
         own["stepSize"] = self.rate / (2 if self.loss == "squared" else 1)
-        steps = [tree.rule.step for tree in trees]
-        return binned.model(GBTRegressionModel, trees, steps, **_tree_parameters(self, label, output), **own)
+        return _ensemble(_BoostedModel, binned, trees, _tree_parameters(self, label, output) | own)
 
 
 def fit_multi_output(setting: Forest | Boosting, rows: DataFrame, outputs: Mapping[str, str]) -> PipelineModel:

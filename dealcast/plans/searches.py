@@ -15,7 +15,7 @@ from dealcast.learning import automl
 from dealcast.learning.scoring import REGRESSION_SCORERS
 from dealcast.learning.search import Trial, Validation, draw_settings, search
 from dealcast.learning.training import FEATURES, training_rows
-from dealcast.learning.trees import BOOSTING_ROWS_PER_TASK, FOREST_SPACE, Forest
+from dealcast.learning.trees import BOOSTING_ROWS_PER_TASK, FOREST_SPACE, BinnedForest
 from dealcast.operators.joins import lookup_join
 from dealcast.operators.ordering import with_ordinal
 from dealcast.operators.splits import consecutive_folds, fit_count, time_folds
@@ -48,7 +48,7 @@ def search_calendar_forest(train: DataFrame, n_settings: int, seed: int) -> Cale
     earlier = featurizer.assemble(numbered.where(F.col("ordinal") < n_fit))
     rows = training_rows(earlier.select("item_id", FEATURES, LABEL, folds.block.alias("block")), "item_id")
     drawn = draw_settings(FOREST_SPACE, n_settings, seed)
-    settings = [Forest(depth=CALENDAR_DEPTH, seed=seed, **parameters) for parameters in drawn]
+    settings = [BinnedForest(depth=CALENDAR_DEPTH, seed=seed, **parameters) for parameters in drawn]
     result = search(Validation(rows, LABEL, folds.splits, REGRESSION_SCORERS["r2"]), settings)
     return CalendarSearch(numbered, n_fit, result.trials, DealModel(featurizer, result.model))
 

@@ -25,7 +25,9 @@ from dealcast.learning.trees import (
     staged_mse,
 )
 from dealcast.plans.boosting import TEXT_BOOSTING
+from dealcast.plans.searches import search_calendar_forest
 from dealcast.plans.submission import BASE_MODELS
+from dealcast.sources.tables import Tables
 from tests.compare import frame
 
 LEVELS = 40
@@ -125,3 +127,18 @@ def test_early_stopping_of_the_text_model_grows_no_tree_twice(rows, passes):
     assert len(passes) == setting.passes
     curve = staged_mse(setting.fit(fit, "y"), holdout)
     assert staged_mse(model, holdout) == pytest.approx(curve[: best_iteration(curve, patience=2)[0]])
+
+
+def test_bootstrap_means_scatter_by_the_standard_error(rows):
+    model, labels, any_row = BinnedForest(trees=60, depth=0).fit(rows, "y"), frame(rows.select("y")).y, rows.first()
+    means = np.array([tree.predict(any_row.features) for tree in model.trees])
+    standard_error = labels.std() / np.sqrt(len(labels))
+    assert means.mean() == pytest.approx(labels.mean(), abs=standard_error / 2)
+    assert means.std() == pytest.approx(standard_error, rel=0.3)
+
+
+def test_the_calendar_search_stores_no_weights_per_row_and_tree(spark, messy_data, monkeypatch):
+    monkeypatch.setattr(RandomForestRegressor, "fit", None)
+    found = search_calendar_forest(Tables(spark, messy_data).read("ads_train"), n_settings=1, seed=13)
+    assert found.model.regressor.getNumTrees == found.trials[0].setting.trees
+    assert np.isfinite(found.trials[0].fold_scores).all()
