@@ -32,3 +32,9 @@ def test_a_task_sends_only_the_cells_that_its_rows_fill():
     chunks, bins = [histograms.binned_chunk(batch, thresholds)], histograms.Bins.of(thresholds)
     ((_, (_, weights, sums)),) = histograms.partial_sums(chunks, {0: root}, {}, bins)
     assert (weights.tolist(), sums.tolist()) == ([2, 1, 1], [5, 2, 3])
+
+
+def test_the_calendar_model_grows_whole_forests_per_pass(spark, messy_data, trees_per_pass):
+    forests.calendar_model(spark, messy_data, n_settings=1)
+    fits, levels = 5, 5
+    assert len(trees_per_pass) <= fits * levels and trees_per_pass.count(200) >= fits
