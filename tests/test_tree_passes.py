@@ -8,7 +8,7 @@ import pytest
 
 from dealcast.learning import growing, histograms
 from dealcast.learning.training import FeatureLayout
-from dealcast.plans import forests
+from dealcast.plans import boosting, forests
 
 
 @pytest.fixture
@@ -38,3 +38,8 @@ def test_the_calendar_model_grows_whole_forests_per_pass(spark, messy_data, tree
     forests.calendar_model(spark, messy_data, n_settings=1)
     fits, levels = 5, 5
     assert len(trees_per_pass) <= fits * levels and trees_per_pass.count(200) >= fits
+
+
+def test_the_boosted_model_validates_its_settings_in_shared_passes(spark, messy_data, trees_per_pass):
+    boosting.tabular_boosted_model(spark, messy_data, space={"iterations": [2], "depth": [1], "rate": [0.1, 0.5, 1.0]})
+    assert trees_per_pass == [3, 3] * boosting.SEARCH_FOLDS + [1, 1]
