@@ -5,31 +5,75 @@ shortened by signed feature hashing, which preserves cosines. That takes only co
 hold the whole vocabulary in every task, and loses accuracy as partitions are added.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.functions.text import TOKEN, tokenize
+from dealcast.functions.text import tokenize
 from dealcast.operators.joins import lookup_join
-from dealcast.operators.terms import term_frequencies
 from dealcast.sources.scratch import materialize
 
 # Every word is also its own neighbour with this small weight, so one without any other still has a direction.
 _OWN_WEIGHT = 1e-3
+# A task hands its counts on once it holds this many different pairs, which bounds its memory.
+PAIRS_PER_TASK = 3_000_000
+_SLICE_TEXTS = 10_000
+_ROWS_PER_BATCH = 100_000
+
+
+def _pair_counts(texts: DataFrame, column: str, window: int) -> DataFrame:
+    """How often ``one`` token and an ``other`` that is not lower are at most ``window`` tokens apart.
+
+    The rows whose ``one`` is empty count the tokens themselves. Each task first counts its pairs as integers, which is
+    much cheaper than a row of two strings for every occurrence.
+    """
+
+    def numbered(tokens: pa.Array, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        encoded = pa.concat_arrays([words, tokens.flatten().cast(words.type)]).dictionary_encode()
+        ids = encoded.indices.to_numpy()[len(words) :].astype(np.int64)
+        keys, text = [ids], np.repeat(np.arange(len(tokens)), tokens.value_lengths().fill_null(0))
+        for gap in range(1, window + 1):
+            pairs = np.minimum(ids[:-gap], ids[gap:]) << 32 | np.maximum(ids[:-gap], ids[gap:])
+            keys.append(pairs[text[:-gap] == text[gap:]])
+        return np.concatenate(keys), encoded.dictionary
+
+    def merged(keys: np.ndarray, counts: np.ndarray, pending: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        new_keys, new_counts = np.unique(np.concatenate(pending), return_counts=True)
+        keys, counts = np.concatenate([keys, new_keys]), np.concatenate([counts, new_counts])
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[0].slice(at, _SLICE_TEXTS) for batch in batches for at in range(0, len(batch), _SLICE_TEXTS))
+        tokens = next(slices, None)
+        while tokens is not None:
+            words, (keys, counts), pending = pa.array([""]), np.zeros((2, 0), np.int64), []
+            while tokens is not None and len(keys) < PAIRS_PER_TASK:
+                found, words = numbered(tokens, words)
+                pending.append(found)
+                tokens = next(slices, None)
+                if tokens is None or sum(map(len, pending)) >= PAIRS_PER_TASK:
+                    (keys, counts), pending = merged(keys, counts, pending), []
+            for at in range(0, len(keys), _ROWS_PER_BATCH):
+                part = slice(at, at + _ROWS_PER_BATCH)
+                one, other = map(words.take, np.divmod(keys[part], 1 << 32))
+                yield pa.record_batch({"one": one, "other": other, "count": counts[part]})
 
-def _neighbour_counts(texts: DataFrame, column: str, window: int) -> DataFrame:
-    """How often each ``term`` has each ``context`` word at most ``window`` tokens away."""
-    tokens = texts.select(tokenize(F.col(column)).alias("tokens"))
-    placed = tokens.select("tokens", F.posexplode_outer("tokens").alias("place", "one"))
-    pairs = placed.select("one", F.explode(F.slice("tokens", F.col("place") + 2, window)).alias("other"))
-    counts = pairs.groupBy(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).count()
-    return counts.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("term", "context"), "count")
+    counted = texts.select(tokenize(F.col(column))).mapInArrow(count_pairs, "one string, other string, count bigint")
+    pair = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
+    return counted.groupBy(*pair).agg(F.sum("count").alias("count"))
 
 
 def word_vectors(texts: DataFrame, column: str, size: int, min_count: int, window: int) -> DataFrame:
     """``term``, ``term_count`` and a ``vector`` of unit length, for each token with ``min_count`` occurrences."""
-    terms = materialize(term_frequencies(texts, column, TOKEN).where(F.col("term_count") >= min_count))
-    pairs = materialize(_neighbour_counts(texts, column, window))
+    counts, alone = materialize(_pair_counts(texts, column, window)), F.col("one") == ""
+    terms = materialize(counts.where(alone & (F.col("count") >= min_count)).drop("one").toDF("term", "term_count"))
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("term", "context")
+    pairs = counts.where(~alone).select(both_ways, "count")
     pairs = lookup_join(pairs, terms, "term", "inner", frequency="term_count")
     pairs = lookup_join(pairs, terms.toDF("context", "context_count"), "context", "inner", frequency="context_count")
 
