@@ -5,7 +5,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dealcast.learning.histograms import (
     CELLS_PER_TASK,
@@ -25,8 +26,10 @@ from dealcast.learning.histograms import (
     best_splits,
     binned_chunk,
     partial_sums,
+    pattern_hashes,
     thresholds_of,
     with_scores,
+    with_totals,
 )
 from dealcast.sources.scratch import scratch_path, shared_folder
 
@@ -75,10 +78,15 @@ class BinnedRows:
         return {key: Tree(trees[key].rule, *fields) for key, fields in splits}
 
     def forest(self, rules: Sequence[Rule]) -> list[Tree]:
-        """A finished tree per rule."""
-        trees = dict(enumerate(map(Tree.root, rules)))
-        while growing := {key: tree for key, tree in trees.items() if len(tree.open)}:
-            trees |= self.deepen(growing, {})
+        """A finished tree per rule. The rows that a tree draws are the same at all levels, so they are summed once."""
+        trees, samples = dict(enumerate(map(Tree.root, rules))), {rule.sample(): rule for rule in rules}
+        chunks = self.chunks.mapPartitions(partial(with_totals, samples=samples, bins=Bins.of(self.thresholds)))
+        summed = replace(self, chunks=chunks.persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            while growing := {key: tree for key, tree in trees.items() if len(tree.open)}:
+                trees |= summed.deepen(growing, {})
+        finally:
+            chunks.unpersist()
         return list(trees.values())
 
     def boost(self, lengths: Sequence[int], rule: Callable[[int, int, float], Rule]) -> Iterator[tuple[int, Tree]]:
@@ -175,6 +183,10 @@ def binned_rows(rows: DataFrame, features: str, label: str) -> Iterator[BinnedRo
     sample = flat.where(F.pmod("lot", F.lit(n)) < THRESHOLD_ROWS)
     thresholds = _thresholds(sample, sample.count() if n > THRESHOLD_ROWS else n, width)
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("pattern", pa.array(pattern_hashes(batch, thresholds)))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in batched(batches, BATCHES_PER_CHUNK):
             for batch in pa.Table.from_batches(group).combine_chunks().to_batches(math.ceil(CELLS_PER_CHUNK / width)):
@@ -182,7 +194,11 @@ def binned_rows(rows: DataFrame, features: str, label: str) -> Iterator[BinnedRo
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil((n_values + n * OVERHEAD_VALUES_PER_ROW) / MAX_VALUES_PER_TASK / cores)
-    packed = flat.repartition(min(math.ceil(n / MIN_ROWS_PER_TASK), waves * cores)).mapInArrow(pack, "chunk binary")
+    tasks = min(math.ceil(n / MIN_ROWS_PER_TASK), waves * cores)
+    # Rows of one pattern meet in a chunk, wherever they come from. The lot spreads a common pattern over many tasks.
+    keyed = flat.mapInArrow(hashed, StructType([*flat.schema, StructField("pattern", IntegerType())]))
+    arranged = keyed.repartitionByRange(tasks, "pattern", "lot").sortWithinPartitions("pattern")
+    packed = (arranged if tasks > 1 else flat.repartition(1)).mapInArrow(pack, "chunk binary")
     chunks = packed.rdd.map(lambda row: pickle.loads(row.chunk)).persist(StorageLevel.MEMORY_AND_DISK)
     binned = BinnedRows(rows.sparkSession, chunks, thresholds, n, largest)
     try:

@@ -15,7 +15,8 @@ from pyspark import cloudpickle
 # These functions travel inside the job, so executors need no copy of dealcast.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_BINS = 32
+_BIN_BITS = 5
+MAX_BINS = 2**_BIN_BITS
 # A task fills about this many histogram cells at a time.
 CELLS_PER_TASK = 4_000_000
 
@@ -54,16 +55,32 @@ class Bins(NamedTuple):
         return cls(np.isfinite(thresholds).sum(axis=1) + 1, (thresholds < 0).sum(axis=1).astype(np.uint8))
 
 
-def binned_chunk(batch, thresholds: np.ndarray) -> dict:
-    """An Arrow batch of vectors, labels and lots as arrays. Rows that fall into the same bins share one pattern."""
+def _binned_values(batch, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, feature and bin of each value in an Arrow batch of vectors."""
     lengths = batch["values"].value_lengths().to_numpy()
     feature, value = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
     found, step = np.zeros(len(value), np.intp), MAX_BINS
     while step := step // 2:
         found += step * (thresholds[feature, found + step - 1] < value)
+    return np.repeat(np.arange(len(lengths)), lengths), feature, found
+
+
+def pattern_hashes(batch, thresholds: np.ndarray) -> np.ndarray:
+    """A hash of each row's bins. It only brings rows together, so a collision changes no result."""
+    row, feature, found = _binned_values(batch, thresholds)
+    marks = np.random.default_rng(0).integers(2**31, size=(len(thresholds), MAX_BINS), dtype=np.int32)
+    marks[np.arange(len(marks)), Bins.of(thresholds).zero] = 0
+    hashes = np.zeros(len(batch), np.int32)
+    np.add.at(hashes, row, marks[feature, found])
+    return hashes
+
+
+def binned_chunk(batch, thresholds: np.ndarray) -> dict:
+    """An Arrow batch of vectors, labels and lots as arrays. Rows that fall into the same bins share one pattern."""
+    row, feature, found = _binned_values(batch, thresholds)
     zero = Bins.of(thresholds).zero
-    matrix = np.tile(zero, (len(lengths), 1))
-    matrix[np.repeat(np.arange(len(lengths)), lengths), feature] = found
+    matrix = np.tile(zero, (len(batch), 1))
+    matrix[row, feature] = found
     distinct, pattern, copies = np.unique(matrix.view(f"V{len(zero)}").ravel(), return_inverse=True, return_counts=True)
     distinct, order = distinct.view(np.uint8).reshape(-1, len(zero)), np.argsort(pattern)
     present = distinct != zero
@@ -95,6 +112,11 @@ class Rule(NamedTuple):
     signs: bool = False
     step: float = 1.0
 
+    def sample(self) -> tuple:
+        """Equal for rules that draw the same rows and give them the same targets."""
+        seed = self.seed if self.bootstrap or self.row_share < 1 else None
+        return seed, self.bootstrap, self.row_share, self.signs, self.unit
+
     def n_features(self, bins: Bins) -> int:
         return min(math.ceil(self.feature_share * len(bins.sizes)), len(bins.sizes))
 
@@ -153,16 +175,23 @@ class _Patterns:
     def __init__(self, chunk: dict, bins: Bins):
         self.chunk, self.places = chunk, np.arange(len(chunk["lengths"]))
         self.owner, self.feature = np.repeat(self.places, chunk["lengths"]), chunk["features"].astype(np.intp)
-        self.starts = np.cumsum(chunk["copies"], dtype=np.intp) - chunk["copies"]
-        self.of_row = np.repeat(self.places, chunk["copies"])
+        if "copies" in chunk:
+            self.starts = np.cumsum(chunk["copies"], dtype=np.intp) - chunk["copies"]
+            self.of_row = np.repeat(self.places, chunk["copies"])
         self.matrix = np.repeat(bins.zero, len(self.places))
         self.matrix[self.feature * len(self.places) + self.owner] = chunk["bins"]
 
     def nodes(self, tree: Tree) -> np.ndarray:
         column = tree.feature * len(self.places)
         node = tree.left[0] + (self.matrix[column[0] : column[0] + len(self.places)] > tree.bin[0])
+        # Adding a bin above the split's carries over into the number of the node.
+        step = (tree.left << _BIN_BITS) + (MAX_BINS - 1 - np.minimum(tree.bin, MAX_BINS - 1))
         for _ in range(1, tree.level):
-            node = tree.left[node] + (self.matrix[column[node] + self.places] > tree.bin[node])
+            cell = column.take(node)
+            cell += self.places
+            node = step.take(node)
+            node += self.matrix.take(cell)
+            node >>= _BIN_BITS
         return node
 
     def scores(self, key: int, finished: Sequence[Tree]) -> np.ndarray:
@@ -172,6 +201,9 @@ class _Patterns:
 
     def totals(self, rule: Rule, scores: np.ndarray | None, poisson: np.ndarray | None) -> np.ndarray:
         """Per pattern, the rows that a tree draws and their summed target, as the two parts of a complex number."""
+        if "totals" in self.chunk:
+            # An unpickled array has its own copy of the data type, which sends ``np.add.at`` down a slow path.
+            return self.chunk["totals"][rule.sample()].view(complex)
         targets = self.chunk["labels"] if scores is None else self.chunk["labels"] - scores[self.of_row]
         rows = np.ones(len(targets), complex)
         if rule.bootstrap:
@@ -208,9 +240,12 @@ class _Histogram:
         by_node = np.zeros(closed + 1, complex)
         np.add.at(by_node, place, totals)
         self.cells[:closed] += by_node[:closed]
-        start = self.start[(place * self.width)[patterns.owner] + patterns.feature]
+        pair = (place * self.width).take(patterns.owner)
+        pair += patterns.feature
+        start = self.start.take(pair)
         drawn = np.flatnonzero(start > 0)
-        np.add.at(self.cells, start[drawn] + patterns.chunk["bins"][drawn], totals[patterns.owner[drawn]])
+        cell = start.take(drawn) + patterns.chunk["bins"].take(drawn)
+        np.add.at(self.cells, cell, totals.take(patterns.owner.take(drawn)))
 
     def filled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A bit per cell that tells whether rows fell into it, and the weights and sums of those cells."""
@@ -234,12 +269,42 @@ def with_scores(chunk: dict, finished: Mapping[int, Sequence[Tree]], bins: Bins)
     return chunk | {"scores": {key: patterns.scores(key, trees) for key, trees in finished.items()}}
 
 
+def _poisson_weights(rules: Iterable[Rule]) -> np.ndarray | None:
+    """The bootstrap weight of each lot, if a rule needs it."""
+    return np.repeat(np.arange(float(MAX_WEIGHT)), _LOTS_PER_WEIGHT) if any(rule.bootstrap for rule in rules) else None
+
+
+def with_totals(chunks: Iterable[dict], samples: Mapping[tuple, Rule], bins: Bins) -> Iterator[dict]:
+    """The chunks with each sample's totals per pattern in place of their rows, wherever that takes no more room.
+
+    Chunks that are left with few patterns are joined.
+    """
+    poisson, parts = _poisson_weights(samples.values()), []
+
+    def joined() -> dict:
+        lengths, features, found, totals = map(np.hstack, zip(*parts, strict=True))
+        parts.clear()
+        by_sample = dict(zip(samples, totals, strict=True))
+        return {"lengths": lengths, "features": features, "bins": found, "totals": by_sample}
+
+    for chunk in chunks:
+        if len(samples) * len(chunk["lengths"]) > len(chunk["labels"]):
+            yield chunk
+            continue
+        patterns = _Patterns(chunk, bins)
+        totals = np.stack([patterns.totals(rule, None, poisson) for rule in samples.values()])
+        parts.append((chunk["lengths"], chunk["features"], chunk["bins"], totals))
+        if 2 * sum(len(part[0]) for part in parts) >= len(chunk["labels"]):
+            yield joined()
+    if parts:
+        yield joined()
+
+
 def partial_sums(
     chunks: Iterable[dict], trees: Mapping[int, Tree], finished: Mapping[int, Sequence[Tree]], bins: Bins
 ) -> Iterator[tuple]:
     """Each tree's key and its histogram over these chunks. A key in ``finished`` is that of a boosted ensemble."""
-    chunks, bootstrap = list(chunks), any(tree.rule.bootstrap for tree in trees.values())
-    poisson = np.repeat(np.arange(float(MAX_WEIGHT)), _LOTS_PER_WEIGHT) if bootstrap else None
+    chunks, poisson = list(chunks), _poisson_weights(tree.rule for tree in trees.values())
     for keys in _groups(trees, bins):
         histograms = {key: _Histogram(trees[key], bins) for key in keys}
         for chunk in chunks:

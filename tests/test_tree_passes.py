@@ -43,3 +43,25 @@ def test_the_calendar_model_grows_whole_forests_per_pass(spark, messy_data, tree
 def test_the_boosted_model_validates_its_settings_in_shared_passes(spark, messy_data, trees_per_pass):
     boosting.tabular_boosted_model(spark, messy_data, space={"iterations": [2], "depth": [1], "rate": [0.1, 0.5, 1.0]})
     assert trees_per_pass == [3, 3] * boosting.SEARCH_FOLDS + [1, 1]
+
+
+def test_a_forest_pass_reads_each_pattern_about_once_and_no_labels(spark, monkeypatch):
+    rows = FeatureLayout(["x"]).assemble(spark.range(4000).selectExpr("id % 30 AS x", "double(id % 30) AS y"))
+    chunks, deepen = [], growing.BinnedRows.deepen
+    monkeypatch.setattr(growing, "MIN_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(
+        growing.BinnedRows, "deepen", lambda *given: chunks.extend(given[0].chunks.collect()) or deepen(*given)
+    )
+    replace(forests.TABULAR_FOREST, trees=2, depth=1).fit(rows, "y")
+    patterns, cuts_between_tasks = 30, 3
+    assert patterns <= sum(len(chunk["lengths"]) for chunk in chunks) <= patterns + cuts_between_tasks
+    assert not any("labels" in chunk for chunk in chunks)
+    assert sum(totals.real.sum() for chunk in chunks for totals in chunk["totals"].values()) == 4000
+
+
+def test_a_pattern_that_most_rows_share_is_spread_over_the_tasks(spark, monkeypatch):
+    rows = FeatureLayout(["x"]).assemble(spark.range(4000).selectExpr("greatest(id - 3900, 1) AS x", "double(id) AS y"))
+    monkeypatch.setattr(growing, "MIN_ROWS_PER_TASK", 1000)
+    with growing.binned_rows(rows, "features", "y") as binned:
+        sizes = [sum(len(chunk["labels"]) for chunk in task) for task in binned.chunks.glom().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1.5 * 4000 / len(sizes)
