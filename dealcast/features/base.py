@@ -14,6 +14,9 @@ from dealcast.sources.filesystem import create_json, read_json
 class FeatureSet(ABC):
     """Subclasses are dataclasses whose fields are the fitted state: tables, and small values that JSON can hold."""
 
+    # Whether ``transform`` joins a table that grows with the market, and so may have to shuffle the ads.
+    shuffles = False
+
     @abstractmethod
     def transform(self, ads: DataFrame) -> DataFrame:
         """Add the feature columns. No ad is dropped or multiplied, and nothing is learnt from ``ads``."""

@@ -89,6 +89,7 @@ class HistoryFeatures(FeatureSet):
     """The scores of an ad's seller. A seller who is not in ``scores`` counts as average."""
 
     scores: DataFrame
+    shuffles = True
 
     def transform(self, ads: DataFrame) -> DataFrame:
         scored = lookup_join(ads, self.scores.select("user_id", *SCORES), "user_id")

@@ -45,6 +45,10 @@ class Featurizer:
     def layout(self) -> FeatureLayout:
         return sum((features.layout for features in self.sets), FeatureLayout())
 
+    @property
+    def shuffles(self) -> bool:
+        return any(features.shuffles for features in self.sets)
+
     def transform(self, ads: DataFrame) -> DataFrame:
         for features in self.sets:
             ads = features.transform(ads)
@@ -93,10 +97,15 @@ class StackedModel:
     stack: DealModel
 
     def predict(self, ads: DataFrame) -> DataFrame:
-        """Add each base model's prediction and the stacked ``prediction``. The ads pass through all models in turn."""
-        for name, model in self.bases.items():
+        """Add each base model's prediction and the stacked ``prediction``. The ads pass through all models in turn.
+
+        Models that shuffle come last, when only the columns that the caller goes on to use still have to move.
+        """
+        columns = ads.columns
+        for name, model in sorted(self.bases.items(), key=lambda base: base[1].featurizer.shuffles):
             ads = model.predict(ads).select(*ads.columns, F.col(PREDICTION).alias(name))
-        return self.stack.predict(ads)
+        # No filter is pushed below a generator, so the stack's checks of its inputs do not run the base models again.
+        return self.stack.predict(ads.select(*columns, F.inline(F.array(F.struct(*self.bases)))))
 
     def save(self, path: str) -> None:
         spark, parts = SparkSession.active(), [self.stack, *self.bases.values()]

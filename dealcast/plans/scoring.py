@@ -1,9 +1,10 @@
 """Scoring ads in a batch with models that were saved before. Nothing is fitted on the ads that are scored."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealcast.features.model import StackedModel, load_scorer
 from dealcast.functions.numeric import clip
@@ -11,8 +12,9 @@ from dealcast.learning.training import PREDICTION
 from dealcast.learning.trees import Boosting, Forest
 from dealcast.operators.columns import align_columns
 from dealcast.operators.dedup import first_per_key, union_all
+from dealcast.operators.splits import FIT
 from dealcast.plans import submission
-from dealcast.plans.predictions import write_predictions
+from dealcast.plans.predictions import time_role, write_predictions
 from dealcast.sources import schemas
 from dealcast.sources.tables import AD_KEY, AD_SORT_KEY, LABEL, Tables
 from dealcast.sources.versions import VersionedFolder
@@ -26,18 +28,26 @@ _PREDICTION_NAMES = {
 }
 
 
-def score_ads(model_dir: str, ads: DataFrame, output_dir: str | None = None, name: str = "scores") -> DataFrame:
+def score_ads(
+    model_dir: str, ads: DataFrame, output_dir: str | None = None, name: str = "scores", *, first_by: Sequence[str] = ()
+) -> DataFrame:
     """Score ``ads`` with a saved model, single or stacked, and publish the table and the CSV export ``name``.
 
     ``model_dir`` is a folder under a job's ``models``, or one version in it. Columns that the ads lack count as null.
     Returns ``source``, ``item_id``, a stack's base predictions, and the prediction clipped to [0, 1]. A model that
     needs an input and has no stand-in for it, as the boosted ones need a price, leaves the ads without it out.
+
+    With ``first_by``, an ad that has several rows gets the scores of the one that is least in those columns. Choosing
+    it after scoring shuffles a few numbers per row, where choosing it before would shuffle all the text.
     """
     spark = ads.sparkSession
     versions, workspace = VersionedFolder(spark, model_dir), Workspace(spark, output_dir)
     model = load_scorer(spark, versions.location() if versions.exists() else model_dir)
     bases = list(model.bases) if isinstance(model, StackedModel) else []
-    predicted = model.predict(align_columns(ads, schemas.AD_TO_SCORE))
+    extra = [ads.schema[column] for column in first_by if column not in schemas.AD_TO_SCORE.names]
+    predicted = model.predict(align_columns(ads, StructType([*schemas.AD_TO_SCORE, *extra])))
+    if first_by:
+        predicted = first_per_key(predicted.select(*AD_KEY, *bases, PREDICTION, *first_by), AD_SORT_KEY, first_by)
     scores = workspace.table(name).replace(predicted.select(*AD_KEY, *bases, clip(F.col(PREDICTION)).alias(LABEL)))
     write_predictions(workspace, name, scores)
     return scores
@@ -55,8 +65,8 @@ def score_with_saved_models(
     That job runs first, and trains only what has not been saved from the same input.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    unseen = submission.raw_to_submission(spark, data_dir, workspace.folder, base_models=base_models)
-    active = first_per_key(tables.read("ads_test_active"), "item_id", ["line_no"])
-    ads = [tables.ads().join(unseen, list(AD_SORT_KEY), "left_semi"), active.withColumn("source", F.lit("test_active"))]
-    scores = score_ads(workspace.model("submission").path, union_all(ads), workspace.folder)
+    submission.raw_to_submission(spark, data_dir, workspace.folder, base_models=base_models)
+    unseen = tables.ads().where(F.isnotnull("item_id") & (time_role(tables.ads(), usable=F.lit(True)) != FIT))
+    ads = union_all([unseen, tables.read("ads_test_active").withColumn("source", F.lit("test_active"))])
+    scores = score_ads(workspace.model("submission").path, ads, workspace.folder, first_by=["line_no"])
     return scores.withColumnsRenamed(_PREDICTION_NAMES)
