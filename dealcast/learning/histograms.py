@@ -4,6 +4,7 @@ Only the non-zero features of a row are visited. Targets are summed as whole num
 exact, and no split depends on how the rows are dealt or on the order in which tasks end.
 """
 
+import gc
 import math
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -22,6 +23,8 @@ CELLS_PER_TASK = 4_000_000
 
 # From this many rows per pattern on, it is faster to sum each run of rows than to add them one by one.
 _LONG_RUN = 8
+# A worker tracks this many objects only while those of its imported modules are among them.
+_MANY_OBJECTS = 20_000
 _LOT_BITS = 16
 # A bootstrap takes each row a Poisson number of times, which stays below this.
 MAX_WEIGHT = 12
@@ -300,10 +303,19 @@ def with_totals(chunks: Iterable[dict], samples: Mapping[tuple, Rule], bins: Bin
         yield joined()
 
 
+def _freeze_imports() -> None:
+    """A worker collects garbage after each task, and walking all its modules takes longer than a boosting pass."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def partial_sums(
     chunks: Iterable[dict], trees: Mapping[int, Tree], finished: Mapping[int, Sequence[Tree]], bins: Bins
 ) -> Iterator[tuple]:
     """Each tree's key and its histogram over these chunks. A key in ``finished`` is that of a boosted ensemble."""
+    if finished:
+        _freeze_imports()
     chunks, poisson = list(chunks), _poisson_weights(tree.rule for tree in trees.values())
     for keys in _groups(trees, bins):
         histograms = {key: _Histogram(trees[key], bins) for key in keys}

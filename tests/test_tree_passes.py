@@ -1,5 +1,6 @@
 """The model jobs read their rows few times, and their tasks send little."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -65,3 +66,13 @@ def test_a_pattern_that_most_rows_share_is_spread_over_the_tasks(spark, monkeypa
     with growing.binned_rows(rows, "features", "y") as binned:
         sizes = [sum(len(chunk["labels"]) for chunk in task) for task in binned.chunks.glom().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 1.5 * 4000 / len(sizes)
+
+
+def test_a_boosting_pass_leaves_the_garbage_collector_few_objects_to_walk():
+    root = histograms.Tree.root(histograms.Rule(seed=(0, 0), depth=1, min_leaf=1, feature_share=1.0, unit=1.0))
+    bins, before = histograms.Bins.of(np.full((1, histograms.MAX_BINS - 1), np.inf)), len(gc.get_objects())
+    try:
+        list(histograms.partial_sums([], {0: root}, {0: []}, bins))
+        assert len(gc.get_objects()) < before / 100
+    finally:
+        gc.unfreeze()
