@@ -1,25 +1,31 @@
 """A time-boxed search over model families, and leaderboards of logged searches."""
 
 import json
+import math
 import sys
 import time
 import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import product, zip_longest
+from threading import Lock
 from typing import Any
 
 from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.concurrency import run_concurrently
+from dealcast.concurrency import MAX_CONCURRENT_ACTIONS, run_concurrently
 from dealcast.functions.numeric import finite
 from dealcast.learning.scoring import CLASSIFICATION_SCORERS, KNOWN_METRICS, LOWER_IS_BETTER, REGRESSION_SCORERS, Scorer
 from dealcast.learning.search import SearchResult, Trial, Validation, draw_settings
 from dealcast.operators.ordering import rank_within
 
 MAX_NAMES_IN_WARNING = 20
+# Fits with this many rows per core between them keep a cluster busy. More fits at a time only make each one slower.
+BUSY_ROWS_PER_CORE = 200_000
+# While the driver works on one fit, the executors can work on another.
+MIN_CONCURRENT_FITS = 2
 
 _LINEAR = {"regParam": (0.0001, 0.001, 0.01), "elasticNetParam": (0.0, 0.5, 1.0), "maxIter": (30,)}
 _TREE = {"maxDepth": range(3, 11), "minInstancesPerNode": (20, 50, 100)}
@@ -98,6 +104,11 @@ class Candidate:
         return json.dumps(self.parameters, sort_keys=True)
 
 
+def _concurrent_fits(rows: DataFrame) -> int:
+    enough = math.ceil(BUSY_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism / max(rows.count(), 1))
+    return min(max(enough, MIN_CONCURRENT_FITS), MAX_CONCURRENT_ACTIONS)
+
+
 def auto_model(
     rows: DataFrame,
     label: str,
@@ -112,7 +123,8 @@ def auto_model(
     """Try random settings of each family in turn, and refit the best trial on all ``rows``.
 
     Every family gets a first trial. Further ones start until the budget is spent or no setting is left; running
-    trials finish. ``clock`` tells the time in seconds.
+    trials finish. Their folds run side by side, and fewer at a time on more rows, so that little is left to finish
+    then. ``clock`` tells the time in seconds.
     """
     kind = mode_named(mode)
     validation = Validation(rows, label, splits, kind.scorer(metric))
@@ -122,14 +134,24 @@ def auto_model(
         for family, (estimator, space) in kind.families.items()
     ]
     queue = [(turn, candidate) for turn, row in enumerate(zip_longest(*by_family)) for candidate in row if candidate]
-
-    def attempt(entry: tuple[int, Candidate]) -> Trial | None:
-        turn, candidate = entry
-        if turn > 0 and clock() >= deadline:
-            return None
-        return Trial(candidate, [validation.score_fold(candidate, fold) for fold in range(len(splits))])
-
-    finished = [trial for trial in run_concurrently(rows.sparkSession, attempt, queue) if trial]
+    started, deciding = {}, Lock()
+
+    def attempt(fit: tuple[int, int]) -> float | None:
+        index, fold = fit
+        turn, candidate = queue[index]
+        with deciding:
+            if index not in started:
+                started[index] = turn == 0 or clock() < deadline
+        return validation.score_fold(candidate, fold) if started[index] else None
+
+    folds = range(len(splits))
+    fits = list(product(range(len(queue)), sorted(folds, key=lambda fold: -len(splits[fold][0]))))
+    scores = dict(zip(fits, run_concurrently(rows.sparkSession, attempt, fits, _concurrent_fits(rows)), strict=True))
+    finished = [
+        Trial(candidate, [scores[index, fold] for fold in folds])
+        for index, (_, candidate) in enumerate(queue)
+        if started[index]
+    ]
     trials = validation.best_first(sorted(finished, key=lambda trial: trial.setting.family))
     return SearchResult(trials, trials[0].setting.fit(rows, label))
 

@@ -1,4 +1,5 @@
 import itertools
+import time
 from dataclasses import dataclass
 
 import numpy as np
@@ -179,3 +180,21 @@ def test_trials_go_on_until_the_budget_or_the_space_is_used_up(rows, monkeypatch
     a_minute_per_look = itertools.count(0, 60).__next__
     options = {"mode": "trees", "metric": "r2", "budget_minutes": budget_minutes, "seed": 1, "clock": a_minute_per_look}
     assert len(automl.auto_model(rows, "y", [([0, 1], 2)], **options).trials) == n_trials
+
+
+@pytest.mark.parametrize(("busy_rows_per_core", "n_trials"), [(10**6, 3), (1, 1)])
+def test_few_trials_are_under_way_when_the_budget_ends_and_all_finish(rows, monkeypatch, busy_rows_per_core, n_trials):
+    trees = automl.Mode({"Tree": (DecisionTreeRegressor, {"minInstancesPerNode": range(1, 9)})}, REGRESSION_SCORERS)
+    ended = []
+
+    def fit_for_an_hour(_, setting, fold):
+        time.sleep(1)
+        ended.append(setting)
+        return fold
+
+    monkeypatch.setattr(automl, "mode_named", lambda _: trees)
+    monkeypatch.setattr(automl, "BUSY_ROWS_PER_CORE", busy_rows_per_core, raising=False)
+    monkeypatch.setattr(Validation, "score_fold", fit_for_an_hour)
+    options = {"mode": "trees", "metric": "r2", "budget_minutes": 3, "seed": 1, "clock": lambda: 3600 * len(ended)}
+    trials = automl.auto_model(rows, "y", consecutive_folds(600, 3).splits, **options).trials
+    assert [trial.fold_scores for trial in trials] == [[0, 1, 2]] * n_trials
