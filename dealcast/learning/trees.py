@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorSlicer
@@ -136,13 +137,30 @@ class BinnedForest(Forest):
     """
 
     def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> Model:
-        return self._grow(rows, FEATURES, label, output)
+        return self.fit_together([self], rows, label, output)[0]()
 
-    def _grow(self, rows: DataFrame, features: str, label: str, output: str) -> RandomForestRegressionModel:
-        own = {"featuresCol": features, "numTrees": self.trees, "bootstrap": self.bootstrap}
+    @staticmethod
+    def fit_together(
+        settings: Sequence["BinnedForest"],
+        rows: DataFrame,
+        label: str,
+        output: str = PREDICTION,
+        features: str = FEATURES,
+    ) -> list[Callable[[], RandomForestRegressionModel]]:
+        """Fit all settings in one pass per level. Each model is built when its function is called."""
         with binned_rows(rows, features, label) as binned:
-            unit = binned.unit(binned.largest_label)
-            trees = binned.forest([_rule(self, number, unit, bootstrap=self.bootstrap) for number in range(self.trees)])
+            trees = iter(binned.forest([rule for setting in settings for rule in setting.rules(binned)]))
+        grown = [(setting, list(islice(trees, setting.trees))) for setting in settings]
+        return [partial(setting.model, binned, own, features, label, output) for setting, own in grown]
+
+    def rules(self, binned: BinnedRows) -> list[Rule]:
+        unit = binned.unit(binned.largest_label)
+        return [_rule(self, number, unit, bootstrap=self.bootstrap) for number in range(self.trees)]
+
+    def model(
+        self, binned: BinnedRows, trees: Sequence[Tree], features: str, label: str, output: str
+    ) -> RandomForestRegressionModel:
+        own = {"featuresCol": features, "numTrees": self.trees, "bootstrap": self.bootstrap}
         return _ensemble(_ForestModel, binned, trees, _tree_parameters(self, label, output) | own)
 
 
@@ -155,12 +173,15 @@ class SparseForest(BinnedForest):
     """
 
     bootstrap: bool = False
+    # The usable features depend on the leaf size, so settings cannot share their binned rows.
+    fit_together = None
 
     def fit(self, rows: DataFrame, label: str, output: str = PREDICTION) -> PipelineModel:
         non_zeros = rows.select(Summarizer.numNonZeros(F.col(FEATURES))).first()[0].toArray()
         usable = [index for index, count in enumerate(non_zeros) if count >= self.min_leaf] or [0]
         slicer = VectorSlicer(inputCol=FEATURES, outputCol=f"_{output}_features", indices=usable)
-        return PipelineModel([slicer, self._grow(slicer.transform(rows), slicer.getOutputCol(), label, output)])
+        (build,) = BinnedForest.fit_together([self], slicer.transform(rows), label, output, slicer.getOutputCol())
+        return PipelineModel([slicer, build()])
 
 
 @dataclass(frozen=True)

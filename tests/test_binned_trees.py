@@ -142,3 +142,11 @@ def test_the_calendar_search_stores_no_weights_per_row_and_tree(spark, messy_dat
     found = search_calendar_forest(Tables(spark, messy_data).read("ads_train"), n_settings=1, seed=13)
     assert found.model.regressor.getNumTrees == found.trials[0].setting.trees
     assert np.isfinite(found.trials[0].fold_scores).all()
+
+
+def test_forest_settings_share_their_passes_and_score_as_they_do_alone(rows, passes):
+    settings = [BinnedForest(trees=2, depth=3, feature_share=0.5), BinnedForest(trees=9, depth=2, min_leaf=20)]
+    validation = Validation(rows, "y", [([0], 1)], REGRESSION_SCORERS["r2"])
+    scores = [trial.score for trial in validation.cross_validate(settings)]
+    assert passes == [11, 11, 2]
+    assert scores == pytest.approx([validation.score_fold(setting, 0) for setting in settings], abs=1e-12)
