@@ -35,5 +35,5 @@ def test_the_first_row_of_each_ad_is_scored_without_shuffling_text(spark, messy_
     active = Tables(spark, messy_data).read("ads_test_active")
     firsts = active.join(active.groupBy("item_id").min("line_no").toDF("item_id", "line_no"), ["item_id", "line_no"])
     assert firsts.count() < active.count()
-    expected = scoring.score_ads(f"{tmp_path}/models/submission", firsts.distinct())
-    assert_rows(scored.where("source = 'test_active'").drop("source"), expected.drop("source").toDF(*scored.columns[1:]))
+    expected = scoring.score_ads(f"{tmp_path}/models/submission", firsts.distinct()).drop("source")
+    assert_rows(scored.where("source = 'test_active'").drop("source"), expected.toDF(*scored.columns[1:]))
